@@ -34,25 +34,29 @@ class Touched(NamedTuple):
 class SensorDayDigests:
     """A log of deliveries and the digests made from it.
 
-    `digest` gets a network whose measurements are whole sensor-days with their `utc_date`, and
-    returns any rows that have the columns of `SENSOR_DAY`.
+    `digest` gets a network whose measurements are whole sensor-days with their `utc_date`, repeats
+    included, and returns any rows that have the columns of `SENSOR_DAY`.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, digest: Callable[[Network], DataFrame]):
         self.log = warehouse.table(STATE, f"{name}_deliveries", F.col("utc_date"))
-        self.table = warehouse.table(STATE, f"{name}_digests", F.trunc("utc_date", "month"))
+        self.table = warehouse.table(STATE, f"{name}_digests", F.col("utc_date"))
         self._digest = digest
 
     def absorb(self, measurements: DataFrame) -> Touched:
-        """Take in measurements. Doing so again, as after a stop, has the same outcome."""
-        arrived = valid_deliveries(measurements).withColumn("utc_date", utc_date("datetime_utc"))
-        self.log.append_new(arrived, ["record_id"])
-        touched = materialize(arrived.select(*SENSOR_DAY).distinct())
-        deliveries = self.deliveries_of(touched)
-        self.table.replace_groups(self._digest(Network.of(measurements=deliveries)), touched)
-        return Touched(touched, deliveries)
+        """Take in measurements. Doing so again, as after a stop, gives the same digests."""
+        arrived = valid_deliveries(measurements).drop("location_id", "fetched_at")
+        arrived = arrived.withColumn("utc_date", utc_date("datetime_utc"))
+        sensor_days = arrived.select(*SENSOR_DAY).distinct()
+        has_history = self.log.exists()
+        self.log.append(arrived)
+        if has_history:
+            sensor_days = materialize(sensor_days)
+        deliveries = self.deliveries_of(sensor_days) if has_history else arrived
+        self.table.replace_groups(self._digest(Network.of(measurements=deliveries)), sensor_days)
+        return Touched(sensor_days, deliveries)
 
     def deliveries_of(self, sensor_days: DataFrame) -> DataFrame:
         """The logged deliveries of some sensor-days. Only the files of those dates are read."""
-        days = self.log.read(self.log.partitions_of(sensor_days))
+        days = self.log.read(self.log.days_of(sensor_days))
         return days.join(sensor_days, list(SENSOR_DAY), "left_semi")

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,13 +14,17 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether the path exists and is a folder."""
         return self._files.isDirectory(self._location)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._location.suffix(f"/{name}"))
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder is missing."""
         if not self.exists():
@@ -60,24 +65,34 @@ class OwnFolder(Folder):
 
 
 class Journal:
-    """JSON entries numbered from 1, which are only ever added."""
+    """JSON entries numbered from 1 without gaps, which are only ever added."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
     def last_number(self) -> int:
         """The number of the newest entry, 0 if there is none."""
-        return max((int(name.removesuffix(".json")) for name in self.folder.names()), default=0)
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free) - 1
 
     def read(self, number: int) -> Any:
         """One entry."""
-        return self.folder.read_json(f"{number:010d}.json")
+        return self.folder.read_json(_entry_name(number))
 
     def add(self, number: int, entry: Any) -> None:
         """Add an entry; this fails if another writer has taken the number."""
-        self.folder.create_json(f"{number:010d}.json", entry)
+        self.folder.create_json(_entry_name(number), entry)
+
+    def _is_free(self, number: int) -> bool:
+        return not self.folder.has(_entry_name(number))
 
 
 def new_path(parent: str) -> str:
     """A path below `parent` that nothing else uses."""
     return f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -6,42 +6,70 @@ Readers see the old version or the new one, and a run that stops halfway has cha
 A table must have one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from itertools import chain
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from airloom.operators.frames import join_groups, keep_first, no_rows
-from airloom.operators.upsert import ACTION, KEPT, upsert, with_action
+from airloom.operators.upsert import ACTION, INSERTED, KEPT, upsert, with_action
 from airloom.sources.files import Folder, Journal, new_path
 
-_PARTITION = "table_partition"
-_WHOLE_TABLE = "all"
-_NULL_PARTITION = "none"
+# A day that appends have spread over more folders than this is rewritten as one.
+MAX_FOLDERS_PER_DAY = 32
 
-# The data folders of each partition, relative to the table.
-Layout = dict[str, list[str]]
+_DAY, _FOLDER = "table_day", "starting"
 
+# Rows without a date are filed under this day, and so are all rows of a table without dates.
+_UNDATED = "9999-12-31"
 
-class _Version(NamedTuple):
-    number: int
-    schema: StructType
-    layout: Layout
 
-    def without(self, partitions: Collection[str]) -> Layout:
-        return {name: folders for name, folders in self.layout.items() if name not in partitions}
+@dataclass(frozen=True)
+class _Version:
+    """The `months` of the last full write, less the `replaced` days, plus the later `days`."""
+
+    number: int
+    columns: dict
+    months: dict[str, list[str]] = field(default_factory=dict)
+    replaced: list[str] = field(default_factory=list)
+    days: dict[str, list[str]] = field(default_factory=dict)
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
+
+    def without(self, days: Collection[str]) -> "_Version":
+        hidden = {day for day in days if _month_of(day) in self.months}
+        others = {day: self.days[day] for day in sorted(self.days.keys() - days)}
+        return replace(self, replaced=sorted(hidden.union(self.replaced)), days=others)
+
+    def parts(self, days: Collection[str] | None = None) -> list[tuple[list[str], str]]:
+        """The folders that hold all or some days, each list with an SQL test for its rows."""
+        if days is None:
+            in_months, in_days = self.months, self.days
+            test = f"NOT {is_on_days(_DAY, self.replaced)}"
+        else:
+            original = set(days).difference(self.replaced)
+            in_months, in_days, test = set(map(_month_of, original)), days, is_on_days(_DAY, original)
+        parts = [(_folders(self.months, in_months), test), (_folders(self.days, in_days), "true")]
+        return [(folders, test) for folders, test in parts if folders]
 
 
 class Table:
-    """A stored table. With `partition`, a date of each row, changes touch only their own dates."""
+    """A stored table. If its rows have a `day`, changes read and write only their own days.
+
+    A full write makes one folder per month, so that sparse history does not become thousands of
+    tiny files. Later changes make one folder per day, which takes that day over from its month.
+    Days are named in ISO form. Rows with equal keys must belong to the same day.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, day: Column | None = None):
         self.spark = spark
         self.path = path
-        self._partition = partition
+        self._day = None if day is None else F.coalesce(day, F.expr(f"DATE '{_UNDATED}'"))
         self._versions = Journal(spark, f"{path}/versions")
 
     def version(self) -> int:
@@ -54,130 +82,164 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders of the current version, relative to the table. Others are history."""
-        return list(chain.from_iterable(self._current().layout.values()))
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all or some partitions. Later changes don't affect the result."""
-        return self._read(self._current(), partitions)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that rows belong to: at most one name per day of the calendar."""
-        if self._partition is None:
-            return [] if rows.isEmpty() else [_WHOLE_TABLE]
-        return sorted(name for (name,) in rows.select(self._partition_name()).distinct().collect())
-
-    def in_partitions(self, partitions: Collection[str]) -> Column:
-        """Whether a row belongs to one of these partitions, in a form that scans can use."""
-        dates = (F.lit(name).cast("date") for name in partitions if name != _NULL_PARTITION)
-        dated = self._partition.isin(*dates)
-        return dated | self._partition.isNull() if _NULL_PARTITION in partitions else dated
+        return [folder for folders, _ in self._current().parts() for folder in folders]
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all or some days. Later changes don't affect the result."""
+        return self._read(self._current(), days)
+
+    def as_sql(self) -> str:
+        """A statement in Spark SQL that reads the current rows."""
+        current = self._current()
+        columns = ", ".join(map(quoted, current.schema.names))
+        scans = []
+        for folders, test in current.parts():
+            files = quoted(f"{self.path}/{{{','.join(folders)}}}")
+            scans.append(f"SELECT {columns} FROM parquet.{files} WHERE {test}")
+        nulls = (f"NULL::{f.dataType.simpleString()} AS {quoted(f.name)}" for f in current.schema)
+        return " UNION ALL ".join(scans) or f"SELECT {', '.join(nulls)} LIMIT 0"
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days that rows belong to. The calendar bounds their number."""
+        if self._day is None:
+            return [] if rows.isEmpty() else [_UNDATED]
+        days = rows.select(self._day.alias(_DAY)).distinct().selectExpr(f"string({_DAY})")
+        return sorted(day for (day,) in days.collect())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. New columns are accepted; stored ones that the rows lack stay, null."""
-        current = self._current(like=rows)
-        widened = rows.unionByName(no_rows(self.spark, current.schema), allowMissingColumns=True)
-        self._commit(current._replace(schema=widened.schema), self._write(widened))
+        number = self.version()
+        if number:
+            stored = no_rows(self.spark, self._current().schema)
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+        self._commit(self._write_all(rows, number))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Replace whole partitions; those for which there are no rows become empty."""
-        current = self._current(like=rows)
-        written = self._write(rows.select(*current.schema.names))
-        if strays := written.keys() - set(partitions):
-            raise ValueError(f"rows lie outside the replaced partitions: {sorted(strays)}")
-        self._commit(current, current.without(partitions) | written)
+    def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
+        """Replace whole days; those for which there are no rows become empty."""
+        if not self.exists():
+            self.overwrite(rows)
+        elif days:
+            current = self._current()
+            self._replace(current, days, rows.select(*current.schema.names))
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Replace the stored rows that agree with a row of `groups` in all of its columns."""
-        touched = self.partitions_of(groups)
-        if touched:
-            stored = self._read(self._current(like=rows), touched)
-            others = join_groups(stored, groups, groups.columns, "left_anti")
-            self.replace_partitions(others.unionByName(rows), touched)
-        else:
-            self._create_if_absent(rows)
-
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet, rewriting nothing. A repeat adds no rows.
-
-        Rows with equal keys must belong to the same partition.
-        """
-        current = self._current(like=rows)
-        if current.layout:
-            rows = rows.join(self._read(current, self.partitions_of(rows)), list(keys), "left_anti")
-        written = self._write(rows.select(*current.schema.names))
-        grown = {name: current.layout.get(name, []) + written[name] for name in written}
-        if grown or not current.number:
-            self._commit(current, current.layout | grown)
-
-    def keep_best(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> None:
-        """Of the stored and the given rows of each key, keep the one that comes first in `order`.
-
-        Rows with equal keys must belong to the same partition.
-        """
-        touched = self.partitions_of(rows)
-        if touched:
-            stored = self._read(self._current(like=rows), touched)
-            self.replace_partitions(keep_first(stored.unionByName(rows), keys, order), touched)
-        else:
-            self._create_if_absent(rows)
+        if not self.exists():
+            self.overwrite(rows)
+        elif days := self.days_of(groups):
+            current = self._current()
+            others = join_groups(self._read(current, days), groups, groups.columns, "left_anti")
+            self._replace(current, days, others.unionByName(rows))
+
+    def keep_best(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> None:
+        """Of the stored and the given rows of each key, keep the one that is first in `order`."""
+        if not self.exists():
+            self.overwrite(keep_first(rows, keys, order))
+        elif days := self.days_of(rows):
+            current = self._current()
+            contenders = self._read(current, days).unionByName(rows)
+            self._replace(current, days, keep_first(contenders, keys, order))
 
     def merge(self, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Upsert rows, creating the table if need be, and return all its rows with their `action`.
+        """Upsert rows, creating the table if need be; return all its rows with their `action`.
 
-        Rows with equal keys must belong to the same partition. An empty source changes nothing.
+        An empty source leaves the table untouched.
         """
-        current = self._current(like=source)
-        touched = self.partitions_of(source)
-        untouched = current.without(touched)
-        kept = with_action(self._scan(current.schema, untouched), KEPT)
-        if not touched:
-            self._create_if_absent(source)
-            return kept
+        if not self.exists():
+            self.overwrite(source)
+            return with_action(self.read(), INSERTED)
+        current, days = self._current(), self.days_of(source)
+        untouched = with_action(self._read(current.without(days)), KEPT)
+        if not days:
+            return untouched
         # The actions go into the new files but not into the schema, so readers never see them.
-        written = self._write(upsert(self._read(current, touched), source, keys))
-        self._commit(current, untouched | written)
+        written = self._replace(current, days, upsert(self._read(current, days), source, keys))
         labelled = StructType([*current.schema, StructField(ACTION, StringType())])
-        return self._scan(labelled, written).unionByName(kept)
-
-    def _current(self, like: DataFrame | None = None) -> _Version:
-        """The newest version; before the first, an empty one with the columns of `like`."""
-        number = self.version()
-        if number:
-            entry = self._versions.read(number)
-            return _Version(number, StructType.fromJson(entry["schema"]), entry["layout"])
-        if like is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return _Version(0, like.schema, {})
-
-    def _partition_name(self) -> Column:
-        return F.coalesce(self._partition.cast("string"), F.lit(_NULL_PARTITION))
+        return self._scan(labelled, _folders(written, days)).unionByName(untouched)
 
-    def _create_if_absent(self, like: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> None:
+        """Add rows beside the stored ones."""
         if not self.exists():
-            self._commit(self._current(like), {})
-
-    def _read(self, version: _Version, partitions: Collection[str] | None) -> DataFrame:
-        names = version.layout.keys() if partitions is None else version.layout.keys() & partitions
-        return self._scan(version.schema, {name: version.layout[name] for name in sorted(names)})
-
-    def _scan(self, schema: StructType, layout: Layout) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folders in layout.values() for folder in folders]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+            self.overwrite(rows)
+            return
+        current = self._current()
+        written = self._write(rows.select(*current.schema.names))
+        grown = {day: current.days.get(day, []) + written[day] for day in written}
+        if grown:
+            self._commit(replace(current, days=current.days | grown))
+        if scattered := [day for day in grown if len(grown[day]) > MAX_FOLDERS_PER_DAY]:
+            self.replace_days(self.read(scattered), scattered)
 
-    def _write(self, rows: DataFrame) -> Layout:
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose key is not stored yet, so that a repeat adds none."""
+        if not self.exists():
+            self.overwrite(rows)
+        elif days := self.days_of(rows):
+            self.append(rows.join(self.read(days), list(keys), "left_anti"))
+
+    def _current(self) -> _Version:
+        if number := self.version():
+            return _Version(**self._versions.read(number))
+        raise FileNotFoundError(f"there is no table at {self.path}")
+
+    def _commit(self, changed: _Version) -> None:
+        """Make a changed copy of a version its successor. This fails if it has one already."""
+        successor = replace(changed, number=changed.number + 1)
+        self._versions.add(successor.number, asdict(successor))
+
+    def _read(self, version: _Version, days: Collection[str] | None = None) -> DataFrame:
+        filed = version.schema.add(_DAY, DateType())
+        scans = [self._scan(filed, folders).where(test) for folders, test in version.parts(days)]
+        rows, *later = scans or [no_rows(self.spark, filed)]
+        return (rows.union(*later) if later else rows).drop(_DAY)
+
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _replace(
+        self, current: _Version, days: Collection[str], rows: DataFrame
+    ) -> dict[str, list[str]]:
+        written = self._write(rows)
+        if strays := written.keys() - days:
+            raise ValueError(f"rows lie outside the replaced days: {sorted(strays)}")
+        others = current.without(days)
+        self._commit(replace(others, days=others.days | written))
+        return written
+
+    def _write_all(self, rows: DataFrame, number: int) -> _Version:
+        if self._day is None:
+            return _Version(number, rows.schema.jsonValue(), days=self._write(rows))
+        months = self._write(rows, f"trunc({_DAY}, 'month')")
+        return _Version(number, rows.schema.jsonValue(), months=months)
+
+    def _write(self, rows: DataFrame, folder_date: str = _DAY) -> dict[str, list[str]]:
         folder = new_path("data")
         path = f"{self.path}/{folder}"
-        if self._partition is None:
+        if self._day is None:
             rows.write.parquet(path)
-            return {_WHOLE_TABLE: [folder]}
-        # Rebalancing gathers each date into few files, and splits a crowded one over many tasks.
-        placed = rows.withColumn(_PARTITION, self._partition_name()).hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(path)
+            return {_UNDATED: [folder]}
+        # Rebalancing gathers each day into few files, and splits a crowded one over many tasks.
+        filed = rows.withColumn(_DAY, self._day).hint("rebalance", _DAY)
+        filed.withColumn(_FOLDER, F.expr(folder_date)).write.partitionBy(_FOLDER).parquet(path)
         names = Folder(self.spark, path).names()
-        return {name.removeprefix(f"{_PARTITION}="): [f"{folder}/{name}"] for name in names}
+        return {name.removeprefix(f"{_FOLDER}="): [f"{folder}/{name}"] for name in names}
+
+
+def is_on_days(date: str, days: Collection[str]) -> str:
+    """An SQL test of whether a date column is on some days of a table, which scans can use."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    or_undated = f" OR {date} IS NULL" if _UNDATED in days else ""
+    return f"({date} IN ({listed}){or_undated})" if days else "false"
+
+
+def quoted(identifier: str) -> str:
+    """A name as Spark SQL needs it written."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def _month_of(day: str) -> str:
+    return f"{day[:-2]}01"
+
 
-    def _commit(self, previous: _Version, layout: Layout) -> None:
-        entry = {"schema": previous.schema.jsonValue(), "layout": layout}
-        self._versions.add(previous.number + 1, entry)
+def _folders(by_date: dict[str, list[str]], dates: Iterable[str]) -> list[str]:
+    return list(chain.from_iterable(by_date.get(date, []) for date in sorted(dates)))

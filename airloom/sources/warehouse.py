@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from airloom.functions.times import utc_date
 from airloom.sources.scratch import scratch_path
-from airloom.sources.tables import Table
+from airloom.sources.tables import Table, quoted
 
 RAW, ENRICHED, SUMMARY, FORECAST, STATE = "raw", "enriched", "summary", "forecast", "state"
 
@@ -34,7 +34,7 @@ class Warehouse:
 
     @property
     def measurements(self) -> Table:
-        """One row per sensor and instant, partitioned by UTC date."""
+        """One row per sensor and instant, filed by UTC date."""
         return self.table(RAW, "measurements", utc_date("datetime_utc"))
 
     @property
@@ -56,9 +56,9 @@ class Warehouse:
         """The folder of a table, a model store or a stream's progress."""
         return f"{self.root}/{namespace}/{name}"
 
-    def table(self, namespace: str, name: str, partition: Column | None = None) -> Table:
+    def table(self, namespace: str, name: str, day: Column | None = None) -> Table:
         """A table of this warehouse, whether or not it exists yet."""
-        return Table(self.spark, self.path(namespace, name), partition)
+        return Table(self.spark, self.path(namespace, name), day)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite a table, publish the new version and return its rows."""
@@ -68,7 +68,7 @@ class Warehouse:
 
     def create_namespace(self, namespace: str) -> str:
         """Create a namespace in Spark's catalog if it is absent, and return its quoted name."""
-        schema = _quoted(f"{self.name}_{namespace}")
+        schema = quoted(f"{self.name}_{namespace}")
         location = f"{self.root}/{namespace}".replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
         return schema
@@ -76,16 +76,5 @@ class Warehouse:
     def publish(self, table: Table) -> None:
         """Point the table's name in Spark's catalog at its current version, for readers in SQL."""
         namespace, name = table.path.split("/")[-2:]
-        fields, folders = table.read([]).schema, table.folders()
-        if folders:
-            files = _quoted(f"{table.path}/{{{','.join(folders)}}}")
-            query = f"SELECT {', '.join(map(_quoted, fields.names))} FROM parquet.{files}"
-        else:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) {_quoted(f.name)}" for f in fields)
-            query = f"SELECT {', '.join(nulls)} LIMIT 0"
-        view = f"{self.create_namespace(namespace)}.{_quoted(name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+        view = f"{self.create_namespace(namespace)}.{quoted(name)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {table.as_sql()}")
