@@ -7,25 +7,22 @@ squared error of any choice of heights follows, and the whole descent with early
 further pass. That matrix has about 200 rows and columns, however many examples there are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.forecast.examples import TRAIN, VALIDATION, Examples
 from airloom.forecast.model import ArrayModel, EarlyStopping, Fit
 from airloom.forecast.scaling import RangeScaler
-from airloom.functions.numbers import MIN_SPREAD, magnitude_bucket
-from airloom.operators.frames import up_to_here
-from airloom.operators.matrices import sum_over_batches
+from airloom.functions.numbers import MIN_SPREAD
+from airloom.operators.matrices import histograms, sum_over_batches
 from airloom.plans.features import TARGET
 
 KNOT_QUANTILES = (0.001, 0.02, 0.25, 0.5, 0.75, 0.9, 0.98, 0.999)
 PENALTY = 1e-3
 
-_KNOT_RESOLUTION = 64
 _MEDIAN_KNOT = KNOT_QUANTILES.index(0.5)
 
 
@@ -44,7 +41,7 @@ class AdditiveModel(ArrayModel):
 
 @dataclass(frozen=True)
 class _Basis:
-    """The terms that the model is linear in: a constant, ramps between knots, and missing flags."""
+    """The terms that the model is linear in: a constant, ramps between knots and missing flags."""
 
     scaler: RangeScaler
     knots: np.ndarray
@@ -89,12 +86,11 @@ class AdditiveDescent:
     """
 
     def __init__(self, examples: Examples, penalty: float = PENALTY):
-        train = examples.split(TRAIN)
-        scaler = RangeScaler.fit(train, examples.features)
         self._examples = examples
         self._penalty = penalty
-        self._basis = _Basis(scaler, scaler.apply(_knots(train, examples.features).T).T)
-        self._products = self._sum_by_split(lambda terms: terms @ terms.T, (self._basis.size + 1,) * 2)
+        self._basis = _fit_basis(examples)
+        size = self._basis.size + 1
+        self._products = self._sum_by_split(lambda terms: terms @ terms.T, (size, size))
         self._path: list[np.ndarray] = []
         self.stopping = EarlyStopping()
 
@@ -122,40 +118,33 @@ class AdditiveDescent:
         sums = self._sum_by_split(lambda t: np.abs(to_errors @ t).sum(axis=1), (len(to_errors),))
         return sums / self._products[:, 0, :1]
 
-    def _sum_by_split(self, summarize, shape: tuple[int, ...]) -> np.ndarray:
+    def _sum_by_split(
+        self, summarize: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
+    ) -> np.ndarray:
         """For train and for validation, the sum of a function of the terms and the target."""
         basis = self._basis
 
         def both(batch: np.ndarray) -> np.ndarray:
-            parts = (batch[batch[:, 0] == is_train] for is_train in (1, 0))
-            return np.stack([summarize(np.vstack([basis.expand(p[:, 2:]), p[:, 1]])) for p in parts])
+            terms, is_train = np.vstack([basis.expand(batch[:, 2:]), batch[:, 1]]), batch[:, 0] == 1
+            return np.stack([summarize(terms.compress(part, 1)) for part in (is_train, ~is_train)])
 
         columns = [F.col("split") == TRAIN, TARGET, *self._examples.features]
-        return sum_over_batches(self._examples.split(TRAIN, VALIDATION), columns, both, (2, *shape))
+        rows = self._examples.split(TRAIN, VALIDATION).select(*columns)
+        return sum_over_batches(rows, both, (2, *shape))
 
 
 def fit_additive(examples: Examples, penalty: float = PENALTY) -> Fit:
-    """Fit the additive model, in three passes over the examples."""
+    """Fit the additive model, in two passes over the examples."""
     return AdditiveDescent(examples, penalty).fit()
 
 
-def _knots(train: DataFrame, features: tuple[str, ...]) -> np.ndarray:
-    """Per feature, values close to the `KNOT_QUANTILES`, the same for any layout of the rows."""
-    amount, of_feature = F.col("amount"), Window.partitionBy("feature")
-    reached = F.sum("count").over(up_to_here(of_feature.orderBy(amount)))
-    knots = (F.min(F.when(F.col("share") >= quantile, amount)) for quantile in KNOT_QUANTILES)
-    found = (
-        train.select(F.posexplode(F.array(*features)).alias("feature", "amount"))
-        .where(amount.isNotNull())
-        .groupBy("feature", magnitude_bucket(amount, _KNOT_RESOLUTION))
-        .agg(F.min(amount).alias("amount"), F.count("*").alias("count"))
-        .withColumn("share", reached / F.sum("count").over(of_feature))
-        .groupBy("feature")
-        .agg(F.array(*knots))
-    )
-    by_feature = dict(found.collect())
-    no_values = [0.0] * len(KNOT_QUANTILES)
-    return np.array([by_feature.get(index, no_values) for index in range(len(features))], float)
+def _fit_basis(examples: Examples) -> _Basis:
+    """Find every feature's range and knots in one pass over the train examples."""
+    found = histograms(examples.split(TRAIN).select(*examples.features))
+    low, high = [float(one.low[0]) for one in found], [float(one.high[-1]) for one in found]
+    scaler = RangeScaler(list(examples.features), low, high)
+    knots = np.array([one.near_quantiles(KNOT_QUANTILES) for one in found])
+    return _Basis(scaler, scaler.apply(knots.T).T)
 
 
 def _mean_square(products: np.ndarray, coefficients: np.ndarray) -> float:

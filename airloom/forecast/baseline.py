@@ -1,13 +1,13 @@
 """The simple forecasts that any model has to beat: no change, and exponential smoothing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from airloom.forecast import diagnostics
 from airloom.functions.air_index import is_ozone
 from airloom.functions.errors import error_metrics
 from airloom.plans.dashboards import station_days
-from airloom.plans.features import TARGET, select_features
+from airloom.plans.features import HORIZON_ROWS, TARGET, add_target, with_features
 from airloom.plans.network import POLLUTANT, SERIES, Network
 
 # The no-change forecast takes the maximum of the last 24 readings for that of the next 24.
@@ -20,10 +20,15 @@ MIN_SMOOTHED_DAYS = 3
 _TIE = 1e-9
 
 
-def no_change_cases(network: Network) -> DataFrame:
+def no_change_cases(network: Network, pollutants: Column | None = None) -> DataFrame:
     """The `actual` and `predicted` maximum for every reading but the last of its series."""
-    cases = select_features(network, [TARGET, PERSISTENCE]).dropna(subset=TARGET)
-    return cases.withColumnsRenamed({TARGET: "actual", PERSISTENCE: "predicted"})
+
+    def add_prediction(readings: DataFrame, window: WindowSpec) -> DataFrame:
+        last_rows = window.rowsBetween(1 - HORIZON_ROWS, 0)
+        return readings.withColumn("predicted", F.max("value").over(last_rows))
+
+    cases = with_features(network, [add_target, add_prediction], pollutants=pollutants)
+    return cases.dropna(subset=TARGET).withColumnRenamed(TARGET, "actual")
 
 
 def smooth_daily_maxima(days: DataFrame) -> DataFrame:
@@ -86,8 +91,8 @@ def error_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warning_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the no-change ozone forecast names the right health category."""
-    cases = no_change_cases(Network.from_folder(spark, data_dir))
-    return diagnostics.category_confusion(cases.where(is_ozone()))
+    cases = no_change_cases(Network.from_folder(spark, data_dir), is_ozone())
+    return diagnostics.category_confusion(cases)
 
 
 def smoothed_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def error_by_level(cases: DataFrame, pool: Sequence[str], bins: int = LEVEL_BINS
         join_groups(tally, materialize(pools), pool)
         .where(actual < high)
         .withColumn("bin", _bin_of(actual, bins) + 1)
-        .groupBy(*pool, "bin", (low + (F.col("bin") - 0.5) * (high - low) / bins).alias("bin_center"))
+        .withColumn("bin_center", low + (F.col("bin") - 0.5) * (high - low) / bins)
+        .groupBy(*pool, "bin", "bin_center")
         .agg(F.sum("count").alias("case_count"), (F.sum("error") / F.sum("count")).alias("mae"))
     )
 

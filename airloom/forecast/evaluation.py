@@ -12,7 +12,7 @@ from airloom.forecast.baseline import PERSISTENCE
 from airloom.forecast.examples import TEST, TRAIN, VALIDATION, Examples, complete_rows
 from airloom.forecast.model import PREDICTED, ArrayModel, Model
 from airloom.forecast.scoring import INTERVAL_FACTOR, interval
-from airloom.forecast.training import Fitter, errors_on_test, fresh_start, predictions, train
+from airloom.forecast.training import Fitter, after_training, errors_on_test, predictions, run_study
 from airloom.functions.air_index import is_ozone
 from airloom.functions.numbers import ceil_percent
 from airloom.functions.times import utc_date
@@ -70,7 +70,7 @@ def rank_features(model: ArrayModel | None, examples: Examples, seed: int = 0) -
     count = examples.counts[TEST]
     with scratch_scope(spark):
         paired = _pair_at_random(examples, seed)
-        sums = sum_over_batches(paired, paired.columns, absolute_errors, (1 + len(features),))
+        sums = sum_over_batches(paired, absolute_errors, (1 + len(features),))
     baseline, *growths = (sums / count).tolist()
     ranked = sorted(zip(features, growths, strict=True), key=lambda pair: (-pair[1], pair[0]))
     rows = [
@@ -80,13 +80,26 @@ def rank_features(model: ArrayModel | None, examples: Examples, seed: int = 0) -
     return few_rows(spark, rows, _IMPORTANCE_SCHEMA)
 
 
-def last_test_points(model: Model | None, examples: Examples, points: int = RECENT_POINTS) -> DataFrame:
+def last_test_points(
+    model: Model | None, examples: Examples, points: int = RECENT_POINTS
+) -> DataFrame:
     """Actual and predicted for each station's last test examples, `recency` 1 being the last."""
     recency = F.col("series_rows") - F.col("row_position") + 1
-    recent = examples.split(TEST).where(recency <= points).withColumn("recency", recency.cast("int"))
+    recent = examples.split(TEST).where(recency <= points)
+    recent = recent.withColumn("recency", recency.cast("int"))
     return predictions(model, recent).select(*ROW_KEY, "recency", "actual", PREDICTED)
 
 
+def bin_residuals(model: Model | None, examples: Examples) -> DataFrame:
+    """The histogram of a model's errors on the test examples."""
+    return diagnostics.histogram_of_residuals(predictions(model, examples.split(TEST)), POLLUTANT)
+
+
+def bin_errors_by_level(model: Model | None, examples: Examples) -> DataFrame:
+    """A model's mean absolute test error in equal ranges of the target."""
+    return diagnostics.error_by_level(predictions(model, examples.split(TEST)), POLLUTANT)
+
+
 def measure_coverage(model: Model | None, examples: Examples) -> DataFrame:
     """How many test targets lie in the usual interval, and in one calibrated on validation."""
     counts, rows = examples.counts, []
@@ -135,7 +148,8 @@ def replay_retraining(network: Network, fitter: Fitter = fit_additive) -> DataFr
         rows = materialize(complete_rows(network, is_ozone()).select(*needed))
         (last_date,) = rows.agg(utc_date(F.max("datetime_utc"))).first()
         dates = [last_date - dt.timedelta(back) for back in BACKTEST_DAYS_BACK] if last_date else []
-        replays = [_replay(rows, dt.datetime.combine(day, RETRAINING_TIME), fitter) for day in dates]
+        cutoffs = [dt.datetime.combine(date, RETRAINING_TIME) for date in dates]
+        replays = [_replay(rows, cutoff, fitter) for cutoff in cutoffs]
     return few_rows(spark, [replay for replay in replays if replay], _BACKTEST_SCHEMA)
 
 
@@ -180,26 +194,22 @@ def _calibrated_half_width(model: Model, examples: Examples) -> float:
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's inputs ranked by permutation importance, with the top 15 marked."""
-    examples, store = fresh_start(spark, data_dir)
-    return rank_features(train(examples, store), examples)
+    return run_study(spark, data_dir, after_training(rank_features))
 
 
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's last 500 test points, actual against predicted, for its forecast chart."""
-    examples, store = fresh_start(spark, data_dir)
-    return last_test_points(train(examples, store), examples)
+    return run_study(spark, data_dir, after_training(last_test_points))
 
 
 def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the forecast interval holds the true maximum."""
-    examples, store = fresh_start(spark, data_dir)
-    return measure_coverage(train(examples, store), examples)
+    return run_study(spark, data_dir, after_training(measure_coverage))
 
 
 def forecast_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned forecast blended with the no-change forecast."""
-    examples, store = fresh_start(spark, data_dir)
-    return blend_with_persistence(train(examples, store), examples)
+    return run_study(spark, data_dir, after_training(blend_with_persistence))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,13 +219,9 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned forecast's test errors in 50 equal bins."""
-    examples, store = fresh_start(spark, data_dir)
-    cases = predictions(train(examples, store), examples.split(TEST))
-    return diagnostics.histogram_of_residuals(cases, POLLUTANT)
+    return run_study(spark, data_dir, after_training(bin_residuals))
 
 
 def model_error_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the learned forecast's test error depends on the level of ozone, in nine ranges."""
-    examples, store = fresh_start(spark, data_dir)
-    cases = predictions(train(examples, store), examples.split(TEST))
-    return diagnostics.error_by_level(cases, POLLUTANT)
+    return run_study(spark, data_dir, after_training(bin_errors_by_level))

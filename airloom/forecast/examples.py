@@ -1,5 +1,6 @@
 """The examples that models learn from: complete feature rows, divided by time."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,9 +8,17 @@ from pyspark.sql import functions as F
 
 from airloom.functions.air_index import is_ozone
 from airloom.functions.numbers import correlation, floor_div
-from airloom.operators.row_windows import SLICE, with_position
+from airloom.operators.row_windows import slice_columns, with_position
 from airloom.plans.enrich import sensor_details
-from airloom.plans.features import MODEL_INPUTS, ROW_KEY, TARGET, add_features
+from airloom.plans.features import (
+    LAG_ROWS,
+    MODEL_INPUTS,
+    RATES,
+    ROW_KEY,
+    TARGET,
+    add_calendar,
+    with_features,
+)
 from airloom.plans.network import POLLUTANT, SERIES, SERIES_ORDER, Network
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -28,8 +37,7 @@ class Examples:
     @classmethod
     def of_ozone(cls, network: Network) -> "Examples":
         """The ozone examples of all stations."""
-        complete = complete_rows(network, is_ozone()).select(*TRAINING_COLUMNS, SLICE)
-        return cls(split_by_time(complete))
+        return cls(split_by_time(complete_rows(network, is_ozone()), TRAINING_COLUMNS))
 
     @cached_property
     def counts(self) -> dict[str, int]:
@@ -56,15 +64,17 @@ def complete_rows(network: Network, pollutants: Column | None = None) -> DataFra
     described = details.select(
         "sensor_id", "location_id", (~F.greatest(*unknown)).alias("_is_described")
     )
-    readings = network.readings().drop("location_id").dropna(subset=POLLUTANT)
-    if pollutants is not None:
-        readings = readings.where(pollutants)
-    featured = add_features(readings.join(described, "sensor_id"), network.station_slicing())
-    return featured.where("_is_described").dropna(subset=[*MODEL_INPUTS, TARGET])
+    featured = with_features(network, listing=described, pollutants=pollutants)
+    # A row that has these has all the other features too.
+    decisive = [*POLLUTANT, "datetime_local", max(LAG_ROWS, key=LAG_ROWS.get), *RATES, TARGET]
+    return add_calendar(featured.where("_is_described").dropna(subset=decisive))
 
 
-def split_by_time(rows: DataFrame) -> DataFrame:
-    """Add the `split`: of each series the first 70 percent train, 15 validate and the rest test."""
+def split_by_time(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of `complete_rows`, with their place in their series and their `split`.
+
+    Of each series the first 70 percent train, the next 15 validate and the rest test.
+    """
 
     def share(percent: int) -> Column:
         return floor_div(F.col("series_rows") * percent, 100)
@@ -75,7 +85,8 @@ def split_by_time(rows: DataFrame) -> DataFrame:
         .when(position <= share(TRAIN_PERCENT) + share(VALIDATION_PERCENT), VALIDATION)
         .otherwise(TEST)
     )
-    return with_position(rows, SERIES, SERIES_ORDER).withColumn("split", split)
+    placed = with_position(rows.select(*columns, *slice_columns(rows)), SERIES, SERIES_ORDER)
+    return placed.select(*columns, position, "series_rows", split.alias("split"))
 
 
 def screen_features(examples: Examples) -> DataFrame:
@@ -106,7 +117,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's place in its series, and whether it trains, validates or tests."""
     rows = complete_rows(Network.from_folder(spark, data_dir))
-    return split_by_time(rows.select(*ROW_KEY, *POLLUTANT, SLICE)).drop(SLICE)
+    return split_by_time(rows, [*ROW_KEY, *POLLUTANT])
 
 
 def feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,8 +94,9 @@ def _lstm_cell(x: np.ndarray) -> tuple[np.ndarray, Backward]:
 
     def backward(upstream: np.ndarray, _: Weights) -> np.ndarray:
         into_cell = upstream * emit * (1 - cell**2) * admit
+        from_admit = into_cell * proposal * (1 - admit)
         from_emit = upstream * cell * emit * (1 - emit)
-        return np.hstack([into_cell * proposal * (1 - admit), into_cell * (1 - proposal**2), from_emit])
+        return np.hstack([from_admit, into_cell * (1 - proposal**2), from_emit])
 
     return emit * cell, backward
 
@@ -104,7 +105,9 @@ def _relu(x: np.ndarray) -> tuple[np.ndarray, Backward]:
     return np.maximum(x, 0), lambda upstream, _: upstream * (x > 0)
 
 
-def _dropout(x: np.ndarray, rate: float, random: np.random.Generator) -> tuple[np.ndarray, Backward]:
+def _dropout(
+    x: np.ndarray, rate: float, random: np.random.Generator
+) -> tuple[np.ndarray, Backward]:
     kept = (random.random(x.shape, np.float32) >= rate).astype(x.dtype) / (1 - rate)
     return x * kept, lambda upstream, _: upstream * kept
 

@@ -40,8 +40,7 @@ def fit_linear(examples: Examples, penalty: float = PENALTY) -> Fit:
     train = examples.split(TRAIN)
     scaler = RangeScaler.fit(train, examples.features)
     products = sum_over_batches(
-        train,
-        [TARGET, *examples.features],
+        train.select(TARGET, *examples.features),
         lambda batch: sums_of_products(scaler.apply(batch[:, 1:]), batch[:, 0]),
         (len(examples.features) + 2,) * 2,
     )

@@ -76,13 +76,19 @@ class Fit(NamedTuple):
 
 @dataclass
 class EarlyStopping:
-    """Follows the validation loss of a fit that proceeds in steps, and keeps the best state."""
+    """Follows the validation loss of a fit that proceeds in steps, and keeps the best state.
+
+    The fit ends after `patience` steps in a row that lower the loss by no more than the fraction
+    `min_gain`.
+    """
 
     max_steps: int = MAX_STEPS
     patience: int = PATIENCE
+    min_gain: float = 0.0
     losses: list[float] = field(default_factory=list)
     best_step: int = 0
     best_state: Any = None
+    stale_steps: int = 0
     diverged: bool = False
 
     def record(self, loss: float, state: Any) -> None:
@@ -92,15 +98,13 @@ class EarlyStopping:
             return
         if loss < min(self.losses, default=math.inf):
             self.best_step, self.best_state = len(self.losses) + 1, state
+        last_gain = self.losses[-1 - self.stale_steps] if self.losses else math.inf
+        self.stale_steps = 0 if loss < last_gain * (1 - self.min_gain) else self.stale_steps + 1
         self.losses.append(loss)
 
-    def steps_since_best(self) -> int:
-        """How many steps in a row have brought no new lowest loss."""
-        return len(self.losses) - self.best_step
-
     def is_done(self) -> bool:
         """Whether to stop."""
-        is_stale = self.steps_since_best() >= self.patience
+        is_stale = self.stale_steps >= self.patience
         return self.diverged or is_stale or len(self.losses) >= self.max_steps
 
     def best(self) -> Any:

@@ -23,7 +23,7 @@ from airloom.functions.errors import error_metrics
 from airloom.operators.matrices import as_matrix
 from airloom.plans.features import ROW_KEY, TARGET
 from airloom.plans.network import Network
-from airloom.sources.scratch import materialize
+from airloom.sources.scratch import scratch_scope
 from airloom.sources.warehouse import FORECAST, Warehouse
 
 MIN_TRAIN_EXAMPLES = 100
@@ -87,7 +87,7 @@ def train_per_station(examples: Examples, warehouse: Warehouse) -> DataFrame:
     )
     scored = score_per_station(examples.split(TEST), models, examples.features)
     tested = scored.select(*ROW_KEY, "train_count", F.col(TARGET).alias("actual"), PREDICTED)
-    tested = materialize(tested)
+    tested = warehouse.overwrite(warehouse.table(FORECAST, "station_model_tests"), tested)
     errors = tested.groupBy("location_id").agg(*error_metrics(F.col("actual"), F.col(PREDICTED)))
     warehouse.overwrite(warehouse.table(FORECAST, "station_model_errors"), errors)
     return tested
@@ -157,5 +157,6 @@ def _to_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
 
 def station_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test a separate ozone forecast for every station with enough history."""
-    examples = Examples.of_ozone(Network.from_folder(spark, data_dir))
-    return train_per_station(examples, Warehouse.scratch(spark))
+    warehouse, network = Warehouse.scratch(spark), Network.from_folder(spark, data_dir)
+    with scratch_scope(spark):
+        return train_per_station(Examples.of_ozone(network), warehouse)

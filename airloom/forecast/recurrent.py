@@ -3,11 +3,14 @@
 The train examples are dealt at random into partitions. In an epoch every partition starts from the
 shared weights and runs Adam over its own rows; the results are then averaged, weighted by rows
 (McMahan et al., AISTATS 2017). An epoch is thus an ordinary Spark job that holds one batch at a
-time in memory and can repeat a lost task.
+time in memory and can repeat a lost task. The same job also measures the validation loss of the
+weights that it starts from.
 """
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import TaskContext
@@ -18,7 +21,7 @@ from airloom.forecast import layers
 from airloom.forecast.examples import TRAIN, VALIDATION, Examples
 from airloom.forecast.model import MAX_STEPS, PATIENCE, ArrayModel, EarlyStopping, Fit
 from airloom.forecast.scaling import RangeScaler
-from airloom.operators.matrices import sum_over_batches, sum_over_partitions
+from airloom.operators.matrices import sum_over_partitions
 from airloom.plans.features import ROW_KEY, TARGET
 from airloom.sources.scratch import materialize, scratch_scope
 
@@ -28,10 +31,14 @@ _ADAM_EPSILON = 1e-7
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The learning rate is halved after every `plateau_epochs` epochs without improvement."""
+    """The learning rate is halved after every `plateau_epochs` epochs without progress.
+
+    Every epoch is a pass over all examples, so only a gain above `min_gain` counts as progress.
+    """
 
     max_epochs: int = MAX_STEPS
     patience: int = PATIENCE
+    min_gain: float = 0.01
     learning_rate: float = 1e-3
     min_learning_rate: float = 1e-7
     plateau_epochs: int = 7
@@ -39,6 +46,9 @@ class NetworkSettings:
     seed: int = 0
 
 
+DEFAULT_SETTINGS = NetworkSettings()
+
+
 class RecurrentModel(ArrayModel):
     """Weights: those of the layers, and the `target_scale` that their output is stretched by."""
 
@@ -49,6 +59,13 @@ class RecurrentModel(ArrayModel):
         return centre + spread * layers.forward(self.weights, scaled)[0]
 
 
+class _Place(NamedTuple):
+    """Where one array of weights lies in the flat vector of them all."""
+
+    entries: slice
+    shape: tuple[int, ...]
+
+
 @dataclass(frozen=True)
 class _Learner:
     """All that a task needs for an epoch.
@@ -59,7 +76,7 @@ class _Learner:
     scaler: RangeScaler
     target_scale: np.ndarray
     settings: NetworkSettings
-    shapes: dict[str, tuple[int, ...]]
+    layout: dict[str, _Place]
     state: np.ndarray
     updates: float = 0.0
 
@@ -68,63 +85,62 @@ class _Learner:
         weights = self._by_name(self.state[0]) | {"target_scale": self.target_scale}
         return RecurrentModel(self.scaler, weights)
 
-    def after_epoch(self, train: DataFrame) -> "_Learner":
-        """The average of what the partitions make of this learner."""
-        sums = sum_over_partitions(train, train.columns, self._learn, (2 + self.state.size,))
-        averages = sums[1:] / sums[0]
-        return replace(self, updates=averages[0], state=averages[1:].reshape(self.state.shape))
+    def after_epoch(self, rows: DataFrame) -> tuple["_Learner", float]:
+        """The average of what the partitions make of this learner, and this learner's own loss."""
+        sums = sum_over_partitions(rows, self._learn, (4 + self.state.size,))
+        squared_errors, judged, learned, updates = sums[:4].tolist()
+        state = sums[4:].reshape(self.state.shape) / learned
+        return replace(self, updates=updates / learned, state=state), squared_errors / judged
 
     def _learn(self, batches: Iterator[np.ndarray]) -> np.ndarray:
         partition = TaskContext.get().partitionId()
-        random = np.random.default_rng([self.settings.seed, int(self.updates), partition])
-        state, updates, rows = self.state.astype(np.float32), float(self.updates), 0
-        weights, centre, spread = self._by_name(state[0]), *self.target_scale
+        random = np.random.default_rng([self.settings.seed, round(self.updates), partition])
+        before, state, updates = self.model(), self.state.astype(np.float32), self.updates
+        weights, (centre, spread) = self._by_name(state[0]), self.target_scale
+        squared_errors = judged = learned = 0
         for batch in batches:
-            inputs = self.scaler.apply(batch[:, 1:]).astype(np.float32, order="C")
-            target = ((batch[:, 0] - centre) / spread).astype(np.float32)
-            steps = max(1, len(batch) // self.settings.batch_rows)
-            for chosen in np.array_split(random.permutation(len(batch)), steps):
-                _, gradients = layers.squared_error_gradients(
-                    weights, inputs[chosen], target[chosen], random
-                )
+            learning, judging = batch[batch[:, 0] == 1, 2:], batch[batch[:, 1] == 1, 2:]
+            squared_errors += np.sum((before.predict(judging[:, 1:]) - judging[:, 0]) ** 2)
+            judged, learned = judged + len(judging), learned + len(learning)
+            steps = max(1, round(len(learning) / self.settings.batch_rows))
+            for some in filter(len, np.array_split(random.permutation(learning), steps)):
+                inputs = self.scaler.apply(some[:, 1:]).astype(np.float32)
+                target = ((some[:, 0] - centre) / spread).astype(np.float32)
+                _, gradients = layers.squared_error_gradients(weights, inputs, target, random)
                 updates += 1
                 self._adam_step(state, gradients, updates)
-            rows += len(batch)
-        return rows * np.concatenate([[1, updates], state.ravel()])
+        counts = [squared_errors, judged, learned, learned * updates]
+        return np.concatenate([counts, learned * state.ravel().astype(np.float64)])
 
     def _adam_step(self, state: np.ndarray, gradients: layers.Weights, updates: float) -> None:
         gradient = np.zeros_like(state[0])
-        for name, part in self._by_name(gradient).items():
-            part += gradients.get(name, 0)
+        for name, part in gradients.items():
+            gradient[self.layout[name].entries] = part.ravel()
         weights, first, second = state
         first_decay, second_decay = _ADAM_DECAYS
         first += (1 - first_decay) * (gradient - first)
         second += (1 - second_decay) * (gradient**2 - second)
         correction = (1 - second_decay**updates) ** 0.5 / (1 - first_decay**updates)
-        weights -= self.settings.learning_rate * correction * first / (np.sqrt(second) + _ADAM_EPSILON)
+        rate = self.settings.learning_rate * correction
+        weights -= rate * first / (np.sqrt(second) + _ADAM_EPSILON)
 
     def _by_name(self, flat: np.ndarray) -> layers.Weights:
-        ends = np.cumsum([np.prod(shape) for shape in self.shapes.values()])
-        parts = zip(self.shapes.items(), np.split(flat, ends[:-1]), strict=True)
-        return {name: part.reshape(shape) for (name, shape), part in parts}
+        return {name: flat[at.entries].reshape(at.shape) for name, at in self.layout.items()}
 
 
-def fit_recurrent(examples: Examples, settings: NetworkSettings = NetworkSettings()) -> Fit:
+def fit_recurrent(examples: Examples, settings: NetworkSettings = DEFAULT_SETTINGS) -> Fit:
     """Train until the validation loss stops falling, and keep the weights of the best epoch."""
-    columns = [TARGET, *examples.features]
-    judge = examples.split(VALIDATION if examples.counts[VALIDATION] else TRAIN)
-    learner = _untrained(examples, settings)
-    stopping = EarlyStopping(settings.max_epochs, settings.patience)
+    stopping = EarlyStopping(settings.max_epochs, settings.patience, settings.min_gain)
     rates = []
-
     with scratch_scope(examples.rows.sparkSession):
-        train = materialize(_shuffled(examples.split(TRAIN), settings.seed).select(*columns))
-        judge = materialize(judge.select(*columns))
+        rows = materialize(_dealt(examples, settings.seed))
+        learner, _ = _untrained(examples, settings).after_epoch(rows)
         while not stopping.is_done():
-            learner = learner.after_epoch(train)
             rates.append(learner.settings.learning_rate)
-            stopping.record(_mean_squared_error(learner.model(), judge), learner.model())
             learner = replace(learner, settings=_after_plateau(learner.settings, stopping))
+            successor, loss = learner.after_epoch(rows)
+            stopping.record(loss, learner.model())
+            learner = successor
 
     curves = {"validation_mse": stopping.losses, "learning_rates": rates}
     return Fit(stopping.best(), asdict(settings) | stopping.summary() | curves)
@@ -135,30 +151,34 @@ def _untrained(examples: Examples, settings: NetworkSettings) -> _Learner:
     centre, spread = train.agg(F.avg(TARGET), F.stddev_pop(TARGET)).first()
     weights = layers.initial_weights(len(examples.features), np.random.default_rng(settings.seed))
     flat = np.concatenate([part.ravel() for part in weights.values()])
+    ends = accumulate(part.size for part in weights.values())
+    layout = {
+        name: _Place(slice(end - part.size, end), part.shape)
+        for (name, part), end in zip(weights.items(), ends, strict=True)
+    }
     return _Learner(
         scaler=RangeScaler.fit(train, examples.features),
         target_scale=np.array([centre, spread or 1.0]),
         settings=settings,
-        shapes={name: part.shape for name, part in weights.items()},
+        layout=layout,
         state=np.stack([flat, np.zeros_like(flat), np.zeros_like(flat)]),
     )
 
 
-def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
-    lot = F.xxhash64(*ROW_KEY, F.lit(seed))
-    return rows.repartition(lot).sortWithinPartitions(lot)
-
+def _dealt(examples: Examples, seed: int) -> DataFrame:
+    """In random order: whether a row is learned from, whether it judges, its target and features.
 
-def _mean_squared_error(model: RecurrentModel, rows: DataFrame) -> float:
-    def squared_errors(batch: np.ndarray) -> np.ndarray:
-        return np.array([np.sum((model.predict(batch[:, 1:]) - batch[:, 0]) ** 2), len(batch)])
-
-    total, count = sum_over_batches(rows, rows.columns, squared_errors, (2,))
-    return float(total / count)
+    The validation examples judge, or the train examples if there are none.
+    """
+    split, lot = F.col("split"), F.xxhash64(*ROW_KEY, F.lit(seed))
+    judges = split == (VALIDATION if examples.counts[VALIDATION] else TRAIN)
+    roles = (split == TRAIN).alias("_learned_from"), judges.alias("_judges")
+    shuffled = examples.split(TRAIN, VALIDATION).repartition(lot).sortWithinPartitions(lot)
+    return shuffled.select(*roles, TARGET, *examples.features)
 
 
 def _after_plateau(settings: NetworkSettings, stopping: EarlyStopping) -> NetworkSettings:
-    stale = stopping.steps_since_best()
+    stale = stopping.stale_steps
     if not stale or stale % settings.plateau_epochs:
         return settings
     halved = max(settings.learning_rate / 2, settings.min_learning_rate)

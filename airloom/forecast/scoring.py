@@ -12,7 +12,7 @@ from airloom.functions.times import utc_date
 from airloom.plans.features import latest_inputs
 from airloom.plans.network import Network
 from airloom.sources.scratch import materialize, scratch_scope
-from airloom.sources.tables import Table
+from airloom.sources.tables import Filing, Log
 from airloom.sources.warehouse import FORECAST, Warehouse
 
 FORECAST_COLUMN = "predicted_max_o3_24h"
@@ -20,6 +20,12 @@ FORECAST_COLUMN = "predicted_max_o3_24h"
 # The forecast interval reaches this many mean absolute test errors to either side.
 INTERVAL_FACTOR = 1.96
 
+_ALERT_SCHEMA = f"""
+    location_id bigint, location_name string, datetime_utc timestamp_ltz,
+    value double, current_category string, {FORECAST_COLUMN} double, predicted_category string,
+    is_advance_warning boolean
+"""
+
 
 def production_store(warehouse: Warehouse, network: Network) -> ModelStore:
     """The warehouse's model store, after training a production model if it has none."""
@@ -35,20 +41,30 @@ def interval(prediction: Column, half_width: Column | float) -> tuple[Column, Co
     return F.greatest(prediction - half_width, F.lit(0.0)), prediction + half_width
 
 
-def score_latest(network: Network, model: Model | None) -> DataFrame:
-    """The inputs and the forecast of each station whose last ozone reading has all its inputs."""
-    latest = latest_inputs(network.station_readings().where(is_ozone())).where("is_complete")
+def latest_ozone_inputs(network: Network) -> DataFrame:
+    """The model inputs of each station whose last ozone reading has them all."""
+    return latest_inputs(network.station_readings().where(is_ozone())).where("is_complete")
+
+
+def add_forecast(inputs: DataFrame, model: Model | None) -> DataFrame:
+    """Add the forecast to rows that have the unscaled model inputs; no rows without a model."""
     if model is None:
-        return latest.withColumn(FORECAST_COLUMN, F.lit(None).cast("double")).limit(0)
-    return model.score(latest).withColumnRenamed(PREDICTED, FORECAST_COLUMN)
+        return inputs.withColumn(FORECAST_COLUMN, F.lit(None).cast("double")).limit(0)
+    return model.score(inputs).withColumnRenamed(PREDICTED, FORECAST_COLUMN)
 
 
-def forecast_stations(network: Network, store: ModelStore) -> DataFrame:
-    """Each station's forecast with its interval; no rows without a production model."""
+def add_production_forecast(inputs: DataFrame, store: ModelStore) -> DataFrame:
+    """Like `add_forecast` with the production model, and with the bounds of the interval."""
     version = store.production()
     test_mae = F.lit(version and version.metrics["mae"]).cast("double")
     lower, upper = interval(F.col(FORECAST_COLUMN), INTERVAL_FACTOR * test_mae)
-    scored = score_latest(network, version and store.load(version))
+    scored = add_forecast(inputs, version and store.load(version))
+    return scored.withColumns({"lower_bound": lower, "upper_bound": upper, "test_mae": test_mae})
+
+
+def forecast_stations(network: Network, store: ModelStore) -> DataFrame:
+    """Each station's forecast with its interval; no rows without a production model."""
+    scored = add_production_forecast(latest_ozone_inputs(network), store)
     return scored.join(network.station_details("location_name"), "location_id").select(
         "location_id",
         "location_name",
@@ -56,15 +72,17 @@ def forecast_stations(network: Network, store: ModelStore) -> DataFrame:
         "value",
         "unit",
         FORECAST_COLUMN,
-        lower.alias("lower_bound"),
-        upper.alias("upper_bound"),
-        test_mae.alias("test_mae"),
+        "lower_bound",
+        "upper_bound",
+        "test_mae",
     )
 
 
 def rate_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Forecasts with their health categories. An alert is an advance warning if the air is still
-    below the threshold."""
+    """Forecasts with their health categories, and whether they call for an alert.
+
+    An alert is an advance warning if the air is still below the threshold.
+    """
     value, forecast = F.col("value"), F.col(FORECAST_COLUMN)
     is_alert = forecast > ALERT_ABOVE
     return forecasts.select(
@@ -80,15 +98,16 @@ def rate_forecasts(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def alert_table(warehouse: Warehouse) -> Table:
-    """All alerts that were raised, one per station and reading, partitioned by month."""
-    return warehouse.table(FORECAST, "alerts", F.trunc(utc_date("datetime_utc"), "month"))
+def alert_log(warehouse: Warehouse) -> Log:
+    """All alerts that were raised, one per station and reading."""
+    by_month = Filing(utc_date("datetime_utc"), "month")
+    return warehouse.log(FORECAST, "alerts", _ALERT_SCHEMA, by_month)
 
 
 def raise_alerts(warehouse: Warehouse, forecasts: DataFrame) -> DataFrame:
     """Rate forecasts and store the alerts among them that are new. Returns all rated forecasts."""
     rated = materialize(rate_forecasts(forecasts))
-    alert_table(warehouse).append_new(rated.where("is_alert"), ["location_id", "datetime_utc"])
+    alert_log(warehouse).append_new(rated.where("is_alert"), ["location_id", "datetime_utc"])
     return rated
 
 

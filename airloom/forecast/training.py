@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airloom.forecast.additive import AdditiveDescent, fit_additive
 from airloom.forecast.examples import TEST, TRAIN, VALIDATION, Examples
 from airloom.forecast.linear import fit_linear
-from airloom.forecast.model import PREDICTED, Fit, Model
+from airloom.forecast.model import PREDICTED, ArrayModel, Fit, Model
 from airloom.forecast.recurrent import fit_recurrent
 from airloom.forecast.store import ModelStore, ModelVersion
 from airloom.forecast.trees import fit_trees
@@ -17,7 +17,8 @@ from airloom.functions.errors import error_metrics
 from airloom.operators.frames import few_rows
 from airloom.plans.features import ROW_KEY, TARGET
 from airloom.plans.network import Network
-from airloom.sources.warehouse import Warehouse
+from airloom.sources.scratch import scratch_scope
+from airloom.sources.warehouse import FORECAST, Warehouse
 
 Fitter = Callable[[Examples], Fit]
 
@@ -32,6 +33,7 @@ _HISTORY_SCHEMA = """
     round_no int, train_mse double, validation_mse double,
     train_mae double, validation_mae double, is_best boolean
 """
+_TERMS_SCHEMA = "term string, coefficient double, train_count bigint"
 _VERSIONS_SCHEMA = """
     version int, stage string, feature_count int,
     train_count bigint, validation_count bigint, test_count bigint,
@@ -102,48 +104,71 @@ def audit_versions(store: ModelStore, examples: Examples) -> DataFrame:
     return few_rows(examples.rows.sparkSession, audited, _VERSIONS_SCHEMA)
 
 
-def fresh_start(spark: SparkSession, data_dir: str) -> tuple[Examples, ModelStore]:
-    """The ozone examples of the tables in a folder, and an empty model store in scratch space."""
-    examples = Examples.of_ozone(Network.from_folder(spark, data_dir))
-    return examples, ModelStore(Warehouse.scratch(spark))
+def linear_terms(model: ArrayModel | None, examples: Examples) -> DataFrame:
+    """The intercept of a linear model and its weight for each scaled feature."""
+    terms = []
+    if model:
+        named = zip(("intercept", *examples.features), model.weights["coefficients"], strict=True)
+        terms = [(term, float(weight), examples.counts[TRAIN]) for term, weight in named]
+    return few_rows(examples.rows.sparkSession, terms, _TERMS_SCHEMA)
+
+
+def run_study(
+    spark: SparkSession,
+    data_dir: str,
+    study: Callable[[Examples, ModelStore], DataFrame],
+    make_examples: Callable[[Network], Examples] = Examples.of_ozone,
+) -> DataFrame:
+    """Run a study on the examples of the tables in a folder, with a new, empty model store.
+
+    Examples are many times larger than readings, so they are removed once the result is stored.
+    """
+    warehouse = Warehouse.scratch(spark)
+    result = warehouse.table(FORECAST, "study")
+    with scratch_scope(spark):
+        examples = make_examples(Network.from_folder(spark, data_dir))
+        result.overwrite(study(examples, ModelStore(warehouse)))
+    return result.read()
+
+
+def after_training(
+    report: Callable[[Model | None, Examples], DataFrame], fitter: Fitter = fit_additive
+) -> Callable[[Examples, ModelStore], DataFrame]:
+    """The study that trains a model and then reports on it."""
+    return lambda examples, store: report(train(examples, store, fitter), examples)
 
 
 def train_ozone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the ozone maximum of the next 24 readings, and list the saved model's test errors."""
-    examples, store = fresh_start(spark, data_dir)
-    return residuals(train(examples, store), examples)
+    return run_study(spark, data_dir, after_training(residuals))
 
 
 def boosted_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `train_ozone_forecast`, with gradient-boosted trees."""
-    examples, store = fresh_start(spark, data_dir)
-    return residuals(train(examples, store, fit_trees), examples)
+    return run_study(spark, data_dir, after_training(residuals, fit_trees))
 
 
 def recurrent_forecast_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `train_ozone_forecast`, with the two-layer recurrent network."""
-    examples, store = fresh_start(spark, data_dir)
-    return residuals(train(examples, store, fit_recurrent), examples)
+    return run_study(spark, data_dir, after_training(residuals, fit_recurrent))
 
 
 def linear_forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the linear ozone forecast, and list its intercept and weights."""
-    examples, store = fresh_start(spark, data_dir)
-    terms = []
-    if model := train(examples, store, fit_linear):
-        named = zip(("intercept", *examples.features), model.weights["coefficients"], strict=True)
-        terms = [(term, float(weight), examples.counts[TRAIN]) for term, weight in named]
-    return few_rows(spark, terms, "term string, coefficient double, train_count bigint")
+    return run_study(spark, data_dir, after_training(linear_terms, fit_linear))
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of the ozone forecast, up to where training stops early."""
-    return learning_curve(*fresh_start(spark, data_dir))
+    return run_study(spark, data_dir, learning_curve)
 
 
 def promote_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release two models one after the other, and show that both can be loaded again."""
-    examples, store = fresh_start(spark, data_dir)
-    train(examples, store)
-    train(examples, store, partial(fit_additive, penalty=0.1))
-    return audit_versions(store, examples)
+
+    def release_twice(examples: Examples, store: ModelStore) -> DataFrame:
+        train(examples, store)
+        train(examples, store, partial(fit_additive, penalty=0.1))
+        return audit_versions(store, examples)
+
+    return run_study(spark, data_dir, release_twice)

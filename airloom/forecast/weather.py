@@ -7,24 +7,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.forecast.examples import TEST, Examples
-from airloom.forecast.model import PREDICTED
-from airloom.forecast.store import ModelStore
-from airloom.forecast.training import predictions, train
+from airloom.forecast.model import PREDICTED, Model
+from airloom.forecast.training import after_training, predictions, run_study
 from airloom.functions.air_index import measures
 from airloom.functions.times import HOUR
 from airloom.operators.as_of import as_of_join
 from airloom.plans.features import ROW_KEY, TARGET
 from airloom.plans.network import Network, reading_time
 from airloom.sources.scratch import materialize
-from airloom.sources.warehouse import Warehouse
 
 # The further inputs, with the parameter and unit of the readings that they come from.
 WEATHER = {"temperature": ("temperature", "c"), "humidity": ("relativehumidity", "%")}
 MAX_WEATHER_AGE = 3 * HOUR
 
 
-def with_weather(examples: Examples, network: Network) -> Examples:
-    """Add the station's latest weather to each example; null if there is none from the last hours."""
+def examples_with_weather(network: Network) -> Examples:
+    """The ozone examples with their station's latest weather; null if none is recent enough."""
+    examples = Examples.of_ozone(network)
     observation = F.struct(
         reading_time().alias("at"), F.bitwise_not("sensor_id").alias("_sensor_order"), "value"
     )
@@ -47,7 +46,9 @@ def with_weather(examples: Examples, network: Network) -> Examples:
 
 def weather_aware_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the ozone forecast with the weather, and list its test examples with their inputs."""
-    network = Network.from_folder(spark, data_dir)
-    examples = with_weather(Examples.of_ozone(network), network)
-    model = train(examples, ModelStore(Warehouse.scratch(spark), "ozone_weather_models"))
-    return predictions(model, examples.split(TEST)).select(*ROW_KEY, *WEATHER, "actual", PREDICTED)
+
+    def report(model: Model | None, examples: Examples) -> DataFrame:
+        tested = predictions(model, examples.split(TEST))
+        return tested.select(*ROW_KEY, *WEATHER, "actual", PREDICTED)
+
+    return run_study(spark, data_dir, after_training(report), examples_with_weather)

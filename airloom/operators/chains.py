@@ -95,7 +95,8 @@ def _split(pairs: DataFrame, end: str, parts: DataFrame) -> DataFrame:
 
 def _gap_between(box: Column, other: Column) -> Column:
     def along(axis: str) -> Column:
-        ahead, behind = other["low"][axis] - box["high"][axis], box["low"][axis] - other["high"][axis]
+        ahead = other["low"][axis] - box["high"][axis]
+        behind = box["low"][axis] - other["high"][axis]
         return F.greatest(ahead, behind, F.lit(0.0))
 
     return F.sqrt(sum(F.pow(along(axis), 2) for axis in AXES))

@@ -35,6 +35,17 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def on_dates_of(rows: DataFrame, date: str) -> Column:
+    """Whether a date column has a value, null included, that it also has in some rows.
+
+    The calendar bounds the number of dates, and a list of them can be pushed into a scan.
+    """
+    found = rows.select(date).distinct().select(F.col(date).cast("string")).collect()
+    listed = ", ".join(f"DATE '{day}'" for (day,) in found if day)
+    is_listed = F.expr(f"`{date}` IN ({listed})") if listed else F.lit(False)
+    return is_listed | F.col(date).isNull() if (None,) in found else is_listed
+
+
 def up_to_here(window: WindowSpec) -> WindowSpec:
     """The frame of a row and all rows before it."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -2,8 +2,8 @@
 
 A popular station is asked about very often and may report very often, so the number of such pairs
 grows with the square of the data. Instead a period is covered by a few pieces: its two ragged
-ends, which are running aggregates within a cell of at most an hour, and blocks of 1, 16 and 256
-whole cells, which are aggregated once for all periods.
+ends, which are running aggregates within a cell of at most an hour, and blocks of 1, 16, 256 or
+more whole cells, which are aggregated once for all periods.
 """
 
 from dataclasses import replace
@@ -17,14 +17,15 @@ from airloom.operators.slicing import Slicing
 from airloom.sources.scratch import materialize
 
 _FAN_OUT = 16
-_BLOCK_SIZES = (1, _FAN_OUT, _FAN_OUT**2)
 
 
-def lookback_statistics(readings: DataFrame, periods: DataFrame, slicing: Slicing) -> DataFrame:
+def lookback_statistics(
+    readings: DataFrame, periods: DataFrame, slicing: Slicing, max_hours: int
+) -> DataFrame:
     """The `mean`, `minimum`, `maximum` and sample `deviation` of `value` in each period.
 
-    A period is a key, `until` in microseconds and a number of `hours` before it; both ends are
-    included. There is one row for each distinct period that holds readings.
+    A period is a key, `until` in microseconds and up to `max_hours` `hours` before it; both ends
+    are included. There is one row for each distinct period that holds readings.
     """
     key = slicing.key
     points = materialize(readings.select(key, slicing.axis.alias("_at"), "value"))
@@ -36,7 +37,7 @@ def lookback_statistics(readings: DataFrame, periods: DataFrame, slicing: Slicin
     pieces = (
         _instants(points, periods.where(F.col("hours") == 0), key)
         .unionByName(_ragged_ends(points, spans, slicing))
-        .unionByName(_whole_blocks(points, spans, slicing))
+        .unionByName(_whole_blocks(points, spans, slicing, max_hours * HOUR))
     )
     return _combine(pieces.select(key, "until", "hours", "piece.*"), [key, "until", "hours"])
 
@@ -58,7 +59,8 @@ def _instants(points: DataFrame, periods: DataFrame, key: str) -> DataFrame:
 
 def _ragged_ends(points: DataFrame, spans: DataFrame, slicing: Slicing) -> DataFrame:
     """From each period's start to the end of that cell, and from the start of its last cell."""
-    ends = spans.withColumn("_at", F.explode(F.array("_since", "until")))
+    cell = slicing.cell(at_most=HOUR)
+    ends = spans.withColumn("_at", F.explode(F.array("_since", "until"))).withColumn("_cell", cell)
     in_cell = Window.partitionBy(slicing.key, "_cell")
 
     def running(order: Column) -> Column:
@@ -67,44 +69,48 @@ def _ragged_ends(points: DataFrame, spans: DataFrame, slicing: Slicing) -> DataF
     is_end = F.col("_at") == F.col("until")
     piece = F.when(is_end, running(F.asc("_at"))).otherwise(running(F.desc("_at")))
     return (
-        points.unionByName(ends, allowMissingColumns=True)
-        .withColumn("_cell", slicing.cell(at_most=HOUR))
+        points.withColumn("_cell", cell)
+        .join(ends, [slicing.key, "_cell"], "left_semi")
+        .unionByName(ends, allowMissingColumns=True)
         .select(slicing.key, "until", "hours", piece.alias("piece"))
         .where(F.col("until").isNotNull() & (F.col("piece.n") > 0))
     )
 
 
-def _whole_blocks(points: DataFrame, spans: DataFrame, slicing: Slicing) -> DataFrame:
-    """The largest blocks that lie between each period's first and last cell."""
+def _whole_blocks(points: DataFrame, spans: DataFrame, slicing: Slicing, longest: int) -> DataFrame:
+    """The largest blocks that lie between each period's first and last cell.
+
+    Of each size these are the blocks between the two ends that share a parent with one of them;
+    the rest is covered by larger blocks.
+    """
     key, width, size = slicing.key, slicing.width(at_most=HOUR), F.col("_size")
-    each_size = F.explode(F.lit(list(_BLOCK_SIZES)))
-    is_largest = size == _BLOCK_SIZES[-1]
+    most_cells = longest // min([HOUR, *slicing.widths.values()])
+    sizes = [1]
+    while sizes[-1] * _FAN_OUT < most_cells:
+        sizes.append(sizes[-1] * _FAN_OUT)
+
+    def for_each_size(rows: DataFrame) -> DataFrame:
+        sized = rows.withColumn("_width", width).withColumn("_size", F.explode(F.lit(sizes)))
+        return sized.where(size < floor_div(F.lit(longest), F.col("_width")))
 
-    def parent(block: Column) -> Column:
-        return F.when(is_largest, 0).otherwise(floor_div(block, _FAN_OUT))
+    def block_at(instant: str) -> Column:
+        return floor_div(F.col(instant), F.col("_width") * size)
 
+    first, last, block = F.col("_first"), F.col("_last"), F.col("_block")
     blocks = (
-        points.withColumn("_cell", slicing.cell(at_most=HOUR))
-        .withColumn("_size", each_size)
-        .groupBy(key, "_size", floor_div(F.col("_cell"), size).alias("_block"))
+        for_each_size(points)
+        .groupBy(key, "_size", block_at("_at").alias("_block"))
         .agg(_piece().alias("piece"))
-        .withColumn("_parent", parent(F.col("_block")))
-    )
-
-    first, last, siblings_from = F.col("_first"), F.col("_last"), F.col("_parent") * _FAN_OUT
-    parent_is_covered = (first <= siblings_from) & (siblings_from + _FAN_OUT - 1 <= last)
-    wanted = (
-        spans.withColumn("_width", width)
-        .withColumn("_size", each_size)
-        .withColumn("_first", floor_div(F.col("_since"), F.col("_width") * size) + 1)
-        .withColumn("_last", floor_div(F.col("until"), F.col("_width") * size) - 1)
-        .where(first <= last)
-        .withColumn("_parent", F.explode(F.array_distinct(F.array(parent(first), parent(last)))))
-        .where(is_largest | ~parent_is_covered)
+        .withColumn("_parent", floor_div(block, _FAN_OUT))
     )
+    parents = F.array_distinct(F.array(floor_div(first, _FAN_OUT), floor_div(last, _FAN_OUT)))
     return (
-        wanted.join(blocks, [key, "_size", "_parent"])
-        .where(F.col("_block").between(first, last))
+        for_each_size(spans)
+        .withColumns({"_first": block_at("_since"), "_last": block_at("until")})
+        .where(last - first > 1)
+        .withColumn("_parent", F.explode(parents))
+        .join(blocks, [key, "_size", "_parent"])
+        .where((first < block) & (block < last))
         .select(key, "until", "hours", "piece")
     )
 

@@ -1,10 +1,13 @@
 """Running numpy over the partitions of a DataFrame, one Arrow batch at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +16,33 @@ import airloom
 # Task functions then travel with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(airloom)
 
+# Matrices of this many rows stay in the processor's cache.
+_MATRIX_ROWS = 1024
+
+# The arrays of the tasks are added up in pieces of this many entries, each piece by one task.
+_PIECE_ENTRIES = 2048
+
+# Without its last bits a double keeps its sign, its exponent and 32 steps to the next exponent.
+_BUCKET_BITS_DROPPED = 47
+_BUCKET_SCHEMA = "column bigint, bucket bigint, low double, high double, count bigint"
+
+
+class Histogram(NamedTuple):
+    """The least and greatest value and the number of values of each bucket, in rising order."""
+
+    low: np.ndarray
+    high: np.ndarray
+    counts: np.ndarray
+
+    def near_quantiles(self, fractions: Sequence[float]) -> np.ndarray:
+        """The least values of the buckets that hold some quantiles."""
+        reached = self.counts.cumsum()
+        return self.low[np.searchsorted(reached, np.multiply(fractions, reached[-1]))]
+
 
 def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
-    """Arrow columns of doubles as a matrix, with NaN for null."""
-    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns]).T
+    """Arrow columns of numbers as a matrix of doubles, with NaN for null."""
+    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], np.float64).T
 
 
 def map_rows(columns: Sequence[str], function: Callable[[np.ndarray], np.ndarray]) -> Column:
@@ -25,44 +51,66 @@ def map_rows(columns: Sequence[str], function: Callable[[np.ndarray], np.ndarray
     def apply(*arrays: pa.Array) -> pa.Array:
         return pa.array(function(as_matrix(arrays)), pa.float64())
 
-    return F.arrow_udf(apply, "double")(*_doubles(columns))
+    return F.arrow_udf(apply, "double")(*columns)
 
 
 def sum_over_partitions(
     rows: DataFrame,
-    columns: Sequence[Column | str],
     summarize: Callable[[Iterator[np.ndarray]], np.ndarray | int],
     shape: tuple[int, ...],
 ) -> np.ndarray:
     """Add up the arrays of one `shape` that `summarize` makes of each partition's matrices.
 
-    Spark adds the entries, so just one array of that shape comes back however many tasks ran.
+    Spark does the adding, so just one array of that shape comes back however many tasks ran.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = np.ravel(summarize(as_matrix(batch.columns) for batch in batches))
-        entries = np.flatnonzero(summary)
-        yield pa.record_batch({"entry": entries, "amount": summary[entries].astype(np.float64)})
+        summary = (np.zeros(shape) + summarize(_matrices(batches))).ravel()
+        starts = range(0, len(summary), _PIECE_ENTRIES)
+        pieces = [summary[start : start + _PIECE_ENTRIES] for start in starts]
+        yield pa.record_batch({"start": starts, "piece": pieces})
 
-    partial = rows.select(*_doubles(columns)).mapInArrow(run, "entry bigint, amount double")
-    sums = partial.groupBy("entry").agg(F.sum("amount").alias("amount")).toArrow()
-    total = np.zeros(shape)
-    total.flat[sums["entry"].to_numpy()] = sums["amount"].to_numpy()
-    return total
+    added = vector_to_array(Summarizer.sum(array_to_vector("piece"))).alias("piece")
+    sums = rows.mapInArrow(run, "start bigint, piece array<double>").groupBy("start").agg(added)
+    total = sums.toArrow().sort_by("start")["piece"].combine_chunks().flatten().to_numpy()
+    return total.reshape(shape) if len(total) else np.zeros(shape)
 
 
 def sum_over_batches(
-    rows: DataFrame,
-    columns: Sequence[Column | str],
-    summarize: Callable[[np.ndarray], np.ndarray],
-    shape: tuple[int, ...],
+    rows: DataFrame, summarize: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up the arrays of one `shape` that `summarize` makes of each batch of rows."""
-    return sum_over_partitions(rows, columns, lambda batches: sum(map(summarize, batches)), shape)
+    return sum_over_partitions(rows, lambda batches: sum(map(summarize, batches)), shape)
 
 
-def _doubles(columns: Sequence[Column | str]) -> list[Column]:
-    return [
-        (F.col(column) if isinstance(column, str) else column).cast("double").alias(f"_{index}")
-        for index, column in enumerate(columns)
-    ]
+def histograms(rows: DataFrame) -> list[Histogram]:
+    """A histogram of each column from one pass, the same for any layout of the rows.
+
+    Buckets are about two percent wide at every magnitude, so the range of doubles bounds their
+    number and outliers don't blur them. A column without values has one empty bucket at 0.
+    """
+    buckets = (
+        rows.mapInArrow(_count_buckets, _BUCKET_SCHEMA)
+        .groupBy("column", "bucket")
+        .agg(F.min("low").alias("low"), F.max("high"), F.sum("count"))
+        .drop("bucket")
+    )
+    found = as_matrix(buckets.toArrow().sort_by("low").columns)
+    by_column = (found[found[:, 0] == index, 1:] for index in range(len(rows.columns)))
+    return [Histogram(*(own.T if len(own) else np.zeros((3, 1)))) for own in by_column]
+
+
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in filter(len, batches):
+        yield from np.array_split(as_matrix(batch.columns), max(1, len(batch) // _MATRIX_ROWS))
+
+
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for index, column in enumerate(batch.columns):
+            values = np.sort(column.drop_null().to_numpy().astype(np.float64))
+            buckets, starts, counts = np.unique(
+                values.view(np.int64) >> _BUCKET_BITS_DROPPED, return_index=True, return_counts=True
+            )
+            found = {"bucket": buckets, "low": values[starts], "high": values[starts + counts - 1]}
+            yield pa.record_batch({"column": np.full_like(counts, index), **found, "count": counts})

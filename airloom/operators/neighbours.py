@@ -66,7 +66,8 @@ def _search(candidates: DataFrame) -> DataFrame:
         candidates.withColumn("_point", point_in_space(F.col("place")))
         .withColumn("_grid", F.explode(F.lit(grids).cast("array<bigint>")))
         .withColumn("_cube", grid_cube(point, side))
-        .select("_grid", "_cube.*", F.col("id").alias("neighbour_id"), F.col("place").alias("_there"))
+        .select("_grid", "_cube.*", "id", "place")
+        .withColumnsRenamed({"id": "neighbour_id", "place": "_there"})
     )
     return (
         searches.join(filed, ["_grid", *AXES])

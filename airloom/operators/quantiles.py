@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.numbers import magnitude_bucket
 from airloom.operators.frames import join_groups, up_to_here
+from airloom.operators.slicing import Slicing
 from airloom.sources.scratch import materialize
 
 # From the size of a group to a position among its sorted values, counted from 1.
@@ -60,11 +61,11 @@ def summarize_with_quantiles(
     value: str,
     aggregates: Sequence[Column],
     quantiles: Mapping[str, float],
-    is_large: Column,
+    slicing: Slicing,
 ) -> DataFrame:
-    """Per group, some `aggregates` and exact `quantiles`, interpolated between neighbouring values.
+    """Per group, some `aggregates` and exact `quantiles`, interpolated between adjacent values.
 
-    Groups are simply sorted, except those whose rows meet `is_large`: see `order_statistics`.
+    Groups are simply sorted, except those of the slicing's hot keys: see `order_statistics`.
     """
     positions = {
         f"_{name}_{side}": _position_near(fraction, rounding)
@@ -79,21 +80,18 @@ def summarize_with_quantiles(
         F.max(F.when(F.col("_rank") == at(F.col("_total")), F.col(value))).alias(name)
         for name, at in positions.items()
     )
-    small = (
-        rows.where(~is_large)
+    groups = (
+        rows.where(~slicing.is_hot())
         .withColumns({"_rank": F.row_number().over(ordered), "_total": F.count("*").over(whole)})
         .groupBy(*keys)
         .agg(*totals, *picks)
     )
-
-    large_rows = materialize(rows.where(is_large).select(*keys, value))
-    large = join_groups(
-        large_rows.groupBy(*keys).agg(*totals),
-        order_statistics(large_rows, keys, value, positions),
-        keys,
-    )
+    if slicing.widths:
+        hot = materialize(rows.where(slicing.is_hot()).select(*keys, value))
+        picked = order_statistics(hot, keys, value, positions)
+        groups = groups.unionByName(join_groups(hot.groupBy(*keys).agg(*totals), picked, keys))
     interpolated = {name: _interpolate(name, fraction) for name, fraction in quantiles.items()}
-    return small.unionByName(large).withColumns(interpolated).drop("_size", *positions)
+    return groups.withColumns(interpolated).drop("_size", *positions)
 
 
 def _position_near(fraction: float, rounding: Callable[[Column], Column]) -> Position:

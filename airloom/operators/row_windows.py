@@ -11,29 +11,32 @@ from airloom.operators.slicing import Slicing
 from airloom.sources.scratch import materialize
 
 # The stretch of its series that a row lies in, rising with the order; null for a whole series.
+# Rows have this column only if any series was cut.
 SLICE = "_slice"
 
+# Adds columns to rows, using the window of their series.
+WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
+
 
 def over_rows(
     rows: DataFrame,
     series: Sequence[str],
     order: Sequence[str],
     slicing: Slicing,
-    columns: Callable[[WindowSpec], dict[str, Column]],
+    step: WindowStep,
     *,
     preceding: int = 0,
     following: int = 0,
 ) -> DataFrame:
-    """Add window `columns` that reach at most `preceding` rows back and `following` rows ahead.
+    """Apply a `step` that reaches at most `preceding` rows back and `following` rows ahead.
 
     The result is that of one window per series, but a hot series is worked on in slices. Each
     slice also receives copies of the neighbouring cells that its frames reach into, and drops them
     afterwards, so the rows are still shuffled only once. `series` must include the slicing's key
-    and `order` must begin with its axis. The result has the extra column `SLICE`.
+    and `order` must begin with its axis.
     """
-    window = Window.partitionBy(*series, SLICE).orderBy(*order)
     if not slicing.widths:
-        return rows.withColumn(SLICE, F.lit(None).cast("bigint")).withColumns(columns(window))
+        return step(rows, Window.partitionBy(*series).orderBy(*order))
 
     rows = rows.withColumn("_cell", slicing.cell())
     cells = rows.where(slicing.is_hot()).groupBy(*series, "_cell").count()
@@ -41,12 +44,17 @@ def over_rows(
     return (
         join_groups(rows, routes, [*series, "_cell"], "left")
         .withColumn(SLICE, F.explode_outer("_needed_by"))
-        .withColumns(columns(window))
+        .transform(step, Window.partitionBy(*series, SLICE).orderBy(*order))
         .where(F.col(SLICE).eqNullSafe(F.col("_home")))
         .drop("_cell", "_home", "_needed_by")
     )
 
 
+def slice_columns(rows: DataFrame) -> list[str]:
+    """The column `SLICE`, if the rows have it."""
+    return [SLICE] if SLICE in rows.columns else []
+
+
 def _route_cells(
     cells: DataFrame, series: Sequence[str], slice_rows: int, preceding: int, following: int
 ) -> DataFrame:
@@ -90,10 +98,12 @@ def with_position(
     Rows are numbered within their `SLICE`, and only the sizes of the slices meet in one task. The
     result reads a materialized table, so it is cheap to use many times.
     """
-    in_slice = Window.partitionBy(*series, SLICE).orderBy(*order)
+    in_slice = Window.partitionBy(*series, *slice_columns(rows)).orderBy(*order)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counters = {position: F.row_number().over(in_slice), total: F.count("*").over(whole_slice)}
-    numbered = materialize(rows.withColumns(counters))
+    number, size = F.row_number().over(in_slice).cast("bigint"), F.count("*").over(whole_slice)
+    numbered = materialize(rows.withColumns({position: number, total: size}))
+    if not slice_columns(rows):
+        return numbered
 
     in_series = Window.partitionBy(*series)
     offsets = numbered.where(F.col(SLICE).isNotNull() & (F.col(position) == 1)).select(

@@ -10,23 +10,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.operators.frames import before_here, up_to_here
-from airloom.operators.slicing import Slicing
 
 
-def equal_runs(readings: DataFrame, slicing: Slicing, min_length: int) -> DataFrame:
-    """The `start`, `end`, `value` and `length` of every run of at least `min_length` equal values."""
-    key = slicing.key
-    in_cell = Window.partitionBy(key, "_cell").orderBy("datetime_utc")
+def equal_runs(readings: DataFrame, key: str, min_length: int) -> DataFrame:
+    """The `start`, `end`, `value` and `length` of every run of `min_length` or more equal values.
+
+    Readings need a `cell` that rises with time, or is null for all rows of a key.
+    """
+    in_cell = Window.partitionBy(key, "cell").orderBy("datetime_utc")
     changes = ~F.col("value").eqNullSafe(F.lag("value").over(in_cell))
-    at_edge = F.col("_cell").isNotNull() & ((F.col("_run") == 1) | F.col("_ends_cell"))
+    at_edge = F.col("cell").isNotNull() & ((F.col("_run") == 1) | F.col("_ends_cell"))
+    marks = {"_changes": changes, "_ends_cell": F.lead("value").over(in_cell).isNull()}
     pieces = (
-        readings.withColumn("_cell", slicing.cell())
-        .withColumns({"_changes": changes, "_ends_cell": F.lead("value").over(in_cell).isNull()})
+        readings.withColumns(marks)
         .withColumn("_run", F.count_if("_changes").over(up_to_here(in_cell)))
         # Most readings differ from the one before. Such a run of one matters only at an edge.
         .withColumn("_alone", F.col("_changes") & F.lead("_changes", 1, True).over(in_cell))
         .where(at_edge | ~F.col("_alone") | F.lit(min_length <= 1))
-        .groupBy(key, "_cell", "_run")
+        .groupBy(key, "cell", "_run")
         .agg(
             F.min("datetime_utc").alias("start"),
             F.max("datetime_utc").alias("end"),

@@ -1,16 +1,16 @@
 """Cutting the rows of hot keys into cells along their time axis.
 
 A window sends all rows of a key to one task, and adaptive execution cannot split them. Operators
-that follow a key through time therefore partition by key and cell. One cheap count finds the keys
-that need this and how fast they report; all other keys stay whole and pay nothing more.
+that follow a key through time therefore partition by key and cell. A count of one column finds the
+keys that need this, and a look at their rows how fast they report. All other keys stay whole.
 
 A slicing only spreads the work: every operator gives the same result with any slicing. It can
 therefore be measured on the raw rows, before they are validated, merged or joined.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from airloom.functions.numbers import floor_div
 from airloom.functions.times import DAY, HOUR, MINUTE, SECOND
 
-MIN_SLICE_ROWS_SETTING = "spark.airloom.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
+# A key is hot if it has more rows than this, which is about a second of work for a task.
+HOT_ROWS_SETTING = "spark.airloom.hotKeyRows"
+DEFAULT_HOT_ROWS = 100_000
 
 # Slices grow once the hot keys would fill more than this many. It is also the greatest number of
 # hot keys: any further key holds less than one part in this many of the rows.
 MAX_SLICES = 20_000
+MIN_SLICES_PER_KEY = 4
 CELLS_PER_SLICE = 8
 
 # Each width divides the next, so cells never straddle an hour or a day that they would fit into.
@@ -36,21 +38,21 @@ CELL_WIDTHS = (
 )
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """The number of rows up to which a key is left whole."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+def hot_keys(counts: DataFrame, key: str) -> list[int]:
+    """The keys whose `count`s add up to more rows than one task should get."""
+    totals = counts.dropna(subset=key).groupBy(key).agg(F.sum("count").alias("count"))
+    hot = totals.where(F.col("count") > _hot_rows(counts.sparkSession))
+    return [row[key] for row in hot.orderBy(F.desc("count"), key).limit(MAX_SLICES).collect()]
 
 
 def key_activity(rows: DataFrame, key: str, axis: Column) -> DataFrame:
-    """Each key's `row_count`, and its `density` on its busiest day in rows per unit of the axis."""
+    """Each key's `count`, and its `density` on its busiest day in rows per unit of the axis."""
     days = rows.groupBy(key, floor_div(axis, DAY)).agg(
-        F.count("*").alias("row_count"), (F.max(axis) - F.min(axis) + 1).alias("span")
-    )
-    overfills_cell = F.col("row_count") * CELLS_PER_SLICE > min_slice_rows(rows.sparkSession)
-    density = F.col("row_count") / F.when(overfills_cell, F.col("span")).otherwise(DAY)
-    return days.groupBy(key).agg(
-        F.sum("row_count").alias("row_count"), F.max(density).alias("density")
+        F.count("*").alias("count"), (F.max(axis) - F.min(axis) + 1).alias("span")
     )
+    overfills_cell = F.col("count") * CELLS_PER_SLICE > _min_slice_rows(rows.sparkSession)
+    density = F.col("count") / F.when(overfills_cell, F.col("span")).otherwise(DAY)
+    return days.groupBy(key).agg(F.sum("count").alias("count"), F.max(density).alias("density"))
 
 
 def among(column: str, ids: Iterable[int]) -> Column:
@@ -70,30 +72,30 @@ class Slicing:
 
     key: str
     axis: Column
-    widths: Mapping[int, int]
-    slice_rows: int
+    widths: Mapping[int, int] = field(default_factory=dict)
+    slice_rows: int = DEFAULT_HOT_ROWS
     source_filter: Column | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, axis: Column) -> "Slicing":
-        """Find the hot keys of some rows."""
-        return cls.from_activity(key_activity(rows, key, axis), key, axis)
+        """Find the hot keys of some rows, and cells that suit them."""
+        return cls.of_keys(hot_keys(rows.groupBy(key).count(), key), rows, key, axis)
+
+    @classmethod
+    def of_keys(cls, hot: Collection[int], rows: DataFrame, key: str, axis: Column) -> "Slicing":
+        """Find cells that suit the rows of some `hot` keys."""
+        if not hot:
+            return cls(key, axis)
+        return cls.from_activity(key_activity(rows.where(among(key, hot)), key, axis), key, axis)
 
     @classmethod
     def from_activity(cls, activity: DataFrame, key: str, axis: Column) -> "Slicing":
-        """Find the hot keys from rows of `key_activity`; several rows of one key add up."""
-        smallest = min_slice_rows(activity.sparkSession)
-        hot = (
-            activity.groupBy(key)
-            .agg(F.sum("row_count").alias("row_count"), F.sum("density").alias("density"))
-            .where(F.col("row_count") > smallest)
-            .orderBy(F.desc("row_count"), key)
-            .limit(MAX_SLICES)
-            .collect()
-        )
-        slice_rows = max(smallest, sum(row.row_count for row in hot) // MAX_SLICES)
+        """Choose cells from the `key_activity` of `hot_keys`; several rows of one key add up."""
+        hot = activity.groupBy(key).agg(F.sum("count"), F.sum("density")).collect()
+        hot_rows = sum(rows for _, rows, _ in hot)
+        slice_rows = max(_min_slice_rows(activity.sparkSession), hot_rows // MAX_SLICES)
         cell_rows = slice_rows / CELLS_PER_SLICE
-        widths = {row[key]: _widest_within(cell_rows / row.density) for row in hot}
+        widths = {hot_key: _widest_within(cell_rows / density) for hot_key, _, density in hot}
         return cls(key, axis, widths, slice_rows)
 
     def is_hot(self) -> Column:
@@ -101,6 +103,10 @@ class Slicing:
         hot = among(self.key, self.widths)
         return hot if self.source_filter is None else hot & self.source_filter
 
+    def may_be_hot(self) -> Column:
+        """A test that needs no join, and that at least the rows of all hot keys pass."""
+        return self.is_hot() if self.source_filter is None else self.source_filter
+
     def width(self, at_most: int | None = None) -> Column:
         """The cell width of a row's key. Keys that stay whole have `at_most`, by default null."""
         keys_by_width = defaultdict(list)
@@ -115,5 +121,13 @@ class Slicing:
         return floor_div(self.axis, self.width(at_most))
 
 
+def _hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def _min_slice_rows(spark: SparkSession) -> int:
+    return max(1, _hot_rows(spark) // MIN_SLICES_PER_KEY)
+
+
 def _widest_within(ideal: float) -> int:
     return max((width for width in CELL_WIDTHS if width <= ideal), default=CELL_WIDTHS[0])

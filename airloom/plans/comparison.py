@@ -39,16 +39,18 @@ def answer_comparison_requests(network: Network, requests: DataFrame) -> DataFra
     asked = materialize(named.join(names, "location_name").where(F.col("hours") >= 0))
     members = materialize(_members_with_spans(network, names, asked))
 
-    span = members.agg(F.min("first_asked"), F.max("last_asked")).first()
+    reach = members.agg(F.min("first_asked"), F.max("last_asked"), F.zeroifnull(F.max("hours")))
+    *span, max_hours = reach.first()
     network = network.only_measurements(within_micros("datetime_utc", *span))
     readings = network.readings().join(members, "sensor_id")
     readings = readings.where(reading_time().between(F.col("first_asked"), F.col("last_asked")))
     moments = asked.withColumn("datetime_utc", F.timestamp_micros("until"))
     slicing = network.group_slicing(members, "name_holder", moments)
 
+    statistics = materialize(lookback_statistics(readings, asked, slicing, max_hours))
     level = comparable("mean")
     worst_first = Window.partitionBy("request_id").orderBy(level.desc(), "location_name")
-    return asked.join(materialize(lookback_statistics(readings, asked, slicing)), _PERIOD).select(
+    return asked.join(statistics, _PERIOD).select(
         "request_id",
         "location_name",
         F.col("mean").alias("avg_pollution"),
@@ -94,7 +96,8 @@ def rank_network(network: Network, period_hours: int = DEFAULT_PERIOD_HOURS) ->
     The period ends with the newest reading of the network.
     """
     now = network.deliveries().agg(F.zeroifnull(F.max(reading_time()))).first()[0]
-    recent = network.only_measurements(within_micros("datetime_utc", now - period_hours * HOUR, now))
+    since = now - period_hours * HOUR
+    recent = network.only_measurements(within_micros("datetime_utc", since, now))
     stations = station_totals(recent.readings(), network.listing("country_code"), POLLUTANT).select(
         "location_id",
         *POLLUTANT,
@@ -119,6 +122,7 @@ def _members_with_spans(network: Network, names: DataFrame, asked: DataFrame) ->
     spans = asked.groupBy("name_holder").agg(
         F.min(F.col("until") - F.col("hours") * HOUR).alias("first_asked"),
         F.max("until").alias("last_asked"),
+        F.max("hours").alias("hours"),
     )
     listed = network.listing("location_name").join(names, "location_name")
     return listed.select("sensor_id", "name_holder").join(spans, "name_holder")

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.air_index import index_columns, is_ozone
@@ -29,21 +29,10 @@ def answer_condition_requests(network: Network, requests: DataFrame) -> DataFram
     moments = asked.dropna(subset="name_holder").select(*_SUBJECT, "datetime_utc")
     members = materialize(_members(network, names).join(moments, _SUBJECT, "left_semi"))
 
-    # Inverted ids make the greatest struct that of the lowest sensor, and then station.
-    reading = F.struct(
-        "datetime_utc",
-        F.bitwise_not("sensor_id").alias("_sensor_order"),
-        F.bitwise_not("location_id").alias("_station_order"),
-        *("location_id", "datetime_local", "parameter", "value", "unit"),
-    )
-    history = network.readings().drop("location_id").join(members, "sensor_id")
-    answers = as_of_join(
-        moments.distinct(),
-        history.withColumn("reading", reading),
-        _SUBJECT,
-        ["reading"],
-        network.group_slicing(members, "name_holder", moments),
-    )
+    slicing = network.group_slicing(members, "name_holder", moments)
+    history = network.partly_merged(slicing).drop("location_id").join(members, "sensor_id")
+    history = history.withColumn("reading", _by_precedence(history))
+    answers = as_of_join(moments.distinct(), history, _SUBJECT, ["reading"], slicing)
     located = answers.withColumn("location_id", F.col("reading.location_id")).join(
         network.station_details(*SHOWN_DETAILS), "location_id"
     )
@@ -58,11 +47,23 @@ def conditions_at(
 ) -> DataFrame:
     """The one-row answer for a single station, by default as of now."""
     request = (1, at or dt.datetime.now(dt.UTC), location_name, location_id)
-    requests = few_rows(network.stations.sparkSession, [request], INPUT_TABLES["condition_requests"])
+    spark = network.stations.sparkSession
+    requests = few_rows(spark, [request], INPUT_TABLES["condition_requests"])
     is_asked = (F.col("id") == location_id) | (F.col("name") == location_name)
     return answer_condition_requests(network.only_stations(is_asked), requests).drop("request_id")
 
 
+def _by_precedence(history: DataFrame) -> Column:
+    """Greatest for the latest time, then the lowest sensor and station, then the last delivery."""
+    return F.struct(
+        "datetime_utc",
+        F.bitwise_not("sensor_id").alias("_sensor_order"),
+        F.bitwise_not("location_id").alias("_station_order"),
+        *({"record_id"} & set(history.columns)),
+        *("location_id", "datetime_local", "parameter", "value", "unit"),
+    )
+
+
 def _with_subject(requests: DataFrame, names: DataFrame) -> DataFrame:
     by_id = F.coalesce(F.col("location_id") != 0, F.lit(False))
     by_name = F.coalesce(F.col("location_name") != "", F.lit(False))

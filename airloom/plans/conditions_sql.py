@@ -36,7 +36,8 @@ WITH {STATION_READINGS},
 selected AS (
     SELECT request_id, requested_at, location_id FROM condition_requests WHERE location_id <> 0
     UNION ALL
-    SELECT request_id, requested_at, id FROM condition_requests JOIN stations ON location_name = name
+    SELECT request_id, requested_at, id
+    FROM condition_requests JOIN stations ON location_name = name
     WHERE coalesce(location_id, 0) = 0 AND location_name <> ''
 ),
 moments AS (

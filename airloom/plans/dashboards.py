@@ -27,6 +27,11 @@ def station_days(network: Network, *details: str) -> DataFrame:
     return station_totals(dated, network.listing(*details), [*POLLUTANT, local_date()])
 
 
+def regional_days(network: Network) -> DataFrame:
+    """The `station_days` with each station's country and city."""
+    return station_days(network, "country_code", "city")
+
+
 def count_risk_days(days: DataFrame) -> DataFrame:
     """Per series and month, the days in each risk band and the worst day, the earliest on ties."""
     peak = F.col("max_value")
@@ -63,7 +68,7 @@ def find_episodes(days: DataFrame) -> DataFrame:
 def roll_up_regions(days: DataFrame) -> DataFrame:
     """Totals per pollutant and day for each city, each country and the network.
 
-    `days` needs `country_code` and `city`. The `level` tells totals from unknown places.
+    `days` are `regional_days`. The `level` tells totals from unknown places.
     """
     each_day = [*POLLUTANT, "measurement_date"]
     levels = [[*each_day, "country_code", "city"], [*each_day, "country_code"], each_day]
@@ -116,7 +121,7 @@ def typical_days(network: Network) -> DataFrame:
         "value",
         [F.count("*").alias("record_count"), F.avg("value").alias("avg_value")],
         {"median_value": 0.5, "p90_value": 0.9},
-        is_large=network.station_slicing().is_hot(),
+        network.station_slicing(),
     )
 
 
@@ -132,8 +137,7 @@ def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per pollutant and day for every city, every country and the whole network."""
-    network = Network.from_folder(spark, data_dir)
-    return roll_up_regions(station_days(network, "country_code", "city"))
+    return roll_up_regions(regional_days(Network.from_folder(spark, data_dir)))
 
 
 def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Keeping results current under late and corrected readings, one sensor-day at a time.
 
 A correction can lower a maximum or withdraw an alert, so a result cannot be patched from the new
-rows alone. All deliveries are therefore kept in a log by UTC date, and each sensor's day is boiled
-down to a few digest rows. New deliveries renew only the digests of the sensor-days that they
-touch, and results are put together from digests. The state lies in tables and not in memory, so
-there is no watermark and no reading is ever too late.
+rows alone. All deliveries are therefore kept in a log, and each sensor's UTC day is boiled down to
+a few digest rows. New deliveries renew only the digests of the sensor-days that they touch, and
+results are put together from digests. The state lies in tables and not in memory, so there is no
+watermark and no reading is ever too late.
 """
 
 from collections.abc import Callable
@@ -14,12 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.times import utc_date
+from airloom.operators.frames import on_dates_of
 from airloom.plans.network import Network, valid_deliveries
 from airloom.sources.scratch import materialize
+from airloom.sources.tables import Filing
 from airloom.sources.warehouse import STATE, Warehouse
 
 SENSOR_DAY = ("sensor_id", "utc_date")
 
+_LOG_SCHEMA = """
+    record_id bigint, sensor_id bigint, parameter string, value double, unit string,
+    datetime_utc timestamp_ltz, datetime_local timestamp_ntz, utc_date date
+"""
+
 
 class Touched(NamedTuple):
     """The sensor-days that some measurements fell on, and all logged deliveries of those.
@@ -39,8 +46,9 @@ class SensorDayDigests:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, digest: Callable[[Network], DataFrame]):
-        self.log = warehouse.table(STATE, f"{name}_deliveries", F.col("utc_date"))
-        self.table = warehouse.table(STATE, f"{name}_digests", F.col("utc_date"))
+        week, month = Filing(F.col("utc_date"), "week"), Filing(F.col("utc_date"), "month")
+        self.log = warehouse.log(STATE, f"{name}_deliveries", _LOG_SCHEMA, week)
+        self.table = warehouse.table(STATE, f"{name}_digests", month)
         self._digest = digest
 
     def absorb(self, measurements: DataFrame) -> Touched:
@@ -57,6 +65,6 @@ class SensorDayDigests:
         return Touched(sensor_days, deliveries)
 
     def deliveries_of(self, sensor_days: DataFrame) -> DataFrame:
-        """The logged deliveries of some sensor-days. Only the files of those dates are read."""
-        days = self.log.read(self.log.days_of(sensor_days))
+        """The logged deliveries of some sensor-days. Only their weeks of the log are read."""
+        days = self.log.read(near=sensor_days).where(on_dates_of(sensor_days, "utc_date"))
         return days.join(sensor_days, list(SENSOR_DAY), "left_semi")

@@ -31,8 +31,8 @@ def sensor_details(network: Network) -> DataFrame:
     """
     entries = entries_with_coverage(network).where(F.col("sensor_id").isNotNull())
     first_entries = keep_first(entries, ["sensor_id", "location_id"], ["entry_pos"])
-    details = first_entries.withColumnRenamed("locality", "city")
-    return materialize(details.select("sensor_id", "location_id", *STATION_DETAILS, *SENSOR_DETAILS))
+    columns = ("sensor_id", "location_id", *STATION_DETAILS, *SENSOR_DETAILS)
+    return materialize(first_entries.withColumnRenamed("locality", "city").select(*columns))
 
 
 def attach_details(readings: DataFrame, details: DataFrame) -> DataFrame:

@@ -6,16 +6,17 @@ Lags and rolling windows count rows. Their names say hours because most sensors
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from airloom.functions.calendar import calendar_fields, cyclic_encodings
 from airloom.operators.clock_windows import clock_windows
 from airloom.operators.frames import first_ranks
-from airloom.operators.row_windows import over_rows
-from airloom.operators.slicing import Slicing
-from airloom.plans.enrich import ENRICHED_COLUMNS, enrich
+from airloom.operators.moving import STATISTICS, add_moving_statistics
+from airloom.operators.row_windows import WindowStep
+from airloom.plans.enrich import ENRICHED_COLUMNS, sensor_details
 from airloom.plans.network import POLLUTANT, READING_KEY, SERIES, SERIES_ORDER, Network
+from airloom.plans.series import along_stations
 
 # How many rows each lag looks back, which rolling windows there are, and which rates of change.
 LAG_ROWS = {
@@ -50,34 +51,49 @@ HORIZON_ROWS = 24
 TARGET = "target_max_next_24h"
 ROW_KEY = ("location_id", *READING_KEY)
 
-_STATISTICS = {"mean": F.avg, "max": F.max, "min": F.min, "std": F.stddev_samp}
+_READING = (*ROW_KEY, *POLLUTANT, "value")
 
 
-def add_features(
-    readings: DataFrame,
-    slicing: Slicing,
+def add_lags(readings: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add the earlier values, and the relative change since some of them unless they are 0."""
+    lags = {name: F.lag("value", rows).over(window) for name, rows in LAG_ROWS.items()}
+    return readings.withColumns(lags).withColumns(_rates())
+
+
+def add_rolling(readings: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add the moving means, extremes and standard deviations."""
+    return add_moving_statistics(readings, window, ROLLING)
+
+
+def add_target(readings: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add the target: the highest of the next 24 values, of fewer near the end of a series.
+
+    `horizon_rows` counts those values, and `horizon_end` is the time of the 24th.
+    """
+    ahead = window.rowsBetween(1, HORIZON_ROWS)
+    return readings.withColumns(
+        {
+            TARGET: F.max("value").over(ahead),
+            "horizon_rows": F.count("*").over(ahead).cast("int"),
+            "horizon_end": F.lead("datetime_utc", HORIZON_ROWS).over(window),
+        }
+    )
+
+
+def with_features(
+    network: Network,
+    steps: Sequence[WindowStep] = (add_target, add_lags, add_rolling),
     series: Sequence[str] = SERIES,
-    require_full_horizon: bool = False,
+    listing: DataFrame | None = None,
+    pollutants: Column | None = None,
 ) -> DataFrame:
-    """Add all 37 features and the target, in one shuffle and one sort. No row is dropped.
+    """Every reading once per station that lists its sensor, with the columns that steps add.
 
-    The target is the highest of the next 24 values, of fewer near the end of a series unless
-    `require_full_horizon` is set. `horizon_rows` counts them, and `horizon_end` is the time of
-    the 24th. Spark computes only the columns that are selected afterwards.
+    `pollutants` is a condition on parameter and unit that chooses whole series.
     """
-    windowed = over_rows(
-        readings,
-        series,
-        SERIES_ORDER,
-        slicing,
-        lambda window: _history(window) | _horizon(window),
-        preceding=HISTORY_ROWS,
-        following=HORIZON_ROWS,
-    )
-    if require_full_horizon:
-        is_full = F.col("horizon_rows") == HORIZON_ROWS
-        windowed = windowed.withColumn(TARGET, F.when(is_full, F.col(TARGET)))
-    return add_calendar(windowed).withColumns(_rates())
+    if pollutants is not None:
+        steps = [lambda readings, _: readings.where(pollutants), *steps]
+    return along_stations(network, steps, HISTORY_ROWS, HORIZON_ROWS, series, listing)
 
 
 def add_calendar(readings: DataFrame) -> DataFrame:
@@ -103,7 +119,7 @@ def latest_inputs(station_readings: DataFrame) -> DataFrame:
         *(rows_back(0, F.col(name)).alias(name) for name in own),
         *(rows_back(rows, value).alias(name) for name, rows in LAG_ROWS.items()),
         *(
-            _STATISTICS[statistic](F.when(age < rows, value)).alias(name)
+            STATISTICS[statistic](F.when(age < rows, value)).alias(name)
             for name, (statistic, rows) in ROLLING.items()
         ),
     )
@@ -117,35 +133,9 @@ def latest_inputs(station_readings: DataFrame) -> DataFrame:
 
 def build_feature_table(network: Network) -> DataFrame:
     """Every enriched reading of a listed sensor, with its 37 features and the target."""
-    listed = enrich(network).where(F.col("location_id").isNotNull())
-    return add_features(listed, network.station_slicing()).select(
-        *ENRICHED_COLUMNS, *DATE_FEATURES, *FLAG_FEATURES, *HISTORY_FEATURES, *CYCLIC_FEATURES, TARGET
-    )
-
-
-def select_features(
-    network: Network, columns: Sequence[str], series: Sequence[str] = SERIES
-) -> DataFrame:
-    """Some columns of `add_features` for every reading and station that lists its sensor."""
-    featured = add_features(network.station_readings(), network.station_slicing(), series)
-    return featured.select(*ROW_KEY, *POLLUTANT, "value", *columns)
-
-
-def _history(window: WindowSpec) -> dict[str, Column]:
-    lags = {name: F.lag("value", rows).over(window) for name, rows in LAG_ROWS.items()}
-    return lags | {
-        name: _STATISTICS[statistic]("value").over(window.rowsBetween(1 - rows, 0))
-        for name, (statistic, rows) in ROLLING.items()
-    }
-
-
-def _horizon(window: WindowSpec) -> dict[str, Column]:
-    ahead = window.rowsBetween(1, HORIZON_ROWS)
-    return {
-        TARGET: F.max("value").over(ahead),
-        "horizon_rows": F.count("*").over(ahead).cast("int"),
-        "horizon_end": F.lead("datetime_utc", HORIZON_ROWS).over(window),
-    }
+    features = (*DATE_FEATURES, *FLAG_FEATURES, *HISTORY_FEATURES, *CYCLIC_FEATURES)
+    featured = add_calendar(with_features(network, listing=sensor_details(network)))
+    return featured.select(*ENRICHED_COLUMNS, *features, TARGET)
 
 
 def _rates() -> dict[str, Column]:
@@ -160,23 +150,26 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its series' earlier values and the relative change since then."""
-    return select_features(Network.from_folder(spark, data_dir), [*LAG_ROWS, *RATES])
+    featured = with_features(Network.from_folder(spark, data_dir), [add_lags])
+    return featured.select(*_READING, *LAG_ROWS, *RATES)
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the moving mean, extremes and volatility of its series."""
-    return select_features(Network.from_folder(spark, data_dir), list(ROLLING))
+    featured = with_features(Network.from_folder(spark, data_dir), [add_rolling])
+    return featured.select(*_READING, *ROLLING)
 
 
 def forward_max_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the forecast target: the highest of the next 24 readings."""
-    return select_features(Network.from_folder(spark, data_dir), [TARGET, "horizon_rows"])
+    featured = with_features(Network.from_folder(spark, data_dir), [add_target])
+    return featured.select(*_READING, TARGET, "horizon_rows")
 
 
 def station_wide_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window features over all of a station's readings together, whatever they measure."""
-    network = Network.from_folder(spark, data_dir)
-    return select_features(network, [*HISTORY_FEATURES, TARGET], series=["location_id"])
+    featured = with_features(Network.from_folder(spark, data_dir), series=["location_id"])
+    return featured.select(*_READING, *HISTORY_FEATURES, TARGET)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

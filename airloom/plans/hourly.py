@@ -14,7 +14,6 @@ from airloom.functions.air_index import MASS_UNIT, index_category, is_ozone, mea
 from airloom.functions.numbers import comparable
 from airloom.functions.times import HOUR, period_index, period_start, utc_date
 from airloom.plans.network import Network
-from airloom.plans.summary import mean_of_totals, station_totals
 
 # The columns of the pollutant matrix, and the one unit that each accepts.
 MATRIX_UNITS = {
@@ -34,8 +33,8 @@ MAX_BRIDGED_HOURS = 3
 
 def hourly_ozone(network: Network) -> DataFrame:
     """Each station's `mean` ozone for every numbered `hour` in which it has any."""
-    totals = station_totals(network.readings().where(is_ozone()), network.listing(), [_hour()])
-    return totals.select("location_id", "hour", mean_of_totals().alias("mean"))
+    ozone = network.station_readings().where(is_ozone())
+    return ozone.groupBy("location_id", _hour()).agg(F.avg("value").alias("mean"))
 
 
 def pollutant_matrix(network: Network) -> DataFrame:
@@ -52,7 +51,8 @@ def pollutant_matrix(network: Network) -> DataFrame:
 
 def rate_days_by_eight_hours(hourly: DataFrame) -> DataFrame:
     """Per station and UTC date, the highest valid eight-hour mean of `hourly_ozone`."""
-    window = Window.partitionBy("location_id").orderBy("hour").rangeBetween(1 - OZONE_WINDOW_HOURS, 0)
+    by_hour = Window.partitionBy("location_id").orderBy("hour")
+    window = by_hour.rangeBetween(1 - OZONE_WINDOW_HOURS, 0)
     is_valid = F.count("*").over(window) >= OZONE_WINDOW_MIN_HOURS
     return (
         hourly.withColumn("_window_mean", F.when(is_valid, F.avg("mean").over(window)))

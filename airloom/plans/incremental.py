@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.operators.frames import join_groups
+from airloom.operators.frames import join_groups, on_dates_of
 from airloom.plans import summary
 from airloom.plans.digests import SENSOR_DAY, SensorDayDigests
 from airloom.plans.ingest import split_last_load
 from airloom.plans.network import POLLUTANT, SERIES, Network, latest_deliveries
+from airloom.sources.scratch import materialize
+from airloom.sources.tables import Filing
 from airloom.sources.warehouse import SUMMARY, Warehouse
 
 
 class RunningDailySummary:
-    """The daily summary as a table partitioned by day, of which updates replace only a few days."""
+    """The daily summary as a stored table, of which an update renews only the days it touches."""
 
     def __init__(self, warehouse: Warehouse, network: Network):
-        self.table = warehouse.table(SUMMARY, "running_daily_summary", F.col("measurement_date"))
+        month = Filing(F.col("measurement_date"), "month")
+        self.table = warehouse.table(SUMMARY, "running_daily_summary", month)
         self._digests = SensorDayDigests(warehouse, "daily_summary", _daily_totals)
         self._listing = network.listing(*summary.SHOWN_DETAILS)
 
@@ -25,16 +28,13 @@ class RunningDailySummary:
         A stopped update can be run again, and applying the same rows twice changes nothing.
         """
         involved = self._digests.absorb(measurements).deliveries
-        days = self.table.partitions_of(involved.select(summary.local_date()))
-        if days or not self.table.exists():
-            renewed = (
-                self._digests.table.read()
-                .where(self.table.in_partitions(days))
-                .join(self._listing, "sensor_id", "left")
-                .groupBy(*summary.SUMMARY_GROUP)
-                .agg(*summary.combined_totals())
-            )
-            self.table.replace_partitions(summary.present_days(renewed), days)
+        digests = self._digests.table.read()
+        if self.table.exists():
+            days = materialize(involved.select(summary.local_date()).distinct())
+            renewed = self._summarize(digests.where(on_dates_of(days, "measurement_date")))
+            self.table.replace_groups(renewed, days)
+        else:
+            self.table.overwrite(self._summarize(digests))
         return involved
 
     def update_and_count(self, load: DataFrame) -> DataFrame:
@@ -47,6 +47,10 @@ class RunningDailySummary:
         )
         return join_groups(self.table.read(), counts, key, "left").fillna({"new_readings": 0})
 
+    def _summarize(self, digests: DataFrame) -> DataFrame:
+        groups = digests.join(self._listing, "sensor_id", "left").groupBy(*summary.SUMMARY_GROUP)
+        return summary.present_days(groups.agg(*summary.combined_totals()))
+
 
 def _daily_totals(days: Network) -> DataFrame:
     groups = days.readings().groupBy(*SENSOR_DAY, *POLLUTANT, summary.local_date())

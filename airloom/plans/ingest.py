@@ -8,7 +8,7 @@ import datetime as dt
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.times import utc_date, within_utc_dates
@@ -20,13 +20,18 @@ from airloom.plans.scans import RECORD_KEY, count_by_load, read_pages
 from airloom.sources import pages
 from airloom.sources.inputs import read_input
 from airloom.sources.scratch import materialize, scratch_scope
-from airloom.sources.tables import Table
+from airloom.sources.tables import Filing, Log, Table
 from airloom.sources.warehouse import RAW, Warehouse
 
 LOOKBACK_DAYS = 7
 BACKFILL_FROM, BACKFILL_TO = dt.date(2025, 10, 15), dt.date(2025, 11, 5)
 
-log = logging.getLogger(__name__)
+_REJECTS_SCHEMA = """
+    page_id bigint, record_pos int, sensor_id bigint, reason string,
+    fetched_at timestamp_ltz, raw_content string
+"""
+
+logger = logging.getLogger(__name__)
 
 
 class Load(NamedTuple):
@@ -75,7 +80,7 @@ def load_measurements(
     """Load the usable measurements of the stored sensors, from one UTC date through another.
 
     Either date may be left open. Without both, the range is the last `LOOKBACK_DAYS` days up to
-    the newest page. Only the dates that get records are rewritten; rejects go to the quarantine.
+    the newest page. Only the weeks that get records are rewritten; rejects go to the quarantine.
     """
     if not (date_from or date_to) and (date_to := last_fetch_date(measurement_pages)):
         date_from = date_to - dt.timedelta(days=LOOKBACK_DAYS)
@@ -95,14 +100,13 @@ def load_measurements(
     return Load(merged, report)
 
 
-def quarantine(warehouse: Warehouse, parsed: DataFrame) -> Table:
+def quarantine(warehouse: Warehouse, parsed: DataFrame) -> Log:
     """Keep the unusable measurement pages and records, each once, with its reason and content."""
-    rejects = parsed.where(F.col("problem").isNotNull()).select(
-        *RECORD_KEY, "sensor_id", F.col("problem").alias("reason"), "fetched_at", "raw_content"
-    )
-    table = warehouse.table(RAW, "rejected_measurements", utc_date("fetched_at"))
-    table.append_new(rejects, RECORD_KEY)
-    return table
+    by_month = Filing(utc_date("fetched_at"), "month")
+    rejects = warehouse.log(RAW, "rejected_measurements", _REJECTS_SCHEMA, by_month)
+    unusable = parsed.dropna(subset="problem").withColumnRenamed("problem", "reason")
+    rejects.append_new(unusable, RECORD_KEY)
+    return rejects
 
 
 def last_fetch_date(fetched: DataFrame) -> dt.date | None:
@@ -143,7 +147,7 @@ def _load_by_id(table: Table, parsed: DataFrame) -> Load:
 
 
 def _count_sensors(parsed: DataFrame) -> dict[str, int]:
-    def sensors_that(outcome: str):
+    def sensors_that(outcome: str) -> Column:
         return F.count_distinct(F.when(F.col(outcome), F.col("sensor_id")))
 
     counts = count_by_load(parsed).agg(
@@ -157,7 +161,7 @@ def _count_sensors(parsed: DataFrame) -> dict[str, int]:
 
 def _log_report(table: Table, report: dict[str, int]) -> None:
     level = logging.WARNING if report["unreadable_pages"] else logging.INFO
-    log.log(level, "loaded %s: %s", table.path, report)
+    logger.log(level, "loaded %s: %s", table.path, report)
 
 
 def ingest_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ def sensors_to_fetch(network: Network) -> DataFrame:
 
 def fetch_list(network: Network) -> DataFrame:
     """Each sensor to fetch, with the number of stations that list it and whether it is stored."""
-    counted = sensors_to_fetch(network).groupBy("sensor_id").agg(F.count("*").alias("station_count"))
-    return _with_is_stored(counted, network.sensors)
+    listed = sensors_to_fetch(network).groupBy("sensor_id")
+    return _with_is_stored(listed.agg(F.count("*").alias("station_count")), network.sensors)
 
 
 def sensor_entries(stations: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def find_station_changes(stations: DataFrame, station_pages: DataFrame) -> DataF
         ["id"],
         RECORD_KEY,
         Slicing.measure(records, "id", F.col("page_id")),
-        lambda window: {"earlier": F.lag("now").over(window)},
+        lambda rows, window: rows.withColumn("earlier", F.lag("now").over(window)),
         preceding=1,
     )
     stored = stations.select("id", _tracked_fields().alias("stored"))
@@ -126,12 +126,12 @@ def find_conflicts(network: Network) -> DataFrame:
         .join(station_counts, "sensor_id", "left")
         .fillna({"station_count": 0})
     )
-    listed_by = F.col("station_count")
+    listed_by, some_disagree = F.col("station_count"), F.col("disagreeing.reading_count") > 0
     problems = (
         ("unlisted", listed_by == 0, "all"),
         ("shared", listed_by > 1, "all"),
         ("no_sensor_row", ~F.col("is_stored"), "all"),
-        ("other_station", (listed_by > 0) & (F.col("disagreeing.reading_count") > 0), "disagreeing"),
+        ("other_station", (listed_by > 0) & some_disagree, "disagreeing"),
     )
     findings = (
         F.struct(F.lit(name).alias("problem"), applies.alias("applies"), F.col(of).alias("extent"))

@@ -1,6 +1,6 @@
 """A network's three raw tables, and the views of them that most jobs start from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import cached_property, partial
 
@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.numbers import is_finite
+from airloom.functions.times import DAY, period_index
 from airloom.operators.frames import keep_first
-from airloom.operators.slicing import Slicing, among, key_activity
+from airloom.operators.slicing import Slicing, among, hot_keys, key_activity
 from airloom.sources.inputs import read_input
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import Warehouse
@@ -39,6 +40,7 @@ STATION_DETAILS = {
 }
 
 _MAX_SENSORS_IN_FILTER = 10_000
+_MERGED_TOGETHER = 16 * DAY
 
 
 def valid_deliveries(measurements: DataFrame) -> DataFrame:
@@ -48,10 +50,22 @@ def valid_deliveries(measurements: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per sensor and instant: the one that was delivered last."""
+    """One row per sensor and instant: the one that was delivered last, however many there are."""
     return keep_first(deliveries, READING_KEY, [F.desc("record_id")])
 
 
+def merge_within(deliveries: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Like `latest_deliveries`, but leave the rows partitioned by `groups` for the next step.
+
+    Each group goes to one task, and must hold all deliveries of its readings. Rows without a
+    `record_id` are merged already.
+    """
+    if "record_id" not in deliveries.columns:
+        return deliveries
+    keys = list(dict.fromkeys([*groups, *READING_KEY]))
+    return keep_first(deliveries.repartition(*groups), keys, [F.desc("record_id")])
+
+
 def reading_time() -> Column:
     """The axis along which readings are sliced."""
     return F.unix_micros("datetime_utc")
@@ -116,9 +130,35 @@ class Network:
         return valid_deliveries(self.measurements)
 
     def readings(self) -> DataFrame:
-        """One usable measurement per sensor and instant."""
+        """One usable measurement per sensor and instant: the one that was delivered last.
+
+        Weeks of an ordinary sensor's readings end up in the same task, so an aggregation that
+        follows shrinks them before its own shuffle.
+        """
         deliveries = self.deliveries()
-        return latest_deliveries(deliveries) if "record_id" in deliveries.columns else deliveries
+        if "record_id" not in deliveries.columns:
+            return deliveries
+        is_hot = among("sensor_id", self._hot_sensors)
+        weeks = period_index("datetime_utc", _MERGED_TOGETHER)
+        ordinary = deliveries.where(~is_hot).withColumn("_weeks", weeks)
+        merged = merge_within(ordinary, ["sensor_id", "_weeks"]).drop("_weeks")
+        return merged.unionByName(latest_deliveries(deliveries.where(is_hot)))
+
+    def partly_merged(self, slicing: Slicing) -> DataFrame:
+        """The readings of a slicing's hot keys, and all deliveries of the other keys.
+
+        These can go to one task per key or cell, where `merge_within` does the rest.
+        """
+        deliveries, is_hot = self.deliveries(), slicing.may_be_hot()
+        if "record_id" not in deliveries.columns:
+            return deliveries
+        return deliveries.where(~is_hot).unionByName(latest_deliveries(deliveries.where(is_hot)))
+
+    def readings_by_cell(self, at_most: int | None = None) -> DataFrame:
+        """The readings, partitioned by sensor and `cell`. See `Slicing.cell`."""
+        slicing = self.sensor_slicing()
+        in_cells = self.partly_merged(slicing).withColumn("cell", slicing.cell(at_most))
+        return merge_within(in_cells, ["sensor_id", "cell"])
 
     def station_details(self, *details: str) -> DataFrame:
         """Each `location_id` with some of the `STATION_DETAILS`."""
@@ -150,7 +190,7 @@ class Network:
 
     def sensor_slicing(self) -> Slicing:
         """How to cut the readings of hot sensors."""
-        return Slicing.measure(self.deliveries(), "sensor_id", reading_time())
+        return Slicing.of_keys(self._hot_sensors, self.deliveries(), "sensor_id", reading_time())
 
     def station_slicing(self) -> Slicing:
         """How to cut the readings of hot stations."""
@@ -160,14 +200,24 @@ class Network:
         self, members: DataFrame, key: str, requests: DataFrame | None = None
     ) -> Slicing:
         """How to cut the readings of hot groups of sensors, and any `requests` made of them."""
-        activity = key_activity(self.deliveries(), "sensor_id", reading_time())
-        activity = activity.join(members.select("sensor_id", key), "sensor_id").drop("sensor_id")
-        if requests is not None:
-            activity = activity.unionByName(key_activity(requests, key, reading_time()))
-        slicing = Slicing.from_activity(activity, key, reading_time())
-        if not slicing.widths:
-            return slicing
-        return replace(slicing, source_filter=sensor_filter(members.where(slicing.is_hot())))
+        members, time = members.select("sensor_id", key), reading_time()
+
+        def by_group(measure: Callable[[DataFrame, str], DataFrame], rows: DataFrame) -> DataFrame:
+            measured = measure(rows, "sensor_id").join(members, "sensor_id").drop("sensor_id")
+            return measured if requests is None else measured.unionByName(measure(requests, key))
+
+        hot = hot_keys(by_group(lambda rows, by: rows.groupBy(by).count(), self.measurements), key)
+        if not hot:
+            return Slicing(key, time)
+        their_sensors = sensor_filter(members.where(among(key, hot)))
+        their_deliveries = self.deliveries().where(their_sensors)
+        activity = by_group(partial(key_activity, axis=time), their_deliveries)
+        slicing = Slicing.from_activity(activity.where(among(key, hot)), key, time)
+        return replace(slicing, source_filter=their_sensors)
+
+    @cached_property
+    def _hot_sensors(self) -> list[int]:
+        return hot_keys(self.measurements.groupBy("sensor_id").count(), "sensor_id")
 
     def _with(self, **tables: DataFrame) -> "Network":
         return Network(lambda name: tables[name] if name in tables else getattr(self, name))

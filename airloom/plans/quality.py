@@ -1,16 +1,19 @@
 """Checks of the data itself: what there is, how late it comes, and which sensors misbehave."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airloom.functions.numbers import ceil_percent, comparable
 from airloom.functions.times import HOUR, SECOND, period_index, utc_date
+from airloom.operators.moving import add_moving_statistics
 from airloom.operators.quantiles import order_statistics
-from airloom.operators.row_windows import over_rows
 from airloom.operators.runs import equal_runs
 from airloom.plans.ingest import LOOKBACK_DAYS
 from airloom.plans.metadata import sensor_coverage
 from airloom.plans.network import POLLUTANT, READING_KEY, SERIES, Network, reading_time
+from airloom.plans.series import along_sensors
 from airloom.sources.scratch import materialize
 
 STUCK_FROM_READINGS = 12
@@ -45,7 +48,7 @@ def profile_series(network: Network) -> DataFrame:
 
 def audit_coverage(network: Network) -> DataFrame:
     """Each stored sensor's claimed coverage beside the share of its hours that have a reading."""
-    hours = network.deliveries().select("sensor_id", period_index("datetime_utc", HOUR).alias("hour"))
+    hours = network.deliveries().withColumn("hour", period_index("datetime_utc", HOUR))
     observed = hours.groupBy("sensor_id").agg(
         F.count_distinct("hour").alias("observed_hours"),
         (F.max("hour") - F.min("hour") + 1).alias("expected_hours"),
@@ -61,8 +64,8 @@ def audit_coverage(network: Network) -> DataFrame:
 
 def find_revisions(deliveries: DataFrame) -> DataFrame:
     """The readings that were delivered with different values, from the first to the final one."""
-    revised = deliveries.groupBy(*READING_KEY).agg((F.min("value") < F.max("value")).alias("varies"))
-    revised = materialize(revised.where("varies").select(*READING_KEY))
+    varies = (F.min("value") < F.max("value")).alias("varies")
+    revised = materialize(deliveries.groupBy(*READING_KEY).agg(varies).where("varies"))
     delivery = F.struct("record_id", "value", "fetched_at")
     singles = (
         deliveries.join(revised, list(READING_KEY), "left_semi")
@@ -108,11 +111,11 @@ def measure_delays(deliveries: DataFrame) -> DataFrame:
 def find_gaps(network: Network) -> DataFrame:
     """The steps between readings that exceed both an hour and the sensor's most frequent step."""
 
-    def previous_time(window: WindowSpec) -> dict[str, Column]:
-        return {"previous": F.lag("datetime_utc").over(window)}
+    def previous_time(readings: DataFrame, window: WindowSpec) -> DataFrame:
+        return readings.withColumn("previous", F.lag("datetime_utc").over(window))
 
     step = F.col("step")
-    steps = _along_sensors(network, previous_time, preceding=1).dropna(subset="previous")
+    steps = along_sensors(network, previous_time, preceding=1).dropna(subset="previous")
     # Short steps are only counted; long ones stay apart, since they may turn out to be gaps.
     tally = materialize(
         steps.withColumn("step", reading_time() - F.unix_micros("previous"))
@@ -137,7 +140,7 @@ def find_gaps(network: Network) -> DataFrame:
 
 def find_stuck_runs(network: Network, min_readings: int = STUCK_FROM_READINGS) -> DataFrame:
     """The runs in which a sensor reported one value at least `min_readings` times in a row."""
-    return equal_runs(network.readings(), network.sensor_slicing(), min_readings).select(
+    return equal_runs(network.readings_by_cell(), "sensor_id", min_readings).select(
         "sensor_id",
         F.col("start").alias("run_start"),
         F.col("end").alias("run_end"),
@@ -149,29 +152,23 @@ def find_stuck_runs(network: Network, min_readings: int = STUCK_FROM_READINGS) -
 def find_spikes(network: Network, z_score: float = SPIKE_Z_SCORE) -> DataFrame:
     """The readings more than `z_score` standard deviations from the sensor's 24 before them."""
 
-    def prior_statistics(window: WindowSpec) -> dict[str, Column]:
-        prior = window.rowsBetween(-SPIKE_HISTORY, -1)
-        return {
-            "prior_count": F.count("*").over(prior),
-            "prior_mean": F.avg("value").over(prior),
-            "prior_std": F.stddev_samp("value").over(prior),
-        }
+    def prior_statistics(readings: DataFrame, window: WindowSpec) -> DataFrame:
+        wanted = {name: (name, SPIKE_HISTORY) for name in ("mean", "std")}
+        prior = {f"prior_{name}": F.lag(name).over(window) for name in wanted}
+        has_history = F.lag("value", SPIKE_HISTORY).over(window).isNotNull()
+        moving = add_moving_statistics(readings, window, wanted)
+        return moving.withColumns({**prior, "has_history": has_history})
 
     score = F.try_divide(F.col("value") - F.col("prior_mean"), "prior_std")
     return (
-        _along_sensors(network, prior_statistics, preceding=SPIKE_HISTORY)
-        .where(F.col("prior_count") == SPIKE_HISTORY)
+        along_sensors(network, prior_statistics, preceding=SPIKE_HISTORY)
+        .where("has_history")
         .select(*READING_KEY, "value", "prior_mean", "prior_std", score.alias("z_score"))
         .where((F.abs("z_score") > z_score) & (comparable(F.abs("z_score")) > z_score))
     )
 
 
-def _along_sensors(network: Network, columns, preceding: int) -> DataFrame:
-    readings, slicing = network.readings(), network.sensor_slicing()
-    return over_rows(readings, ["sensor_id"], ["datetime_utc"], slicing, columns, preceding=preceding)
-
-
-def _chain_histories(histories: DataFrame, keys) -> DataFrame:
+def _chain_histories(histories: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the consecutive parts of a delivery history together, counting changes between them."""
     value_before = F.lag("final.value").over(Window.partitionBy(*keys).orderBy("first.record_id"))
     return (

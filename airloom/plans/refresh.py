@@ -1,5 +1,7 @@
 """The scheduled refresh: from landed pages to the daily summary."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airloom.plans import ingest
@@ -22,18 +24,21 @@ def refresh(
     station_pages: DataFrame,
     sensor_pages: DataFrame,
     measurement_pages: DataFrame,
+    date_from: dt.date | None = None,
+    date_to: dt.date | None = None,
 ) -> DataFrame:
     """Load the pages, rebuild the enriched table and the daily summary, and return the summary.
 
     Each stage reads what the one before has stored: the merged stations decide which sensor pages
     count, and the merged sensors which measurement pages. Each changes its table in one step and
-    can be repeated, so a refresh that stopped anywhere is simply run again.
+    can be repeated, so a refresh that stopped anywhere is simply run again. The dates are those of
+    `load_measurements`.
     """
     for namespace in (RAW, ENRICHED, SUMMARY):
         warehouse.create_namespace(namespace)
     ingest.load_stations(warehouse, station_pages)
     ingest.load_sensors(warehouse, sensor_pages)
-    ingest.load_measurements(warehouse, measurement_pages)
+    ingest.load_measurements(warehouse, measurement_pages, date_from, date_to)
     for table in (warehouse.stations, warehouse.sensors, warehouse.measurements):
         warehouse.publish(table)
     enriched = store_enriched(warehouse, Network.from_warehouse(warehouse))

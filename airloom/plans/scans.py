@@ -1,4 +1,4 @@
-"""Looking into landed pages without loading them: flat records, rejects, counts and the archive."""
+"""Looking into landed pages without loading them: flat records, counts and the archive."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,8 @@ from airloom.operators.frames import spread
 from airloom.plans.network import READING_COLUMNS
 from airloom.sources import pages
 from airloom.sources.inputs import read_input
-from airloom.sources.landing import REQUESTED_ID, Landing
-from airloom.sources.scratch import scratch_path
+from airloom.sources.landing import REQUESTED_ID
+from airloom.sources.warehouse import Warehouse
 
 RECORD_KEY = ("page_id", "record_pos")
 
@@ -114,7 +114,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all pages in a new landing folder, and list what it holds with checksums."""
-    landing = Landing(spark, scratch_path(spark))
+    landing = Warehouse.scratch(spark).landing
     landing.add(**{kind: read_input(spark, data_dir, f"{kind}_pages") for kind in REQUESTED_ID})
     return landing.read().select(
         "kind",

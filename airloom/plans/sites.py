@@ -48,7 +48,9 @@ def compare_with_neighbours(network: Network) -> DataFrame:
 def group_into_sites(stations: DataFrame, link_km: float = SITE_LINK_KM) -> DataFrame:
     """Each station's site: all that chains of short links connect, named by the lowest id."""
     groups = materialize(chained_groups(_places(stations), link_km))
-    sites = groups.groupBy("group").agg(F.min("id").alias("site_id"), F.count("*").alias("site_size"))
+    sites = groups.groupBy("group").agg(
+        F.min("id").alias("site_id"), F.count("*").alias("site_size")
+    )
     unlocated = stations.where(~is_located(F.col("coordinates"))).select(
         "id", F.col("id").alias("site_id"), F.lit(1).alias("site_size")
     )
@@ -57,7 +59,8 @@ def group_into_sites(stations: DataFrame, link_km: float = SITE_LINK_KM) -> Data
 
 
 def _places(stations: DataFrame) -> DataFrame:
-    return stations.select("id", F.col("coordinates").alias("place")).where(is_located(F.col("place")))
+    place = F.col("coordinates")
+    return stations.where(is_located(place)).select("id", place.alias("place"))
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,7 +137,7 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_schema_widening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite a summary table of the earlier layout, which keeps its `value_range` for readers."""
+    """Overwrite a summary of the earlier layout, which keeps its `value_range` for readers."""
     warehouse = Warehouse.scratch(spark)
     with scratch_scope(spark):
         summary = materialize(summarize_days(Network.from_folder(spark, data_dir)))

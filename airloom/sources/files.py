@@ -1,11 +1,12 @@
-"""Small metadata files on whatever file system Spark can reach."""
+"""Folders and small metadata files on whatever file system Spark can reach."""
 
 import json
+import secrets
 import uuid
 from bisect import bisect_left
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -17,6 +18,10 @@ class Folder:
         self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The path with its file system, which means the same from any working folder."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether the path exists and is a folder."""
         return self._files.isDirectory(self._location)
@@ -94,5 +99,15 @@ def new_path(parent: str) -> str:
     return f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer add files to a folder.
+
+    It stages them under an attempt number of its own. With the usual number, its commit would
+    also publish whatever an earlier run had staged before it was killed.
+    """
+    attempt = 1 + secrets.randbits(30)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def _entry_name(number: int) -> str:
     return f"{number:010d}.json"

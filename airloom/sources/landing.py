@@ -1,5 +1,6 @@
 """The landing folder: every page exactly as received, as JSON lines by kind and load date."""
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.times import utc_date
 from airloom.operators.frames import no_rows
-from airloom.sources.files import Folder
+from airloom.sources.files import Folder, appending
 
 # For each kind of page, the column with the id that the source was asked about.
 REQUESTED_ID = {"station": "location_id", "sensor": "sensor_id", "measurement": "sensor_id"}
@@ -33,14 +34,12 @@ class Landing:
             return no_rows(self.spark, _SCHEMA)
         return self.spark.read.schema(_SCHEMA).options(**_JSON_OPTIONS).json(self.path)
 
-    def pages(self, kind: str) -> DataFrame:
-        """The pages of one kind, with the columns that the loads expect and their `load_date`."""
-        return (
-            self.read()
-            .where(F.col("kind") == kind)
-            .withColumnRenamed("requested_id", REQUESTED_ID[kind])
-            .drop("kind")
-        )
+    def pages(self, kind: str, since: dt.date | None = None) -> DataFrame:
+        """The pages of one kind as the loads expect them; all, or those from a load date on."""
+        pages = self.read().where(F.col("kind") == kind)
+        if since:
+            pages = pages.where(F.col("load_date") >= since)
+        return pages.withColumnRenamed("requested_id", REQUESTED_ID[kind]).drop("kind", "load_date")
 
     def add(self, **pages_by_kind: DataFrame) -> None:
         """Write the pages that the folder lacks, so that a repeated run doubles none."""
@@ -57,7 +56,7 @@ class Landing:
         )
         offered = reduce(DataFrame.unionByName, labelled)
         missing = offered.join(self.read(), ["kind", "load_date", "page_id"], "left_anti")
-        writer = missing.write.mode("append").partitionBy("kind", "load_date")
+        writer = appending(missing.write).partitionBy("kind", "load_date")
         writer.options(**_JSON_OPTIONS).json(self.path)
 
 

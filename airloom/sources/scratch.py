@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.split("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="airloom-"))
-    return context.getCheckpointDir()
+    return f"file://{_local_folder().name}"
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -56,3 +56,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _open_scope.reset(token)
         folder.remove()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder on this machine that lasts until the program ends."""
+    return tempfile.TemporaryDirectory(prefix="airloom-", ignore_cleanup_errors=True)

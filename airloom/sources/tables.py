@@ -1,75 +1,68 @@
-"""Parquet tables that change in one step.
+"""Stored Parquet data: tables that change in one step, and logs that only grow.
 
-Spark cannot merge into a Parquet table or overwrite one that it is reading. So every change is
-written to a new folder, and then a small JSON file names the folders that make up the new version.
+Spark cannot merge into a Parquet table or overwrite one that it is reading. So every change to a
+table is written to a new folder, and then a small JSON file names the folders of the new version.
 Readers see the old version or the new one, and a run that stops halfway has changed nothing.
-A table must have one writer at a time.
+A table or log must have one writer at a time.
 """
 
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from itertools import chain
+from collections.abc import Callable, Iterable, Sequence
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from airloom.operators.frames import join_groups, keep_first, no_rows
 from airloom.operators.upsert import ACTION, INSERTED, KEPT, upsert, with_action
-from airloom.sources.files import Folder, Journal, new_path
+from airloom.sources.files import Folder, Journal, appending, new_path
 
-# A day that appends have spread over more folders than this is rewritten as one.
-MAX_FOLDERS_PER_DAY = 32
+_PERIOD, _DATE = "period", "_filed_date"
+_UNDATED = "undated"
 
-_DAY, _FOLDER = "table_day", "starting"
+# A change to no more periods than this writes few files even without a further shuffle.
+_FEW_PERIODS = 2
 
-# Rows without a date are filed under this day, and so are all rows of a table without dates.
-_UNDATED = "9999-12-31"
 
+class Filing(NamedTuple):
+    """How rows are spread over folders: one for each period that their `date` falls in."""
 
-@dataclass(frozen=True)
-class _Version:
-    """The `months` of the last full write, less the `replaced` days, plus the later `days`."""
+    date: Column
+    period: Literal["week", "month"]
 
-    number: int
-    columns: dict
-    months: dict[str, list[str]] = field(default_factory=dict)
-    replaced: list[str] = field(default_factory=list)
-    days: dict[str, list[str]] = field(default_factory=dict)
+    def folder_of_row(self) -> Column:
+        """The first date of a row's period, or a word for a row without a date."""
+        return F.coalesce(F.trunc(self.date, self.period).cast("string"), F.lit(_UNDATED))
 
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.columns)
-
-    def without(self, days: Collection[str]) -> "_Version":
-        hidden = {day for day in days if _month_of(day) in self.months}
-        others = {day: self.days[day] for day in sorted(self.days.keys() - days)}
-        return replace(self, replaced=sorted(hidden.union(self.replaced)), days=others)
-
-    def parts(self, days: Collection[str] | None = None) -> list[tuple[list[str], str]]:
-        """The folders that hold all or some days, each list with an SQL test for its rows."""
-        if days is None:
-            in_months, in_days = self.months, self.days
-            test = f"NOT {is_on_days(_DAY, self.replaced)}"
-        else:
-            original = set(days).difference(self.replaced)
-            in_months, in_days, test = set(map(_month_of, original)), days, is_on_days(_DAY, original)
-        parts = [(_folders(self.months, in_months), test), (_folders(self.days, in_days), "true")]
-        return [(folders, test) for folders, test in parts if folders]
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The folder names of the periods that rows fall in. The calendar bounds their number."""
+        dates = rows.select(self.date.alias(_DATE)).distinct()
+        found = dates.select(Filing(F.col(_DATE), self.period).folder_of_row()).collect()
+        return {f"{_PERIOD}={start}" for (start,) in found}
+
+    def writer(self, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
+        """Gathering puts each date into few files, and splits a crowded one over many tasks."""
+        if gather:
+            rows = rows.withColumn(_DATE, self.date).hint("rebalance", _DATE).drop(_DATE)
+        return rows.withColumn(_PERIOD, self.folder_of_row()).write.partitionBy(_PERIOD)
+
+
+class _Version(NamedTuple):
+    number: int
+    schema: StructType
+    folders: dict[str, str]
 
 
 class Table:
-    """A stored table. If its rows have a `day`, changes read and write only their own days.
+    """A stored table. A change reads and writes only the periods that its rows fall in.
 
-    A full write makes one folder per month, so that sparse history does not become thousands of
-    tiny files. Later changes make one folder per day, which takes that day over from its month.
-    Days are named in ISO form. Rows with equal keys must belong to the same day.
+    Rows with equal keys must fall in the same period. Without a `filing` there is only one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, filing: Filing | None = None):
         self.spark = spark
         self.path = path
-        self._day = None if day is None else F.coalesce(day, F.expr(f"DATE '{_UNDATED}'"))
+        self._filing = filing
         self._versions = Journal(spark, f"{path}/versions")
 
     def version(self) -> int:
@@ -80,31 +73,18 @@ class Table:
         """Whether the table has been created."""
         return self.version() > 0
 
+    def schema(self) -> StructType:
+        """The columns of the current version."""
+        return self._current().schema
+
     def folders(self) -> list[str]:
-        """The folders of the current version, relative to the table. Others are history."""
-        return [folder for folders, _ in self._current().parts() for folder in folders]
-
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all or some days. Later changes don't affect the result."""
-        return self._read(self._current(), days)
-
-    def as_sql(self) -> str:
-        """A statement in Spark SQL that reads the current rows."""
-        current = self._current()
-        columns = ", ".join(map(quoted, current.schema.names))
-        scans = []
-        for folders, test in current.parts():
-            files = quoted(f"{self.path}/{{{','.join(folders)}}}")
-            scans.append(f"SELECT {columns} FROM parquet.{files} WHERE {test}")
-        nulls = (f"NULL::{f.dataType.simpleString()} AS {quoted(f.name)}" for f in current.schema)
-        return " UNION ALL ".join(scans) or f"SELECT {', '.join(nulls)} LIMIT 0"
-
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The days that rows belong to. The calendar bounds their number."""
-        if self._day is None:
-            return [] if rows.isEmpty() else [_UNDATED]
-        days = rows.select(self._day.alias(_DAY)).distinct().selectExpr(f"string({_DAY})")
-        return sorted(day for (day,) in days.collect())
+        """The folders of the current version, relative to the table. All others are history."""
+        return sorted(self._current().folders.values())
+
+    def read(self) -> DataFrame:
+        """The current rows. Later changes to the table don't affect the result."""
+        _, schema, folders = self._current()
+        return self._scan(schema, folders.values())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. New columns are accepted; stored ones that the rows lack stay, null."""
@@ -112,33 +92,7 @@ class Table:
         if number:
             stored = no_rows(self.spark, self._current().schema)
             rows = rows.unionByName(stored, allowMissingColumns=True)
-        self._commit(self._write_all(rows, number))
-
-    def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
-        """Replace whole days; those for which there are no rows become empty."""
-        if not self.exists():
-            self.overwrite(rows)
-        elif days:
-            current = self._current()
-            self._replace(current, days, rows.select(*current.schema.names))
-
-    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
-        """Replace the stored rows that agree with a row of `groups` in all of its columns."""
-        if not self.exists():
-            self.overwrite(rows)
-        elif days := self.days_of(groups):
-            current = self._current()
-            others = join_groups(self._read(current, days), groups, groups.columns, "left_anti")
-            self._replace(current, days, others.unionByName(rows))
-
-    def keep_best(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> None:
-        """Of the stored and the given rows of each key, keep the one that is first in `order`."""
-        if not self.exists():
-            self.overwrite(keep_first(rows, keys, order))
-        elif days := self.days_of(rows):
-            current = self._current()
-            contenders = self._read(current, days).unionByName(rows)
-            self._replace(current, days, keep_first(contenders, keys, order))
+        self._commit(_Version(number + 1, rows.schema, self._write(rows, gather=True)))
 
     def merge(self, source: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Upsert rows, creating the table if need be; return all its rows with their `action`.
@@ -148,98 +102,102 @@ class Table:
         if not self.exists():
             self.overwrite(source)
             return with_action(self.read(), INSERTED)
-        current, days = self._current(), self.days_of(source)
-        untouched = with_action(self._read(current.without(days)), KEPT)
-        if not days:
-            return untouched
         # The actions go into the new files but not into the schema, so readers never see them.
-        written = self._replace(current, days, upsert(self._read(current, days), source, keys))
-        labelled = StructType([*current.schema, StructField(ACTION, StringType())])
-        return self._scan(labelled, _folders(written, days)).unionByName(untouched)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows beside the stored ones."""
-        if not self.exists():
-            self.overwrite(rows)
-            return
-        current = self._current()
-        written = self._write(rows.select(*current.schema.names))
-        grown = {day: current.days.get(day, []) + written[day] for day in written}
-        if grown:
-            self._commit(replace(current, days=current.days | grown))
-        if scattered := [day for day in grown if len(grown[day]) > MAX_FOLDERS_PER_DAY]:
-            self.replace_days(self.read(scattered), scattered)
+        written = self._rewrite(source, lambda stored: upsert(stored, source, keys))
+        _, schema, folders = self._current()
+        untouched = with_action(self._scan(schema, set(folders.values()) - written), KEPT)
+        return untouched.unionByName(self._scan(schema.add(ACTION, StringType()), written))
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet, so that a repeat adds none."""
-        if not self.exists():
-            self.overwrite(rows)
-        elif days := self.days_of(rows):
-            self.append(rows.join(self.read(days), list(keys), "left_anti"))
+    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
+        """Replace the stored rows that agree with a row of `groups` in all of its columns."""
 
-    def _current(self) -> _Version:
-        if number := self.version():
-            return _Version(**self._versions.read(number))
-        raise FileNotFoundError(f"there is no table at {self.path}")
+        def replaced(stored: DataFrame) -> DataFrame:
+            return join_groups(stored, groups, groups.columns, "left_anti").unionByName(rows)
 
-    def _commit(self, changed: _Version) -> None:
-        """Make a changed copy of a version its successor. This fails if it has one already."""
-        successor = replace(changed, number=changed.number + 1)
-        self._versions.add(successor.number, asdict(successor))
+        if self.exists():
+            self._rewrite(groups, replaced)
+        else:
+            self.overwrite(rows)
 
-    def _read(self, version: _Version, days: Collection[str] | None = None) -> DataFrame:
-        filed = version.schema.add(_DAY, DateType())
-        scans = [self._scan(filed, folders).where(test) for folders, test in version.parts(days)]
-        rows, *later = scans or [no_rows(self.spark, filed)]
-        return (rows.union(*later) if later else rows).drop(_DAY)
+    def keep_best(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> None:
+        """Of the stored and the given rows of each key, keep the one that is first in `order`."""
+        if self.exists():
+            self._rewrite(rows, lambda stored: keep_first(stored.unionByName(rows), keys, order))
+        else:
+            self.overwrite(keep_first(rows, keys, order))
 
-    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _replace(
-        self, current: _Version, days: Collection[str], rows: DataFrame
-    ) -> dict[str, list[str]]:
-        written = self._write(rows)
-        if strays := written.keys() - days:
-            raise ValueError(f"rows lie outside the replaced days: {sorted(strays)}")
-        others = current.without(days)
-        self._commit(replace(others, days=others.days | written))
-        return written
-
-    def _write_all(self, rows: DataFrame, number: int) -> _Version:
-        if self._day is None:
-            return _Version(number, rows.schema.jsonValue(), days=self._write(rows))
-        months = self._write(rows, f"trunc({_DAY}, 'month')")
-        return _Version(number, rows.schema.jsonValue(), months=months)
-
-    def _write(self, rows: DataFrame, folder_date: str = _DAY) -> dict[str, list[str]]:
+    def _rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Change the periods that some rows fall in, and return their new folders."""
+        if self._filing:
+            periods = self._filing.periods_of(near)
+        else:
+            periods = set() if near.isEmpty() else {_UNDATED}
+        if not periods:
+            return set()
+        number, schema, folders = self._current()
+        stored = self._scan(schema, map(folders.get, folders.keys() & periods))
+        written = self._write(change(stored), gather=len(periods) > _FEW_PERIODS)
+        if strays := written.keys() - periods:
+            raise ValueError(f"rows lie outside the changed periods: {sorted(strays)}")
+        others = {period: folders[period] for period in folders.keys() - periods}
+        self._commit(_Version(number + 1, schema, others | written))
+        return set(written.values())
+
+    def _write(self, rows: DataFrame, gather: bool) -> dict[str, str]:
         folder = new_path("data")
         path = f"{self.path}/{folder}"
-        if self._day is None:
+        if not self._filing:
             rows.write.parquet(path)
-            return {_UNDATED: [folder]}
-        # Rebalancing gathers each day into few files, and splits a crowded one over many tasks.
-        filed = rows.withColumn(_DAY, self._day).hint("rebalance", _DAY)
-        filed.withColumn(_FOLDER, F.expr(folder_date)).write.partitionBy(_FOLDER).parquet(path)
-        names = Folder(self.spark, path).names()
-        return {name.removeprefix(f"{_FOLDER}="): [f"{folder}/{name}"] for name in names}
+            return {_UNDATED: folder}
+        self._filing.writer(rows, gather).parquet(path)
+        return {name: f"{folder}/{name}" for name in Folder(self.spark, path).names()}
 
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        return _scan(self.spark, self.path, folders, schema)
 
-def is_on_days(date: str, days: Collection[str]) -> str:
-    """An SQL test of whether a date column is on some days of a table, which scans can use."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    or_undated = f" OR {date} IS NULL" if _UNDATED in days else ""
-    return f"({date} IN ({listed}){or_undated})" if days else "false"
+    def _current(self) -> _Version:
+        number = self.version()
+        if not number:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        entry = self._versions.read(number)
+        return _Version(number, StructType.fromJson(entry["schema"]), entry["folders"])
 
+    def _commit(self, version: _Version) -> None:
+        """Make a version the current one. This fails if another writer has got there first."""
+        entry = {"schema": version.schema.jsonValue(), "folders": version.folders}
+        self._versions.add(version.number, entry)
 
-def quoted(identifier: str) -> str:
-    """A name as Spark SQL needs it written."""
-    return "`" + identifier.replace("`", "``") + "`"
 
+class Log:
+    """A plain Parquet folder that rows are only added to, with a subfolder for each period."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, filing: Filing):
+        self.spark = spark
+        self.path = path
+        self._schema = StructType.fromDDL(schema)
+        self._filing = filing
+        self._folder = Folder(spark, path)
 
-def _month_of(day: str) -> str:
-    return f"{day[:-2]}01"
+    def exists(self) -> bool:
+        """Whether the log has any rows."""
+        return bool(self._folder.names())
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows so far, or only those of the periods that the rows of `near` fall in."""
+        folders = set(self._folder.names())
+        if folders and near is not None:
+            folders &= self._filing.periods_of(near)
+        return _scan(self.spark, self.path, folders, self._schema)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. If the run stops, some of them may have been added."""
+        appending(self._filing.writer(rows.select(*self._schema.names))).parquet(self.path)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose key is not in the log yet, so that a repeated run doubles none."""
+        self.append(join_groups(rows, self.read(near=rows).select(*keys), keys, "left_anti"))
 
 
-def _folders(by_date: dict[str, list[str]], dates: Iterable[str]) -> list[str]:
-    return list(chain.from_iterable(by_date.get(date, []) for date in sorted(dates)))
+def _scan(spark: SparkSession, root: str, folders: Iterable[str], schema: StructType) -> DataFrame:
+    paths = [f"{root}/{folder}" for folder in sorted(folders)]
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

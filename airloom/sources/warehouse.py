@@ -1,10 +1,12 @@
 """Where the stored tables live: `<root>/<namespace>/<table>`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airloom.functions.times import utc_date
+from airloom.sources.files import Folder
+from airloom.sources.landing import Landing
 from airloom.sources.scratch import scratch_path
-from airloom.sources.tables import Table, quoted
+from airloom.sources.tables import Filing, Log, Table
 
 RAW, ENRICHED, SUMMARY, FORECAST, STATE = "raw", "enriched", "summary", "forecast", "state"
 
@@ -14,7 +16,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, name: str = "airloom"):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, root).absolute_path()
         self.name = name
 
     @classmethod
@@ -22,6 +24,11 @@ class Warehouse:
         """A new, empty warehouse in the shared scratch folder, for a run that stands alone."""
         return cls(spark, scratch_path(spark), name="airloom_scratch")
 
+    @property
+    def landing(self) -> Landing:
+        """Every page exactly as it was received."""
+        return Landing(self.spark, f"{self.root}/landing")
+
     @property
     def stations(self) -> Table:
         """One row per station, as the source last described it."""
@@ -34,8 +41,8 @@ class Warehouse:
 
     @property
     def measurements(self) -> Table:
-        """One row per sensor and instant, filed by UTC date."""
-        return self.table(RAW, "measurements", utc_date("datetime_utc"))
+        """One row per sensor and instant, filed by week."""
+        return self.table(RAW, "measurements", Filing(utc_date("datetime_utc"), "week"))
 
     @property
     def enriched_measurements(self) -> Table:
@@ -52,13 +59,22 @@ class Warehouse:
         """One row per station and pollutant."""
         return self.table(SUMMARY, "latest_readings")
 
+    @property
+    def forecasts(self) -> Table:
+        """The newest ozone forecast of each station."""
+        return self.table(FORECAST, "next_day")
+
     def path(self, namespace: str, name: str) -> str:
-        """The folder of a table, a model store or a stream's progress."""
+        """The folder of a table, a log or a model store."""
         return f"{self.root}/{namespace}/{name}"
 
-    def table(self, namespace: str, name: str, day: Column | None = None) -> Table:
+    def table(self, namespace: str, name: str, filing: Filing | None = None) -> Table:
         """A table of this warehouse, whether or not it exists yet."""
-        return Table(self.spark, self.path(namespace, name), day)
+        return Table(self.spark, self.path(namespace, name), filing)
+
+    def log(self, namespace: str, name: str, schema: str, filing: Filing) -> Log:
+        """A log of this warehouse, whether or not it has rows yet."""
+        return Log(self.spark, self.path(namespace, name), schema, filing)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite a table, publish the new version and return its rows."""
@@ -68,7 +84,7 @@ class Warehouse:
 
     def create_namespace(self, namespace: str) -> str:
         """Create a namespace in Spark's catalog if it is absent, and return its quoted name."""
-        schema = quoted(f"{self.name}_{namespace}")
+        schema = _quoted(f"{self.name}_{namespace}")
         location = f"{self.root}/{namespace}".replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
         return schema
@@ -76,5 +92,17 @@ class Warehouse:
     def publish(self, table: Table) -> None:
         """Point the table's name in Spark's catalog at its current version, for readers in SQL."""
         namespace, name = table.path.split("/")[-2:]
-        view = f"{self.create_namespace(namespace)}.{quoted(name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {table.as_sql()}")
+        view = f"{self.create_namespace(namespace)}.{_quoted(name)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_current(table)}")
+
+
+def _select_current(table: Table) -> str:
+    if folders := table.folders():
+        files = _quoted(table.path + "/{" + ",".join(folders) + "}")
+        return f"SELECT {', '.join(map(_quoted, table.schema().names))} FROM parquet.{files}"
+    nulls = (f"NULL::{f.dataType.simpleString()} AS {_quoted(f.name)}" for f in table.schema())
+    return f"SELECT {', '.join(nulls)} LIMIT 0"
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

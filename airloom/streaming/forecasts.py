@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airloom.forecast.scoring import FORECAST_COLUMN, production_store, score_latest
-from airloom.forecast.store import ModelStore
+from airloom.forecast import scoring
 from airloom.functions.air_index import is_ozone
 from airloom.plans.digests import SENSOR_DAY, SensorDayDigests
 from airloom.plans.features import HISTORY_ROWS
@@ -20,7 +19,7 @@ SHOWN_COLUMNS = (
     "value",
     "lag_7d_same_hour",
     "rolling_mean_24h",
-    FORECAST_COLUMN,
+    scoring.FORECAST_COLUMN,
 )
 
 
@@ -31,10 +30,11 @@ class RunningForecasts:
     counts tell instead how many days of the log a station's inputs reach back.
     """
 
-    def __init__(self, warehouse: Warehouse, network: Network, store: ModelStore):
+    def __init__(self, warehouse: Warehouse, network: Network):
         self.table = warehouse.table(FORECAST, "running_forecasts")
         self._digests = SensorDayDigests(warehouse, "forecasts", _ozone_counts)
         self._network = network
+        store = scoring.production_store(warehouse, network)
         version = store.production()
         self._model = version and store.load(version)
 
@@ -49,16 +49,17 @@ class RunningForecasts:
             stations=self._network.stations.join(affected.toDF("id"), "id"),
             measurements=self._digests.deliveries_of(needed),
         )
-        self.table.replace_groups(score_latest(recent, self._model).select(*SHOWN_COLUMNS), affected)
+        renewed = scoring.add_forecast(scoring.latest_ozone_inputs(recent), self._model)
+        self.table.replace_groups(renewed.select(*SHOWN_COLUMNS), affected)
 
     def _recent_days(self, listing: DataFrame) -> DataFrame:
         """The sensor-days that hold the last readings of each station, enough for every lag."""
         newest_first = Window.partitionBy("location_id").orderBy(F.unix_date("utc_date").desc())
-        on_later_days = F.sum("count").over(newest_first.rangeBetween(Window.unboundedPreceding, -1))
+        later_days = newest_first.rangeBetween(Window.unboundedPreceding, -1)
         return (
             self._digests.table.read()
             .join(listing, "sensor_id")
-            .withColumn("_later", F.zeroifnull(on_later_days))
+            .withColumn("_later", F.zeroifnull(F.sum("count").over(later_days)))
             .where(F.col("_later") <= HISTORY_ROWS)
             .select(*SENSOR_DAY)
         )
@@ -70,6 +71,5 @@ def _ozone_counts(days: Network) -> DataFrame:
 
 def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model, keep every station's forecast current with it, and return the forecasts."""
-    warehouse, network = Warehouse.scratch(spark), Network.from_folder(spark, data_dir)
-    running = RunningForecasts(warehouse, network, production_store(warehouse, network))
+    running = RunningForecasts(Warehouse.scratch(spark), Network.from_folder(spark, data_dir))
     return catch_up(stream_input(spark, data_dir, "measurements"), running)

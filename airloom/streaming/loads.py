@@ -3,28 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airloom.functions.times import utc_date
-from airloom.operators.frames import keep_first, spread
+from airloom.operators.frames import join_groups, spread
 from airloom.plans.enrich import attach_details, sensor_details
-from airloom.plans.network import POLLUTANT, READING_COLUMNS, READING_KEY, Network, valid_deliveries
+from airloom.plans.network import READING_COLUMNS, READING_KEY, Network, valid_deliveries
 from airloom.plans.scans import RECORD_KEY
 from airloom.sources import pages
 from airloom.sources.inputs import stream_input
 from airloom.sources.scratch import materialize
+from airloom.sources.tables import Filing
 from airloom.sources.warehouse import ENRICHED, RAW, Warehouse
 from airloom.streaming.runner import catch_up
 
-LOG_COLUMNS = (
-    "record_id",
-    *READING_KEY,
-    "datetime_local",
-    *POLLUTANT,
-    "value",
-    "location_id",
-    "location_name",
-    "city",
-    "country_code",
-    "percent_coverage",
-)
+_LOG_KEY = ("record_id", "location_id")
+_LOG_SCHEMA = """
+    record_id bigint, sensor_id bigint, datetime_utc timestamp_ltz, datetime_local timestamp_ntz,
+    parameter string, unit string, value double,
+    location_id bigint, location_name string, city string, country_code string,
+    percent_coverage double
+"""
 
 
 class RunningMeasurements:
@@ -35,10 +31,10 @@ class RunningMeasurements:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table(RAW, "streamed_measurements", utc_date("datetime_utc"))
+        self.table = warehouse.table(RAW, "streamed_measurements", _by_week())
 
     def update(self, measurement_pages: DataFrame) -> None:
-        """Merge the usable records of some pages; only their dates are rewritten."""
+        """Merge the usable records of some pages; only their weeks are rewritten."""
         parsed = pages.parse_measurement_pages(spread(measurement_pages))
         usable = parsed.where(pages.is_usable_measurement()).select(*READING_COLUMNS, *RECORD_KEY)
         self.table.keep_best(materialize(usable), READING_KEY, pages.newest_first())
@@ -48,14 +44,19 @@ class EnrichedLog:
     """Every usable delivery exactly once per listing station, corrections as rows of their own."""
 
     def __init__(self, warehouse: Warehouse, network: Network):
-        self.table = warehouse.table(ENRICHED, "delivery_log", utc_date("datetime_utc"))
+        self.table = warehouse.log(ENRICHED, "delivery_log", _LOG_SCHEMA, _by_week())
         self._details = sensor_details(network)
 
     def update(self, measurements: DataFrame) -> None:
         """Append the deliveries that the log does not hold yet."""
-        deliveries = valid_deliveries(measurements).distinct()
-        enriched = attach_details(deliveries, self._details).select(*LOG_COLUMNS)
-        self.table.append_new(enriched, ["record_id"])
+        deliveries = valid_deliveries(measurements).drop("location_id", "fetched_at")
+        enriched = attach_details(deliveries.distinct(), self._details)
+        logged = self.table.read(near=deliveries).select(*_LOG_KEY)
+        self.table.append(join_groups(enriched, logged, _LOG_KEY, "left_anti"))
+
+
+def _by_week() -> Filing:
+    return Filing(utc_date("datetime_utc"), "week")
 
 
 def stream_ingest_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,10 @@ class RunningOzoneAlerts:
 
 
 class RunningSessions:
-    """The stretches in which a sensor never paused for over three hours. A late report may join two."""
+    """The stretches in which a sensor never paused for more than three hours.
+
+    A late report may join two of them.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table(SUMMARY, "reporting_sessions")
@@ -57,9 +60,8 @@ def _absorb_by_sensor(
 
 
 def _alert_pieces(days: Network) -> DataFrame:
-    cell = days.sensor_slicing().cell(at_most=DAY)
-    ozone = days.readings().where(is_ozone()).withColumn("_cell", cell)
-    return spell_pieces(ozone, [*SENSOR_DAY, "_cell"], ALERT_ABOVE, GOOD_UP_TO).drop("_cell")
+    ozone = days.readings_by_cell(at_most=DAY).where(is_ozone())
+    return spell_pieces(ozone, [*SENSOR_DAY, "cell"], ALERT_ABOVE, GOOD_UP_TO).drop("cell")
 
 
 def _session_pieces(days: Network) -> DataFrame:

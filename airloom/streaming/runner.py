@@ -12,20 +12,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airloom.operators.frames import no_rows
 from airloom.sources.scratch import scratch_scope
-from airloom.sources.tables import Table
+from airloom.sources.tables import Log, Table
 
 
 class RunningTable(Protocol):
     """A stored table that knows how to take in a batch of new rows."""
 
-    table: Table
+    table: Table | Log
 
     def update(self, batch: DataFrame, /) -> object:
         """Bring the table up to date, creating it if need be."""
 
 
 def follow(stream: DataFrame, running: RunningTable, every: str | None = None) -> StreamingQuery:
-    """Start updating a table: `every` so often, such as "1 minute", or until the input is used up."""
+    """Start updating a table: `every` so often, as in "1 minute", or until no input is left."""
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(stream.sparkSession):
@@ -34,7 +34,7 @@ def follow(stream: DataFrame, running: RunningTable, every: str | None = None) -
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{running.table.path}/progress")
+        .option("checkpointLocation", f"{running.table.path}/_progress")
         .trigger(**trigger)
         .start()
     )

@@ -1,22 +1,23 @@
 """Summaries that stay current: the daily summary, the latest readings and sliding statistics."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.functions.times import HOUR, period_index, period_start, utc_date
-from airloom.operators.frames import keep_first
+from airloom.functions.times import DAY, HOUR, period_index, period_start, utc_date
+from airloom.operators.frames import keep_first, on_dates_of
 from airloom.plans import summary
 from airloom.plans.digests import SENSOR_DAY, SensorDayDigests
 from airloom.plans.incremental import RunningDailySummary
 from airloom.plans.network import POLLUTANT, SERIES, Network, valid_deliveries
 from airloom.sources.inputs import stream_input
 from airloom.sources.scratch import materialize
+from airloom.sources.tables import Filing
 from airloom.sources.warehouse import SUMMARY, Warehouse
 from airloom.streaming.runner import catch_up
 
-# A sliding window is made of this many panes of this length, and a new one starts with each pane.
+# A sliding window lasts a day. It is made of panes, and a new one starts with each pane.
 PANE = 6 * HOUR
-PANES_PER_WINDOW = 4
+PANES_PER_DAY = DAY // PANE
 
 
 class RunningLatestReadings:
@@ -39,21 +40,25 @@ class RunningSlidingStatistics:
     """Statistics per series over 24 hours, in windows that start every six hours."""
 
     def __init__(self, warehouse: Warehouse, network: Network):
-        self.table = warehouse.table(SUMMARY, "sliding_statistics", utc_date("window_start"))
+        by_month = Filing(utc_date("window_start"), "month")
+        self.table = warehouse.table(SUMMARY, "sliding_statistics", by_month)
         self._digests = SensorDayDigests(warehouse, "sliding_statistics", _pane_totals)
         self._listing = network.listing()
 
     def update(self, measurements: DataFrame) -> None:
-        """Renew the windows that start on the days of these measurements or on the day before."""
+        """Renew the windows that overlap the UTC days of these measurements."""
+        sensor_days = self._digests.absorb(measurements).sensor_days
+        panes = self._digests.table.read().join(self._listing, "sensor_id")
+        if not self.table.exists():
+            self.table.overwrite(_windows(panes))
+            return
         day = F.col("utc_date")
-        touched = self._digests.absorb(measurements).sensor_days.select(day).distinct()
-        starts = touched.select(F.explode(F.array(day - 1, day)).alias("utc_date")).distinct()
-        days = sorted(str(start) for (start,) in starts.collect())
-        if days or not self.table.exists():
-            covered = starts.select(F.explode(F.array(day, day + 1)).alias("utc_date"))
-            panes = self._digests.table.read(self._digests.table.partitions_of(covered))
-            windows = _windows(panes.join(self._listing, "sensor_id"))
-            self.table.replace_partitions(windows.where(self.table.in_partitions(days)), days)
+        days = materialize(sensor_days.select(day).distinct())
+        own_panes = _panes_from(F.unix_date(day).cast("bigint") * PANES_PER_DAY)
+        starts = _in_each_window(days.select(own_panes.alias("pane"))).select("window_start")
+        in_reach = days.select(F.explode(F.array(day - 1, day, day + 1)).alias("utc_date"))
+        windows = _windows(panes.where(on_dates_of(in_reach, "utc_date")))
+        self.table.replace_groups(windows.join(starts, "window_start", "left_semi"), starts)
 
 
 def _pane_totals(days: Network) -> DataFrame:
@@ -61,11 +66,19 @@ def _pane_totals(days: Network) -> DataFrame:
     return days.readings().groupBy(*SENSOR_DAY, *POLLUTANT, pane).agg(*summary.totals())
 
 
+def _panes_from(first: Column) -> Column:
+    return F.explode(F.sequence(first, first + PANES_PER_DAY - 1))
+
+
+def _in_each_window(panes: DataFrame) -> DataFrame:
+    repeated = panes.withColumn("_first_pane", _panes_from(F.col("pane") - PANES_PER_DAY + 1))
+    return repeated.withColumn("window_start", period_start(F.col("_first_pane"), PANE))
+
+
 def _windows(panes: DataFrame) -> DataFrame:
-    first_panes = F.sequence(F.col("pane") - (PANES_PER_WINDOW - 1), "pane")
     return (
-        panes.withColumn("first_pane", F.explode(first_panes))
-        .groupBy(*SERIES, period_start(F.col("first_pane"), PANE).alias("window_start"))
+        _in_each_window(panes)
+        .groupBy(*SERIES, "window_start")
         .agg(*summary.combined_totals())
         .select(
             *SERIES,
