@@ -98,8 +98,10 @@ class EarlyStopping:
             return
         if loss < min(self.losses, default=math.inf):
             self.best_step, self.best_state = len(self.losses) + 1, state
-        last_gain = self.losses[-1 - self.stale_steps] if self.losses else math.inf
-        self.stale_steps = 0 if loss < last_gain * (1 - self.min_gain) else self.stale_steps + 1
+        if self.losses and loss >= self.losses[-1 - self.stale_steps] * (1 - self.min_gain):
+            self.stale_steps += 1
+        else:
+            self.stale_steps = 0
         self.losses.append(loss)
 
     def is_done(self) -> bool:
