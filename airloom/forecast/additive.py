@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from airloom.forecast.examples import TRAIN, VALIDATION, Examples
 from airloom.forecast.model import ArrayModel, EarlyStopping, Fit
-from airloom.forecast.scaling import RangeScaler
+from airloom.forecast.scaling import RangeScaler, fit_with_quantiles
 from airloom.functions.numbers import MIN_SPREAD
-from airloom.operators.matrices import histograms, sum_over_batches
+from airloom.operators.matrices import sum_over_batches
 from airloom.plans.features import TARGET
 
 KNOT_QUANTILES = (0.001, 0.02, 0.25, 0.5, 0.75, 0.9, 0.98, 0.999)
@@ -56,13 +56,15 @@ class _Basis:
 
     def expand(self, features: np.ndarray) -> np.ndarray:
         """One row per term and one column per example."""
-        scaled = self.scaler.apply(features).T
+        scaled = np.ascontiguousarray(self.scaler.apply(features).T)
         missing = np.isnan(scaled)
         filled = np.where(missing, self.knots[:, [_MEDIAN_KNOT]], scaled)
         owner, lower = np.nonzero(self.has_ramp)
         start, end = self.knots[owner, lower, None], self.knots[owner, lower + 1, None]
-        ramps = np.clip((filled[owner] - start) / (end - start), 0, 1)
-        return np.vstack([np.ones(len(features)), ramps, missing])
+        ramps = filled[owner]
+        ramps -= start
+        ramps *= 1 / (end - start)
+        return np.vstack([np.ones(len(features)), ramps.clip(0, 1, out=ramps), missing])
 
     def model(self, coefficients: np.ndarray) -> AdditiveModel:
         """The model with these coefficients of the terms."""
@@ -88,7 +90,7 @@ class AdditiveDescent:
     def __init__(self, examples: Examples, penalty: float = PENALTY):
         self._examples = examples
         self._penalty = penalty
-        self._basis = _fit_basis(examples)
+        self._basis = _Basis(*fit_with_quantiles(examples, KNOT_QUANTILES))
         size = self._basis.size + 1
         self._products = self._sum_by_split(lambda terms: terms @ terms.T, (size, size))
         self._path: list[np.ndarray] = []
@@ -128,7 +130,7 @@ class AdditiveDescent:
             terms, is_train = np.vstack([basis.expand(batch[:, 2:]), batch[:, 1]]), batch[:, 0] == 1
             return np.stack([summarize(terms.compress(part, 1)) for part in (is_train, ~is_train)])
 
-        columns = [F.col("split") == TRAIN, TARGET, *self._examples.features]
+        columns = [(F.col("split") == TRAIN).alias("is_train"), TARGET, *self._examples.features]
         rows = self._examples.split(TRAIN, VALIDATION).select(*columns)
         return sum_over_batches(rows, both, (2, *shape))
 
@@ -138,15 +140,6 @@ def fit_additive(examples: Examples, penalty: float = PENALTY) -> Fit:
     return AdditiveDescent(examples, penalty).fit()
 
 
-def _fit_basis(examples: Examples) -> _Basis:
-    """Find every feature's range and knots in one pass over the train examples."""
-    found = histograms(examples.split(TRAIN).select(*examples.features))
-    low, high = [float(one.low[0]) for one in found], [float(one.high[-1]) for one in found]
-    scaler = RangeScaler(list(examples.features), low, high)
-    knots = np.array([one.near_quantiles(KNOT_QUANTILES) for one in found])
-    return _Basis(scaler, scaler.apply(knots.T).T)
-
-
 def _mean_square(products: np.ndarray, coefficients: np.ndarray) -> float:
     to_error = np.append(coefficients, -1)
     return float(np.maximum(to_error @ products @ to_error / products[0, 0], 0))

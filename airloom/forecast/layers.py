@@ -62,7 +62,7 @@ def forward(
     return x[:, 0], way_back
 
 
-def squared_error_gradients(
+def loss_gradients(
     weights: Weights, x: np.ndarray, target: np.ndarray, random: np.random.Generator
 ) -> tuple[float, Weights]:
     """A training batch's mean squared error, and its gradient for each weight that is learned."""

@@ -5,7 +5,7 @@ station; the sums are then brought together by station, added and solved, again
 """
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -20,7 +20,7 @@ from airloom.forecast.linear import solve_ridge, sums_of_products
 from airloom.forecast.model import PREDICTED
 from airloom.forecast.scaling import divisors
 from airloom.functions.errors import error_metrics
-from airloom.operators.matrices import as_matrix
+from airloom.operators.matrices import packed, unpacked
 from airloom.plans.features import ROW_KEY, TARGET
 from airloom.plans.network import Network
 from airloom.sources.scratch import scratch_scope
@@ -54,12 +54,13 @@ class _Sums(NamedTuple):
 
 def fit_per_station(examples: Examples) -> DataFrame:
     """One row per station with enough train examples: its scaler and its ridge regression."""
-    inputs = (F.col(name).cast("double") for name in (TARGET, *examples.features))
+    inputs = ("is_train", TARGET, *examples.features)
     return (
         examples.split(TRAIN, VALIDATION)
-        .select("location_id", (F.col("split") == TRAIN).cast("double").alias("is_train"), *inputs)
+        .withColumn("is_train", F.col("split") == TRAIN)
+        .select("location_id", packed(inputs).alias("inputs"))
         .sortWithinPartitions("location_id")
-        .mapInArrow(_sum_examples, _SUMS_SCHEMA)
+        .mapInArrow(partial(_sum_examples, width=len(inputs)), _SUMS_SCHEMA)
         .repartition("location_id")
         .sortWithinPartitions("location_id")
         .mapInArrow(_solve_stations, _MODELS_SCHEMA)
@@ -93,8 +94,8 @@ def train_per_station(examples: Examples, warehouse: Warehouse) -> DataFrame:
     return tested
 
 
-def _sum_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (sums for batch in batches for sums in _sums_in(batch))
+def _sum_examples(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    parts = (sums for batch in batches for sums in _sums_in(batch, width))
     return _to_batches(sums._asdict() for sums in _add_by_station(parts))
 
 
@@ -107,9 +108,9 @@ def _solve_stations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     return _to_batches(filter(None, map(_solve, _add_by_station(parts))))
 
 
-def _sums_in(batch: pa.RecordBatch) -> Iterator[_Sums]:
+def _sums_in(batch: pa.RecordBatch, width: int) -> Iterator[_Sums]:
     stations, starts = np.unique(batch["location_id"].to_numpy(), return_index=True)
-    by_station = np.split(as_matrix(batch.columns[1:]), starts[1:])
+    by_station = np.split(unpacked(batch["inputs"], width), starts[1:])
     for station, rows in zip(stations, by_station, strict=True):
         train, validation = rows[rows[:, 0] == 1], rows[rows[:, 0] == 0]
         products = [sums_of_products(part[:, 2:], part[:, 1]) for part in (train, validation)]

@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from airloom.forecast import layers
 from airloom.forecast.examples import TRAIN, VALIDATION, Examples
 from airloom.forecast.model import MAX_STEPS, PATIENCE, ArrayModel, EarlyStopping, Fit
-from airloom.forecast.scaling import RangeScaler
+from airloom.forecast.scaling import RangeScaler, divisors, fit_with_quantiles
 from airloom.operators.matrices import sum_over_partitions
 from airloom.plans.features import ROW_KEY, TARGET
 from airloom.sources.scratch import materialize, scratch_scope
 
+# One spike stretches a feature's range so far that its usual values look all alike, and the network
+# would need many epochs to tell them apart. So it sees only the range between these quantiles.
+USUAL_RANGE = (0.001, 0.999)
+
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-7
 
@@ -50,13 +54,23 @@ DEFAULT_SETTINGS = NetworkSettings()
 
 
 class RecurrentModel(ArrayModel):
-    """Weights: those of the layers, and the `target_scale` that their output is stretched by."""
+    """Weights: those of the layers, each feature's `usual_range`, and the `target_scale`."""
 
     kind = "recurrent"
 
     def predict_scaled(self, scaled: np.ndarray) -> np.ndarray:
         centre, spread = self.weights["target_scale"]
-        return centre + spread * layers.forward(self.weights, scaled)[0]
+        return centre + spread * layers.forward(self.weights, self.network_inputs(scaled))[0]
+
+    def network_inputs(self, scaled: np.ndarray) -> np.ndarray:
+        """Scaled features as the first layer gets them: their usual range mapped onto -1 to 1."""
+        low, high = self.weights["usual_range"].T
+        return 2 * (scaled.clip(low, high) - low) / divisors(low, high) - 1
+
+    def network_target(self, target: np.ndarray) -> np.ndarray:
+        """A target as the last layer should give it."""
+        centre, spread = self.weights["target_scale"]
+        return (target - centre) / spread
 
 
 class _Place(NamedTuple):
@@ -74,7 +88,7 @@ class _Learner:
     """
 
     scaler: RangeScaler
-    target_scale: np.ndarray
+    fixed_weights: layers.Weights
     settings: NetworkSettings
     layout: dict[str, _Place]
     state: np.ndarray
@@ -82,8 +96,7 @@ class _Learner:
 
     def model(self) -> RecurrentModel:
         """The network as it stands."""
-        weights = self._by_name(self.state[0]) | {"target_scale": self.target_scale}
-        return RecurrentModel(self.scaler, weights)
+        return RecurrentModel(self.scaler, self._by_name(self.state[0]) | self.fixed_weights)
 
     def after_epoch(self, rows: DataFrame) -> tuple["_Learner", float]:
         """The average of what the partitions make of this learner, and this learner's own loss."""
@@ -96,17 +109,17 @@ class _Learner:
         partition = TaskContext.get().partitionId()
         random = np.random.default_rng([self.settings.seed, round(self.updates), partition])
         before, state, updates = self.model(), self.state.astype(np.float32), self.updates
-        weights, (centre, spread) = self._by_name(state[0]), self.target_scale
+        weights = self._by_name(state[0])
         squared_errors = judged = learned = 0
         for batch in batches:
             learning, judging = batch[batch[:, 0] == 1, 2:], batch[batch[:, 1] == 1, 2:]
             squared_errors += np.sum((before.predict(judging[:, 1:]) - judging[:, 0]) ** 2)
             judged, learned = judged + len(judging), learned + len(learning)
+            inputs = before.network_inputs(self.scaler.apply(learning[:, 1:])).astype(np.float32)
+            target = before.network_target(learning[:, 0]).astype(np.float32)
             steps = max(1, round(len(learning) / self.settings.batch_rows))
-            for some in filter(len, np.array_split(random.permutation(learning), steps)):
-                inputs = self.scaler.apply(some[:, 1:]).astype(np.float32)
-                target = ((some[:, 0] - centre) / spread).astype(np.float32)
-                _, gradients = layers.squared_error_gradients(weights, inputs, target, random)
+            for some in filter(len, np.array_split(random.permutation(len(learning)), steps)):
+                _, gradients = layers.loss_gradients(weights, inputs[some], target[some], random)
                 updates += 1
                 self._adam_step(state, gradients, updates)
         counts = [squared_errors, judged, learned, learned * updates]
@@ -147,8 +160,8 @@ def fit_recurrent(examples: Examples, settings: NetworkSettings = DEFAULT_SETTIN
 
 
 def _untrained(examples: Examples, settings: NetworkSettings) -> _Learner:
-    train = examples.split(TRAIN)
-    centre, spread = train.agg(F.avg(TARGET), F.stddev_pop(TARGET)).first()
+    scaler, usual_range = fit_with_quantiles(examples, USUAL_RANGE)
+    centre, spread = examples.split(TRAIN).agg(F.avg(TARGET), F.stddev_pop(TARGET)).first()
     weights = layers.initial_weights(len(examples.features), np.random.default_rng(settings.seed))
     flat = np.concatenate([part.ravel() for part in weights.values()])
     ends = accumulate(part.size for part in weights.values())
@@ -157,8 +170,8 @@ def _untrained(examples: Examples, settings: NetworkSettings) -> _Learner:
         for (name, part), end in zip(weights.items(), ends, strict=True)
     }
     return _Learner(
-        scaler=RangeScaler.fit(train, examples.features),
-        target_scale=np.array([centre, spread or 1.0]),
+        scaler=scaler,
+        fixed_weights={"usual_range": usual_range, "target_scale": np.array([centre, spread or 1])},
         settings=settings,
         layout=layout,
         state=np.stack([flat, np.zeros_like(flat), np.zeros_like(flat)]),

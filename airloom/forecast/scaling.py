@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.forecast.examples import TRAIN, Examples
+from airloom.operators.matrices import histograms
 from airloom.plans.features import ROW_KEY, TARGET
 from airloom.plans.network import Network
 from airloom.sources.files import Folder
@@ -63,6 +64,16 @@ class RangeScaler:
         return divisors(np.array(self.low), np.array(self.high))
 
 
+def fit_with_quantiles(
+    examples: Examples, fractions: Sequence[float]
+) -> tuple[RangeScaler, np.ndarray]:
+    """The scaler and, from the same pass, each feature's scaled values near some quantiles."""
+    found = histograms(examples.split(TRAIN).select(*examples.features))
+    low, high = [float(one.low[0]) for one in found], [float(one.high[-1]) for one in found]
+    scaler = RangeScaler(list(examples.features), low, high)
+    return scaler, scaler.apply(np.column_stack([one.near_quantiles(fractions) for one in found])).T
+
+
 def minmax_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ozone examples, scaled by the train split alone. The scaler is saved for scoring."""
     examples = Examples.of_ozone(Network.from_folder(spark, data_dir))

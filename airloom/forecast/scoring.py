@@ -12,7 +12,7 @@ from airloom.functions.times import utc_date
 from airloom.plans.features import latest_inputs
 from airloom.plans.network import Network
 from airloom.sources.scratch import materialize, scratch_scope
-from airloom.sources.tables import Filing, Log
+from airloom.sources.tables import Log
 from airloom.sources.warehouse import FORECAST, Warehouse
 
 FORECAST_COLUMN = "predicted_max_o3_24h"
@@ -100,8 +100,7 @@ def rate_forecasts(forecasts: DataFrame) -> DataFrame:
 
 def alert_log(warehouse: Warehouse) -> Log:
     """All alerts that were raised, one per station and reading."""
-    by_month = Filing(utc_date("datetime_utc"), "month")
-    return warehouse.log(FORECAST, "alerts", _ALERT_SCHEMA, by_month)
+    return warehouse.log(FORECAST, "alerts", _ALERT_SCHEMA, utc_date("datetime_utc"))
 
 
 def raise_alerts(warehouse: Warehouse, forecasts: DataFrame) -> DataFrame:

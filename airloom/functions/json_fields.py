@@ -10,30 +10,33 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType, Varia
 
 from airloom.functions.numbers import parse_finite
 
+# The path of a text's value in the variant that `parse_document` makes of it.
+DOCUMENT_ROOT = "$[0]"
+
 
 def parse_document(text: Column) -> Column:
-    """The parts of a JSON text, to be passed to `document_root`.
+    """A variant that holds a JSON text at `DOCUMENT_ROOT`, provided that it `is_one_value`.
 
     Spark's parser stops after the first complete value. Putting the text into an array, ahead of
-    one more element, makes it reject a document that is followed by anything else.
+    one more element, shows up a document that is followed by anything else.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    return framed.try_cast("array<variant>")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
 
 
-def document_root(parts: Column) -> Column:
-    """The one value of a parsed document; null if the text was not valid JSON."""
-    return F.when(F.size(parts) == 2, parts[0])
+def is_one_value(document: Column) -> Column:
+    """Whether the text of a parsed document was valid JSON."""
+    return _part(document, "$[1]").isNotNull() & _part(document, "$[2]").isNull()
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return value.try_cast("struct<any_key: variant>").isNotNull()
+def is_object(value: Column, path: str = "$") -> Column:
+    """Whether a variant has a JSON object at a path."""
+    return F.try_variant_get(value, path, "struct<any_key: int>").isNotNull()
 
 
-def as_list(value: Column) -> Column:
-    """The elements of a JSON array. A lone object is a list of one; anything else is null."""
-    return F.coalesce(value.try_cast("array<variant>"), F.when(is_object(value), F.array(value)))
+def as_list(value: Column, path: str = "$") -> Column:
+    """The elements of the array at a path. A lone object is a list of one; the rest is null."""
+    lone = F.when(is_object(value, path), F.array(_part(value, path)))
+    return F.coalesce(F.try_variant_get(value, path, "array<variant>"), lone)
 
 
 def wire_type(declared: DataType) -> str:
@@ -63,6 +66,10 @@ def conform(value: Column, declared: DataType) -> Column:
     return value.try_cast(declared)
 
 
+def _part(value: Column, path: str) -> Column:
+    return F.try_variant_get(value, path, "variant")
+
+
 def _camel_case(name: str) -> str:
     first, *others = name.split("_")
     return first + "".join(word.capitalize() for word in others)

@@ -36,6 +36,14 @@ def ceil_percent(count: Column, percent: int) -> Column:
     return floor_div(count * percent + 99, 100)
 
 
+def round_to_whole(number: Column) -> Column:
+    """The nearest whole number, halves away from zero. `round` does this slowly, via text."""
+    nearest_even = F.rint(number)
+    is_half = F.abs(number - nearest_even) == 0.5
+    # Adding zero turns a negative zero into the usual one.
+    return F.when(is_half, number + F.signum(number) * 0.5).otherwise(nearest_even + 0.0)
+
+
 def comparable(value: Column | str) -> Column:
     """A computed value without its floating-point noise, for ranking and for thresholds."""
     return F.round(value, 6)

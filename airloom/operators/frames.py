@@ -56,10 +56,10 @@ def before_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a table whose files are too few for that."""
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share, by a unique key, of a table whose files are too few for that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

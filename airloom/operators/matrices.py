@@ -1,6 +1,6 @@
 """Running numpy over the partitions of a DataFrame, one Arrow batch at a time."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -40,18 +40,23 @@ class Histogram(NamedTuple):
         return self.low[np.searchsorted(reached, np.multiply(fractions, reached[-1]))]
 
 
-def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
-    """Arrow columns of numbers as a matrix of doubles, with NaN for null."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], np.float64).T
+def packed(columns: Sequence[str]) -> Column:
+    """Numeric columns as one array of doubles, which reaches Python much faster than they would."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
+
+
+def unpacked(rows: pa.ListArray, width: int) -> np.ndarray:
+    """A batch of `packed` rows as a matrix, with NaN for null."""
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), width)
 
 
 def map_rows(columns: Sequence[str], function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """The number that a function of a matrix gives for each row of some columns."""
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.array(function(as_matrix(arrays)), pa.float64())
+    def apply(rows: pa.Array) -> pa.Array:
+        return pa.array(function(unpacked(rows, len(columns))), pa.float64())
 
-    return F.arrow_udf(apply, "double")(*columns)
+    return F.arrow_udf(apply, "double")(packed(columns))
 
 
 def sum_over_partitions(
@@ -64,14 +69,15 @@ def sum_over_partitions(
     Spark does the adding, so just one array of that shape comes back however many tasks ran.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = (np.zeros(shape) + summarize(_matrices(batches))).ravel()
+    def in_pieces(batches: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        summary = (np.zeros(shape) + summarize(_shortened(batches))).ravel()
         starts = range(0, len(summary), _PIECE_ENTRIES)
         pieces = [summary[start : start + _PIECE_ENTRIES] for start in starts]
         yield pa.record_batch({"start": starts, "piece": pieces})
 
     added = vector_to_array(Summarizer.sum(array_to_vector("piece"))).alias("piece")
-    sums = rows.mapInArrow(run, "start bigint, piece array<double>").groupBy("start").agg(added)
+    pieces = _map_matrices(rows, in_pieces, "start bigint, piece array<double>")
+    sums = pieces.groupBy("start").agg(added)
     total = sums.toArrow().sort_by("start")["piece"].combine_chunks().flatten().to_numpy()
     return total.reshape(shape) if len(total) else np.zeros(shape)
 
@@ -90,25 +96,38 @@ def histograms(rows: DataFrame) -> list[Histogram]:
     number and outliers don't blur them. A column without values has one empty bucket at 0.
     """
     buckets = (
-        rows.mapInArrow(_count_buckets, _BUCKET_SCHEMA)
+        _map_matrices(rows, _count_buckets, _BUCKET_SCHEMA)
         .groupBy("column", "bucket")
         .agg(F.min("low").alias("low"), F.max("high"), F.sum("count"))
         .drop("bucket")
     )
-    found = as_matrix(buckets.toArrow().sort_by("low").columns)
+    found = np.column_stack(buckets.toArrow().sort_by("low").columns)
     by_column = (found[found[:, 0] == index, 1:] for index in range(len(rows.columns)))
     return [Histogram(*(own.T if len(own) else np.zeros((3, 1)))) for own in by_column]
 
 
-def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _map_matrices(
+    rows: DataFrame,
+    function: Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    width = len(rows.columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(unpacked(batch[0], width) for batch in batches)
+
+    return rows.select(packed(rows.columns).alias("row")).mapInArrow(run, schema)
+
+
+def _shortened(batches: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     for batch in filter(len, batches):
-        yield from np.array_split(as_matrix(batch.columns), max(1, len(batch) // _MATRIX_ROWS))
+        yield from np.array_split(batch, max(1, len(batch) // _MATRIX_ROWS))
 
 
-def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_buckets(batches: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for index, column in enumerate(batch.columns):
-            values = np.sort(column.drop_null().to_numpy().astype(np.float64))
+        for index, column in enumerate(batch.T):
+            values = np.sort(column[~np.isnan(column)])
             buckets, starts, counts = np.unique(
                 values.view(np.int64) >> _BUCKET_BITS_DROPPED, return_index=True, return_counts=True
             )

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from airloom.functions.numbers import magnitude_bucket
 from airloom.operators.frames import join_groups, up_to_here
-from airloom.operators.slicing import Slicing
+from airloom.operators.slicing import Slicing, hot_rows
 from airloom.sources.scratch import materialize
 
 # From the size of a group to a position among its sorted values, counted from 1.
 Position = Callable[[Column], Column]
 
-_BUCKET_RESOLUTION = 256
+# Ever finer buckets. One of the finest holds at most about two million different doubles.
+_RESOLUTIONS = (2**8, 2**20, 2**32)
 
 
 def order_statistics(
@@ -23,36 +24,35 @@ def order_statistics(
 ) -> DataFrame:
     """One row per group, with the value at each of the named positions.
 
-    A histogram tells which narrow bucket holds each position; then only the distinct values of
-    those buckets are sorted. `rows` is read twice and must have no null or NaN values.
+    A histogram tells which bucket holds each position, and crowded buckets are divided again. Only
+    the distinct values of the last ones are sorted. `rows` is read more than once and must have no
+    null or NaN values.
     """
-    in_group = Window.partitionBy(*keys)
-    rows = rows.select(*keys, value).withColumn(
-        "_bucket", magnitude_bucket(F.col(value), _BUCKET_RESOLUTION)
-    )
+    parent = [*keys, "_before"]
+    end, count = F.col("_end"), F.col("count")
 
     def holds(position: Position) -> Column:
-        end = F.col("_end")
-        return position(F.col("_total")).between(end - F.col("count") + 1, end)
-
-    wanted = (
-        rows.groupBy(*keys, "_bucket")
-        .count()
-        .withColumn("_end", F.sum("count").over(up_to_here(in_group.orderBy("_bucket"))))
-        .withColumn("_total", F.sum("count").over(in_group))
-        .where(reduce(or_, map(holds, positions.values())))
-        .select(*keys, "_bucket", "_total", (F.col("_end") - F.col("count")).alias("_before"))
-    )
-    in_bucket = up_to_here(Window.partitionBy(*keys, "_bucket").orderBy(value))
+        return position(F.col("_total")).between(end - count + 1, end)
+
+    def wanted_buckets(candidates: DataFrame, bucket: str) -> DataFrame:
+        siblings = Window.partitionBy(*parent)
+        so_far = F.sum(count).over(up_to_here(siblings.orderBy(bucket)))
+        total = F.coalesce("_total", F.sum(count).over(siblings))
+        buckets = candidates.groupBy(*parent, "_total", bucket).count()
+        placed = buckets.withColumns({"_end": F.col("_before") + so_far, "_total": total})
+        return placed.where(reduce(or_, map(holds, positions.values())))
+
+    unplaced = {"_before": F.lit(0), "_total": F.lit(None).cast("bigint")}
+    rows = rows.select(*keys, value).withColumns(unplaced)
+    for resolution in _RESOLUTIONS:
+        rows = rows.withColumn("_bucket", magnitude_bucket(F.col(value), resolution))
+        wanted = materialize(wanted_buckets(rows, "_bucket"))
+        rows = join_groups(rows.drop("_total"), wanted, [*parent, "_bucket"])
+        rows = rows.select(*keys, value, (end - count).alias("_before"), "_total")
+        if wanted.where(count > hot_rows(rows.sparkSession)).isEmpty():
+            break
     picks = (F.max(F.when(holds(at), F.col(value))).alias(name) for name, at in positions.items())
-    return (
-        join_groups(rows, materialize(wanted), [*keys, "_bucket"])
-        .groupBy(*keys, "_bucket", "_total", "_before", value)
-        .count()
-        .withColumn("_end", F.col("_before") + F.sum("count").over(in_bucket))
-        .groupBy(*keys)
-        .agg(*picks)
-    )
+    return wanted_buckets(rows, value).groupBy(*keys).agg(*picks)
 
 
 def summarize_with_quantiles(

@@ -101,20 +101,22 @@ def with_position(
     in_slice = Window.partitionBy(*series, *slice_columns(rows)).orderBy(*order)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     number, size = F.row_number().over(in_slice).cast("bigint"), F.count("*").over(whole_slice)
-    numbered = materialize(rows.withColumns({position: number, total: size}))
+    numbered = rows.withColumns({position: number, total: size})
     if not slice_columns(rows):
-        return numbered
+        return materialize(numbered)
 
+    # The rows of a slice leave the window one after the other, so this is the same for all of them.
+    slice_id = F.monotonically_increasing_id() - F.col(position)
+    numbered = materialize(numbered.withColumn("_slice_id", slice_id))
     in_series = Window.partitionBy(*series)
     offsets = numbered.where(F.col(SLICE).isNotNull() & (F.col(position) == 1)).select(
-        *series,
-        SLICE,
+        "_slice_id",
         F.sum(total).over(before_here(in_series.orderBy(SLICE))).alias("_rows_before"),
         F.sum(total).over(in_series).alias("_rows_in_all"),
     )
     return (
-        join_groups(numbered, materialize(offsets), [*series, SLICE], "left")
+        numbered.join(materialize(offsets), "_slice_id", "left")
         .withColumn(position, F.col(position) + F.coalesce("_rows_before", F.lit(0)))
         .withColumn(total, F.coalesce("_rows_in_all", total))
-        .drop("_rows_before", "_rows_in_all")
+        .drop("_slice_id", "_rows_before", "_rows_in_all")
     )

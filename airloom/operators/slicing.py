@@ -38,10 +38,15 @@ CELL_WIDTHS = (
 )
 
 
+def hot_rows(spark: SparkSession) -> int:
+    """The most rows that one task should get of any key."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
 def hot_keys(counts: DataFrame, key: str) -> list[int]:
     """The keys whose `count`s add up to more rows than one task should get."""
     totals = counts.dropna(subset=key).groupBy(key).agg(F.sum("count").alias("count"))
-    hot = totals.where(F.col("count") > _hot_rows(counts.sparkSession))
+    hot = totals.where(F.col("count") > hot_rows(counts.sparkSession))
     return [row[key] for row in hot.orderBy(F.desc("count"), key).limit(MAX_SLICES).collect()]
 
 
@@ -92,8 +97,8 @@ class Slicing:
     def from_activity(cls, activity: DataFrame, key: str, axis: Column) -> "Slicing":
         """Choose cells from the `key_activity` of `hot_keys`; several rows of one key add up."""
         hot = activity.groupBy(key).agg(F.sum("count"), F.sum("density")).collect()
-        hot_rows = sum(rows for _, rows, _ in hot)
-        slice_rows = max(_min_slice_rows(activity.sparkSession), hot_rows // MAX_SLICES)
+        all_rows = sum(rows for _, rows, _ in hot)
+        slice_rows = max(_min_slice_rows(activity.sparkSession), all_rows // MAX_SLICES)
         cell_rows = slice_rows / CELLS_PER_SLICE
         widths = {hot_key: _widest_within(cell_rows / density) for hot_key, _, density in hot}
         return cls(key, axis, widths, slice_rows)
@@ -121,12 +126,8 @@ class Slicing:
         return floor_div(self.axis, self.width(at_most))
 
 
-def _hot_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
 def _min_slice_rows(spark: SparkSession) -> int:
-    return max(1, _hot_rows(spark) // MIN_SLICES_PER_KEY)
+    return max(1, hot_rows(spark) // MIN_SLICES_PER_KEY)
 
 
 def _widest_within(ideal: float) -> int:

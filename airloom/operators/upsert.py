@@ -20,26 +20,22 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     """The merged rows, each with the `action` that led to it.
 
     A source row replaces the whole target row of its key, nulls too, or is inserted. Each side
-    must hold a key at most once. Rows with a null in their key never match; they pass by the
-    join, in which they would all meet in one task.
+    must hold a key at most once. Rows with a null in their key never match, and are salted so
+    that they do not all meet in one task.
     """
-    source = source.select(*target.columns)
     has_null_key = reduce(or_, (F.col(key).isNull() for key in keys))
+    salt = F.when(has_null_key, F.xxhash64(*target.columns)).otherwise(0).alias("_salt")
     others = [name for name in target.columns if name not in keys]
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.where(~has_null_key).select(*keys, F.struct(*others).alias(side))
+        return rows.select(*keys, salt, F.struct(*others).alias(side))
 
     old, new = F.col("_old"), F.col("_new")
     action = F.when(new.isNull(), KEPT).when(old.isNull(), INSERTED).otherwise(UPDATED)
-    matched = (
+    return (
         packed(target, "_old")
-        .join(packed(source, "_new"), list(keys), "full")
+        .join(packed(source, "_new"), [*keys, "_salt"], "full")
         .select(*keys, F.coalesce(new, old).alias("_row"), action.alias(ACTION))
         .select(*keys, "_row.*", ACTION)
-    )
-    return (
-        with_action(target.where(has_null_key), KEPT)
-        .unionByName(with_action(source.where(has_null_key), INSERTED))
-        .unionByName(matched)
+        .select(*target.columns, ACTION)
     )

@@ -17,7 +17,6 @@ from airloom.functions.times import utc_date
 from airloom.operators.frames import on_dates_of
 from airloom.plans.network import Network, valid_deliveries
 from airloom.sources.scratch import materialize
-from airloom.sources.tables import Filing
 from airloom.sources.warehouse import STATE, Warehouse
 
 SENSOR_DAY = ("sensor_id", "utc_date")
@@ -46,9 +45,8 @@ class SensorDayDigests:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, digest: Callable[[Network], DataFrame]):
-        week, month = Filing(F.col("utc_date"), "week"), Filing(F.col("utc_date"), "month")
-        self.log = warehouse.log(STATE, f"{name}_deliveries", _LOG_SCHEMA, week)
-        self.table = warehouse.table(STATE, f"{name}_digests", month)
+        self.log = warehouse.log(STATE, f"{name}_deliveries", _LOG_SCHEMA, F.col("utc_date"))
+        self.table = warehouse.table(STATE, f"{name}_digests", F.col("utc_date"))
         self._digest = digest
 
     def absorb(self, measurements: DataFrame) -> Touched:
@@ -65,6 +63,6 @@ class SensorDayDigests:
         return Touched(sensor_days, deliveries)
 
     def deliveries_of(self, sensor_days: DataFrame) -> DataFrame:
-        """The logged deliveries of some sensor-days. Only their weeks of the log are read."""
+        """The logged deliveries of some sensor-days. Files of other dates are skipped."""
         days = self.log.read(near=sensor_days).where(on_dates_of(sensor_days, "utc_date"))
         return days.join(sensor_days, list(SENSOR_DAY), "left_semi")

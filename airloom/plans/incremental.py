@@ -9,7 +9,6 @@ from airloom.plans.digests import SENSOR_DAY, SensorDayDigests
 from airloom.plans.ingest import split_last_load
 from airloom.plans.network import POLLUTANT, SERIES, Network, latest_deliveries
 from airloom.sources.scratch import materialize
-from airloom.sources.tables import Filing
 from airloom.sources.warehouse import SUMMARY, Warehouse
 
 
@@ -17,8 +16,7 @@ class RunningDailySummary:
     """The daily summary as a stored table, of which an update renews only the days it touches."""
 
     def __init__(self, warehouse: Warehouse, network: Network):
-        month = Filing(F.col("measurement_date"), "month")
-        self.table = warehouse.table(SUMMARY, "running_daily_summary", month)
+        self.table = warehouse.table(SUMMARY, "running_daily_summary", F.col("measurement_date"))
         self._digests = SensorDayDigests(warehouse, "daily_summary", _daily_totals)
         self._listing = network.listing(*summary.SHOWN_DETAILS)
 
@@ -39,7 +37,8 @@ class RunningDailySummary:
 
     def update_and_count(self, load: DataFrame) -> DataFrame:
         """Apply a load, and return the summary with the `new_readings` that each row owes to it."""
-        winners = latest_deliveries(self.update(load)).join(load, "record_id", "left_semi")
+        loaded = load.select("record_id").distinct()
+        winners = latest_deliveries(self.update(load)).join(loaded, "record_id")
         groups = [*POLLUTANT, summary.local_date()]
         key = [*SERIES, "measurement_date"]
         counts = summary.station_totals(winners, self._listing, groups, "left").select(

@@ -8,7 +8,7 @@ import datetime as dt
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.times import utc_date, within_utc_dates
@@ -16,13 +16,17 @@ from airloom.operators.frames import keep_first
 from airloom.operators.upsert import ACTION
 from airloom.plans.metadata import sensors_to_fetch
 from airloom.plans.network import READING_COLUMNS, READING_KEY, Network
-from airloom.plans.scans import RECORD_KEY, count_by_load, read_pages
+from airloom.plans.scans import count_by_sensor
 from airloom.sources import pages
-from airloom.sources.inputs import read_input
+from airloom.sources.inputs import read_input, read_pages
+from airloom.sources.pages import RECORD_KEY
 from airloom.sources.scratch import materialize, scratch_scope
-from airloom.sources.tables import Filing, Log, Table
+from airloom.sources.tables import Log, Table
 from airloom.sources.warehouse import RAW, Warehouse
 
+# A raw measurement remembers the page and position that it came from, unless it was imported.
+RAW_COLUMNS = (*READING_COLUMNS, *RECORD_KEY)
+
 LOOKBACK_DAYS = 7
 BACKFILL_FROM, BACKFILL_TO = dt.date(2025, 10, 15), dt.date(2025, 11, 5)
 
@@ -56,7 +60,9 @@ def import_sensors(warehouse: Warehouse, network: Network) -> None:
 def import_measurements(warehouse: Warehouse, network: Network) -> None:
     """Start the raw measurement table from earlier deliveries, unless it exists."""
     if not warehouse.measurements.exists():
-        warehouse.measurements.overwrite(network.readings().select(*READING_COLUMNS))
+        no_page = {"page_id": F.lit(None).cast("bigint"), "record_pos": F.lit(None).cast("int")}
+        readings = network.readings().withColumns(no_page)
+        warehouse.measurements.overwrite(readings.select(*RAW_COLUMNS))
 
 
 def load_stations(warehouse: Warehouse, station_pages: DataFrame) -> Load:
@@ -67,8 +73,8 @@ def load_stations(warehouse: Warehouse, station_pages: DataFrame) -> Load:
 def load_sensors(warehouse: Warehouse, sensor_pages: DataFrame) -> Load:
     """Load the pages of the sensors that the stored stations list."""
     listed = sensors_to_fetch(Network.from_warehouse(warehouse))
-    wanted = sensor_pages.join(listed, "sensor_id", "left_semi")
-    return _load_by_id(warehouse.sensors, pages.parse_sensor_pages(wanted))
+    wanted = pages.parse_sensor_pages(sensor_pages).join(listed, "sensor_id", "left_semi")
+    return _load_by_id(warehouse.sensors, wanted)
 
 
 def load_measurements(
@@ -80,19 +86,19 @@ def load_measurements(
     """Load the usable measurements of the stored sensors, from one UTC date through another.
 
     Either date may be left open. Without both, the range is the last `LOOKBACK_DAYS` days up to
-    the newest page. Only the weeks that get records are rewritten; rejects go to the quarantine.
+    the newest page. Only the periods that get records are rewritten; rejects are quarantined.
     """
     if not (date_from or date_to) and (date_to := last_fetch_date(measurement_pages)):
         date_from = date_to - dt.timedelta(days=LOOKBACK_DAYS)
     stored = warehouse.sensors.read().select(F.col("id").alias("sensor_id"))
-    wanted = measurement_pages.join(stored, "sensor_id", "left_semi")
+    wanted = pages.parse_measurement_pages(measurement_pages).join(stored, "sensor_id", "left_semi")
     in_range = within_utc_dates("datetime_utc", date_from, date_to)
 
     with scratch_scope(warehouse.spark):
-        parsed = materialize(pages.parse_measurement_pages(wanted))
+        parsed = materialize(wanted)
         usable = parsed.where(pages.is_usable_measurement() & in_range)
-        latest = keep_first(usable, READING_KEY, pages.newest_first()).select(*READING_COLUMNS)
-        latest = materialize(latest)
+        latest = keep_first(usable, READING_KEY, pages.newest_first())
+        latest = materialize(latest.select(*RAW_COLUMNS))
         report = {**_count_sensors(parsed), "records_loaded": latest.count()}
         quarantine(warehouse, parsed)
         merged = warehouse.measurements.merge(latest, READING_KEY)
@@ -102,8 +108,7 @@ def load_measurements(
 
 def quarantine(warehouse: Warehouse, parsed: DataFrame) -> Log:
     """Keep the unusable measurement pages and records, each once, with its reason and content."""
-    by_month = Filing(utc_date("fetched_at"), "month")
-    rejects = warehouse.log(RAW, "rejected_measurements", _REJECTS_SCHEMA, by_month)
+    rejects = warehouse.log(RAW, "rejected_measurements", _REJECTS_SCHEMA, utc_date("fetched_at"))
     unusable = parsed.dropna(subset="problem").withColumnRenamed("problem", "reason")
     rejects.append_new(unusable, RECORD_KEY)
     return rejects
@@ -147,14 +152,11 @@ def _load_by_id(table: Table, parsed: DataFrame) -> Load:
 
 
 def _count_sensors(parsed: DataFrame) -> dict[str, int]:
-    def sensors_that(outcome: str) -> Column:
-        return F.count_distinct(F.when(F.col(outcome), F.col("sensor_id")))
-
-    counts = count_by_load(parsed).agg(
+    counts = count_by_sensor(parsed).agg(
         F.zeroifnull(F.sum("page_count")).alias("pages"),
         F.zeroifnull(F.sum("failed_pages")).alias("unreadable_pages"),
-        sensors_that("succeeded").alias("succeeded_sensors"),
-        sensors_that("failed").alias("failed_sensors"),
+        F.count_if("succeeded").alias("succeeded_sensors"),
+        F.count_if("failed").alias("failed_sensors"),
     )
     return counts.first().asDict()
 
@@ -212,7 +214,8 @@ def ingest_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, network = Warehouse.scratch(spark), Network.from_folder(spark, data_dir)
     import_sensors(warehouse, network)
     import_measurements(warehouse, network)
-    return load_measurements(warehouse, read_pages(spark, data_dir, "measurement")).rows
+    load = load_measurements(warehouse, read_pages(spark, data_dir, "measurement"))
+    return load.rows.select(*READING_COLUMNS, ACTION)
 
 
 def backfill_measurements(
@@ -225,7 +228,7 @@ def backfill_measurements(
     warehouse = Warehouse.scratch(spark)
     import_sensors(warehouse, Network.from_folder(spark, data_dir))
     load_measurements(warehouse, read_pages(spark, data_dir, "measurement"), date_from, date_to)
-    return warehouse.measurements.read()
+    return warehouse.measurements.read().select(*READING_COLUMNS)
 
 
 def rejected_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

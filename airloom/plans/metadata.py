@@ -7,8 +7,8 @@ from airloom.functions.times import parse_instant
 from airloom.operators.row_windows import over_rows
 from airloom.operators.slicing import Slicing
 from airloom.plans.network import Network
-from airloom.plans.scans import RECORD_KEY, read_pages
-from airloom.sources.pages import parse_station_pages
+from airloom.sources.inputs import read_pages
+from airloom.sources.pages import RECORD_KEY, parse_station_pages
 from airloom.sources.scratch import materialize
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airloom.plans import ingest
 from airloom.plans.enrich import store_enriched
 from airloom.plans.network import Network
-from airloom.plans.scans import read_pages
 from airloom.plans.summary import summarize_enriched
+from airloom.sources.inputs import read_pages
 from airloom.sources.warehouse import ENRICHED, RAW, SUMMARY, Warehouse
 
 
@@ -41,8 +41,9 @@ def refresh(
     ingest.load_measurements(warehouse, measurement_pages, date_from, date_to)
     for table in (warehouse.stations, warehouse.sensors, warehouse.measurements):
         warehouse.publish(table)
-    enriched = store_enriched(warehouse, Network.from_warehouse(warehouse))
-    return warehouse.overwrite(warehouse.daily_summary, summarize_enriched(enriched))
+    network = Network.from_warehouse(warehouse)
+    enriched = store_enriched(warehouse, network)
+    return warehouse.overwrite(warehouse.daily_summary, summarize_enriched(enriched, network))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

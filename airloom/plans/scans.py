@@ -4,20 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.times import parse_instant, parse_wall_clock, utc_date
-from airloom.operators.frames import spread
 from airloom.plans.network import READING_COLUMNS
 from airloom.sources import pages
-from airloom.sources.inputs import read_input
+from airloom.sources.inputs import read_pages
 from airloom.sources.landing import REQUESTED_ID
+from airloom.sources.pages import RECORD_KEY
 from airloom.sources.warehouse import Warehouse
 
-RECORD_KEY = ("page_id", "record_pos")
-
-
-def read_pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The landed pages of one kind. They compress so well that a small file is much work."""
-    return spread(read_input(spark, data_dir, f"{kind}_pages"))
-
 
 def flatten_station_pages(station_pages: DataFrame) -> DataFrame:
     """Every station record as a flat row, its lists reduced to their ids."""
@@ -73,14 +66,14 @@ def flatten_sensor_pages(sensor_pages: DataFrame) -> DataFrame:
     )
 
 
-def count_by_load(parsed: DataFrame) -> DataFrame:
-    """What each load brought for each sensor, from parsed measurement pages.
+def count_by_sensor(parsed: DataFrame, *groups: Column) -> DataFrame:
+    """What parsed measurement pages brought for each sensor, within any further groups.
 
     A sensor succeeded if it gave a valid record and failed if it gave an unreadable page; both or
     neither can be true.
     """
     return (
-        parsed.groupBy(utc_date("fetched_at").alias("load_date"), "sensor_id")
+        parsed.groupBy(*groups, "sensor_id")
         .agg(
             F.count_if(pages.starts_page()).alias("page_count"),
             F.count_if(pages.is_unreadable_page()).alias("failed_pages"),
@@ -109,13 +102,14 @@ def scan_measurement_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages and measurements that each load brought for each sensor."""
-    return count_by_load(pages.parse_measurement_pages(read_pages(spark, data_dir, "measurement")))
+    parsed = pages.parse_measurement_pages(read_pages(spark, data_dir, "measurement"))
+    return count_by_sensor(parsed, utc_date("fetched_at").alias("load_date"))
 
 
 def archive_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all pages in a new landing folder, and list what it holds with checksums."""
     landing = Warehouse.scratch(spark).landing
-    landing.add(**{kind: read_input(spark, data_dir, f"{kind}_pages") for kind in REQUESTED_ID})
+    landing.add(**{kind: read_pages(spark, data_dir, kind) for kind in REQUESTED_ID})
     return landing.read().select(
         "kind",
         "page_id",

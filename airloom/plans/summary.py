@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.air_index import health_risk
+from airloom.functions.numbers import round_to_whole
 from airloom.operators.frames import keep_first
-from airloom.plans.network import POLLUTANT, Network
+from airloom.plans.network import POLLUTANT, SERIES, Network
 from airloom.sources.scratch import materialize, scratch_scope
 from airloom.sources.warehouse import Warehouse
 
@@ -41,13 +42,12 @@ def local_date() -> Column:
 
 def totals() -> list[Column]:
     """Aggregates of `value` that `combined_totals` can add up over several groups."""
-    exact = F.col("value").try_cast("decimal(18, 6)")
     return [
         F.count("*").alias("record_count"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.sum("value").alias("value_sum"),
-        F.sum(exact).alias("exact_sum"),
+        F.sum(round_to_whole(F.col("value") * 1e6)).alias("millionths"),
     ]
 
 
@@ -58,7 +58,7 @@ def combined_totals() -> list[Column]:
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
         F.sum("value_sum").alias("value_sum"),
-        F.sum("exact_sum").alias("exact_sum"),
+        F.sum("millionths").alias("millionths"),
     ]
 
 
@@ -102,10 +102,10 @@ def summarize_days(network: Network) -> DataFrame:
     return present_days(station_totals(network.readings(), listing, groups, "left"))
 
 
-def summarize_enriched(enriched: DataFrame) -> DataFrame:
-    """The daily summary of readings that carry their station's details already."""
-    dated = enriched.select("*", local_date())
-    return present_days(dated.groupBy(*SUMMARY_GROUP).agg(*totals()))
+def summarize_enriched(enriched: DataFrame, network: Network) -> DataFrame:
+    """The daily summary of enriched readings. Station details join it once per day, not per row."""
+    days = enriched.groupBy(*SERIES, local_date()).agg(*totals())
+    return present_days(days.join(network.station_details(*SHOWN_DETAILS), "location_id", "left"))
 
 
 def find_latest(network: Network) -> DataFrame:
@@ -120,13 +120,9 @@ def _rounded_mean() -> Column:
     """The mean to two decimals, halves away from zero, the same for any order of the rows.
 
     Means of two-decimal readings often end in exactly a half, where floating-point noise would
-    decide. Only values too large to have such decimals fall back on floating point.
+    decide. Whole millionths add up without any, as long as a day's values total under nine billion.
     """
-    total, count = F.col("exact_sum"), F.col("record_count")
-    hundredths = F.call_function("div", F.abs(total) * 200 + count, count * 2)
-    exact = F.when(total < 0, -hundredths).otherwise(hundredths) / 100
-    all_fit = F.greatest(F.abs("min_value"), F.abs("max_value")) < 1e12
-    return F.when(all_fit, exact).otherwise(F.round(mean_of_totals(), 2))
+    return round_to_whole(F.col("millionths") / (F.col("record_count") * 1e4)) / 100
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

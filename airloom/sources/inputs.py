@@ -13,6 +13,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The input table of station, sensor or measurement pages."""
+    return read_input(spark, data_dir, f"{kind}_pages")
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

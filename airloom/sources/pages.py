@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 from airloom.functions import json_fields
 from airloom.functions.numbers import parse_finite
 from airloom.functions.times import parse_instant, parse_wall_clock
+from airloom.operators.frames import spread
 from airloom.sources.schemas import MEASUREMENT_RECORD, SENSOR_RECORD, STATION_RECORD
 
+RECORD_KEY = ("page_id", "record_pos")
 NO_BODY, BAD_JSON, NO_RESULTS = "no_body", "bad_json", "no_results"
 
 
@@ -84,48 +86,52 @@ def parse_measurement_pages(pages: DataFrame) -> DataFrame:
         .when(F.coalesce(start["utc"], F.lit("")) == "", "no_time")
         .when(F.col("datetime_utc").isNull(), "bad_time")
     )
-    raw_content = F.when(F.col("problem").isNotNull(), F.coalesce(F.to_json("record"), "body"))
+    raw_content = F.when(F.col("problem").isNotNull(), F.coalesce(F.to_json("_raw"), "body"))
     return (
-        _split_records(pages)
-        .withColumn("_sent", F.col("record").try_cast(MEASUREMENT_RECORD))
+        _split_records(pages, MEASUREMENT_RECORD)
         .withColumns(fields)
         .withColumn("problem", problem)
         .withColumn("raw_content", raw_content)
-        .drop("_sent", "record", "body")
+        .drop("_sent", "_raw", "body")
     )
 
 
 def _parse_by_schema(pages: DataFrame, schema: str) -> DataFrame:
     declared = StructType.fromDDL(schema)
     return (
-        _split_records(pages)
-        .withColumn("record", F.col("record").try_cast(json_fields.wire_type(declared)))
-        .withColumn("record", json_fields.conform(F.col("record"), declared))
-        .drop("body")
+        _split_records(pages, json_fields.wire_type(declared))
+        .withColumn("record", json_fields.conform(F.col("_sent"), declared))
+        .drop("_sent", "_raw", "body")
     )
 
 
-def _split_records(pages: DataFrame) -> DataFrame:
-    """One row per `record` variant. The `body` stays only with unusable pages."""
+def _split_records(pages: DataFrame, sent_type: str) -> DataFrame:
+    """One row per record: the variant `_raw`, and `_sent`, which is that cast to a struct type.
+
+    The `body` stays only with unusable pages. Pages compress so well that even a small file is
+    worth spreading over all cores.
+    """
+
+    def with_fields(result: Column) -> Column:
+        return F.struct(result.alias("_raw"), result.try_cast(sent_type).alias("_sent"))
+
     context = [name for name in pages.columns if name != "body"]
-    answer = json_fields.document_root(F.col("_parts")).try_cast("struct<results: variant>")
+    document, root = F.col("_document"), json_fields.DOCUMENT_ROOT
+    is_readable = json_fields.is_one_value(document) & json_fields.is_object(document, root)
+    results = F.when(is_readable, json_fields.as_list(document, f"{root}.results"))
     problem = (
         F.when(F.col("body").isNull(), NO_BODY)
-        .when(F.col("_answer").isNull(), BAD_JSON)
+        .when(~is_readable, BAD_JSON)
         .when(F.col("_results").isNull(), NO_RESULTS)
     )
-    records = F.filter("_results", json_fields.is_object)
+    records = F.filter(F.transform("_results", with_fields), lambda one: one["_sent"].isNotNull())
     return (
-        pages.withColumn("_parts", json_fields.parse_document(F.col("body")))
-        .withColumn("_answer", answer)
-        .withColumn("_results", json_fields.as_list(F.col("_answer.results")))
+        spread(pages, "page_id")
+        .withColumn("_document", json_fields.parse_document(F.col("body")))
+        .withColumn("_results", results)
         .withColumn("page_problem", problem)
         .withColumn("body", F.when(F.col("_results").isNull(), F.col("body")))
-        .select(
-            *context,
-            "page_problem",
-            "body",
-            F.posexplode_outer(records).alias("record_pos", "record"),
-        )
-        .withColumn("record_pos", F.coalesce(F.col("record_pos") + 1, F.lit(0)))
+        .select("*", F.posexplode_outer(records).alias("_index", "_record"))
+        .withColumn("record_pos", F.zeroifnull(F.col("_index") + 1))
+        .select(*context, "page_problem", "body", "record_pos", "_record.*")
     )

@@ -12,6 +12,9 @@ from airloom.sources.files import OwnFolder, new_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Larger dictionaries fall out of the processor's cache, and make computed columns slow to read.
+_DICTIONARY_BYTES = 16 * 1024
+
 _open_scope: ContextVar[str | None] = ContextVar("airloom_scratch_scope", default=None)
 
 
@@ -39,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

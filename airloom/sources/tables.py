@@ -7,7 +7,7 @@ A table or log must have one writer at a time.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,52 +17,59 @@ from airloom.operators.frames import join_groups, keep_first, no_rows
 from airloom.operators.upsert import ACTION, INSERTED, KEPT, upsert, with_action
 from airloom.sources.files import Folder, Journal, appending, new_path
 
-_PERIOD, _DATE = "period", "_filed_date"
-_UNDATED = "undated"
+# How much time one folder of a new table covers: "month", "week" or "day".
+PERIOD_SETTING = "spark.airloom.tablePeriod"
+DEFAULT_PERIOD = "month"
 
-# A change to no more periods than this writes few files even without a further shuffle.
-_FEW_PERIODS = 2
+_FOLDER_COLUMN = "starting"
 
+# Rows without a date are filed under this one, and so are all rows of a table without dates.
+_UNDATED = "9999-12-31"
 
-class Filing(NamedTuple):
-    """How rows are spread over folders: one for each period that their `date` falls in."""
+# A change to no more folders than this writes few files even without a further shuffle.
+_FEW_FOLDERS = 2
+
+
+class _Filing(NamedTuple):
+    """Rows go into one folder for each period that their `date` falls in."""
 
     date: Column
-    period: Literal["week", "month"]
+    period: str
 
-    def folder_of_row(self) -> Column:
-        """The first date of a row's period, or a word for a row without a date."""
-        return F.coalesce(F.trunc(self.date, self.period).cast("string"), F.lit(_UNDATED))
+    def folders_of(self, rows: DataFrame) -> set[str]:
+        """The folders that rows belong in. The calendar bounds their number."""
+        starts = rows.select(self._start().alias(_FOLDER_COLUMN)).distinct()
+        names = starts.select(F.col(_FOLDER_COLUMN).cast("string")).collect()
+        return {f"{_FOLDER_COLUMN}={name}" for (name,) in names}
 
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The folder names of the periods that rows fall in. The calendar bounds their number."""
-        dates = rows.select(self.date.alias(_DATE)).distinct()
-        found = dates.select(Filing(F.col(_DATE), self.period).folder_of_row()).collect()
-        return {f"{_PERIOD}={start}" for (start,) in found}
+    def writer(self, rows: DataFrame, cluster: bool) -> DataFrameWriter:
+        """Clustering gives files of equal size and few dates each, however crowded a date is."""
+        if cluster:
+            rows = rows.repartitionByRange(self.date, F.xxhash64(*rows.columns))
+        return rows.withColumn(_FOLDER_COLUMN, self._start()).write.partitionBy(_FOLDER_COLUMN)
 
-    def writer(self, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
-        """Gathering puts each date into few files, and splits a crowded one over many tasks."""
-        if gather:
-            rows = rows.withColumn(_DATE, self.date).hint("rebalance", _DATE).drop(_DATE)
-        return rows.withColumn(_PERIOD, self.folder_of_row()).write.partitionBy(_PERIOD)
+    def _start(self) -> Column:
+        start = self.date if self.period == "day" else F.trunc(self.date, self.period)
+        return F.coalesce(start, F.lit(_UNDATED).cast("date"))
 
 
 class _Version(NamedTuple):
     number: int
     schema: StructType
+    period: str
     folders: dict[str, str]
 
 
 class Table:
-    """A stored table. A change reads and writes only the periods that its rows fall in.
+    """A stored table. If its rows have a `date`, a change rewrites only the periods it touches.
 
-    Rows with equal keys must fall in the same period. Without a `filing` there is only one.
+    Rows with equal keys must have the same date.
     """
 
-    def __init__(self, spark: SparkSession, path: str, filing: Filing | None = None):
+    def __init__(self, spark: SparkSession, path: str, date: Column | None = None):
         self.spark = spark
         self.path = path
-        self._filing = filing
+        self._date = date
         self._versions = Journal(spark, f"{path}/versions")
 
     def version(self) -> int:
@@ -83,16 +90,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table don't affect the result."""
-        _, schema, folders = self._current()
-        return self._scan(schema, folders.values())
+        current = self._current()
+        return self._scan(current.schema, current.folders.values())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. New columns are accepted; stored ones that the rows lack stay, null."""
-        number = self.version()
+        number, period = self.version(), self.spark.conf.get(PERIOD_SETTING, DEFAULT_PERIOD)
+        if period not in ("month", "week", "day"):
+            raise ValueError(f"{PERIOD_SETTING} must be month, week or day, not {period!r}")
         if number:
-            stored = no_rows(self.spark, self._current().schema)
-            rows = rows.unionByName(stored, allowMissingColumns=True)
-        self._commit(_Version(number + 1, rows.schema, self._write(rows, gather=True)))
+            rows = rows.unionByName(no_rows(self.spark, self.schema()), allowMissingColumns=True)
+        written = self._write(rows, period, cluster=True)
+        self._commit(_Version(number + 1, rows.schema, period, written))
 
     def merge(self, source: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Upsert rows, creating the table if need be; return all its rows with their `action`.
@@ -104,9 +113,8 @@ class Table:
             return with_action(self.read(), INSERTED)
         # The actions go into the new files but not into the schema, so readers never see them.
         written = self._rewrite(source, lambda stored: upsert(stored, source, keys))
-        _, schema, folders = self._current()
-        untouched = with_action(self._scan(schema, set(folders.values()) - written), KEPT)
-        return untouched.unionByName(self._scan(schema.add(ACTION, StringType()), written))
+        untouched = with_action(self._scan(self.schema(), set(self.folders()) - written), KEPT)
+        return untouched.unionByName(self._scan(self.schema().add(ACTION, StringType()), written))
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Replace the stored rows that agree with a row of `groups` in all of its columns."""
@@ -128,54 +136,54 @@ class Table:
 
     def _rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Change the periods that some rows fall in, and return their new folders."""
-        if self._filing:
-            periods = self._filing.periods_of(near)
+        number, schema, period, folders = self._current()
+        if self._date is None:
+            touched = set() if near.isEmpty() else {_UNDATED}
         else:
-            periods = set() if near.isEmpty() else {_UNDATED}
-        if not periods:
+            touched = _Filing(self._date, period).folders_of(near)
+        if not touched:
             return set()
-        number, schema, folders = self._current()
-        stored = self._scan(schema, map(folders.get, folders.keys() & periods))
-        written = self._write(change(stored), gather=len(periods) > _FEW_PERIODS)
-        if strays := written.keys() - periods:
+        stored = self._scan(schema, map(folders.get, folders.keys() & touched))
+        written = self._write(change(stored), period, cluster=len(touched) > _FEW_FOLDERS)
+        if strays := written.keys() - touched:
             raise ValueError(f"rows lie outside the changed periods: {sorted(strays)}")
-        others = {period: folders[period] for period in folders.keys() - periods}
-        self._commit(_Version(number + 1, schema, others | written))
+        others = {name: folders[name] for name in folders.keys() - touched}
+        self._commit(_Version(number + 1, schema, period, others | written))
         return set(written.values())
 
-    def _write(self, rows: DataFrame, gather: bool) -> dict[str, str]:
+    def _write(self, rows: DataFrame, period: str, cluster: bool) -> dict[str, str]:
         folder = new_path("data")
         path = f"{self.path}/{folder}"
-        if not self._filing:
+        if self._date is None:
             rows.write.parquet(path)
             return {_UNDATED: folder}
-        self._filing.writer(rows, gather).parquet(path)
+        _Filing(self._date, period).writer(rows, cluster).parquet(path)
         return {name: f"{folder}/{name}" for name in Folder(self.spark, path).names()}
 
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        return _scan(self.spark, self.path, folders, schema)
+        return _read_folders(self.spark, self.path, folders, schema)
 
     def _current(self) -> _Version:
         number = self.version()
         if not number:
             raise FileNotFoundError(f"there is no table at {self.path}")
         entry = self._versions.read(number)
-        return _Version(number, StructType.fromJson(entry["schema"]), entry["folders"])
+        return _Version(**entry | {"schema": StructType.fromJson(entry["schema"])})
 
     def _commit(self, version: _Version) -> None:
         """Make a version the current one. This fails if another writer has got there first."""
-        entry = {"schema": version.schema.jsonValue(), "folders": version.folders}
+        entry = version._asdict() | {"schema": version.schema.jsonValue()}
         self._versions.add(version.number, entry)
 
 
 class Log:
-    """A plain Parquet folder that rows are only added to, with a subfolder for each period."""
+    """A plain Parquet folder that rows are only added to, with a subfolder for each month."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, filing: Filing):
+    def __init__(self, spark: SparkSession, path: str, schema: str, date: Column):
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema)
-        self._filing = filing
+        self._filing = _Filing(date, "month")
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -183,21 +191,24 @@ class Log:
         return bool(self._folder.names())
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The rows so far, or only those of the periods that the rows of `near` fall in."""
+        """The rows so far, or only those of the months that the rows of `near` fall in."""
         folders = set(self._folder.names())
         if folders and near is not None:
-            folders &= self._filing.periods_of(near)
-        return _scan(self.spark, self.path, folders, self._schema)
+            folders &= self._filing.folders_of(near)
+        return _read_folders(self.spark, self.path, folders, self._schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. If the run stops, some of them may have been added."""
-        appending(self._filing.writer(rows.select(*self._schema.names))).parquet(self.path)
+        writer = self._filing.writer(rows.select(*self._schema.names), cluster=False)
+        appending(writer).parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not in the log yet, so that a repeated run doubles none."""
         self.append(join_groups(rows, self.read(near=rows).select(*keys), keys, "left_anti"))
 
 
-def _scan(spark: SparkSession, root: str, folders: Iterable[str], schema: StructType) -> DataFrame:
+def _read_folders(
+    spark: SparkSession, root: str, folders: Iterable[str], schema: StructType
+) -> DataFrame:
     paths = [f"{root}/{folder}" for folder in sorted(folders)]
     return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

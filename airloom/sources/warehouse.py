@@ -1,12 +1,12 @@
 """Where the stored tables live: `<root>/<namespace>/<table>`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from airloom.functions.times import utc_date
 from airloom.sources.files import Folder
 from airloom.sources.landing import Landing
 from airloom.sources.scratch import scratch_path
-from airloom.sources.tables import Filing, Log, Table
+from airloom.sources.tables import Log, Table
 
 RAW, ENRICHED, SUMMARY, FORECAST, STATE = "raw", "enriched", "summary", "forecast", "state"
 
@@ -41,8 +41,8 @@ class Warehouse:
 
     @property
     def measurements(self) -> Table:
-        """One row per sensor and instant, filed by week."""
-        return self.table(RAW, "measurements", Filing(utc_date("datetime_utc"), "week"))
+        """One row per sensor and instant, filed by UTC date."""
+        return self.table(RAW, "measurements", utc_date("datetime_utc"))
 
     @property
     def enriched_measurements(self) -> Table:
@@ -68,13 +68,13 @@ class Warehouse:
         """The folder of a table, a log or a model store."""
         return f"{self.root}/{namespace}/{name}"
 
-    def table(self, namespace: str, name: str, filing: Filing | None = None) -> Table:
+    def table(self, namespace: str, name: str, date: Column | None = None) -> Table:
         """A table of this warehouse, whether or not it exists yet."""
-        return Table(self.spark, self.path(namespace, name), filing)
+        return Table(self.spark, self.path(namespace, name), date)
 
-    def log(self, namespace: str, name: str, schema: str, filing: Filing) -> Log:
+    def log(self, namespace: str, name: str, schema: str, date: Column) -> Log:
         """A log of this warehouse, whether or not it has rows yet."""
-        return Log(self.spark, self.path(namespace, name), schema, filing)
+        return Log(self.spark, self.path(namespace, name), schema, date)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite a table, publish the new version and return its rows."""

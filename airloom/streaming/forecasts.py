@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airloom.forecast import scoring
 from airloom.functions.air_index import is_ozone
+from airloom.operators.frames import before_here
 from airloom.plans.digests import SENSOR_DAY, SensorDayDigests
 from airloom.plans.features import HISTORY_ROWS
 from airloom.plans.network import Network
@@ -54,15 +55,15 @@ class RunningForecasts:
 
     def _recent_days(self, listing: DataFrame) -> DataFrame:
         """The sensor-days that hold the last readings of each station, enough for every lag."""
-        newest_first = Window.partitionBy("location_id").orderBy(F.unix_date("utc_date").desc())
-        later_days = newest_first.rangeBetween(Window.unboundedPreceding, -1)
-        return (
-            self._digests.table.read()
-            .join(listing, "sensor_id")
+        sensor_days = self._digests.table.read().join(listing, "sensor_id")
+        later_days = before_here(Window.partitionBy("location_id").orderBy(F.desc("utc_date")))
+        station_days = (
+            sensor_days.groupBy("location_id", "utc_date")
+            .agg(F.sum("count").alias("count"))
             .withColumn("_later", F.zeroifnull(F.sum("count").over(later_days)))
             .where(F.col("_later") <= HISTORY_ROWS)
-            .select(*SENSOR_DAY)
         )
+        return sensor_days.join(station_days, ["location_id", "utc_date"]).select(*SENSOR_DAY)
 
 
 def _ozone_counts(days: Network) -> DataFrame:

@@ -1,17 +1,17 @@
 """Loading as data lands: the raw measurement table and the enriched log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airloom.functions.times import utc_date
-from airloom.operators.frames import join_groups, spread
+from airloom.operators.frames import join_groups
 from airloom.plans.enrich import attach_details, sensor_details
+from airloom.plans.ingest import RAW_COLUMNS
 from airloom.plans.network import READING_COLUMNS, READING_KEY, Network, valid_deliveries
-from airloom.plans.scans import RECORD_KEY
 from airloom.sources import pages
 from airloom.sources.inputs import stream_input
 from airloom.sources.scratch import materialize
-from airloom.sources.tables import Filing
-from airloom.sources.warehouse import ENRICHED, RAW, Warehouse
+from airloom.sources.warehouse import ENRICHED, Warehouse
 from airloom.streaming.runner import catch_up
 
 _LOG_KEY = ("record_id", "location_id")
@@ -26,17 +26,17 @@ _LOG_SCHEMA = """
 class RunningMeasurements:
     """The raw measurements, merged from batches of pages.
 
-    Each row remembers the page and position that it came from, so that an older page that lands
-    late does not replace a newer record.
+    Stored rows compete by their own page and position, so an older page that lands late does not
+    replace a newer record.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table(RAW, "streamed_measurements", _by_week())
+        self.table = warehouse.measurements
 
     def update(self, measurement_pages: DataFrame) -> None:
-        """Merge the usable records of some pages; only their weeks are rewritten."""
-        parsed = pages.parse_measurement_pages(spread(measurement_pages))
-        usable = parsed.where(pages.is_usable_measurement()).select(*READING_COLUMNS, *RECORD_KEY)
+        """Merge the usable records of some pages; only their periods are rewritten."""
+        parsed = pages.parse_measurement_pages(measurement_pages)
+        usable = parsed.where(pages.is_usable_measurement()).select(*RAW_COLUMNS)
         self.table.keep_best(materialize(usable), READING_KEY, pages.newest_first())
 
 
@@ -44,19 +44,19 @@ class EnrichedLog:
     """Every usable delivery exactly once per listing station, corrections as rows of their own."""
 
     def __init__(self, warehouse: Warehouse, network: Network):
-        self.table = warehouse.log(ENRICHED, "delivery_log", _LOG_SCHEMA, _by_week())
+        self.table = warehouse.log(ENRICHED, "delivery_log", _LOG_SCHEMA, utc_date("datetime_utc"))
         self._details = sensor_details(network)
 
     def update(self, measurements: DataFrame) -> None:
         """Append the deliveries that the log does not hold yet."""
         deliveries = valid_deliveries(measurements).drop("location_id", "fetched_at")
         enriched = attach_details(deliveries.distinct(), self._details)
-        logged = self.table.read(near=deliveries).select(*_LOG_KEY)
-        self.table.append(join_groups(enriched, logged, _LOG_KEY, "left_anti"))
-
-
-def _by_week() -> Filing:
-    return Filing(utc_date("datetime_utc"), "week")
+        if self.table.exists():
+            # Record ids rise with time, so their range rules out most of the log's files.
+            span = deliveries.agg(F.min("record_id"), F.max("record_id")).first()
+            logged = self.table.read(near=deliveries).where(F.col("record_id").between(*span))
+            enriched = join_groups(enriched, logged.select(*_LOG_KEY), _LOG_KEY, "left_anti")
+        self.table.append(enriched)
 
 
 def stream_ingest_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

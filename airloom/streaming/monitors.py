@@ -9,6 +9,7 @@ from airloom.operators.runs import join_spells, join_stretches, spell_pieces
 from airloom.plans.digests import SENSOR_DAY, SensorDayDigests
 from airloom.plans.network import Network
 from airloom.sources.inputs import stream_input
+from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import SUMMARY, Warehouse
 from airloom.streaming.runner import catch_up
 
@@ -61,7 +62,8 @@ def _absorb_by_sensor(
 
 def _alert_pieces(days: Network) -> DataFrame:
     ozone = days.readings_by_cell(at_most=DAY).where(is_ozone())
-    return spell_pieces(ozone, [*SENSOR_DAY, "cell"], ALERT_ABOVE, GOOD_UP_TO).drop("cell")
+    pieces = spell_pieces(ozone, [*SENSOR_DAY, "cell"], ALERT_ABOVE, GOOD_UP_TO)
+    return materialize(pieces.drop("cell"))
 
 
 def _session_pieces(days: Network) -> DataFrame:

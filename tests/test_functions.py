@@ -54,6 +54,12 @@ def test_floor_division_is_exact_for_large_and_negative_numbers(spark):
     assert found == [number // 10 for number in inputs]
 
 
+def test_halves_are_rounded_away_from_zero(spark):
+    inputs = [0.5, 2.5, -2.5, 0.49999999999999994, -0.4, 1e300]
+    found = evaluate(spark, numbers.round_to_whole, inputs, "double")
+    assert list(map(str, found)) == ["1.0", "3.0", "-3.0", "0.0", "0.0", "1e+300"]
+
+
 def test_magnitude_buckets_never_fall(spark):
     rising = [-1e308, -2.0, -1e-300, 0.0, 5e-324, 0.5, 1.0, 1.01, 1e308]
     buckets = evaluate(spark, lambda x: numbers.magnitude_bucket(x, 256), rising, "double")

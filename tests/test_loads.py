@@ -7,8 +7,9 @@ import pytest
 
 from airloom.plans import ingest, ingest_sql, refresh, refresh_sql
 from airloom.plans.network import Network
-from airloom.plans.scans import read_pages
+from airloom.sources.inputs import read_pages
 from airloom.sources.landing import REQUESTED_ID
+from airloom.sources.pages import RECORD_KEY
 from airloom.sources.tables import Table
 from airloom.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, run_sql
@@ -38,7 +39,8 @@ def backfill_in_pieces(spark, data_dir):
 @pytest.mark.result_of(backfill_in_pieces, "awkward")
 def test_a_range_can_be_loaded_in_overlapping_pieces(result, data_sets):
     whole_range = run_sql(ingest_sql.BACKFILLED_MEASUREMENTS, data_sets["awkward"].folder)
-    assert_same_rows(result, whole_range)
+    assert_same_rows(result.drop_columns(RECORD_KEY), whole_range)
+    assert result.select(RECORD_KEY).drop_null().num_rows == result.num_rows > 0
 
 
 def test_a_load_reports_its_sensors_and_may_leave_a_date_open(

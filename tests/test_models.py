@@ -156,7 +156,7 @@ def test_network_gradients_equal_finite_differences():
     x, target = random.random((16, 4)), random.random(16)
 
     def loss_and_gradients(some_weights):
-        return layers.squared_error_gradients(some_weights, x, target, np.random.default_rng(1))
+        return layers.loss_gradients(some_weights, x, target, np.random.default_rng(1))
 
     for name, gradient in loss_and_gradients(weights)[1].items():
         step = 1e-7 * random.standard_normal(gradient.shape)

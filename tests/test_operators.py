@@ -140,13 +140,14 @@ def test_spells_are_joined_across_cells(rows, points, slicing):
     assert sorted(map(list, found.collect())) == expected
 
 
-def test_order_statistics_are_exact(spark):
-    dice = random.Random(4)
-    values = sorted(dice.choice([0.0, 5.0, dice.gauss(0, 1e-3), 1e9]) for _ in range(500))
-    rows = frame(spark, [(None, x) for x in values] + [("one", 2.0)], "key string, x double")
-    positions = {f"at_{n}": lambda size, n=n: F.least(size, F.lit(n)) for n in (1, 37, 250, 500)}
+def test_order_statistics_are_exact_in_crowded_buckets(strained):
+    dice, wanted = random.Random(4), (1, 37, 500, 1200, 1300, 2000)
+    crowds = [(0, 0), (0, 1), (5, 1e-9), (1e9, 0)]
+    values = sorted(dice.gauss(*dice.choice(crowds)) for _ in range(2000))
+    rows = frame(strained, [(None, x) for x in values] + [("one", 2.0)], "key string, x double")
+    positions = {f"at_{n}": lambda size, n=n: F.least(size, F.lit(n)) for n in wanted}
     found = {row[0]: row[1:] for row in order_statistics(rows, ["key"], "x", positions).collect()}
-    assert found == {None: tuple(values[n - 1] for n in (1, 37, 250, 500)), "one": (2.0,) * 4}
+    assert found == {None: tuple(values[n - 1] for n in wanted), "one": (2.0,) * len(wanted)}
 
 
 def test_partition_sums_and_histograms_equal_numpy(strained):

@@ -13,12 +13,12 @@ from airloom.functions.times import utc_date
 from airloom.operators.upsert import upsert
 from airloom.sources.files import Journal
 from airloom.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
-from airloom.sources.tables import Filing
+from airloom.sources.tables import PERIOD_SETTING
 from tests.made_up import arrow_table, at, frame
 
 SCHEMA = "id bigint, note string, time timestamp_ltz"
 KEY = ["id", "time"]
-WEEK = 7 * 24
+MONTH = 31 * 24
 
 
 @pytest.fixture
@@ -28,12 +28,12 @@ def rows(spark):
 
 @pytest.fixture
 def table(warehouse):
-    return warehouse.table("raw", "notes", Filing(utc_date("time"), "week"))
+    return warehouse.table("raw", "notes", utc_date("time"))
 
 
 @pytest.fixture
 def log(warehouse):
-    return warehouse.log("raw", "notes", SCHEMA, Filing(utc_date("time"), "week"))
+    return warehouse.log("raw", "notes", SCHEMA, utc_date("time"))
 
 
 def notes(stored):
@@ -41,7 +41,7 @@ def notes(stored):
 
 
 def test_merge_replaces_whole_rows_and_never_matches_null_keys(table, rows):
-    table.merge(rows((1, "a", at(0)), (2, "b", at(WEEK)), (3, "c", None)), KEY)
+    table.merge(rows((1, "a", at(0)), (2, "b", at(MONTH)), (3, "c", None)), KEY)
     merged = table.merge(rows((1, None, at(0)), (3, "d", None), (4, "e", at(0))), KEY)
     assert {row.note: row.action for row in merged.collect()} == {
         None: "updated",
@@ -54,11 +54,17 @@ def test_merge_replaces_whole_rows_and_never_matches_null_keys(table, rows):
     assert notes(table.read()) == ["", "b", "c", "d", "e"]
 
 
-def test_merge_rewrites_only_the_weeks_it_touches(table, rows):
-    table.overwrite(rows(*((1, "old", at(week * WEEK)) for week in range(4))))
+@pytest.mark.parametrize(("period", "untouched"), [("month", 1), ("week", 2), ("day", 3)])
+def test_merge_rewrites_only_the_periods_it_touches(spark, table, rows, period, untouched):
+    spark.conf.set(PERIOD_SETTING, period)
+    try:
+        table.overwrite(rows(*((1, "old", at(24 * days)) for days in (0, 1, 7, 14))))
+    finally:
+        spark.conf.unset(PERIOD_SETTING)
     before, earlier_reader = set(table.folders()), table.read()
-    table.merge(rows((1, "new", at(WEEK))), KEY)
-    assert len(before & set(table.folders())) == 3
+    table.merge(rows((1, "new", at(24))), KEY)
+    assert len(before & set(table.folders())) == untouched
+    assert notes(table.read()) == ["new", "old", "old", "old"]
     assert notes(earlier_reader) == ["old"] * 4
 
 
@@ -83,16 +89,16 @@ def test_replacing_a_group_by_nothing_removes_it(table, rows):
 
 
 def test_rows_outside_the_replaced_groups_are_refused(table, rows):
-    table.overwrite(rows((1, "a", at(0)), (2, "b", at(WEEK))))
+    table.overwrite(rows((1, "a", at(0)), (2, "b", at(MONTH))))
     with pytest.raises(ValueError, match="outside"):
-        table.replace_groups(rows((3, "c", at(WEEK))), rows((1, "", at(0))).select("time"))
+        table.replace_groups(rows((3, "c", at(MONTH))), rows((1, "", at(0))).select("time"))
     assert notes(table.read()) == ["a", "b"]
 
 
 def test_published_tables_can_be_read_in_sql(spark, warehouse, table, rows):
     warehouse.overwrite(table, rows())
     assert spark.table("airloom_raw.notes").dtypes == rows().dtypes
-    wider = rows((1, "a", at(0)), (2, "b", at(WEEK))).drop("id").withColumn("new one", F.lit(1))
+    wider = rows((1, "a", at(0)), (2, "b", at(MONTH))).drop("id").withColumn("new one", F.lit(1))
     warehouse.overwrite(table, wider)
     published = spark.table("airloom_raw.notes").drop("time")
     assert published.columns == ["note", "new one", "id"]
@@ -112,9 +118,9 @@ def test_a_journal_refuses_a_second_writer(spark, tmp_path):
 def test_a_log_takes_each_key_once(log, rows):
     assert log.read().count() == 0
     log.append_new(rows((1, "a", at(0)), (None, "b", None)), ["id"])
-    log.append_new(rows((1, "again", at(0)), (None, "again", None), (2, "c", at(WEEK))), ["id"])
+    log.append_new(rows((1, "again", at(0)), (None, "again", None), (2, "c", at(MONTH))), ["id"])
     assert notes(log.read()) == ["a", "b", "c"]
-    assert notes(log.read(near=rows((9, "", at(WEEK + 1))))) == ["c"]
+    assert notes(log.read(near=rows((9, "", at(MONTH + 1))))) == ["c"]
 
 
 def test_a_log_ignores_what_a_killed_run_had_staged(log, rows):
