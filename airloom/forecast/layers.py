@@ -85,8 +85,10 @@ def _affine(x: np.ndarray, weights: Weights, name: str) -> tuple[np.ndarray, Bac
 
 
 def _lstm_cell(x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    """Each example is a sequence of one step, its history being in the features. The cell so starts
-    from a zero state, on which the forget gate and the recurrent kernel have no effect."""
+    """One step from a zero state, on which the forget gate and the recurrent kernel have no effect.
+
+    Each example is a sequence of that one step, since its history is in the features.
+    """
     to_admit, to_propose, to_emit = np.split(x, _GATES, axis=1)
     admit, emit = (0.5 + 0.5 * np.tanh(gate / 2) for gate in (to_admit, to_emit))
     proposal = np.tanh(to_propose)

@@ -28,8 +28,7 @@ def sums_of_products(features: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def solve_ridge(products: np.ndarray, penalty: float) -> np.ndarray:
-    """The intercept and slopes with the least mean squared error plus `penalty` times the sum of
-    the squared slopes."""
+    """The intercept and slopes that minimise mean squared error + `penalty` × squared slopes."""
     moments = products / products[0, 0]
     shrinkage = np.diag([0.0] + [penalty] * (len(products) - 2))
     return np.linalg.solve(moments[:-1, :-1] + shrinkage, moments[:-1, -1])

@@ -5,6 +5,7 @@ second. Here a window is put together from the end of one cell, whole cells, and
 another cell, all of which are running aggregates.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,17 +21,17 @@ _ECHOES = {"value": 0, "value_1h_ago": HOUR, "value_24h_ago": DAY, "_value_in_24
 
 
 def clock_windows(readings: DataFrame, slicing: Slicing) -> DataFrame:
-    """For each reading: the values exactly 1 and 24 hours earlier, the count, mean and maximum of
-    the 24 hours that end with it, and the maximum of the 24 hours after it.
+    """Lags and windows by the clock, for at most one `value` per key and `datetime_utc`.
 
-    `readings` has at most one `value` per key and `datetime_utc`.
+    Each reading gets the values exactly 1 and 24 hours earlier, the count, mean and maximum of the
+    24 hours that end with it, and the maximum of the 24 hours after it.
     """
     key = slicing.key
     in_cell = Window.partitionBy(key, "_cell")
     so_far = up_to_here(in_cell.orderBy("_at"))
     later = before_here(in_cell.orderBy(F.desc("_at")))
 
-    def past_parts(aggregate, whole_cells: str) -> list[Column]:
+    def past_parts(aggregate: Callable[[str], Column], whole_cells: str) -> list[Column]:
         ends = [aggregate("value_24h_ago").over(later), aggregate("value").over(so_far)]
         return [*ends, F.col(whole_cells)]
 

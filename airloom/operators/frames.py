@@ -46,6 +46,15 @@ def on_dates_of(rows: DataFrame, date: str) -> Column:
     return is_listed | F.col(date).isNull() if (None,) in found else is_listed
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash to spread rows by.
+
+    It leaves out doubles. A task that is repeated may round their sums differently, and would then
+    send its rows elsewhere than the first time.
+    """
+    return F.xxhash64(F.lit(0), *(name for name, kind in rows.dtypes if "double" not in kind))
+
+
 def up_to_here(window: WindowSpec) -> WindowSpec:
     """The frame of a row and all rows before it."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -24,21 +24,16 @@ def lookback_statistics(
 ) -> DataFrame:
     """The `mean`, `minimum`, `maximum` and sample `deviation` of `value` in each period.
 
-    A period is a key, `until` in microseconds and up to `max_hours` `hours` before it; both ends
-    are included. There is one row for each distinct period that holds readings.
+    A period is a key, `until` in microseconds and a number of `hours` before it, at most
+    `max_hours`; both ends are included. Each distinct period that holds readings gives one row.
     """
     key = slicing.key
     points = materialize(readings.select(key, slicing.axis.alias("_at"), "value"))
     slicing = replace(slicing, axis=F.col("_at"))
     periods = periods.where(F.col("hours") >= 0).select(key, "until", "hours").distinct()
-    spans = periods.where(F.col("hours") > 0).withColumn(
-        "_since", F.col("until") - F.col("hours") * HOUR
-    )
-    pieces = (
-        _instants(points, periods.where(F.col("hours") == 0), key)
-        .unionByName(_ragged_ends(points, spans, slicing))
-        .unionByName(_whole_blocks(points, spans, slicing, max_hours * HOUR))
-    )
+    spans = periods.withColumn("_since", F.col("until") - F.col("hours") * HOUR)
+    blocks = _whole_blocks(points, spans, slicing, max_hours * HOUR)
+    pieces = _ragged_ends(points, spans, slicing).unionByName(blocks)
     return _combine(pieces.select(key, "until", "hours", "piece.*"), [key, "until", "hours"])
 
 
@@ -52,22 +47,23 @@ def _piece(frame: WindowSpec | None = None) -> Column:
     )
 
 
-def _instants(points: DataFrame, periods: DataFrame, key: str) -> DataFrame:
-    at_instant = periods.join(points.withColumnRenamed("_at", "until"), [key, "until"])
-    return at_instant.groupBy(key, "until", "hours").agg(_piece().alias("piece"))
-
-
 def _ragged_ends(points: DataFrame, spans: DataFrame, slicing: Slicing) -> DataFrame:
-    """From each period's start to the end of that cell, and from the start of its last cell."""
-    cell = slicing.cell(at_most=HOUR)
-    ends = spans.withColumn("_at", F.explode(F.array("_since", "until"))).withColumn("_cell", cell)
+    """From each period's start to the end of that cell, and from the start of its last cell.
+
+    A period of no hours has one piece instead, which is its instant.
+    """
+    cell, both_ends = slicing.cell(at_most=HOUR), F.array_distinct(F.array("_since", "until"))
+    ends = spans.withColumn("_at", F.explode(both_ends)).withColumn("_cell", cell)
     in_cell = Window.partitionBy(slicing.key, "_cell")
 
     def running(order: Column) -> Column:
         return _piece(in_cell.orderBy(order).rangeBetween(Window.unboundedPreceding, 0))
 
-    is_end = F.col("_at") == F.col("until")
-    piece = F.when(is_end, running(F.asc("_at"))).otherwise(running(F.desc("_at")))
+    piece = (
+        F.when(F.col("hours") == 0, _piece(Window.partitionBy(slicing.key, "_cell", "_at")))
+        .when(F.col("_at") == F.col("until"), running(F.asc("_at")))
+        .otherwise(running(F.desc("_at")))
+    )
     return (
         points.withColumn("_cell", cell)
         .join(ends, [slicing.key, "_cell"], "left_semi")

@@ -51,9 +51,13 @@ def hot_keys(counts: DataFrame, key: str) -> list[int]:
 
 
 def key_activity(rows: DataFrame, key: str, axis: Column) -> DataFrame:
-    """Each key's `count`, and its `density` on its busiest day in rows per unit of the axis."""
+    """Each key's `count`, and its `density` on its busiest day in rows per unit of the axis.
+
+    Both are estimates that leave out repeats, since no cut can part rows at the same position.
+    """
     days = rows.groupBy(key, floor_div(axis, DAY)).agg(
-        F.count("*").alias("count"), (F.max(axis) - F.min(axis) + 1).alias("span")
+        F.approx_count_distinct(axis, rsd=0.1).alias("count"),
+        (F.max(axis) - F.min(axis) + 1).alias("span"),
     )
     overfills_cell = F.col("count") * CELLS_PER_SLICE > _min_slice_rows(rows.sparkSession)
     density = F.col("count") / F.when(overfills_cell, F.col("span")).otherwise(DAY)

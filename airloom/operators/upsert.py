@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airloom.operators.frames import row_hash
+
 ACTION = "action"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -24,7 +26,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     that they do not all meet in one task.
     """
     has_null_key = reduce(or_, (F.col(key).isNull() for key in keys))
-    salt = F.when(has_null_key, F.xxhash64(*target.columns)).otherwise(0).alias("_salt")
+    salt = F.when(has_null_key, row_hash(target)).otherwise(0).alias("_salt")
     others = [name for name in target.columns if name not in keys]
 
     def packed(rows: DataFrame, side: str) -> DataFrame:

@@ -27,7 +27,8 @@ def answer_condition_requests(network: Network, requests: DataFrame) -> DataFram
     names = network.station_names()
     asked = materialize(_with_subject(requests, names))
     moments = asked.dropna(subset="name_holder").select(*_SUBJECT, "datetime_utc")
-    members = materialize(_members(network, names).join(moments, _SUBJECT, "left_semi"))
+    subjects = moments.select(*_SUBJECT).distinct()
+    members = materialize(_members(network, names).join(subjects, _SUBJECT))
 
     slicing = network.group_slicing(members, "name_holder", moments)
     history = network.partly_merged(slicing).drop("location_id").join(members, "sensor_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.times import utc_date
 from airloom.operators.frames import on_dates_of
-from airloom.plans.network import Network, valid_deliveries
+from airloom.plans.network import Network
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import STATE, Warehouse
 
@@ -51,18 +51,18 @@ class SensorDayDigests:
 
     def absorb(self, measurements: DataFrame) -> Touched:
         """Take in measurements. Doing so again, as after a stop, gives the same digests."""
-        arrived = valid_deliveries(measurements).drop("location_id", "fetched_at")
-        arrived = arrived.withColumn("utc_date", utc_date("datetime_utc"))
-        sensor_days = arrived.select(*SENSOR_DAY).distinct()
+        dated = measurements.withColumn("utc_date", utc_date("datetime_utc"))
+        days = Network.of(measurements=dated)
+        sensor_days = days.deliveries().select(*SENSOR_DAY).distinct()
         has_history = self.log.exists()
-        self.log.append(arrived)
+        self.log.append(days.partly_merged())
         if has_history:
             sensor_days = materialize(sensor_days)
-        deliveries = self.deliveries_of(sensor_days) if has_history else arrived
-        self.table.replace_groups(self._digest(Network.of(measurements=deliveries)), sensor_days)
-        return Touched(sensor_days, deliveries)
+            days = Network.of(measurements=self.deliveries_of(sensor_days))
+        self.table.replace_groups(self._digest(days), sensor_days)
+        return Touched(sensor_days, days.deliveries())
 
     def deliveries_of(self, sensor_days: DataFrame) -> DataFrame:
         """The logged deliveries of some sensor-days. Files of other dates are skipped."""
         days = self.log.read(near=sensor_days).where(on_dates_of(sensor_days, "utc_date"))
-        return days.join(sensor_days, list(SENSOR_DAY), "left_semi")
+        return materialize(days.join(sensor_days, list(SENSOR_DAY), "left_semi"))

@@ -101,8 +101,11 @@ def find_station_changes(stations: DataFrame, station_pages: DataFrame) -> DataF
 
 
 def find_conflicts(network: Network) -> DataFrame:
-    """The sensors whose readings lose their station, are doubled or lack coverage when enriched,
-    or name a station that does not list them; one row per sensor and `problem`."""
+    """One row per sensor and `problem` between its readings and its metadata.
+
+    When enriched, readings may lose their station, be doubled or lack coverage. They may also name
+    a station that does not list their sensor.
+    """
     listing = network.listing()
     claims = network.readings().groupBy("sensor_id", "location_id").agg(
         F.count("*").alias("reading_count"),

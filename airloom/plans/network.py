@@ -144,14 +144,15 @@ class Network:
         merged = merge_within(ordinary, ["sensor_id", "_weeks"]).drop("_weeks")
         return merged.unionByName(latest_deliveries(deliveries.where(is_hot)))
 
-    def partly_merged(self, slicing: Slicing) -> DataFrame:
-        """The readings of a slicing's hot keys, and all deliveries of the other keys.
+    def partly_merged(self, slicing: Slicing | None = None) -> DataFrame:
+        """The readings of hot sensors, or of a slicing's hot keys, and all other deliveries.
 
         These can go to one task per key or cell, where `merge_within` does the rest.
         """
-        deliveries, is_hot = self.deliveries(), slicing.may_be_hot()
+        deliveries = self.deliveries()
         if "record_id" not in deliveries.columns:
             return deliveries
+        is_hot = slicing.may_be_hot() if slicing else among("sensor_id", self._hot_sensors)
         return deliveries.where(~is_hot).unionByName(latest_deliveries(deliveries.where(is_hot)))
 
     def readings_by_cell(self, at_most: int | None = None) -> DataFrame:

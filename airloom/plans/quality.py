@@ -67,8 +67,11 @@ def find_revisions(deliveries: DataFrame) -> DataFrame:
     varies = (F.min("value") < F.max("value")).alias("varies")
     revised = materialize(deliveries.groupBy(*READING_KEY).agg(varies).where("varies"))
     delivery = F.struct("record_id", "value", "fetched_at")
+    # After a join on the plain key columns, all deliveries of a reading would stay in one task.
+    reading = F.struct(*READING_KEY).alias("_reading")
     singles = (
-        deliveries.join(revised, list(READING_KEY), "left_semi")
+        deliveries.select("*", reading)
+        .join(revised.select(reading), "_reading", "left_semi")
         .select(*READING_KEY, "record_id", "value", "fetched_at")
         .distinct()
         .withColumns({"first": delivery, "final": delivery})

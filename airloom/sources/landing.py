@@ -1,20 +1,22 @@
 """The landing folder: every page exactly as received, as JSON lines by kind and load date."""
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airloom.functions.times import utc_date
-from airloom.operators.frames import no_rows
+from airloom.operators.frames import no_rows, on_dates_of
 from airloom.sources.files import Folder, appending
+from airloom.sources.schemas import INPUT_TABLES
 
 # For each kind of page, the column with the id that the source was asked about.
 REQUESTED_ID = {"station": "location_id", "sensor": "sensor_id", "measurement": "sensor_id"}
 
 _SCHEMA = """
-    page_id bigint, requested_id bigint, fetched_at timestamp_ltz, body string,
+    page_id bigint, requested_id bigint, page_no int, fetched_at timestamp_ltz, body string,
     kind string, load_date date
 """
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -27,10 +29,11 @@ class Landing:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
         """All pages. Their `kind` and `load_date` come from the folder names."""
-        if not Folder(self.spark, self.path).names():
+        if not self._folder.names():
             return no_rows(self.spark, _SCHEMA)
         return self.spark.read.schema(_SCHEMA).options(**_JSON_OPTIONS).json(self.path)
 
@@ -39,23 +42,22 @@ class Landing:
         pages = self.read().where(F.col("kind") == kind)
         if since:
             pages = pages.where(F.col("load_date") >= since)
-        return pages.withColumnRenamed("requested_id", REQUESTED_ID[kind]).drop("kind", "load_date")
+        columns = StructType.fromDDL(INPUT_TABLES[f"{kind}_pages"]).names
+        return pages.withColumnRenamed("requested_id", REQUESTED_ID[kind]).select(*columns)
 
     def add(self, **pages_by_kind: DataFrame) -> None:
         """Write the pages that the folder lacks, so that a repeated run doubles none."""
         labelled = (
-            pages.select(
-                "page_id",
-                F.col(REQUESTED_ID[kind]).alias("requested_id"),
-                "fetched_at",
-                "body",
-                F.lit(kind).alias("kind"),
-                utc_date("fetched_at").alias("load_date"),
-            )
+            pages.withColumns({"kind": F.lit(kind), "requested_id": F.col(REQUESTED_ID[kind])})
             for kind, pages in pages_by_kind.items()
         )
-        offered = reduce(DataFrame.unionByName, labelled)
-        missing = offered.join(self.read(), ["kind", "load_date", "page_id"], "left_anti")
+        widened = partial(DataFrame.unionByName, allowMissingColumns=True)
+        nothing = no_rows(self.spark, _SCHEMA)
+        missing = reduce(widened, labelled, nothing).select(*nothing.columns)
+        missing = missing.withColumn("load_date", utc_date("fetched_at"))
+        if self._folder.names():
+            kept = self.read().where(on_dates_of(missing, "load_date"))
+            missing = missing.join(kept, ["kind", "load_date", "page_id"], "left_anti")
         writer = appending(missing.write).partitionBy("kind", "load_date")
         writer.options(**_JSON_OPTIONS).json(self.path)
 

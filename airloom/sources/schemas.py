@@ -66,7 +66,9 @@ INPUT_TABLES = {
     """,
     "station_pages": "page_id bigint, location_id bigint, fetched_at timestamp_ltz, body string",
     "sensor_pages": "page_id bigint, sensor_id bigint, fetched_at timestamp_ltz, body string",
-    "measurement_pages": "page_id bigint, sensor_id bigint, fetched_at timestamp_ltz, body string",
+    "measurement_pages": (
+        "page_id bigint, sensor_id bigint, fetched_at timestamp_ltz, body string, page_no int"
+    ),
     "condition_requests": (
         "request_id bigint, requested_at timestamp_ltz, location_name string, location_id bigint"
     ),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from airloom.operators.frames import join_groups, keep_first, no_rows
+from airloom.operators.frames import join_groups, keep_first, no_rows, row_hash
 from airloom.operators.upsert import ACTION, INSERTED, KEPT, upsert, with_action
 from airloom.sources.files import Folder, Journal, appending, new_path
 
@@ -45,7 +45,7 @@ class _Filing(NamedTuple):
     def writer(self, rows: DataFrame, cluster: bool) -> DataFrameWriter:
         """Clustering gives files of equal size and few dates each, however crowded a date is."""
         if cluster:
-            rows = rows.repartitionByRange(self.date, F.xxhash64(*rows.columns))
+            rows = rows.repartitionByRange(self.date, row_hash(rows))
         return rows.withColumn(_FOLDER_COLUMN, self._start()).write.partitionBy(_FOLDER_COLUMN)
 
     def _start(self) -> Column:

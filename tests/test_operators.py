@@ -15,6 +15,7 @@ from airloom.operators import matrices, runs
 from airloom.operators.as_of import as_of_join
 from airloom.operators.chains import chained_groups
 from airloom.operators.components import connected_components
+from airloom.operators.frames import row_hash
 from airloom.operators.lookback import lookback_statistics
 from airloom.operators.moving import STATISTICS, add_moving_statistics
 from airloom.operators.neighbours import nearest_neighbours
@@ -64,6 +65,12 @@ def test_only_hot_keys_are_cut_and_their_slices_are_even(strained):
     assert max(sizes) <= 2 * measured.slice_rows
 
 
+def test_rounding_noise_does_not_move_a_row_to_another_task(spark):
+    sums = frame(spark, [(1, 0.1 + 0.2), (1, 0.3), (2, 0.3)], "key bigint, total double")
+    first, repeated, other = sums.select(row_hash(sums)).collect()
+    assert first == repeated != other
+
+
 def test_sliced_windows_equal_whole_ones(rows, slicing):
     def step(some, window):
         nearby = F.sum("at").over(window.rowsBetween(-40, 7))

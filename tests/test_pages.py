@@ -8,7 +8,7 @@ from tests.made_up import answer, at, frame, sent_measurement
 
 
 def landed(spark, bodies, kind="measurement"):
-    rows = [(number, 7, at(24 * number), body) for number, body in enumerate(bodies)]
+    rows = [(number, 7, at(24 * number), body, 1) for number, body in enumerate(bodies)]
     return frame(spark, rows, f"{kind}_pages")
 
 
