@@ -19,7 +19,6 @@ from airloom.functions.times import utc_date
 from airloom.operators.frames import few_rows
 from airloom.operators.matrices import sum_over_batches
 from airloom.operators.quantiles import order_statistics
-from airloom.operators.row_windows import slice_by_range, with_position
 from airloom.plans.features import MODEL_INPUTS, ROW_KEY, TARGET
 from airloom.plans.network import POLLUTANT, Network
 from airloom.sources.scratch import materialize, scratch_scope
@@ -49,8 +48,8 @@ _BACKTEST_SCHEMA = """
 def rank_features(model: ArrayModel | None, examples: Examples, seed: int = 0) -> DataFrame:
     """Rank the features by how much the test error grows when each alone is shuffled.
 
-    Every test example is paired with another by one random permutation of them all, and borrows
-    one feature at a time from it. So all features are judged in a single pass.
+    All test examples are put into one random order, and each borrows one feature at a time from
+    its neighbour in that order. So all features are judged in a single shuffle and pass.
     """
     spark, features = examples.rows.sparkSession, examples.features
     if model is None:
@@ -58,19 +57,18 @@ def rank_features(model: ArrayModel | None, examples: Examples, seed: int = 0) -
 
     def absolute_errors(batch: np.ndarray) -> np.ndarray:
         """The sum of the errors, and then by how much each borrowed feature raises it."""
-        actual, (own, borrowed) = batch[:, 0], np.hsplit(batch[:, 1:], 2)
+        actual, own = batch[:, 0], batch[:, 1:]
         usual = np.abs(actual - model.predict(own))
         sums, mixed = [usual.sum()], own.copy(order="F")
         for index in range(own.shape[1]):
-            mixed[:, index] = borrowed[:, index]
+            mixed[:, index] = np.roll(own[:, index], 1)
             sums.append(np.sum(np.abs(actual - model.predict(mixed)) - usual))
             mixed[:, index] = own[:, index]
         return np.array(sums)
 
     count = examples.counts[TEST]
-    with scratch_scope(spark):
-        paired = _pair_at_random(examples, seed)
-        sums = sum_over_batches(paired, absolute_errors, (1 + len(features),))
+    shuffled = examples.shuffled(TEST, seed=seed).select(TARGET, *features)
+    sums = sum_over_batches(shuffled, absolute_errors, (1 + len(features),))
     baseline, *growths = (sums / count).tolist()
     ranked = sorted(zip(features, growths, strict=True), key=lambda pair: (-pair[1], pair[0]))
     rows = [
@@ -170,20 +168,6 @@ def _replay(rows: DataFrame, cutoff: dt.datetime, fitter: Fitter) -> tuple | Non
     return (cutoff, examples.counts[TRAIN], examples.counts[TEST], *errors)
 
 
-def _pair_at_random(examples: Examples, seed: int) -> DataFrame:
-    """Each test example's target and features, then the features of the next in a random order."""
-    drawn = examples.split(TEST).withColumn("_lot", F.xxhash64(*ROW_KEY, F.lit(seed)))
-    drawn = slice_by_range(drawn.select("split", "_lot", TARGET, *examples.features), ["_lot"])
-    numbered = with_position(drawn, ["split"], ["_lot"])
-    lenders = numbered.select(
-        F.col("row_position").alias("_lender"),
-        *(F.col(name).alias(f"borrowed_{name}") for name in examples.features),
-    )
-    following = F.col("row_position") % F.col("series_rows") + 1
-    borrowers = numbered.select(following.alias("_lender"), TARGET, *examples.features)
-    return borrowers.join(lenders, "_lender").drop("_lender")
-
-
 def _calibrated_half_width(model: Model, examples: Examples) -> float:
     error = F.abs(F.col("actual") - F.col(PREDICTED)).alias("error")
     position = {"half_width": lambda size: ceil_percent(size, CALIBRATED_PERCENT)}

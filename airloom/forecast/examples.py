@@ -49,6 +49,11 @@ class Examples:
         """The examples of some splits."""
         return self.rows.where(F.col("split").isin(*names))
 
+    def shuffled(self, *names: str, seed: int) -> DataFrame:
+        """Like `split`, dealt to partitions and ordered at random, the same for a repeated task."""
+        lot = F.xxhash64(*ROW_KEY, F.lit(seed))
+        return self.split(*names).repartition(lot).sortWithinPartitions(lot)
+
 
 def complete_rows(network: Network, pollutants: Column | None = None) -> DataFrame:
     """The rows of the feature table that have no null or NaN in any column.

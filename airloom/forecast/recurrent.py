@@ -22,7 +22,7 @@ from airloom.forecast.examples import TRAIN, VALIDATION, Examples
 from airloom.forecast.model import MAX_STEPS, PATIENCE, ArrayModel, EarlyStopping, Fit
 from airloom.forecast.scaling import RangeScaler, divisors, fit_with_quantiles
 from airloom.operators.matrices import sum_over_partitions
-from airloom.plans.features import ROW_KEY, TARGET
+from airloom.plans.features import TARGET
 from airloom.sources.scratch import materialize, scratch_scope
 
 # One spike stretches a feature's range so far that its usual values look all alike, and the network
@@ -183,10 +183,10 @@ def _dealt(examples: Examples, seed: int) -> DataFrame:
 
     The validation examples judge, or the train examples if there are none.
     """
-    split, lot = F.col("split"), F.xxhash64(*ROW_KEY, F.lit(seed))
+    split = F.col("split")
     judges = split == (VALIDATION if examples.counts[VALIDATION] else TRAIN)
     roles = (split == TRAIN).alias("_learned_from"), judges.alias("_judges")
-    shuffled = examples.split(TRAIN, VALIDATION).repartition(lot).sortWithinPartitions(lot)
+    shuffled = examples.shuffled(TRAIN, VALIDATION, seed=seed)
     return shuffled.select(*roles, TARGET, *examples.features)
 
 

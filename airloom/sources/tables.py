@@ -27,7 +27,7 @@ _FOLDER_COLUMN = "starting"
 _UNDATED = "9999-12-31"
 
 # A change to no more folders than this writes few files even without a further shuffle.
-_FEW_FOLDERS = 2
+_FEW_FOLDERS = 4
 
 
 class _Filing(NamedTuple):

@@ -1,5 +1,7 @@
 """Where the stored tables live: `<root>/<namespace>/<table>`."""
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from airloom.functions.times import utc_date
@@ -10,6 +12,9 @@ from airloom.sources.tables import Log, Table
 
 RAW, ENRICHED, SUMMARY, FORECAST, STATE = "raw", "enriched", "summary", "forecast", "state"
 
+# Spark replaces a view in two steps, between which another thread must not do the same.
+_replacing_view = threading.Lock()
+
 
 class Warehouse:
     """The tables of one network. Its namespaces are `<name>_<namespace>` in Spark's catalog."""
@@ -93,7 +98,8 @@ class Warehouse:
         """Point the table's name in Spark's catalog at its current version, for readers in SQL."""
         namespace, name = table.path.split("/")[-2:]
         view = f"{self.create_namespace(namespace)}.{_quoted(name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_current(table)}")
+        with _replacing_view:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_current(table)}")
 
 
 def _select_current(table: Table) -> str:
