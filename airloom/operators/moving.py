@@ -1,7 +1,8 @@
 """Moving statistics over rows, put together from blocks.
 
-Spark computes a sliding frame from scratch for every row. Here only frames of six rows slide, and
-a longer window pools a few of them, which are looked up with `lag`.
+Spark computes a sliding frame from scratch for every row, outside of generated code. Here each row
+summarises the block of six that ends with it, and a longer window pools a few such blocks. That
+takes nothing but `lag` and arithmetic, and is several times faster.
 """
 
 from collections.abc import Mapping
@@ -9,11 +10,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+# The statistics on offer, and the aggregates that they equal.
 STATISTICS = {"mean": F.avg, "max": F.max, "min": F.min, "std": F.stddev_samp}
 
 _BLOCK_ROWS = 6
-_BLOCK_PARTS = {"count": F.count, "mean": F.avg, "variance": F.var_pop, "min": F.min, "max": F.max}
-_EMPTY_BLOCK = {"count": 0, "mean": 0.0, "variance": 0.0, "min": None, "max": None}
+
+# The parts of a summary, as they are for no rows. `scatter` is the sum of squares around the mean.
+_EMPTY_SUMMARY = {"count": 0, "mean": 0.0, "scatter": 0.0, "min": None, "max": None}
 
 
 def add_moving_statistics(
@@ -22,39 +25,60 @@ def add_moving_statistics(
     """Add a column for each entry of `wanted`: one of the `STATISTICS` of the last so many rows.
 
     They cover `value`, which must not be null, of the row itself and the rows before it; fewer at
-    the start of a series. A length above six must be a multiple of six.
+    the start of a series. A length must be from two to six, or a multiple of six.
     """
     short, pooled, most_blocks = {}, {}, 1
     for name, (statistic, length) in wanted.items():
-        if length <= _BLOCK_ROWS:
-            short[name] = STATISTICS[statistic]("value").over(window.rowsBetween(1 - length, 0))
-        elif length % _BLOCK_ROWS == 0:
-            pooled[name] = _pooled(statistic, range(length // _BLOCK_ROWS))
-            most_blocks = max(most_blocks, length // _BLOCK_ROWS)
+        blocks, left_over = divmod(length, _BLOCK_ROWS)
+        if 1 < length <= _BLOCK_ROWS:
+            short[name] = _statistic(statistic, _summary_of_values(length))
+        elif blocks > 1 and not left_over:
+            pooled[name] = _statistic(statistic, _summary_of_blocks(blocks))
+            most_blocks = max(most_blocks, blocks)
         else:
             raise ValueError(f"{name} covers {length} rows, which is not a number of whole blocks")
 
-    block = window.rowsBetween(1 - _BLOCK_ROWS, 0)
-    nearest = {f"_{part}_0": of("value").over(block) for part, of in _BLOCK_PARTS.items()}
+    values = {f"_value_{back}": F.lag("value", back).over(window) for back in range(1, _BLOCK_ROWS)}
+    values |= {"_value_0": F.col("value"), "_row": F.row_number().over(window)}
+    own = {f"_{part}_0": F.expr(sql) for part, sql in _summary_of_values(_BLOCK_ROWS).items()}
     earlier = {
         f"_{part}_{back}": F.lag(f"_{part}_0", back * _BLOCK_ROWS, if_empty).over(window)
-        for part, if_empty in _EMPTY_BLOCK.items()
+        for part, if_empty in _EMPTY_SUMMARY.items()
         for back in range(1, most_blocks)
     }
-    with_blocks = rows.withColumns(short | nearest).withColumns(earlier)
-    return with_blocks.withColumns(pooled).drop(*nearest, *earlier)
+    with_blocks = rows.withColumns(values).withColumns(short | own).withColumns(earlier)
+    return with_blocks.withColumns(pooled).drop(*values, *own, *earlier)
 
 
-def _pooled(statistic: str, blocks: range) -> Column:
-    def each(term: str, separator: str) -> str:
-        return f"({separator.join(term.format(block) for block in blocks)})"
+def _summary_of_values(length: int) -> dict[str, str]:
+    count = f"least(_row, {length})"
+    mean = f"{_sum('coalesce(_value_#, 0)', length)} / {count}"
+    scatter = _sum(f"coalesce(pow(_value_# - {mean}, 2), 0)", length)
+    low, high = f"least({_each('_value_#', length)})", f"greatest({_each('_value_#', length)})"
+    return {"count": count, "mean": mean, "scatter": scatter, "min": low, "max": high}
 
-    count = each("_count_{0}", " + ")
-    mean = f"{each('_count_{0} * _mean_{0}', ' + ')} / {count}"
-    low, high = f"least{each('_min_{0}', ', ')}", f"greatest{each('_max_{0}', ', ')}"
-    # Squares are taken around the common mean, where they do not cancel.
-    scatter = each(f"_count_{{0}} * (_variance_{{0}} + pow(_mean_{{0}} - {mean}, 2))", " + ")
-    std = f"""
-        CASE WHEN {low} < {high} THEN sqrt({scatter} / ({count} - 1)) WHEN {count} > 1 THEN 0 END
-    """
-    return F.expr({"mean": mean, "max": high, "min": low, "std": std}[statistic])
+
+def _summary_of_blocks(blocks: int) -> dict[str, str]:
+    count = _sum("_count_#", blocks)
+    mean = f"{_sum('_count_# * _mean_#', blocks)} / {count}"
+    # With a lambda in it, Spark compiles the wide projection of all features into many short
+    # methods. The JVM runs those twice as fast as the single long one that a plain sum would give.
+    within = f"aggregate(array({_each('_scatter_#', blocks)}), 0D, (total, one) -> total + one)"
+    scatter = f"({within} + {_sum(f'_count_# * pow(_mean_# - {mean}, 2)', blocks)})"
+    low, high = f"least({_each('_min_#', blocks)})", f"greatest({_each('_max_#', blocks)})"
+    return {"count": count, "mean": mean, "scatter": scatter, "min": low, "max": high}
+
+
+def _statistic(name: str, summary: Mapping[str, str]) -> Column:
+    # Equal values have a deviation of exactly 0, whatever the rounding of their mean.
+    std = "CASE WHEN {min} < {max} THEN sqrt({scatter} / ({count} - 1)) WHEN {count} > 1 THEN 0 END"
+    return F.expr(std.format_map(summary) if name == "std" else summary[name])
+
+
+def _each(term: str, count: int, separator: str = ", ") -> str:
+    """An SQL term repeated, with the numbers from 0 in place of `#`."""
+    return separator.join(term.replace("#", str(number)) for number in range(count))
+
+
+def _sum(term: str, count: int) -> str:
+    return f"({_each(term, count, ' + ')})"

@@ -26,13 +26,13 @@ ENRICHED_COLUMNS = (
 def sensor_details(network: Network) -> DataFrame:
     """The details for each sensor and station that lists it, from the first such list entry.
 
-    They are materialized, so that a join with readings broadcasts them while they are small, and
+    Materialize them before a join with readings. It then broadcasts them while they are small, and
     otherwise is a plain shuffle join whose hot sensors adaptive execution can split.
     """
     entries = entries_with_coverage(network).where(F.col("sensor_id").isNotNull())
     first_entries = keep_first(entries, ["sensor_id", "location_id"], ["entry_pos"])
     columns = ("sensor_id", "location_id", *STATION_DETAILS, *SENSOR_DETAILS)
-    return materialize(first_entries.withColumnRenamed("locality", "city").select(*columns))
+    return first_entries.withColumnRenamed("locality", "city").select(*columns)
 
 
 def attach_details(readings: DataFrame, details: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def attach_details(readings: DataFrame, details: DataFrame) -> DataFrame:
 
 def enrich(network: Network) -> DataFrame:
     """The rows of the enriched table."""
-    return attach_details(network.readings(), sensor_details(network)).select(*ENRICHED_COLUMNS)
+    details = materialize(sensor_details(network))
+    return attach_details(network.readings(), details).select(*ENRICHED_COLUMNS)
 
 
 def store_enriched(warehouse: Warehouse, network: Network) -> DataFrame:

@@ -89,11 +89,9 @@ def with_features(
 ) -> DataFrame:
     """Every reading once per station that lists its sensor, with the columns that steps add.
 
-    `pollutants` is a condition on parameter and unit that chooses whole series.
+    See `along_stations` for the other arguments.
     """
-    if pollutants is not None:
-        steps = [lambda readings, _: readings.where(pollutants), *steps]
-    return along_stations(network, steps, HISTORY_ROWS, HORIZON_ROWS, series, listing)
+    return along_stations(network, steps, HISTORY_ROWS, HORIZON_ROWS, series, listing, pollutants)
 
 
 def add_calendar(readings: DataFrame) -> DataFrame:
@@ -134,8 +132,11 @@ def latest_inputs(station_readings: DataFrame) -> DataFrame:
 def build_feature_table(network: Network) -> DataFrame:
     """Every enriched reading of a listed sensor, with its 37 features and the target."""
     features = (*DATE_FEATURES, *FLAG_FEATURES, *HISTORY_FEATURES, *CYCLIC_FEATURES)
-    featured = add_calendar(with_features(network, listing=sensor_details(network)))
-    return featured.select(*ENRICHED_COLUMNS, *features, TARGET)
+    # The details pass through shuffle, sorts and windows as one struct, which is copied in one go.
+    details, ids = sensor_details(network), ("sensor_id", "location_id")
+    listing = details.select(*ids, F.struct(*details.drop(*ids).columns).alias("_details"))
+    featured = add_calendar(with_features(network, listing=listing))
+    return featured.select("*", "_details.*").select(*ENRICHED_COLUMNS, *features, TARGET)
 
 
 def _rates() -> dict[str, Column]:

@@ -6,10 +6,11 @@ those of hot keys are merged beforehand, since their slices are cut by exact cou
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 
 from airloom.operators.row_windows import WindowStep, over_rows, slice_columns
 from airloom.plans.network import SERIES, SERIES_ORDER, Network, merge_within
+from airloom.sources.scratch import materialize
 
 
 def along_sensors(network: Network, step: WindowStep, preceding: int) -> DataFrame:
@@ -26,14 +27,25 @@ def along_stations(
     following: int,
     series: Sequence[str] = SERIES,
     listing: DataFrame | None = None,
+    pollutants: Column | None = None,
 ) -> DataFrame:
     """Apply steps to each `series` of each station. Together they reach only so many rows.
 
-    A `listing` other than the network's plain one can give the rows further columns.
+    A `listing` other than the network's plain one can give the rows further columns. `pollutants`
+    is a condition on parameter and unit that chooses the series.
     """
-    slicing = network.station_slicing()
-    rows = network.partly_merged(slicing).drop("location_id")
-    rows = rows.join(network.listing() if listing is None else listing, "sensor_id")
+    plain = network.listing()
+    listing = plain if listing is None else listing
+    if pollutants is not None:
+        # A correction can change the pollutant, so only whole sensors can go before the merge.
+        measuring = network.measurements.where(pollutants).select("sensor_id").distinct()
+        listing = listing.join(measuring, "sensor_id")
+        steps = [lambda readings, _: readings.where(pollutants), *steps]
+    if listing is not plain:
+        listing = materialize(listing)
+
+    slicing = network.group_slicing(listing, "location_id")
+    rows = network.partly_merged(slicing).drop("location_id").join(listing, "sensor_id")
     merged = _after_merging(steps, slicing.key)
     return over_rows(
         rows, series, SERIES_ORDER, slicing, merged, preceding=preceding, following=following

@@ -45,7 +45,7 @@ class EnrichedLog:
 
     def __init__(self, warehouse: Warehouse, network: Network):
         self.table = warehouse.log(ENRICHED, "delivery_log", _LOG_SCHEMA, utc_date("datetime_utc"))
-        self._details = sensor_details(network)
+        self._details = materialize(sensor_details(network))
 
     def update(self, measurements: DataFrame) -> None:
         """Append the deliveries that the log does not hold yet."""
