@@ -141,6 +141,15 @@ def test_a_scratch_scope_removes_only_its_own_data(spark):
     assert outside.count() == 3
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr("airloom.sources.scratch.CHECKPOINT_SETTING", "spark.never.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with scratch_scope(spark):
+        stored = materialize(spark.range(3))
+        assert stored.count() == 3
+        assert all("/airloom-" in path for path in stored.inputFiles())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
