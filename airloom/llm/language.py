@@ -102,7 +102,7 @@ def language_guess(model: LanguageModel, min_lead: float = 0.2) -> Column:
     def guess(texts: pa.Array) -> pa.Array:
         profiles = (_profile(text.as_py() or b"") for text in texts)
         chances = np.pad(model.chances(_margins(profiles, model.weights)), ((0, 0), (0, 1)))
-        nearest = np.argsort(-chances, axis=1, kind="stable")[:, :2]
+        nearest = np.argsort(-chances.round(12), axis=1, kind="stable")[:, :2]
         best, second = np.take_along_axis(chances, nearest, axis=1).T
         names = pa.array([*model.languages, None], pa.string())
         fields = names.take(nearest[:, 0]), best, names.take(nearest[:, 1]), best - second < min_lead

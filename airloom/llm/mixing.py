@@ -14,7 +14,7 @@ from airloom.llm.staging import settle
 from airloom.llm.words import word_count
 from airloom.operators.frames import before_here, up_to_here
 
-type Weighing = Callable[[DataFrame], DataFrame]
+Weighing = Callable[[DataFrame], DataFrame]
 
 # Sums of this type are exact, so the result does not depend on how the line is cut into blocks.
 _EXACT = "decimal(20, 12)"

@@ -1,12 +1,33 @@
 """Each operator applied to a whole input table, as a function of `(spark, data_dir)`."""
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.llm import archive_reader, archive_writer, language, line_quality, mixing
+from airloom.llm import (
+    archive_reader,
+    archive_writer,
+    embedding_duplicates,
+    jaccard,
+    kneser_ney,
+    language,
+    line_quality,
+    line_templates,
+    mixing,
+    packing,
+    repeats,
+)
 from airloom.llm.staging import settle
+from airloom.llm.token_ids import Vocabulary
 from airloom.sources.scratch import scratch_path
 
+SOURCE_WEIGHTS = (1, 2, 3)
+VOCABULARY_FILE = "word_bpe_49k.json"
+END_ID = 2
+
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter is `held_out` from training."""
@@ -54,13 +75,76 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes, when sources weigh 1, 2, 3, 1, 2, …"""
-    plan = mixing.plan_mix(_read(spark, data_dir, "documents"), mixing.cycling_weights([1, 2, 3]))
+    docs = _read(spark, data_dir, "documents")
+    plan = mixing.plan_mix(docs, mixing.cycling_weights(SOURCE_WEIGHTS))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select(
         "document.doc_id", "size", "source_size", "target", taken, "copies", "document.source"
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of embeddings linked by a cosine of 0.9 or more; the first of each is kept."""
+    classes = embedding_duplicates.embedding_classes(_read(spark, data_dir, "embeddings"), 0.9)
+    return classes.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps without the 50-byte strings that earlier ones have."""
+    cleaned = repeats.remove_repeats(_read(spark, data_dir, "documents"), min_length=50)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum."""
+    vocabulary = Vocabulary.load(VOCABULARY_FILE)
+    id_type = vocabulary.id_type
+
+    def checksums(pieces: pa.Array) -> pa.Array:
+        wide = (np.frombuffer(ids.as_py(), id_type).astype("<u4") for ids in pieces)
+        return pa.array(map(zlib.crc32, wide), pa.int64())
+
+    pieces = packing.pack_pieces(_read(spark, data_dir, "documents"), vocabulary, END_ID, 4096)
+    checksum = F.arrow_udf(checksums, "long")("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def template_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines whose template recurs, and which lines those were."""
+    cleaned = line_templates.drop_template_lines(_read(spark, data_dir, "documents"))
+    n_dropped = F.size("dropped_lines").cast("long").alias("n_dropped")
+    return cleaned.select("document.doc_id", "text", n_dropped, "dropped_lines")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model. A fifth is `held_out` from it."""
+    docs = _read(spark, data_dir, "documents")
+    held_out = _in_fold(1, of=5)
+    model = kneser_ney.fit_kneser_ney(docs.where(~held_out), scratch_path(spark), order=3)
+    return kneser_ney.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model[0].occurrences).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def shingle_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents whose four-word shingles have a Jaccard index of 0.85 or more."""
+    similarity = jaccard.Similarity(shingle_words=4, threshold=0.85)
+    return jaccard.near_duplicate_classes(_read(spark, data_dir, "documents"), similarity)
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 

@@ -15,12 +15,12 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
-def mapped_file(uri: str) -> pa.Buffer:
-    """A file's content: memory-mapped if its file system is mounted, and fetched otherwise."""
+def mapped_file(uri: str) -> tuple[pa.Buffer, bool]:
+    """A file's content, and whether it is memory-mapped; from an unmounted store it is fetched."""
     files, path = _locate(uri)
     is_mounted = isinstance(files, fs.LocalFileSystem)
     with pa.memory_map(path) if is_mounted else files.open_input_file(path) as file:
-        return file.read_buffer()
+        return file.read_buffer(), is_mounted
 
 
 @contextmanager
