@@ -1,73 +1,165 @@
 """Tolerant reading of JSON by a declared schema.
 
-Text is parsed once into a variant. Fields are then matched by name, and one that is missing or
-of the wrong kind becomes null without affecting any other field or record.
+Fields are matched by name, and one that is missing or of the wrong kind becomes null without
+affecting any other field or record. Of a repeated key the last value counts, and no string, number
+or nesting is too large.
+
+Spark gives a value of any kind as text, so that `12` and `"12"` look alike. A document is therefore
+`marked` first: every string, keys included, gets a mark in front. The first character of a value's
+text then tells its kind.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StringType, StructType
 
 from airloom.functions.numbers import parse_finite
 
-# The path of a text's value in the variant that `parse_document` makes of it.
-DOCUMENT_ROOT = "$[0]"
+# Reader options that lift the parser's limits.
+NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
+_OPTIONS = NO_LIMITS | {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "failure",
+}
+
+_MARK = "~"
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
+# A short plain string; a key too long for the parser, which loses its name; or any other string.
+_ANY_STRING = rf'"(?:([^"\\]{{0,999}}+)"|(?:[^"\\]|\\.){{1000,}}+"(?=\s*+:)|({_CONTENT})(?:"|\\?\z))'
+
+# Spark cannot pass on a value that is nested much deeper than this, and no schema looks that far.
+_DEEPEST = 100
+
 
+def marked(document: Column) -> Column:
+    """A JSON text in the form that the other functions here read."""
+    return F.regexp_replace(document, _ANY_STRING, f'"{_MARK}$1$2"')
 
-def parse_document(text: Column) -> Column:
-    """A variant that holds a JSON text at `DOCUMENT_ROOT`, provided that it `is_one_value`.
+
+def unmarked(value: Column) -> Column:
+    """A marked object or array as ordinary JSON."""
+    return F.regexp_replace(value, f'"{_MARK}({_CONTENT}")', '"$1')
+
+
+def is_one_object(document: Column) -> Column:
+    """Whether a marked document is valid JSON, and an object.
 
     Spark's parser stops after the first complete value. Putting the text into an array, ahead of
     one more element, shows up a document that is followed by anything else.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    wrapped = F.concat(F.lit('{"all":['), document, F.lit(',{"end":1}]}'))
+    schema = "struct<all: array<struct<end: int>>, failure: string>"
+    expected = F.expr(f"CAST(struct(array(struct(int(NULL)), struct(1)), NULL) AS {schema})")
+    return F.from_json(wrapped, schema, _OPTIONS).eqNullSafe(expected)
 
 
-def is_one_value(document: Column) -> Column:
-    """Whether the text of a parsed document was valid JSON."""
-    return _part(document, "$[1]").isNotNull() & _part(document, "$[2]").isNull()
+def member(document: Column, key: str) -> Column:
+    """The text of one value in a document that `is_one_object`."""
 
+    def read(text: Column) -> Column:
+        return F.from_json(text, f"`{_MARK}{key}` string, failure string", _OPTIONS)
 
-def is_object(value: Column, path: str = "$") -> Column:
-    """Whether a variant has a JSON object at a path."""
-    return F.try_variant_get(value, path, "struct<any_key: int>").isNotNull()
+    def or_again(first: Column) -> Column:
+        return F.when(first["failure"].isNull(), first).otherwise(read(_shallow(document)))
 
+    return field(F.transform(F.array(read(document)), or_again)[0], key)
 
-def as_list(value: Column, path: str = "$") -> Column:
-    """The elements of the array at a path. A lone object is a list of one; the rest is null."""
-    lone = F.when(is_object(value, path), F.array(_part(value, path)))
-    return F.coalesce(F.try_variant_get(value, path, "array<variant>"), lone)
 
+def as_list(value: Column) -> Column:
+    """The texts of an array's elements. A lone object is a list of one; the rest is null."""
+    elements = F.from_json(value, "array<string>", _OPTIONS)
+    return F.when(value.startswith("["), elements).when(is_object(value), F.array(value))
+
+
+def is_object(value: Column) -> Column:
+    """Whether the text of a value is that of an object."""
+    return value.startswith("{")
 
-def wire_type(declared: DataType) -> str:
-    """The type to cast a variant to before `conform`: camelCase keys and values as text."""
-    if isinstance(declared, StructType):
-        fields = (f"`{_camel_case(field.name)}`: {wire_type(field.dataType)}" for field in declared)
-        return f"struct<{', '.join(fields)}>"
-    return "variant" if isinstance(declared, (ArrayType, VariantType)) else "string"
+
+def has_key(value: Column, key: str) -> Column:
+    """Whether the text of an object has a key, even with the value null."""
+    return F.map_contains_key(F.from_json(value, "map<string, string>", _OPTIONS), _MARK + key)
+
+
+def read_object(value: Column, declared: StructType) -> Column:
+    """The texts of an object's declared fields, for `field`. Keys are spelled as declared."""
+    return F.when(is_object(value), F.from_json(value, _text_type(declared), _OPTIONS))
+
+
+def field(read: Column, *path: str) -> Column:
+    """The text at a path of keys in what `read_object` gave."""
+    for key in path:
+        read = read[_MARK + key]
+    return read
+
+
+def as_string(value: Column) -> Column:
+    """A string's content; null for any other kind."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+
+
+def as_integer(value: Column, kind: DataType | str = "bigint") -> Column:
+    """A whole number that fits a type; null for anything else, digits in quotes included."""
+    return F.regexp_replace(value, r"\.0$", "").try_cast(kind)
 
 
 def conform(value: Column, declared: DataType) -> Column:
-    """Turn a value of `wire_type(declared)` into the declared type. Missing lists are empty."""
+    """Turn the text of a value into a declared type. Keys are camelCase; missing lists are empty."""
     if isinstance(declared, StructType):
-        fields = (
-            conform(value[_camel_case(field.name)], field.dataType).alias(field.name)
-            for field in declared
-        )
-        return F.when(value.isNotNull(), F.struct(*fields))
+        # Inside a function, the object is parsed once and not for each of its fields.
+        read = F.array(read_object(value, _with_camel_case(declared)))
+        return F.transform(read, lambda one: _conform_fields(one, declared))[0]
     if isinstance(declared, ArrayType):
-        element = declared.elementType
-        items = F.transform(
-            as_list(value), lambda item: conform(item.try_cast(wire_type(element)), element)
-        )
+        items = F.transform(as_list(value), lambda item: conform(item, declared.elementType))
         return F.coalesce(items, F.array().cast(declared))
-    if isinstance(declared, DoubleType):
-        return parse_finite(value)
-    return value.try_cast(declared)
-
-
-def _part(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, path, "variant")
+    if isinstance(declared, StringType):
+        return as_string(value)
+    if isinstance(declared, BooleanType):
+        return F.when(value.isin("true", "false"), value == "true")
+    return parse_finite(value) if isinstance(declared, DoubleType) else as_integer(value, declared)
+
+
+def _conform_fields(read: Column, declared: DataType) -> Column:
+    if not isinstance(declared, StructType):
+        return conform(read, declared)
+    fields = (
+        _conform_fields(field(read, _camel_case(one.name)), one.dataType).alias(one.name)
+        for one in declared
+    )
+    return F.when(read.isNotNull(), F.struct(*fields))
+
+
+def _shallow(document: Column) -> Column:
+    """The document with its arrays and objects emptied from the depth `_DEEPEST` on."""
+    pieces = F.regexp_extract_all(document, F.lit(rf'(?:"{_CONTENT}"|[^"\[\]{{}}]++)++|.'), 0)
+
+    def add(so_far: Column, piece: Column) -> Column:
+        step = F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+        is_shown = so_far["depth"] + F.least(step, F.lit(0)) < _DEEPEST
+        text = F.when(is_shown, F.concat(so_far["text"], piece)).otherwise(so_far["text"])
+        return F.struct((so_far["depth"] + step).alias("depth"), text.alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(pieces, start, add)["text"]
+
+
+def _text_type(declared: DataType) -> str:
+    if not isinstance(declared, StructType):
+        return "string"
+    fields = (f"`{_MARK}{one.name}`: {_text_type(one.dataType)}" for one in declared)
+    return f"struct<{', '.join(fields)}>"
+
+
+def _with_camel_case(declared: DataType) -> DataType:
+    if not isinstance(declared, StructType):
+        return declared
+    spelled = StructType()
+    for one in declared:
+        spelled.add(_camel_case(one.name), _with_camel_case(one.dataType))
+    return spelled
 
 
 def _camel_case(name: str) -> str:

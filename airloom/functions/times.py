@@ -13,6 +13,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
+
 _ISO_WALL_CLOCK = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 _ISO_COMPLETE = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?" + _ISO_OFFSET + "$"
@@ -52,25 +54,32 @@ def within_utc_dates(instant: str, first: dt.date | None, last: dt.date | None)
     return within_micros(instant, first and _midnight(first), last and _midnight(last) + DAY - 1)
 
 
+def micros_of(moment: dt.datetime) -> int:
+    """The Unix microsecond of a moment."""
+    return (moment.astimezone(dt.UTC) - _EPOCH) // dt.timedelta(microseconds=1)
+
+
+def date_of_micros(micros: int) -> dt.date:
+    """The UTC date of a Unix microsecond, or the nearest that the calendar has."""
+    return dt.date.fromordinal(min(max(_EPOCH.toordinal() + micros // DAY, 1), dt.date.max.toordinal()))
+
+
 def parse_instant(text: Column) -> Column:
-    """The instant in an ISO 8601 date and time, UTC if it has no offset; null if unreadable."""
+    """The instant in an ISO 8601 date and time with `Z` or an offset; null for anything else."""
     return _completed(text).try_cast("timestamp_ltz")
 
 
 def parse_wall_clock(text: Column) -> Column:
     """The clock time in an ISO 8601 date and time, its offset dropped; null if unreadable."""
-    return _completed(text).try_cast("timestamp_ntz")
+    return F.coalesce(_completed(text), _completed(F.concat(text, F.lit("Z")))).try_cast("timestamp_ntz")
 
 
 def _completed(text: Column) -> Column:
     """An ISO 8601 text with seconds and an offset; null for the looser forms that casts accept."""
     with_seconds = F.regexp_replace(text, rf"^(.{{{_MINUTES_END}}})(?!:)", "$1:00")
-    return (
-        F.when(text.rlike(_ISO_COMPLETE), text)
-        .when(text.rlike(f"^{_ISO_WALL_CLOCK}{_ISO_OFFSET}$"), with_seconds)
-        .when(text.rlike(f"^{_ISO_WALL_CLOCK}$"), F.concat(with_seconds, F.lit("Z")))
-    )
+    has_offset = text.rlike(f"^{_ISO_WALL_CLOCK}{_ISO_OFFSET}$")
+    return F.when(text.rlike(_ISO_COMPLETE), text).when(has_offset, with_seconds)
 
 
 def _midnight(date: dt.date) -> int:
-    return (date - dt.date(1970, 1, 1)).days * DAY
+    return (date - _EPOCH.date()).days * DAY

@@ -1,12 +1,14 @@
 """The landing folder: every page exactly as received, as JSON lines by kind and load date."""
 
 import datetime as dt
+from collections import Counter
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airloom.functions.json_fields import NO_LIMITS
 from airloom.functions.times import utc_date
 from airloom.operators.frames import no_rows, on_dates_of
 from airloom.sources.files import Folder, appending
@@ -19,7 +21,11 @@ _SCHEMA = """
     page_id bigint, requested_id bigint, page_no int, fetched_at timestamp_ltz, body string,
     kind string, load_date date
 """
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_JSON_OPTIONS = NO_LIMITS | {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+    "mode": "FAILFAST",
+}
 _PAGE_FILE = r"/(\d+)/(\d+)\.json$"
 
 
@@ -32,7 +38,7 @@ class Landing:
         self._folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
-        """All pages. Their `kind` and `load_date` come from the folder names."""
+        """All pages, with `kind` and `load_date` from the folder names. A damaged file is an error."""
         if not self._folder.names():
             return no_rows(self.spark, _SCHEMA)
         return self.spark.read.schema(_SCHEMA).options(**_JSON_OPTIONS).json(self.path)
@@ -45,6 +51,15 @@ class Landing:
         columns = StructType.fromDDL(INPUT_TABLES[f"{kind}_pages"]).names
         return pages.withColumnRenamed("requested_id", REQUESTED_ID[kind]).select(*columns)
 
+    def file_counts(self) -> dict[str, int]:
+        """The number of files of each load date. It rises whenever pages of that date are added."""
+        counts = Counter()
+        for kind in self._folder.names():
+            for day in Folder(self.spark, f"{self.path}/{kind}").names():
+                files = Folder(self.spark, f"{self.path}/{kind}/{day}").names()
+                counts[day.removeprefix("load_date=")] += len(files)
+        return dict(counts)
+
     def add(self, **pages_by_kind: DataFrame) -> None:
         """Write the pages that the folder lacks, so that a repeated run doubles none."""
         labelled = (

@@ -6,11 +6,14 @@ without records gives a single row with `record_pos` 0 and, if it is unusable, a
 so that one pass serves both the load and its report.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airloom.functions import json_fields
+from airloom.functions.json_fields import as_integer, as_string
 from airloom.functions.numbers import parse_finite
 from airloom.functions.times import parse_instant, parse_wall_clock
 from airloom.operators.frames import spread
@@ -66,29 +69,33 @@ def parse_measurement_pages(pages: DataFrame) -> DataFrame:
 
     A row that cannot be loaded has the first `problem` that applies and its `raw_content`.
     """
-    sent = F.col("_sent")
-    start = sent["period"]["datetimeFrom"]
-    named_station = F.when(sent["locationId"].isNull(), sent["location_id"]).otherwise(
-        sent["locationId"].try_cast("string")
-    )
+    raw = F.col("_raw")
+
+    def sent(*path: str) -> Column:
+        return json_fields.field(F.col("_sent"), *path)
+
+    station, other_spelling = sent("locationId"), sent("location_id")
+    is_absent = station.isNull() & other_spelling.isNotNull() & ~json_fields.has_key(raw, "locationId")
+    utc, local = (sent("period", "datetimeFrom", clock) for clock in ("utc", "local"))
     fields = {
-        "location_id": named_station.try_cast("bigint"),
-        "parameter": sent["parameter"]["name"],
-        "value": parse_finite(sent["value"]),
-        "unit": sent["parameter"]["units"],
-        "datetime_utc": parse_instant(start["utc"]),
-        "datetime_local": parse_wall_clock(start["local"]),
+        "location_id": as_integer(F.when(is_absent, other_spelling).otherwise(station)),
+        "parameter": as_string(sent("parameter", "name")),
+        "value": parse_finite(F.coalesce(as_string(sent("value")), sent("value"))),
+        "unit": as_string(sent("parameter", "units")),
+        "datetime_utc": parse_instant(as_string(utc)),
+        "datetime_local": parse_wall_clock(as_string(local)),
     }
     problem = (
         F.when(~is_record(), F.col("page_problem"))
-        .when(sent["value"].isNull(), "no_value")
+        .when(sent("value").isNull(), "no_value")
         .when(F.col("value").isNull(), "bad_value")
-        .when(F.coalesce(start["utc"], F.lit("")) == "", "no_time")
+        .when(utc.isNull() | (as_string(utc) == ""), "no_time")
         .when(F.col("datetime_utc").isNull(), "bad_time")
     )
-    raw_content = F.when(F.col("problem").isNotNull(), F.coalesce(F.to_json("_raw"), "body"))
+    raw_content = F.when(F.col("problem").isNotNull(), F.coalesce(json_fields.unmarked(raw), "body"))
+    declared = StructType.fromDDL(MEASUREMENT_RECORD)
     return (
-        _split_records(pages, MEASUREMENT_RECORD)
+        _split_records(pages, lambda record: json_fields.read_object(record, declared))
         .withColumns(fields)
         .withColumn("problem", problem)
         .withColumn("raw_content", raw_content)
@@ -98,39 +105,39 @@ def parse_measurement_pages(pages: DataFrame) -> DataFrame:
 
 def _parse_by_schema(pages: DataFrame, schema: str) -> DataFrame:
     declared = StructType.fromDDL(schema)
-    return (
-        _split_records(pages, json_fields.wire_type(declared))
-        .withColumn("record", json_fields.conform(F.col("_sent"), declared))
-        .drop("_sent", "_raw", "body")
-    )
+    records = _split_records(pages, lambda record: json_fields.conform(record, declared))
+    return records.withColumnRenamed("_sent", "record").drop("_raw", "body")
 
 
-def _split_records(pages: DataFrame, sent_type: str) -> DataFrame:
-    """One row per record: the variant `_raw`, and `_sent`, which is that cast to a struct type.
+def _split_records(pages: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
+    """One row per record: its marked text `_raw`, and what `read` makes of that as `_sent`.
 
-    The `body` stays only with unusable pages. Pages compress so well that even a small file is
-    worth spreading over all cores.
+    Each record is parsed alone, so nothing in it can affect another. The `body` stays only with
+    unusable pages. Pages compress so well that even a small file is worth spreading over all cores.
     """
 
-    def with_fields(result: Column) -> Column:
-        return F.struct(result.alias("_raw"), result.try_cast(sent_type).alias("_sent"))
+    def opened(document: Column) -> Column:
+        results = json_fields.member(document, "results").alias("results")
+        return F.when(json_fields.is_one_object(document), F.struct(results))
 
     context = [name for name in pages.columns if name != "body"]
-    document, root = F.col("_document"), json_fields.DOCUMENT_ROOT
-    is_readable = json_fields.is_one_value(document) & json_fields.is_object(document, root)
-    results = F.when(is_readable, json_fields.as_list(document, f"{root}.results"))
+    page = F.explode(F.transform(F.array(json_fields.marked(F.col("body"))), opened))
+    results = F.col("_page.results")
     problem = (
-        F.when(F.col("body").isNull(), NO_BODY)
-        .when(~is_readable, BAD_JSON)
-        .when(F.col("_results").isNull(), NO_RESULTS)
+        F.when(results.startswith("[") | json_fields.is_object(results), None)
+        .when(F.col("body").isNull(), NO_BODY)
+        .when(F.col("_page").isNull(), BAD_JSON)
+        .otherwise(NO_RESULTS)
+    )
+    records = F.transform(
+        F.filter(json_fields.as_list(results), json_fields.is_object),
+        lambda record: F.struct(record.alias("_raw"), read(record).alias("_sent")),
     )
-    records = F.filter(F.transform("_results", with_fields), lambda one: one["_sent"].isNotNull())
     return (
         spread(pages, "page_id")
-        .withColumn("_document", json_fields.parse_document(F.col("body")))
-        .withColumn("_results", results)
+        .withColumn("_page", page)
         .withColumn("page_problem", problem)
-        .withColumn("body", F.when(F.col("_results").isNull(), F.col("body")))
+        .withColumn("body", F.when(F.col("page_problem").isNotNull(), F.col("body")))
         .select("*", F.posexplode_outer(records).alias("_index", "_record"))
         .withColumn("record_pos", F.zeroifnull(F.col("_index") + 1))
         .select(*context, "page_problem", "body", "record_pos", "_record.*")

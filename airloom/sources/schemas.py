@@ -45,13 +45,13 @@ SENSOR_RECORD = f"""
     summary struct<min: double, max: double, avg: double>
 """
 
-# Keys as the source spells them. `locationId` stays a variant, which tells null from absent.
-MEASUREMENT_RECORD = f"""struct<
-    value: string,
-    parameter: struct<name: string, units: string>,
-    period: struct<datetimeFrom: {_MOMENT}>,
-    locationId: variant,
-    location_id: string>
+# Keys as the source spells them. The value may also come as a string that holds a number.
+MEASUREMENT_RECORD = f"""
+    value double,
+    parameter struct<name: string, units: string>,
+    period struct<datetimeFrom: {_MOMENT}>,
+    locationId bigint,
+    location_id bigint
 """
 
 INPUT_TABLES = {

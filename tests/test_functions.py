@@ -76,8 +76,8 @@ def test_times_do_not_depend_on_the_session_time_zone(strained):
 
     two_hours = dt.timedelta(hours=2)
     assert parsed(times.parse_wall_clock) == [clock + fraction, clock, clock]
-    assert parsed(times.parse_instant) == [instant + fraction - two_hours, instant, instant]
-    assert [d.day for d in parsed(lambda x: times.utc_date(times.parse_instant(x)))] == [30, 1, 1]
+    assert parsed(times.parse_instant) == [instant + fraction - two_hours, instant, None]
+    assert parsed(lambda x: F.day(times.utc_date(times.parse_instant(x)))) == [30, 1, None]
 
 
 @pytest.mark.parametrize("parse", [times.parse_instant, times.parse_wall_clock])

@@ -1,6 +1,11 @@
 """Reading and keeping landed pages. The damaged bodies and records are made up for the tests."""
 
 import datetime as dt
+import json
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from airloom.sources import pages
 from airloom.sources.landing import read_page_files
@@ -56,6 +61,47 @@ def test_a_damaged_field_affects_nothing_else(spark):
     assert '"amount":1' in parsed[0].raw_content
 
 
+ODDITIES = {
+    "repeated key": '{"x": 1, "x": 2}',
+    "long number": "7" * 1200,
+    "deep nesting": '[{"a]":' * 20_000 + "0" + "}]" * 20_000,
+    "long string": json.dumps("s" * 21_000_000),
+    "long key": json.dumps({"k" * 60_000: 1}),
+    "quoted object": json.dumps('{"value": 1}'),
+}
+
+
+@pytest.mark.parametrize("name", ODDITIES)
+def test_valid_but_odd_json_costs_no_other_field_or_record(spark, name):
+    records = [sent_measurement(1, 1, extra="?"), sent_measurement(2, "?"), sent_measurement(3, 3)]
+    body = json.dumps({"meta": "?", "results": records}).replace('"?"', ODDITIES[name])
+    parsed = pages.parse_measurement_pages(landed(spark, [body, body[:-1]])).drop("raw_content")
+    assert [(row.value, row.parameter, row.problem) for row in in_order(parsed)] == [
+        (1.0, "o3", None),
+        (None, "o3", "bad_value"),
+        (3.0, "o3", None),
+        (None, None, "bad_json"),
+    ]
+
+
+def test_the_last_of_a_repeated_key_counts_and_a_time_needs_an_offset(spark):
+    naive = sent_measurement(1, 1, period={"datetimeFrom": {"utc": "2025-11-05T23:00:00"}})
+    twice = json.dumps(sent_measurement(1, 1))[:-1] + ', "valu\\u0065": 2}'
+    body = f'{{"results": 0, "results": [{twice}, {json.dumps(twice)}, {json.dumps(naive)}]}}'
+    parsed = in_order(pages.parse_measurement_pages(landed(spark, [body])))
+    assert [(row.value, row.problem) for row in parsed] == [(2.0, None), (1.0, "bad_time")]
+    assert json.loads(parsed[1].raw_content) == naive
+
+
+def test_fields_of_the_wrong_kind_are_null(spark):
+    wrong = {"id": "12", "name": {"a": 1}, "locality": 5, "isMobile": "yes", "distance": "1.5"}
+    right = {"id": 12, "name": '{"a":1}', "locality": "~", "isMobile": False, "distance": 1.5}
+    parsed = pages.parse_station_pages(landed(spark, [answer([wrong, right])], "station"))
+    names = ("id", "name", "locality", "is_mobile", "distance")
+    found = [[row.record[name] for name in names] for row in in_order(parsed)]
+    assert found == [[None] * 5, list(right.values())]
+
+
 def test_station_records_take_the_declared_shape(spark):
     sent = {"licenses": {"id": 5, "dateFrom": "x"}, "sensors": None, "country": "IT", "id": 2**40}
     bodies = [answer(sent), answer([{"id": 1.5, "isMobile": True}])]
@@ -76,6 +122,18 @@ def test_landing_keeps_bodies_exactly_and_once(spark, warehouse):
     assert warehouse.landing.pages("station").count() == 0
 
 
+def test_landing_keeps_a_huge_body_and_refuses_a_damaged_file(spark, warehouse):
+    huge = landed(spark, ["é" * 21_000_000])
+    for _ in range(2):
+        warehouse.landing.add(measurement=huge)
+    kept = warehouse.landing.pages("measurement")
+    assert kept.select("page_id", F.md5("body")).collect() == [(0, huge.select(F.md5("body")).first()[0])]
+    folder = Path(kept.inputFiles()[0].removeprefix("file:")).parent
+    (folder / "damaged.json").write_text('{"page_id": 1, "bo')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warehouse.landing.read().select("page_id").collect()
+
+
 def test_page_files_are_named_by_their_paths(spark, tmp_path):
     (tmp_path / "42").mkdir()
     (tmp_path / "42" / "9.json").write_text(answer([]))
