@@ -13,10 +13,10 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.forecast import scoring, training
+from airloom.forecast import cycle, scoring, training
 from airloom.forecast.examples import Examples
 from airloom.forecast.store import ModelStore
-from airloom.plans import comparison, conditions, refresh
+from airloom.plans import comparison, conditions, refresh, serving, validation
 from airloom.plans.incremental import RunningDailySummary
 from airloom.plans.network import Network
 from airloom.reports import REPORTS, store_report
@@ -67,9 +67,23 @@ def _land(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Load the landed pages, then rebuild the enriched table and the daily summary."""
-    pages = {f"{kind}_pages": warehouse.landing.pages(kind, options.since) for kind in REQUESTED_ID}
-    refresh.refresh(warehouse, **pages, date_from=options.date_from, date_to=options.date_to)
+    """Load the newly landed pages, then rebuild the enriched table and the summaries."""
+    if options.since or options.date_from or options.date_to:
+        pages = (warehouse.landing.pages(kind, options.since) for kind in REQUESTED_ID)
+        refresh.refresh(warehouse, *pages, options.date_from, options.date_to)
+    else:
+        refresh.refresh_from_landing(warehouse)
+
+
+def _daily(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Refresh from one date's landed pages, retrain, and log every station's forecast."""
+    pages = (warehouse.landing.pages(kind, options.date) for kind in REQUESTED_ID)
+    cycle.run_day(warehouse, options.date, *pages)
+
+
+def _validate(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Store the plausible readings in one unit, and quarantine the others."""
+    validation.store_validated(warehouse, Network.from_warehouse(warehouse))
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -80,19 +94,21 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _conditions(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Print a station's latest reading with its index and health advice."""
-    network = Network.from_warehouse(warehouse)
-    _print_rows(conditions.conditions_at(network, options.station, options.id, options.at))
+    if options.at:
+        network = Network.from_warehouse(warehouse)
+        _print_rows(conditions.conditions_at(network, options.station, options.id, options.at))
+    else:
+        _print_rows(serving.conditions_now(warehouse, options.station, options.id))
 
 
 def _compare(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Print statistics of some stations, from the most polluted to the cleanest."""
-    network = Network.from_warehouse(warehouse)
-    _print_rows(comparison.compare(network, options.stations, options.hours, options.at))
+    _print_rows(serving.compare_now(warehouse, options.stations, options.hours, options.at))
 
 
 def _train(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Train an ozone forecast and put it into production."""
-    examples = Examples.of_ozone(_chosen_stations(warehouse, options))
+    examples = Examples.of_enriched(_chosen_readings(warehouse, options))
     if not training.train(examples, ModelStore(warehouse), training.FITTERS[options.model]):
         raise SystemExit("no station has enough ozone readings to train on")
 
@@ -111,12 +127,13 @@ def _models(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _forecast(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Store every station's ozone forecast and raise alerts, or print one station's forecast."""
-    store = scoring.production_store(warehouse, Network.from_warehouse(warehouse))
-    predicted = scoring.forecast_stations(_chosen_stations(warehouse, options), store)
+    store = ModelStore(warehouse)
+    if not store.production():
+        training.train(Examples.of_enriched(warehouse.enriched_measurements.read()), store)
     if options.station:
-        _print_rows(predicted)
+        _print_rows(scoring.forecast_from_enriched(_chosen_readings(warehouse, options), store))
     else:
-        scoring.raise_alerts(warehouse, warehouse.overwrite(warehouse.forecasts, predicted))
+        scoring.store_forecasts(warehouse, dt.datetime.now(dt.UTC))
 
 
 def _follow(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -130,9 +147,10 @@ def _follow(warehouse: Warehouse, options: argparse.Namespace) -> None:
     runner.follow(stream, running, options.every).awaitTermination()
 
 
-def _chosen_stations(warehouse: Warehouse, options: argparse.Namespace) -> Network:
-    network = Network.from_warehouse(warehouse)
-    return network.only_stations(F.col("name") == options.station) if options.station else network
+def _chosen_readings(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    enriched = warehouse.enriched_measurements.read()
+    is_chosen = F.col("location_name") == options.station
+    return enriched.where(is_chosen) if options.station else enriched
 
 
 def _print_rows(rows: DataFrame) -> None:
@@ -168,10 +186,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--json-files", action="store_true", help="read <kind>/<requested id>/<page id>.json")
 
     option = command("refresh", _refresh)
-    option("--since", **date, help="load only the pages that were fetched on or after this date")
+    option("--since", **date, help="load all pages that were fetched on or after this date")
     option("--date-from", **date, help="first UTC date to load; without dates, the last week")
     option("--date-to", **date, help="last UTC date to load")
 
+    option = command("daily", _daily)
+    option("date", **date, help="the UTC date on which the pages were fetched")
+
+    command("validate", _validate)
+
     option = command("report", _report)
     option("names", nargs="+", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
 

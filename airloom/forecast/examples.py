@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airloom.functions.air_index import is_ozone
 from airloom.functions.numbers import correlation, floor_div
 from airloom.operators.row_windows import slice_columns, with_position
-from airloom.plans.enrich import sensor_details
+from airloom.plans.enrich import SENSOR_DETAILS, sensor_details
 from airloom.plans.features import (
     LAG_ROWS,
     MODEL_INPUTS,
@@ -17,9 +17,17 @@ from airloom.plans.features import (
     ROW_KEY,
     TARGET,
     add_calendar,
+    enriched_with_features,
     with_features,
 )
-from airloom.plans.network import POLLUTANT, SERIES, SERIES_ORDER, Network
+from airloom.plans.network import (
+    POLLUTANT,
+    READING_COLUMNS,
+    SERIES,
+    SERIES_ORDER,
+    STATION_DETAILS,
+    Network,
+)
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 TRAIN_PERCENT, VALIDATION_PERCENT = 70, 15
@@ -39,6 +47,12 @@ class Examples:
         """The ozone examples of all stations."""
         return cls(split_by_time(complete_rows(network, is_ozone()), TRAINING_COLUMNS))
 
+    @classmethod
+    def of_enriched(cls, enriched: DataFrame) -> "Examples":
+        """The ozone examples in the rows of the enriched table."""
+        ozone = enriched.where(is_ozone()).select(*READING_COLUMNS, _is_described(enriched))
+        return cls(split_by_time(_completed(enriched_with_features(ozone)), TRAINING_COLUMNS))
+
     @cached_property
     def counts(self) -> dict[str, int]:
         """The number of examples in each split."""
@@ -49,10 +63,11 @@ class Examples:
         """The examples of some splits."""
         return self.rows.where(F.col("split").isin(*names))
 
-    def shuffled(self, *names: str, seed: int) -> DataFrame:
+    def shuffled(self, *names: str, seed: int, partitions: int | None = None) -> DataFrame:
         """Like `split`, dealt to partitions and ordered at random, the same for a repeated task."""
         lot = F.xxhash64(*ROW_KEY, F.lit(seed))
-        return self.split(*names).repartition(lot).sortWithinPartitions(lot)
+        layout = (partitions, lot) if partitions else (lot,)
+        return self.split(*names).repartition(*layout).sortWithinPartitions(lot)
 
 
 def complete_rows(network: Network, pollutants: Column | None = None) -> DataFrame:
@@ -62,14 +77,19 @@ def complete_rows(network: Network, pollutants: Column | None = None) -> DataFra
     The station's and sensor's details only travel as one flag that says whether all are known.
     """
     details = sensor_details(network)
+    described = details.select("sensor_id", "location_id", _is_described(details))
+    return _completed(with_features(network, listing=described, pollutants=pollutants))
+
+
+def _is_described(details: DataFrame) -> Column:
     unknown = [
         F.col(name).isNull() | F.isnan(name) if kind == "double" else F.col(name).isNull()
-        for name, kind in details.dtypes
+        for name, kind in details.select(*STATION_DETAILS, *SENSOR_DETAILS).dtypes
     ]
-    described = details.select(
-        "sensor_id", "location_id", (~F.greatest(*unknown)).alias("_is_described")
-    )
-    featured = with_features(network, listing=described, pollutants=pollutants)
+    return (~F.greatest(*unknown)).alias("_is_described")
+
+
+def _completed(featured: DataFrame) -> DataFrame:
     # A row that has these has all the other features too.
     decisive = [*POLLUTANT, "datetime_local", max(LAG_ROWS, key=LAG_ROWS.get), *RATES, TARGET]
     return add_calendar(featured.where("_is_described").dropna(subset=decisive))

@@ -78,19 +78,21 @@ class Fit(NamedTuple):
 class EarlyStopping:
     """Follows the validation loss of a fit that proceeds in steps, and keeps the best state.
 
-    The fit ends after `patience` steps in a row that lower the loss by no more than the fraction
-    `min_gain`.
+    The fit ends `patience` steps after the one with the lowest loss, however small its gain was.
     """
 
     max_steps: int = MAX_STEPS
     patience: int = PATIENCE
-    min_gain: float = 0.0
     losses: list[float] = field(default_factory=list)
     best_step: int = 0
     best_state: Any = None
-    stale_steps: int = 0
     diverged: bool = False
 
+    @property
+    def stale_steps(self) -> int:
+        """The number of steps since the best."""
+        return len(self.losses) - self.best_step
+
     def record(self, loss: float, state: Any) -> None:
         """Note the outcome of a step. A loss that is not finite ends the fit and does not count."""
         if not math.isfinite(loss):
@@ -98,10 +100,6 @@ class EarlyStopping:
             return
         if loss < min(self.losses, default=math.inf):
             self.best_step, self.best_state = len(self.losses) + 1, state
-        if self.losses and loss >= self.losses[-1 - self.stale_steps] * (1 - self.min_gain):
-            self.stale_steps += 1
-        else:
-            self.stale_steps = 0
         self.losses.append(loss)
 
     def is_done(self) -> bool:

@@ -7,6 +7,7 @@ time in memory and can repeat a lost task. The same job also measures the valida
 weights that it starts from.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
@@ -23,11 +24,10 @@ from airloom.forecast.model import MAX_STEPS, PATIENCE, ArrayModel, EarlyStoppin
 from airloom.forecast.scaling import RangeScaler, divisors, fit_with_quantiles
 from airloom.operators.matrices import sum_over_partitions
 from airloom.plans.features import TARGET
-from airloom.sources.scratch import materialize, scratch_scope
 
 # One spike stretches a feature's range so far that its usual values look all alike, and the network
-# would need many epochs to tell them apart. So it sees only the range between these quantiles.
-USUAL_RANGE = (0.001, 0.999)
+# could hardly tell them apart. So the range between these quantiles is spread out for it.
+USUAL_RANGE = (0.05, 0.95)
 
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-7
@@ -35,18 +35,19 @@ _ADAM_EPSILON = 1e-7
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The learning rate is halved after every `plateau_epochs` epochs without progress.
+    """The learning rate is halved after every `plateau_epochs` epochs without a new lowest loss.
 
-    Every epoch is a pass over all examples, so only a gain above `min_gain` counts as progress.
+    The number of partitions follows from `partition_rows`, so that an epoch makes the same progress
+    whatever the session's settings and however many examples there are.
     """
 
     max_epochs: int = MAX_STEPS
     patience: int = PATIENCE
-    min_gain: float = 0.01
     learning_rate: float = 1e-3
     min_learning_rate: float = 1e-7
     plateau_epochs: int = 7
     batch_rows: int = 128
+    partition_rows: int = 25_000
     seed: int = 0
 
 
@@ -63,9 +64,12 @@ class RecurrentModel(ArrayModel):
         return centre + spread * layers.forward(self.weights, self.network_inputs(scaled))[0]
 
     def network_inputs(self, scaled: np.ndarray) -> np.ndarray:
-        """Scaled features as the first layer gets them: their usual range mapped onto -1 to 1."""
+        """Scaled features as the first layer gets them.
+
+        The map is about linear in the usual range and logarithmic beyond, so extremes stay distinct.
+        """
         low, high = self.weights["usual_range"].T
-        return 2 * (scaled.clip(low, high) - low) / divisors(low, high) - 1
+        return np.arcsinh(2 * (scaled - low) / divisors(low, high) - 1)
 
     def network_target(self, target: np.ndarray) -> np.ndarray:
         """A target as the last layer should give it."""
@@ -143,10 +147,11 @@ class _Learner:
 
 def fit_recurrent(examples: Examples, settings: NetworkSettings = DEFAULT_SETTINGS) -> Fit:
     """Train until the validation loss stops falling, and keep the weights of the best epoch."""
-    stopping = EarlyStopping(settings.max_epochs, settings.patience, settings.min_gain)
+    stopping = EarlyStopping(settings.max_epochs, settings.patience)
     rates = []
-    with scratch_scope(examples.rows.sparkSession):
-        rows = materialize(_dealt(examples, settings.seed))
+    # Unlike a written table, a cache keeps its partitions. A lost one is dealt again the same way.
+    rows = _dealt(examples, settings).persist()
+    try:
         learner, _ = _untrained(examples, settings).after_epoch(rows)
         while not stopping.is_done():
             rates.append(learner.settings.learning_rate)
@@ -154,6 +159,8 @@ def fit_recurrent(examples: Examples, settings: NetworkSettings = DEFAULT_SETTIN
             successor, loss = learner.after_epoch(rows)
             stopping.record(loss, learner.model())
             learner = successor
+    finally:
+        rows.unpersist()
 
     curves = {"validation_mse": stopping.losses, "learning_rates": rates}
     return Fit(stopping.best(), asdict(settings) | stopping.summary() | curves)
@@ -178,7 +185,7 @@ def _untrained(examples: Examples, settings: NetworkSettings) -> _Learner:
     )
 
 
-def _dealt(examples: Examples, seed: int) -> DataFrame:
+def _dealt(examples: Examples, settings: NetworkSettings) -> DataFrame:
     """In random order: whether a row is learned from, whether it judges, its target and features.
 
     The validation examples judge, or the train examples if there are none.
@@ -186,7 +193,8 @@ def _dealt(examples: Examples, seed: int) -> DataFrame:
     split = F.col("split")
     judges = split == (VALIDATION if examples.counts[VALIDATION] else TRAIN)
     roles = (split == TRAIN).alias("_learned_from"), judges.alias("_judges")
-    shuffled = examples.shuffled(TRAIN, VALIDATION, seed=seed)
+    partitions = math.ceil(examples.counts[TRAIN] / settings.partition_rows)
+    shuffled = examples.shuffled(TRAIN, VALIDATION, seed=settings.seed, partitions=partitions)
     return shuffled.select(*roles, TARGET, *examples.features)
 
 

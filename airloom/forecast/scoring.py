@@ -1,5 +1,7 @@
 """Daily scoring: each station's coming ozone maximum from the production model, and alerts."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from airloom.forecast.store import ModelStore
 from airloom.forecast.training import train
 from airloom.functions.air_index import ALERT_ABOVE, index_category, is_ozone
 from airloom.functions.times import utc_date
-from airloom.plans.features import latest_inputs
+from airloom.plans.features import latest_inputs, recent_station_readings
 from airloom.plans.network import Network
 from airloom.sources.scratch import materialize, scratch_scope
 from airloom.sources.tables import Log
@@ -23,7 +25,7 @@ INTERVAL_FACTOR = 1.96
 _ALERT_SCHEMA = f"""
     location_id bigint, location_name string, datetime_utc timestamp_ltz,
     value double, current_category string, {FORECAST_COLUMN} double, predicted_category string,
-    is_advance_warning boolean
+    is_advance_warning boolean, model_version int, predicted_at timestamp_ltz
 """
 
 
@@ -43,7 +45,7 @@ def interval(prediction: Column, half_width: Column | float) -> tuple[Column, Co
 
 def latest_ozone_inputs(network: Network) -> DataFrame:
     """The model inputs of each station whose last ozone reading has them all."""
-    return latest_inputs(network.station_readings().where(is_ozone())).where("is_complete")
+    return latest_inputs(recent_station_readings(network, is_ozone())).where("is_complete")
 
 
 def add_forecast(inputs: DataFrame, model: Model | None) -> DataFrame:
@@ -64,8 +66,34 @@ def add_production_forecast(inputs: DataFrame, store: ModelStore) -> DataFrame:
 
 def forecast_stations(network: Network, store: ModelStore) -> DataFrame:
     """Each station's forecast with its interval; no rows without a production model."""
-    scored = add_production_forecast(latest_ozone_inputs(network), store)
-    return scored.join(network.station_details("location_name"), "location_id").select(
+    return _named_forecasts(latest_ozone_inputs(network), network.station_details("location_name"), store)
+
+
+def forecast_from_enriched(enriched: DataFrame, store: ModelStore) -> DataFrame:
+    """Like `forecast_stations`, from the rows of the enriched table."""
+    ozone = enriched.where(is_ozone() & F.col("location_id").isNotNull())
+    names = ozone.select("location_id", "location_name").distinct()
+    return _named_forecasts(latest_inputs(ozone).where("is_complete"), names, store)
+
+
+def store_forecasts(warehouse: Warehouse, made_at: dt.datetime) -> DataFrame:
+    """Forecast from the enriched table, store that with its origin, and raise the alerts."""
+    store = ModelStore(warehouse)
+    forecasts = forecast_from_enriched(warehouse.enriched_measurements.read(), store)
+    stored = warehouse.overwrite(warehouse.forecasts, _with_origin(forecasts, store, made_at))
+    raise_alerts(warehouse, stored, made_at)
+    return stored
+
+
+def _with_origin(forecasts: DataFrame, store: ModelStore, made_at: dt.datetime) -> DataFrame:
+    version = store.production()
+    number = F.lit(version and version.number).cast("int")
+    return forecasts.withColumns({"model_version": number, "predicted_at": F.lit(made_at)})
+
+
+def _named_forecasts(inputs: DataFrame, names: DataFrame, store: ModelStore) -> DataFrame:
+    scored = add_production_forecast(inputs, store)
+    return scored.join(names, "location_id").select(
         "location_id",
         "location_name",
         "datetime_utc",
@@ -103,10 +131,17 @@ def alert_log(warehouse: Warehouse) -> Log:
     return warehouse.log(FORECAST, "alerts", _ALERT_SCHEMA, utc_date("datetime_utc"))
 
 
-def raise_alerts(warehouse: Warehouse, forecasts: DataFrame) -> DataFrame:
-    """Rate forecasts and store the alerts among them that are new. Returns all rated forecasts."""
+def raise_alerts(
+    warehouse: Warehouse, forecasts: DataFrame, made_at: dt.datetime | None = None
+) -> DataFrame:
+    """Rate the production model's forecasts, by default made now, and store the new alerts.
+
+    Returns all rated forecasts.
+    """
     rated = materialize(rate_forecasts(forecasts))
-    alert_log(warehouse).append_new(rated.where("is_alert"), ["location_id", "datetime_utc"])
+    made_at = made_at or dt.datetime.now(dt.UTC)
+    alerts = _with_origin(rated.where("is_alert"), ModelStore(warehouse), made_at)
+    alert_log(warehouse).append_new(alerts, ["location_id", "datetime_utc"])
     return rated
 
 

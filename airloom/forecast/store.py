@@ -63,6 +63,11 @@ class ModelStore:
         """All versions, oldest first."""
         return [self._version(number + 1) for number in range(self._versions.last_number())]
 
+    def newest(self) -> ModelVersion | None:
+        """The version that was saved last, if there is one."""
+        number = self._versions.last_number()
+        return self._version(number) if number else None
+
     def production(self) -> ModelVersion | None:
         """The version in production, if there is one."""
         number = self._last_promotion()["version"]

@@ -6,14 +6,14 @@ another cell, all of which are running aggregates.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airloom.functions.numbers import floor_div
 from airloom.functions.times import DAY, HOUR
 from airloom.operators.frames import before_here, up_to_here
-from airloom.operators.slicing import Slicing
+from airloom.operators.slicing import WIDTH, Slicing
 from airloom.sources.scratch import materialize
 
 # A reading is also placed this much later, where it is known under the given name.
@@ -64,9 +64,10 @@ def _align_echoes(readings: DataFrame, slicing: Slicing, whole_cells: DataFrame)
         for name, delay in _ECHOES.items()
     )
     return (
-        readings.withColumn("_delay", F.explode(F.lit(list(_ECHOES.values()))))
+        slicing.with_width(readings, at_most=DAY)
+        .withColumn("_delay", F.explode(F.lit(list(_ECHOES.values()))))
         .withColumn("_at", slicing.axis + F.col("_delay"))
-        .withColumn("_cell", replace(slicing, axis=F.col("_at")).cell(at_most=DAY))
+        .withColumn("_cell", floor_div(F.col("_at"), F.col(WIDTH)))
         .repartition(key, "_cell")
         .groupBy(key, "_cell", "_at")
         .agg(*values)
@@ -77,9 +78,11 @@ def _align_echoes(readings: DataFrame, slicing: Slicing, whole_cells: DataFrame)
 
 def _whole_cells(readings: DataFrame, slicing: Slicing) -> DataFrame:
     """For each cell shorter than a day, the totals of the cells less than a day away from it."""
-    width, cell = slicing.width(at_most=DAY), slicing.cell(at_most=DAY)
+    width = F.col(WIDTH)
+    cell = floor_div(slicing.axis, width)
     cells = (
-        readings.where(slicing.is_hot() & (width < DAY))
+        slicing.with_width(readings)
+        .where(width < DAY)
         .groupBy(slicing.key, cell.alias("_cell"), (cell * width).alias("_start"))
         .agg(F.count("*").alias("count"), F.sum("value").alias("sum"), F.max("value").alias("max"))
     )

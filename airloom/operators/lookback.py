@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.numbers import floor_div
 from airloom.functions.times import HOUR
-from airloom.operators.slicing import Slicing
+from airloom.operators.slicing import WIDTH, Slicing
 from airloom.sources.scratch import materialize
 
 _FAN_OUT = 16
@@ -34,10 +34,11 @@ def lookback_statistics(
     spans = periods.withColumn("_since", F.col("until") - F.col("hours") * HOUR)
     blocks = _whole_blocks(points, spans, slicing, max_hours * HOUR)
     pieces = _ragged_ends(points, spans, slicing).unionByName(blocks)
-    return _combine(pieces.select(key, "until", "hours", "piece.*"), [key, "until", "hours"])
+    return pool_pieces(pieces.select(key, "until", "hours", "piece.*"), [key, "until", "hours"])
 
 
-def _piece(frame: WindowSpec | None = None) -> Column:
+def piece_statistics(frame: WindowSpec | None = None) -> Column:
+    """A struct of aggregates of `value`, whose fields `pool_pieces` can combine."""
     aggregates = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
     return F.struct(
         *(
@@ -52,20 +53,20 @@ def _ragged_ends(points: DataFrame, spans: DataFrame, slicing: Slicing) -> DataF
 
     A period of no hours has one piece instead, which is its instant.
     """
-    cell, both_ends = slicing.cell(at_most=HOUR), F.array_distinct(F.array("_since", "until"))
-    ends = spans.withColumn("_at", F.explode(both_ends)).withColumn("_cell", cell)
+    both_ends = F.array_distinct(F.array("_since", "until"))
+    ends = slicing.with_cell(spans.withColumn("_at", F.explode(both_ends)), "_cell", HOUR)
     in_cell = Window.partitionBy(slicing.key, "_cell")
 
     def running(order: Column) -> Column:
-        return _piece(in_cell.orderBy(order).rangeBetween(Window.unboundedPreceding, 0))
+        return piece_statistics(in_cell.orderBy(order).rangeBetween(Window.unboundedPreceding, 0))
 
     piece = (
-        F.when(F.col("hours") == 0, _piece(Window.partitionBy(slicing.key, "_cell", "_at")))
+        F.when(F.col("hours") == 0, piece_statistics(Window.partitionBy(slicing.key, "_cell", "_at")))
         .when(F.col("_at") == F.col("until"), running(F.asc("_at")))
         .otherwise(running(F.desc("_at")))
     )
     return (
-        points.withColumn("_cell", cell)
+        slicing.with_cell(points, "_cell", HOUR)
         .join(ends, [slicing.key, "_cell"], "left_semi")
         .unionByName(ends, allowMissingColumns=True)
         .select(slicing.key, "until", "hours", piece.alias("piece"))
@@ -79,24 +80,24 @@ def _whole_blocks(points: DataFrame, spans: DataFrame, slicing: Slicing, longest
     Of each size these are the blocks between the two ends that share a parent with one of them;
     the rest is covered by larger blocks.
     """
-    key, width, size = slicing.key, slicing.width(at_most=HOUR), F.col("_size")
-    most_cells = longest // min([HOUR, *slicing.widths.values()])
+    key, size = slicing.key, F.col("_size")
+    most_cells = longest // slicing.narrowest(at_most=HOUR)
     sizes = [1]
     while sizes[-1] * _FAN_OUT < most_cells:
         sizes.append(sizes[-1] * _FAN_OUT)
 
     def for_each_size(rows: DataFrame) -> DataFrame:
-        sized = rows.withColumn("_width", width).withColumn("_size", F.explode(F.lit(sizes)))
-        return sized.where(size < floor_div(F.lit(longest), F.col("_width")))
+        sized = slicing.with_width(rows, HOUR).withColumn("_size", F.explode(F.lit(sizes)))
+        return sized.where(size < floor_div(F.lit(longest), F.col(WIDTH)))
 
     def block_at(instant: str) -> Column:
-        return floor_div(F.col(instant), F.col("_width") * size)
+        return floor_div(F.col(instant), F.col(WIDTH) * size)
 
     first, last, block = F.col("_first"), F.col("_last"), F.col("_block")
     blocks = (
         for_each_size(points)
         .groupBy(key, "_size", block_at("_at").alias("_block"))
-        .agg(_piece().alias("piece"))
+        .agg(piece_statistics().alias("piece"))
         .withColumn("_parent", floor_div(block, _FAN_OUT))
     )
     parents = F.array_distinct(F.array(floor_div(first, _FAN_OUT), floor_div(last, _FAN_OUT)))
@@ -111,7 +112,7 @@ def _whole_blocks(points: DataFrame, spans: DataFrame, slicing: Slicing, longest
     )
 
 
-def _combine(pieces: DataFrame, period: list[str]) -> DataFrame:
+def pool_pieces(pieces: DataFrame, period: list[str]) -> DataFrame:
     """Pool pieces around their common mean, which avoids the cancellation in sums of squares."""
     n, whole = F.col("n"), Window.partitionBy(*period)
     common_mean = F.sum(n * F.col("mean")).over(whole) / F.sum(n).over(whole)

@@ -81,13 +81,13 @@ def summarize_with_quantiles(
         for name, at in positions.items()
     )
     groups = (
-        rows.where(~slicing.is_hot())
+        slicing.ordinary(rows)
         .withColumns({"_rank": F.row_number().over(ordered), "_total": F.count("*").over(whole)})
         .groupBy(*keys)
         .agg(*totals, *picks)
     )
-    if slicing.widths:
-        hot = materialize(rows.where(slicing.is_hot()).select(*keys, value))
+    if slicing.has_hot_keys():
+        hot = materialize(slicing.hot(rows).select(*keys, value))
         picked = order_statistics(hot, keys, value, positions)
         groups = groups.unionByName(join_groups(hot.groupBy(*keys).agg(*totals), picked, keys))
     interpolated = {name: _interpolate(name, fraction) for name, fraction in quantiles.items()}

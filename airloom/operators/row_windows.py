@@ -35,11 +35,11 @@ def over_rows(
     afterwards, so the rows are still shuffled only once. `series` must include the slicing's key
     and `order` must begin with its axis.
     """
-    if not slicing.widths:
+    if not slicing.has_hot_keys():
         return step(rows, Window.partitionBy(*series).orderBy(*order))
 
-    rows = rows.withColumn("_cell", slicing.cell())
-    cells = rows.where(slicing.is_hot()).groupBy(*series, "_cell").count()
+    rows = slicing.with_cell(rows, "_cell")
+    cells = rows.dropna(subset="_cell").groupBy(*series, "_cell").count()
     routes = materialize(_route_cells(cells, series, slicing.slice_rows, preceding, following))
     return (
         join_groups(rows, routes, [*series, "_cell"], "left")

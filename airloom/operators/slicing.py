@@ -2,29 +2,29 @@
 
 A window sends all rows of a key to one task, and adaptive execution cannot split them. Operators
 that follow a key through time therefore partition by key and cell. A count of one column finds the
-keys that need this, and a look at their rows how fast they report. All other keys stay whole.
+keys that need this, and a look at their rows how fast they report. All other keys stay whole. The
+hot keys are a stored table that rows are joined with, so no plan grows with their number.
 
 A slicing only spreads the work: every operator gives the same result with any slicing. It can
 therefore be measured on the raw rows, before they are validated, merged or joined.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.numbers import floor_div
 from airloom.functions.times import DAY, HOUR, MINUTE, SECOND
+from airloom.sources.scratch import materialize
 
-# A key is hot if it has more rows than this, which is about a second of work for a task.
+# A hot key has more rows than this, which is about a second of work for a task.
 HOT_ROWS_SETTING = "spark.airloom.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
-# Slices grow once the hot keys would fill more than this many. It is also the greatest number of
-# hot keys: any further key holds less than one part in this many of the rows.
-MAX_SLICES = 20_000
+# It also has more than this share of the rows that an average partition gets.
+HOT_SHARE_OF_PARTITION = 1 / 8
+
 MIN_SLICES_PER_KEY = 4
 CELLS_PER_SLICE = 8
 
@@ -37,102 +37,118 @@ CELL_WIDTHS = (
     *(count * DAY for count in (1, 4, 16, 64)),
 )
 
+WIDTH = "_width"
+
 
 def hot_rows(spark: SparkSession) -> int:
-    """The most rows that one task should get of any key."""
+    """The number of rows up to which a key is never split."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def hot_keys(counts: DataFrame, key: str) -> list[int]:
-    """The keys whose `count`s add up to more rows than one task should get."""
-    totals = counts.dropna(subset=key).groupBy(key).agg(F.sum("count").alias("count"))
-    hot = totals.where(F.col("count") > hot_rows(counts.sparkSession))
-    return [row[key] for row in hot.orderBy(F.desc("count"), key).limit(MAX_SLICES).collect()]
+def look_up(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
+    """Join rows with a short list of keys, which Spark broadcasts if its size allows.
 
+    Otherwise the next window must not reuse the join's shuffle, in which a hot key is one partition.
+    So the join is on the key's complement, and adaptive execution is free to split it.
+    """
+    complements = listed.withColumn("_complement", F.bitwise_not(key)).drop(key)
+    return rows.join(complements, F.bitwise_not(key) == F.col("_complement"), how).drop("_complement")
 
-def key_activity(rows: DataFrame, key: str, axis: Column) -> DataFrame:
-    """Each key's `count`, and its `density` on its busiest day in rows per unit of the axis.
 
-    Both are estimates that leave out repeats, since no cut can part rows at the same position.
-    """
-    days = rows.groupBy(key, floor_div(axis, DAY)).agg(
-        F.approx_count_distinct(axis, rsd=0.1).alias("count"),
-        (F.max(axis) - F.min(axis) + 1).alias("span"),
-    )
-    overfills_cell = F.col("count") * CELLS_PER_SLICE > _min_slice_rows(rows.sparkSession)
-    density = F.col("count") / F.when(overfills_cell, F.col("span")).otherwise(DAY)
-    return days.groupBy(key).agg(F.sum("count").alias("count"), F.max(density).alias("density"))
+@dataclass(frozen=True)
+class HotKeys:
+    """A stored table of the keys that need splitting, and how many rows a slice should get."""
 
+    keys: DataFrame
+    slice_rows: int
 
-def among(column: str, ids: Iterable[int]) -> Column:
-    """Like `isin` for integers, but built in one call to the JVM however many there are."""
-    listed = ", ".join(f"{int(number)}L" for number in ids)
-    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+    @classmethod
+    def find(cls, counts: DataFrame, key: str) -> "HotKeys | None":
+        """The keys whose `count`s add up to too many rows for one task, if there are any."""
+        spark, count = counts.sparkSession, F.col("count")
+        totals = counts.dropna(subset=key).groupBy(key).agg(F.sum(count).alias("count"))
+        all_rows, most = totals.agg(F.zeroifnull(F.sum(count)), F.zeroifnull(F.max(count))).first()
+        per_partition = all_rows / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        limit = max(hot_rows(spark), int(per_partition * HOT_SHARE_OF_PARTITION))
+        if most <= limit:
+            return None
+        keys = materialize(totals.where(count > limit).select(key))
+        return cls(keys, max(1, limit // MIN_SLICES_PER_KEY))
+
+    def density(self, rows: DataFrame, key: str, axis: Column) -> DataFrame:
+        """Each key's `density` on its busiest day, in rows per unit of the axis.
+
+        It is an estimate that leaves out repeats, since no cut can part rows at the same position.
+        """
+        days = rows.groupBy(key, floor_div(axis, DAY)).agg(
+            F.approx_count_distinct(axis, rsd=0.1).alias("count"),
+            (F.max(axis) - F.min(axis) + 1).alias("span"),
+        )
+        overfills_cell = F.col("count") * CELLS_PER_SLICE > self.slice_rows
+        density = F.col("count") / F.when(overfills_cell, F.col("span")).otherwise(DAY)
+        return days.groupBy(key).agg(F.max(density).alias("density"))
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """The width of the cells of every hot key.
+    """The table of `widths` of the cells of the hot keys; there is none if no key is hot.
 
     `key` names an integer column without nulls and `axis` is an integer that orders its rows,
-    usually microseconds. `source_filter` is any further condition that all rows of hot keys meet;
-    it lets Spark skip the others in the scan when the key itself only comes from a join.
+    usually microseconds. Where the key itself only comes from a join, `sources` lists the ids
+    before that join that all rows of hot keys have.
     """
 
     key: str
     axis: Column
-    widths: Mapping[int, int] = field(default_factory=dict)
+    widths: DataFrame | None = None
     slice_rows: int = DEFAULT_HOT_ROWS
-    source_filter: Column | None = None
+    sources: DataFrame | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, axis: Column) -> "Slicing":
         """Find the hot keys of some rows, and cells that suit them."""
-        return cls.of_keys(hot_keys(rows.groupBy(key).count(), key), rows, key, axis)
-
-    @classmethod
-    def of_keys(cls, hot: Collection[int], rows: DataFrame, key: str, axis: Column) -> "Slicing":
-        """Find cells that suit the rows of some `hot` keys."""
+        hot = HotKeys.find(rows.groupBy(key).count(), key)
         if not hot:
             return cls(key, axis)
-        return cls.from_activity(key_activity(rows.where(among(key, hot)), key, axis), key, axis)
+        return cls.of(hot, hot.density(look_up(rows, hot.keys, key, "semi"), key, axis), axis, hot.keys)
 
     @classmethod
-    def from_activity(cls, activity: DataFrame, key: str, axis: Column) -> "Slicing":
-        """Choose cells from the `key_activity` of `hot_keys`; several rows of one key add up."""
-        hot = activity.groupBy(key).agg(F.sum("count"), F.sum("density")).collect()
-        all_rows = sum(rows for _, rows, _ in hot)
-        slice_rows = max(_min_slice_rows(activity.sparkSession), all_rows // MAX_SLICES)
-        cell_rows = slice_rows / CELLS_PER_SLICE
-        widths = {hot_key: _widest_within(cell_rows / density) for hot_key, _, density in hot}
-        return cls(key, axis, widths, slice_rows)
-
-    def is_hot(self) -> Column:
-        """Whether a row belongs to a hot key."""
-        hot = among(self.key, self.widths)
-        return hot if self.source_filter is None else hot & self.source_filter
-
-    def may_be_hot(self) -> Column:
-        """A test that needs no join, and that at least the rows of all hot keys pass."""
-        return self.is_hot() if self.source_filter is None else self.source_filter
-
-    def width(self, at_most: int | None = None) -> Column:
-        """The cell width of a row's key. Keys that stay whole have `at_most`, by default null."""
-        keys_by_width = defaultdict(list)
-        for key, width in self.widths.items():
-            if at_most is None or width < at_most:
-                keys_by_width[width].append(key)
-        choices = (F.when(among(self.key, keys), width) for width, keys in keys_by_width.items())
-        return F.coalesce(*choices, F.lit(at_most).cast("bigint"))
-
-    def cell(self, at_most: int | None = None) -> Column:
-        """The number of a row's cell, rising along the axis; null where `width` is null."""
-        return floor_div(self.axis, self.width(at_most))
-
-
-def _min_slice_rows(spark: SparkSession) -> int:
-    return max(1, hot_rows(spark) // MIN_SLICES_PER_KEY)
-
-
-def _widest_within(ideal: float) -> int:
-    return max((width for width in CELL_WIDTHS if width <= ideal), default=CELL_WIDTHS[0])
+    def of(cls, hot: HotKeys, density: DataFrame, axis: Column, sources: DataFrame) -> "Slicing":
+        """Choose cells from the `density` of hot keys; several rows of one key add up."""
+        (key,) = hot.keys.columns
+        ideal = F.try_divide(F.lit(hot.slice_rows / CELLS_PER_SLICE), F.sum("density"))
+        choices = F.lit(list(CELL_WIDTHS))
+        fitting = F.filter(choices, lambda width: width <= F.greatest("_ideal", choices[0]))
+        ideals = density.join(hot.keys, key, "semi").groupBy(key).agg(ideal.alias("_ideal"))
+        widths = materialize(ideals.select(key, F.array_max(fitting).alias(WIDTH)))
+        return cls(key, axis, widths, hot.slice_rows, sources)
+
+    def has_hot_keys(self) -> bool:
+        """Whether any key is cut."""
+        return self.widths is not None
+
+    def hot(self, rows: DataFrame) -> DataFrame:
+        """The rows of hot keys."""
+        return look_up(rows, self.widths, self.key, "semi") if self.has_hot_keys() else rows.limit(0)
+
+    def ordinary(self, rows: DataFrame) -> DataFrame:
+        """The rows of the keys that stay whole."""
+        return look_up(rows, self.widths, self.key, "anti") if self.has_hot_keys() else rows
+
+    def narrowest(self, at_most: int) -> int:
+        """The least width that `with_width` gives."""
+        least = self.widths.agg(F.min(WIDTH)).first()[0] if self.has_hot_keys() else None
+        return min(least or at_most, at_most)
+
+    def with_width(self, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Add each key's cell `WIDTH`. Keys that stay whole have `at_most`, by default null."""
+        limit = F.lit(at_most).cast("bigint")
+        if not self.has_hot_keys():
+            return rows.withColumn(WIDTH, limit)
+        joined = look_up(rows, self.widths, self.key, "left")
+        return joined.select(*rows.columns, F.least(WIDTH, limit).alias(WIDTH))
+
+    def with_cell(self, rows: DataFrame, name: str, at_most: int | None = None) -> DataFrame:
+        """Add the number of each row's cell, rising along the axis; null where its width is."""
+        cell = floor_div(self.axis, F.col(WIDTH))
+        return self.with_width(rows, at_most).withColumn(name, cell).drop(WIDTH)

@@ -22,22 +22,24 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     """The merged rows, each with the `action` that led to it.
 
     A source row replaces the whole target row of its key, nulls too, or is inserted. Each side
-    must hold a key at most once. Rows with a null in their key never match, and are salted so
-    that they do not all meet in one task.
+    must hold a key at most once. Rows with a null in their key never match.
+    """
+    return DataFrame.unionByName(*upsert_parts(target, source, keys))
+
+
+def upsert_parts(
+    target: DataFrame, source: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `upsert` that come from the target, and those that come from the source.
+
+    The target is only filtered by the source's keys, so it is not shuffled while those are few.
+    Rows with a null in their key are salted, so that they do not all meet in one task otherwise.
     """
     has_null_key = reduce(or_, (F.col(key).isNull() for key in keys))
-    salt = F.when(has_null_key, row_hash(target)).otherwise(0).alias("_salt")
-    others = [name for name in target.columns if name not in keys]
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*keys, salt, F.struct(*others).alias(side))
-
-    old, new = F.col("_old"), F.col("_new")
-    action = F.when(new.isNull(), KEPT).when(old.isNull(), INSERTED).otherwise(UPDATED)
-    return (
-        packed(target, "_old")
-        .join(packed(source, "_new"), [*keys, "_salt"], "full")
-        .select(*keys, F.coalesce(new, old).alias("_row"), action.alias(ACTION))
-        .select(*keys, "_row.*", ACTION)
-        .select(*target.columns, ACTION)
-    )
+    salt = F.when(has_null_key, row_hash(target)).otherwise(0)
+    old, new = (rows.withColumn("_salt", salt) for rows in (target, source))
+    salted = [*keys, "_salt"]
+    kept = with_action(old.join(new.select(*salted), salted, "anti"), KEPT)
+    matched = with_action(old.join(new.select(*salted), salted, "semi").select(*salted), UPDATED)
+    written = new.join(matched, salted, "left").fillna({ACTION: INSERTED})
+    return kept.select(*target.columns, ACTION), written.select(*target.columns, ACTION)

@@ -30,12 +30,7 @@ def answer_comparison_requests(network: Network, requests: DataFrame) -> DataFra
     request through the request.
     """
     names = network.station_names()
-    named = requests.select(
-        "request_id",
-        F.explode(F.array_distinct("locations")).alias("location_name"),
-        F.unix_micros("requested_at").alias("until"),
-        _period_hours().cast("bigint").alias("hours"),
-    )
+    named = asked_names(requests)
     asked = materialize(named.join(names, "location_name").where(F.col("hours") >= 0))
     members = materialize(_members_with_spans(network, names, asked))
 
@@ -48,9 +43,24 @@ def answer_comparison_requests(network: Network, requests: DataFrame) -> DataFra
     slicing = network.group_slicing(members, "name_holder", moments)
 
     statistics = materialize(lookback_statistics(readings, asked, slicing, max_hours))
+    return ranked(asked.join(statistics, _PERIOD))
+
+
+def asked_names(requests: DataFrame) -> DataFrame:
+    """Each request's different names, with its time as `until` and its period in `hours`."""
+    return requests.select(
+        "request_id",
+        F.explode(F.array_distinct("locations")).alias("location_name"),
+        F.unix_micros("requested_at").alias("until"),
+        _period_hours().cast("bigint").alias("hours"),
+    )
+
+
+def ranked(pools: DataFrame) -> DataFrame:
+    """The report's columns, for the names of requests that have their pooled statistics."""
     level = comparable("mean")
     worst_first = Window.partitionBy("request_id").orderBy(level.desc(), "location_name")
-    return asked.join(statistics, _PERIOD).select(
+    return pools.select(
         "request_id",
         "location_name",
         F.col("mean").alias("avg_pollution"),
@@ -107,10 +117,10 @@ def rank_network(network: Network, period_hours: int = DEFAULT_PERIOD_HOURS) ->
         F.col("max_value").alias("peak_pollution"),
     )
     order = [comparable("avg_pollution").desc(), "location_id"]
-    ranked = slice_by_range(materialize(stations), [*POLLUTANT, *order])
-    ranked = with_position(ranked, POLLUTANT, order, "network_rank")
-    ranked = with_position(ranked, [*POLLUTANT, "country_code"], order, "country_rank")
-    return ranked.select(*stations.columns, "network_rank", "country_rank")
+    placed = slice_by_range(materialize(stations), [*POLLUTANT, *order])
+    placed = with_position(placed, POLLUTANT, order, "network_rank")
+    placed = with_position(placed, [*POLLUTANT, "country_code"], order, "country_rank")
+    return placed.select(*stations.columns, "network_rank", "country_rank")
 
 
 def _period_hours() -> Column:

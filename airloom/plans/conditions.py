@@ -1,6 +1,7 @@
 """The current-conditions report: a station's latest reading with its index and health advice."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def answer_condition_requests(network: Network, requests: DataFrame) -> DataFram
     located = answers.withColumn("location_id", F.col("reading.location_id")).join(
         network.station_details(*SHOWN_DETAILS), "location_id"
     )
-    return _present(asked.join(located, moments.columns, "left"))
+    return present(asked.join(located, moments.columns, "left"))
 
 
 def conditions_at(
@@ -87,7 +88,8 @@ def _members(network: Network, names: DataFrame) -> DataFrame:
     return alone.unionByName(pooled.drop("location_name"))
 
 
-def _present(answered: DataFrame) -> DataFrame:
+def present(answered: DataFrame, times: Sequence[str] = ("datetime_local",)) -> DataFrame:
+    """The report's columns, for requests that have their station and their `reading`, if any."""
     status = (
         F.when(~F.col("is_well_formed"), "bad_request")
         .when(F.col("reading").isNull(), "no_data")
@@ -100,7 +102,7 @@ def _present(answered: DataFrame) -> DataFrame:
         "location_name",
         "city",
         "country_code",
-        "reading.datetime_local",
+        *(f"reading.{time}" for time in times),
         F.col("reading.parameter").alias("pollutant"),
         F.col("reading.value").alias("concentration"),
         "reading.unit",

@@ -8,7 +8,7 @@ CATEGORY = """CASE
     WHEN {0} <= 170 THEN 'Unhealthy for Sensitive Groups' WHEN {0} <= 210 THEN 'Unhealthy'
     WHEN {0} <= 400 THEN 'Very Unhealthy' WHEN {0} > 400 THEN 'Hazardous' END"""
 
-_INDEX_COLUMNS = f"""
+INDEX_COLUMNS = f"""
     CASE WHEN value <= 108 THEN 50 / 108 * value
         WHEN value <= 140 THEN 51 + 49 / 32 * (value - 108)
         WHEN value <= 170 THEN 101 + 49 / 30 * (value - 140)
@@ -28,7 +28,7 @@ _INDEX_COLUMNS = f"""
 
 OZONE_AQI = f"""
 WITH {READINGS}
-SELECT sensor_id, datetime_utc, value, {_INDEX_COLUMNS} FROM readings WHERE {IS_OZONE}
+SELECT sensor_id, datetime_utc, value, {INDEX_COLUMNS} FROM readings WHERE {IS_OZONE}
 """
 
 CURRENT_CONDITIONS = f"""
@@ -54,6 +54,6 @@ SELECT q.request_id, CASE
             THEN 'bad_request'
         WHEN value IS NULL THEN 'no_data' ELSE 'ok' END AS status,
     a.location_id, a.location_name, city, country_code, datetime_local, parameter AS pollutant,
-    value AS concentration, unit, {_INDEX_COLUMNS}, latitude, longitude
+    value AS concentration, unit, {INDEX_COLUMNS}, latitude, longitude
 FROM condition_requests q LEFT JOIN answers a ON q.request_id = a.request_id
 """

@@ -10,11 +10,10 @@ watermark and no reading is ever too late.
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.times import utc_date
-from airloom.operators.frames import on_dates_of
 from airloom.plans.network import Network
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import STATE, Warehouse
@@ -41,28 +40,45 @@ class SensorDayDigests:
     """A log of deliveries and the digests made from it.
 
     `digest` gets a network whose measurements are whole sensor-days with their `utc_date`, repeats
-    included, and returns any rows that have the columns of `SENSOR_DAY`.
+    included, and returns any rows that have the columns of `SENSOR_DAY`. Both the log and the
+    digests are filed by day. For the digests, `filed_by` can name another date that they have,
+    with the expression that gives it for a delivery.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, digest: Callable[[Network], DataFrame]):
-        self.log = warehouse.log(STATE, f"{name}_deliveries", _LOG_SCHEMA, F.col("utc_date"))
-        self.table = warehouse.table(STATE, f"{name}_digests", F.col("utc_date"))
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        digest: Callable[[Network], DataFrame],
+        filed_by: tuple[str, Column] | None = None,
+    ):
+        by_sensor, day = ["sensor_id"], F.col("utc_date")
+        self._filed_by = filed_by or ("utc_date", day)
+        self.log = warehouse.log(STATE, f"{name}_deliveries", _LOG_SCHEMA, day, by_sensor)
+        self.table = warehouse.table(STATE, f"{name}_digests", F.col(self._filed_by[0]), by_sensor)
         self._digest = digest
 
     def absorb(self, measurements: DataFrame) -> Touched:
         """Take in measurements. Doing so again, as after a stop, gives the same digests."""
-        dated = measurements.withColumn("utc_date", utc_date("datetime_utc"))
-        days = Network.of(measurements=dated)
-        sensor_days = days.deliveries().select(*SENSOR_DAY).distinct()
+        readings = Network.of(measurements=measurements).readings()
+        deliveries = materialize(readings.withColumn("utc_date", utc_date("datetime_utc")))
+        sensor_days = materialize(deliveries.select(*SENSOR_DAY).distinct())
         has_history = self.log.exists()
-        self.log.append(days.partly_merged())
+        self.log.append(deliveries)
         if has_history:
-            sensor_days = materialize(sensor_days)
-            days = Network.of(measurements=self.deliveries_of(sensor_days))
-        self.table.replace_groups(self._digest(days), sensor_days)
-        return Touched(sensor_days, days.deliveries())
+            deliveries = self.deliveries_of(sensor_days)
+        # Without a `record_id`, rows count as merged already.
+        days = Network.of(measurements=deliveries if has_history else deliveries.drop("record_id"))
+        if self.table.exists():
+            columns = dict.fromkeys([*SENSOR_DAY, self._filed_by[0]])
+            groups = deliveries.withColumn(*self._filed_by).select(*columns).distinct()
+            self.table.replace_groups(self._digest(days), materialize(groups))
+        else:
+            self.table.overwrite(self._digest(days))
+        return Touched(sensor_days, deliveries)
 
     def deliveries_of(self, sensor_days: DataFrame) -> DataFrame:
-        """The logged deliveries of some sensor-days. Files of other dates are skipped."""
-        days = self.log.read(near=sensor_days).where(on_dates_of(sensor_days, "utc_date"))
+        """The logged deliveries of some sensor-days. Other dates and far-off sensors are skipped."""
+        span = sensor_days.agg(F.min("sensor_id"), F.max("sensor_id")).first()
+        days = self.log.read(near=sensor_days).where(F.col("sensor_id").between(*span))
         return materialize(days.join(sensor_days, list(SENSOR_DAY), "left_semi"))

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from airloom.functions.calendar import calendar_fields, cyclic_encodings
 from airloom.operators.clock_windows import clock_windows
-from airloom.operators.frames import first_ranks
+from airloom.operators.frames import first_ranks, keep_first
 from airloom.operators.moving import STATISTICS, add_moving_statistics
 from airloom.operators.row_windows import WindowStep
 from airloom.plans.enrich import ENRICHED_COLUMNS, sensor_details
 from airloom.plans.network import POLLUTANT, READING_KEY, SERIES, SERIES_ORDER, Network
-from airloom.plans.series import along_stations
+from airloom.plans.series import along_enriched, along_stations
 
 # How many rows each lag looks back, which rolling windows there are, and which rates of change.
 LAG_ROWS = {
@@ -80,9 +80,17 @@ def add_target(readings: DataFrame, window: WindowSpec) -> DataFrame:
     )
 
 
+ALL_STEPS = (add_target, add_lags, add_rolling)
+
+
+def enriched_with_features(enriched: DataFrame) -> DataFrame:
+    """The enriched readings that have a station, with the target and the window features."""
+    return along_enriched(enriched, ALL_STEPS, HISTORY_ROWS, HORIZON_ROWS)
+
+
 def with_features(
     network: Network,
-    steps: Sequence[WindowStep] = (add_target, add_lags, add_rolling),
+    steps: Sequence[WindowStep] = ALL_STEPS,
     series: Sequence[str] = SERIES,
     listing: DataFrame | None = None,
     pollutants: Column | None = None,
@@ -100,6 +108,14 @@ def add_calendar(readings: DataFrame) -> DataFrame:
     return readings.withColumns(calendar_fields(clock) | cyclic_encodings(clock))
 
 
+def recent_station_readings(network: Network, pollutants: Column | None = None) -> DataFrame:
+    """The readings that `latest_inputs` needs. Each sensor's are cut short before the join."""
+    readings = network.readings() if pollutants is None else network.readings().where(pollutants)
+    own_series = ["sensor_id", *POLLUTANT]
+    recent = keep_first(readings, own_series, [F.desc("datetime_utc")], HISTORY_ROWS + 1)
+    return recent.drop("location_id").join(network.listing(), "sensor_id")
+
+
 def latest_inputs(station_readings: DataFrame) -> DataFrame:
     """The last reading of each series with its model inputs, and whether it `is_complete`.
 
@@ -186,4 +202,4 @@ def clock_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current 32 model inputs of every series, ready for scoring."""
-    return latest_inputs(Network.from_folder(spark, data_dir).station_readings())
+    return latest_inputs(recent_station_readings(Network.from_folder(spark, data_dir)))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from airloom.functions.air_index import MASS_UNIT, index_category, is_ozone, measures
 from airloom.functions.numbers import comparable
 from airloom.functions.times import HOUR, period_index, period_start, utc_date
-from airloom.plans.network import Network
+from airloom.plans.network import POLLUTANT, Network
+from airloom.plans.summary import mean_of_totals, station_totals
 
 # The columns of the pollutant matrix, and the one unit that each accepts.
 MATRIX_UNITS = {
@@ -30,22 +31,32 @@ OZONE_WINDOW_HOURS = 8
 OZONE_WINDOW_MIN_HOURS = 6
 MAX_BRIDGED_HOURS = 3
 
+# A gap is filled in stretches of this length, so that one of centuries makes no huge array.
+_HOURS_AT_ONCE = 10_000
+
 
 def hourly_ozone(network: Network) -> DataFrame:
     """Each station's `mean` ozone for every numbered `hour` in which it has any."""
-    ozone = network.station_readings().where(is_ozone())
-    return ozone.groupBy("location_id", _hour()).agg(F.avg("value").alias("mean"))
+    hours = station_totals(network.readings().where(is_ozone()), network.listing(), [_hour()])
+    return hours.select("location_id", "hour", mean_of_totals().alias("mean"))
 
 
 def pollutant_matrix(network: Network) -> DataFrame:
     """One row per station and hour, with the mean of each parameter as a column."""
     belongs = {parameter: measures(parameter, unit) for parameter, unit in MATRIX_UNITS.items()}
-    means = (F.avg(F.when(test, F.col("value"))).alias(name) for name, test in belongs.items())
+    total, count = F.col("total"), F.col("count")
+    means = (
+        (F.sum(F.when(test, total)) / F.sum(F.when(test, count))).alias(name)
+        for name, test in belongs.items()
+    )
     return (
-        network.station_readings()
+        network.readings()
         .where(reduce(or_, belongs.values()))
-        .groupBy("location_id", period_start(_hour(), HOUR).alias("hour_utc"))
-        .agg(*means, F.count("*").alias("reading_count"))
+        .groupBy("sensor_id", *POLLUTANT, _hour())
+        .agg(F.sum("value").alias("total"), F.count("*").alias("count"))
+        .join(network.listing(), "sensor_id")
+        .groupBy("location_id", period_start(F.col("hour"), HOUR).alias("hour_utc"))
+        .agg(*means, F.sum(count).alias("reading_count"))
     )
 
 
@@ -66,7 +77,7 @@ def rate_days_by_eight_hours(hourly: DataFrame) -> DataFrame:
 def resample_hourly(readings: DataFrame, max_bridged_hours: int = MAX_BRIDGED_HOURS) -> DataFrame:
     """One row per sensor and hour of its lifetime; short gaps are interpolated, long ones null."""
     in_order = Window.partitionBy("sensor_id").orderBy("hour")
-    step, steps, mean = F.col("_step"), F.col("_steps"), F.col("mean")
+    first, step, steps, mean = F.col("_first"), F.col("_step"), F.col("_steps"), F.col("mean")
     is_observed, is_bridged = step == 0, steps <= max_bridged_hours + 1
     between = mean + (F.col("_next_mean") - mean) * step / steps
     fill = F.when(is_observed, "observed").when(is_bridged, "interpolated").otherwise("missing")
@@ -79,7 +90,8 @@ def resample_hourly(readings: DataFrame, max_bridged_hours: int = MAX_BRIDGED_HO
                 "_next_mean": F.lead("mean").over(in_order),
             }
         )
-        .withColumn("_step", F.explode(F.sequence(F.lit(0), steps - 1)))
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), steps - 1, F.lit(_HOURS_AT_ONCE))))
+        .withColumn("_step", F.explode(F.sequence(first, F.least(first + _HOURS_AT_ONCE, steps) - 1)))
         .select(
             "sensor_id",
             period_start(F.col("hour") + step, HOUR).alias("hour_utc"),

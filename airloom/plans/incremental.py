@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.operators.frames import join_groups, on_dates_of
+from airloom.operators.frames import join_groups
 from airloom.plans import summary
 from airloom.plans.digests import SENSOR_DAY, SensorDayDigests
 from airloom.plans.ingest import split_last_load
@@ -11,13 +11,16 @@ from airloom.plans.network import POLLUTANT, SERIES, Network, latest_deliveries
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import SUMMARY, Warehouse
 
+_STATION_DAY = ("location_id", "measurement_date")
+
 
 class RunningDailySummary:
-    """The daily summary as a stored table, of which an update renews only the days it touches."""
+    """The daily summary as a stored table, of which an update renews single station-days."""
 
     def __init__(self, warehouse: Warehouse, network: Network):
         self.table = warehouse.table(SUMMARY, "running_daily_summary", F.col("measurement_date"))
-        self._digests = SensorDayDigests(warehouse, "daily_summary", _daily_totals)
+        local_day = "measurement_date", summary.local_date()
+        self._digests = SensorDayDigests(warehouse, "daily_summary", _daily_totals, local_day)
         self._listing = network.listing(*summary.SHOWN_DETAILS)
 
     def update(self, measurements: DataFrame) -> DataFrame:
@@ -26,13 +29,14 @@ class RunningDailySummary:
         A stopped update can be run again, and applying the same rows twice changes nothing.
         """
         involved = self._digests.absorb(measurements).deliveries
-        digests = self._digests.table.read()
         if self.table.exists():
-            days = materialize(involved.select(summary.local_date()).distinct())
-            renewed = self._summarize(digests.where(on_dates_of(days, "measurement_date")))
-            self.table.replace_groups(renewed, days)
+            sensor_days = involved.select("sensor_id", summary.local_date()).distinct()
+            days = materialize(self._at_stations(sensor_days).select(*_STATION_DAY).distinct())
+            digests = self._at_stations(self._digests.table.read_near(days))
+            touched = join_groups(digests, days, _STATION_DAY, "semi")
+            self.table.replace_groups(_summarize(touched), days)
         else:
-            self.table.overwrite(self._summarize(digests))
+            self.table.overwrite(_summarize(self._at_stations(self._digests.table.read())))
         return involved
 
     def update_and_count(self, load: DataFrame) -> DataFrame:
@@ -46,9 +50,13 @@ class RunningDailySummary:
         )
         return join_groups(self.table.read(), counts, key, "left").fillna({"new_readings": 0})
 
-    def _summarize(self, digests: DataFrame) -> DataFrame:
-        groups = digests.join(self._listing, "sensor_id", "left").groupBy(*summary.SUMMARY_GROUP)
-        return summary.present_days(groups.agg(*summary.combined_totals()))
+    def _at_stations(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._listing, "sensor_id", "left")
+
+
+def _summarize(digests: DataFrame) -> DataFrame:
+    groups = digests.groupBy(*summary.SUMMARY_GROUP)
+    return summary.present_days(groups.agg(*summary.combined_totals()))
 
 
 def _daily_totals(days: Network) -> DataFrame:

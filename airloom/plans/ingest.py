@@ -86,7 +86,7 @@ def load_measurements(
     """Load the usable measurements of the stored sensors, from one UTC date through another.
 
     Either date may be left open. Without both, the range is the last `LOOKBACK_DAYS` days up to
-    the newest page. Only the periods that get records are rewritten; rejects are quarantined.
+    the newest page. Only the days that get records are rewritten; rejects are quarantined.
     """
     if not (date_from or date_to) and (date_to := last_fetch_date(measurement_pages)):
         date_from = date_to - dt.timedelta(days=LOOKBACK_DAYS)
@@ -146,7 +146,7 @@ def _load_by_id(table: Table, parsed: DataFrame) -> Load:
         report = counts.first().asDict()
         records = parsed.where(has_id).select(*RECORD_KEY, "record.*")
         latest = keep_first(records, ["id"], pages.newest_first()).drop(*RECORD_KEY)
-        merged = table.merge(latest, ["id"])
+        merged = table.merge(materialize(latest), ["id"])
     _log_report(table, report)
     return Load(merged, report)
 

@@ -1,7 +1,6 @@
 """A network's three raw tables, and the views of them that most jobs start from."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from airloom.functions.numbers import is_finite
 from airloom.functions.times import DAY, period_index
 from airloom.operators.frames import keep_first
-from airloom.operators.slicing import Slicing, among, hot_keys, key_activity
+from airloom.operators.slicing import HotKeys, Slicing, look_up
 from airloom.sources.inputs import read_input
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import Warehouse
@@ -39,9 +38,6 @@ STATION_DETAILS = {
     "timezone": "timezone",
 }
 
-_MAX_SENSORS_IN_FILTER = 10_000
-_MERGED_TOGETHER = 16 * DAY
-
 
 def valid_deliveries(measurements: DataFrame) -> DataFrame:
     """The rows that have a UTC time and a finite value."""
@@ -71,14 +67,6 @@ def reading_time() -> Column:
     return F.unix_micros("datetime_utc")
 
 
-def sensor_filter(sensors: DataFrame) -> Column:
-    """A scan filter that keeps at least these `sensor_id`s: only them, if they are few."""
-    found = sensors.select("sensor_id").limit(_MAX_SENSORS_IN_FILTER + 1).collect()
-    if len(found) > _MAX_SENSORS_IN_FILTER:
-        return F.lit(True)
-    return among("sensor_id", {row.sensor_id for row in found})
-
-
 class Network:
     """The `stations`, `sensors` and `measurements` of a network, each opened when first needed."""
 
@@ -116,10 +104,13 @@ class Network:
         return self._open_table("measurements")
 
     def only_stations(self, condition: Column) -> "Network":
-        """The stations that meet a condition, with at least their own measurements."""
+        """The stations that meet a condition, with their own measurements."""
         stations = self.stations.where(condition)
-        their_sensors = sensor_filter(Network.of(stations=stations).listing())
-        return self.only_measurements(their_sensors)._with(stations=stations)
+        sensors = materialize(Network.of(stations=stations).listing().select("sensor_id"))
+        # Stored measurements are sorted by sensor, so the range of the ids rules out most files.
+        in_range = F.col("sensor_id").between(*sensors.agg(F.min("sensor_id"), F.max("sensor_id")).first())
+        own = look_up(self.measurements.where(in_range), sensors, "sensor_id", "semi")
+        return self._with(stations=stations, measurements=own)
 
     def only_measurements(self, condition: Column) -> "Network":
         """The measurements that meet a condition on their sensor and UTC time."""
@@ -130,35 +121,25 @@ class Network:
         return valid_deliveries(self.measurements)
 
     def readings(self) -> DataFrame:
-        """One usable measurement per sensor and instant: the one that was delivered last.
-
-        Weeks of an ordinary sensor's readings end up in the same task, so an aggregation that
-        follows shrinks them before its own shuffle.
-        """
+        """One usable measurement per sensor and instant: the one that was delivered last."""
         deliveries = self.deliveries()
-        if "record_id" not in deliveries.columns:
-            return deliveries
-        is_hot = among("sensor_id", self._hot_sensors)
-        weeks = period_index("datetime_utc", _MERGED_TOGETHER)
-        ordinary = deliveries.where(~is_hot).withColumn("_weeks", weeks)
-        merged = merge_within(ordinary, ["sensor_id", "_weeks"]).drop("_weeks")
-        return merged.unionByName(latest_deliveries(deliveries.where(is_hot)))
+        return latest_deliveries(deliveries) if "record_id" in deliveries.columns else deliveries
 
-    def partly_merged(self, slicing: Slicing | None = None) -> DataFrame:
-        """The readings of hot sensors, or of a slicing's hot keys, and all other deliveries.
+    def partly_merged(self, slicing: Slicing) -> DataFrame:
+        """The readings of a slicing's hot keys, and all other deliveries.
 
         These can go to one task per key or cell, where `merge_within` does the rest.
         """
         deliveries = self.deliveries()
-        if "record_id" not in deliveries.columns:
+        if "record_id" not in deliveries.columns or not slicing.has_hot_keys():
             return deliveries
-        is_hot = slicing.may_be_hot() if slicing else among("sensor_id", self._hot_sensors)
-        return deliveries.where(~is_hot).unionByName(latest_deliveries(deliveries.where(is_hot)))
+        hot, others = (look_up(deliveries, slicing.sources, "sensor_id", how) for how in ("semi", "anti"))
+        return others.unionByName(latest_deliveries(hot))
 
     def readings_by_cell(self, at_most: int | None = None) -> DataFrame:
-        """The readings, partitioned by sensor and `cell`. See `Slicing.cell`."""
+        """The readings, partitioned by sensor and `cell`. See `Slicing.with_cell`."""
         slicing = self.sensor_slicing()
-        in_cells = self.partly_merged(slicing).withColumn("cell", slicing.cell(at_most))
+        in_cells = slicing.with_cell(self.partly_merged(slicing), "cell", at_most)
         return merge_within(in_cells, ["sensor_id", "cell"])
 
     def station_details(self, *details: str) -> DataFrame:
@@ -191,7 +172,7 @@ class Network:
 
     def sensor_slicing(self) -> Slicing:
         """How to cut the readings of hot sensors."""
-        return Slicing.of_keys(self._hot_sensors, self.deliveries(), "sensor_id", reading_time())
+        return Slicing.measure(self.measurements, "sensor_id", reading_time())
 
     def station_slicing(self) -> Slicing:
         """How to cut the readings of hot stations."""
@@ -207,18 +188,14 @@ class Network:
             measured = measure(rows, "sensor_id").join(members, "sensor_id").drop("sensor_id")
             return measured if requests is None else measured.unionByName(measure(requests, key))
 
-        hot = hot_keys(by_group(lambda rows, by: rows.groupBy(by).count(), self.measurements), key)
+        counts = by_group(lambda rows, by: rows.groupBy(by).count(), self.measurements)
+        hot = HotKeys.find(counts, key)
         if not hot:
             return Slicing(key, time)
-        their_sensors = sensor_filter(members.where(among(key, hot)))
-        their_deliveries = self.deliveries().where(their_sensors)
-        activity = by_group(partial(key_activity, axis=time), their_deliveries)
-        slicing = Slicing.from_activity(activity.where(among(key, hot)), key, time)
-        return replace(slicing, source_filter=their_sensors)
-
-    @cached_property
-    def _hot_sensors(self) -> list[int]:
-        return hot_keys(self.measurements.groupBy("sensor_id").count(), "sensor_id")
+        sensors = materialize(members.join(hot.keys, key, "semi").select("sensor_id"))
+        their_deliveries = look_up(self.deliveries(), sensors, "sensor_id", "semi")
+        density = by_group(partial(hot.density, axis=time), their_deliveries)
+        return Slicing.of(hot, density, time, sensors)
 
     def _with(self, **tables: DataFrame) -> "Network":
         return Network(lambda name: tables[name] if name in tables else getattr(self, name))

@@ -1,7 +1,5 @@
 """Types of station, by the shape of their ozone day."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +13,8 @@ from airloom.sources.scratch import materialize
 PATTERN_COUNT = 4
 
 _HOURS = range(24)
-_MAX_ITERATIONS = 300
+_MAX_ITERATIONS = 1000
+_MAX_ATTEMPTS = 20
 
 
 def ozone_profiles(network: Network) -> DataFrame:
@@ -54,11 +53,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = PATTERN_COUNT) -> Data
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Run k-means to convergence, starting anew in the rare case that a cluster ends up empty."""
+    """Run k-means to convergence, starting anew if it does not get there or leaves a cluster empty."""
     if profiles.select("profile").distinct().count() <= clusters:
         return profiles.withColumn("cluster", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    for attempt in count():
+    for attempt in range(_MAX_ATTEMPTS):
         k_means = KMeans(
             k=clusters,
             predictionCol="cluster",
@@ -68,8 +67,10 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
             seed=attempt,
         )
         model = k_means.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+        has_converged = model.summary.numIter < _MAX_ITERATIONS
+        if has_converged and sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points).drop("features")
+    raise RuntimeError(f"k-means found no {clusters} stable clusters in {_MAX_ATTEMPTS} attempts")
 
 
 def diurnal_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

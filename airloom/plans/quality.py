@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airloom.functions.numbers import ceil_percent, comparable
@@ -154,21 +154,25 @@ def find_stuck_runs(network: Network, min_readings: int = STUCK_FROM_READINGS) -
 
 def find_spikes(network: Network, z_score: float = SPIKE_Z_SCORE) -> DataFrame:
     """The readings more than `z_score` standard deviations from the sensor's 24 before them."""
+    scored = along_sensors(network, with_z_score, preceding=SPIKE_HISTORY)
+    spikes = scored.where(is_spike(z_score))
+    return spikes.select(*READING_KEY, "value", "prior_mean", "prior_std", "z_score")
 
-    def prior_statistics(readings: DataFrame, window: WindowSpec) -> DataFrame:
-        wanted = {name: (name, SPIKE_HISTORY) for name in ("mean", "std")}
-        prior = {f"prior_{name}": F.lag(name).over(window) for name in wanted}
-        has_history = F.lag("value", SPIKE_HISTORY).over(window).isNotNull()
-        moving = add_moving_statistics(readings, window, wanted)
-        return moving.withColumns({**prior, "has_history": has_history})
 
+def with_z_score(readings: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add the `z_score` against the 24 readings before; null without so many, or if they are equal."""
+    wanted = {name: (name, SPIKE_HISTORY) for name in ("mean", "std")}
+    prior = {f"prior_{name}": F.lag(name).over(window) for name in wanted}
+    has_history = F.lag("value", SPIKE_HISTORY).over(window).isNotNull()
+    moving = add_moving_statistics(readings, window, wanted)
     score = F.try_divide(F.col("value") - F.col("prior_mean"), "prior_std")
-    return (
-        along_sensors(network, prior_statistics, preceding=SPIKE_HISTORY)
-        .where("has_history")
-        .select(*READING_KEY, "value", "prior_mean", "prior_std", score.alias("z_score"))
-        .where((F.abs("z_score") > z_score) & (comparable(F.abs("z_score")) > z_score))
-    )
+    compared = moving.withColumns({**prior, "has_history": has_history})
+    return compared.withColumn("z_score", F.when(F.col("has_history"), score))
+
+
+def is_spike(z_score: float = SPIKE_Z_SCORE) -> Column:
+    """Whether a reading's `z_score` is beyond a limit by more than rounding noise."""
+    return (F.abs("z_score") > z_score) & (comparable(F.abs("z_score")) > z_score)
 
 
 def _chain_histories(histories: DataFrame, keys: Sequence[str]) -> DataFrame:

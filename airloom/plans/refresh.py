@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from airloom.plans import ingest
 from airloom.plans.enrich import store_enriched
 from airloom.plans.network import Network
-from airloom.plans.summary import summarize_enriched
+from airloom.plans.summary import latest_of_enriched, summarize_enriched
+from airloom.sources.files import Journal
 from airloom.sources.inputs import read_pages
-from airloom.sources.warehouse import ENRICHED, RAW, SUMMARY, Warehouse
+from airloom.sources.landing import REQUESTED_ID
+from airloom.sources.warehouse import ENRICHED, RAW, STATE, SUMMARY, Warehouse
 
 
 def import_network(warehouse: Warehouse, network: Network) -> None:
@@ -27,7 +29,7 @@ def refresh(
     date_from: dt.date | None = None,
     date_to: dt.date | None = None,
 ) -> DataFrame:
-    """Load the pages, rebuild the enriched table and the daily summary, and return the summary.
+    """Load the pages, rebuild the enriched table and the two summaries, and return the daily one.
 
     Each stage reads what the one before has stored: the merged stations decide which sensor pages
     count, and the merged sensors which measurement pages. Each changes its table in one step and
@@ -43,16 +45,29 @@ def refresh(
         warehouse.publish(table)
     network = Network.from_warehouse(warehouse)
     enriched = store_enriched(warehouse, network)
+    warehouse.overwrite(warehouse.latest_readings, latest_of_enriched(enriched, network))
     return warehouse.overwrite(warehouse.daily_summary, summarize_enriched(enriched, network))
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a new warehouse that starts from the stored tables, and return its daily summary."""
+def refresh_from_landing(warehouse: Warehouse) -> None:
+    """Refresh with the pages from the earliest load date that has gained any since the last call."""
+    calls = Journal(warehouse.spark, warehouse.path(STATE, "refreshes"))
+    number, landed = calls.last_number(), warehouse.landing.file_counts()
+    loaded = calls.read(number) if number else {}
+    news = (dt.date.fromisoformat(date) for date, _ in landed.items() - loaded.items())
+    since = min(news, default=dt.date.max)
+    refresh(warehouse, *(warehouse.landing.pages(kind, since) for kind in REQUESTED_ID))
+    calls.add(number + 1, landed)
+
+
+def refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse that starts from the stored tables in a folder and has loaded its pages."""
     warehouse = Warehouse.scratch(spark)
     import_network(warehouse, Network.from_folder(spark, data_dir))
-    return refresh(
-        warehouse,
-        read_pages(spark, data_dir, "station"),
-        read_pages(spark, data_dir, "sensor"),
-        read_pages(spark, data_dir, "measurement"),
-    )
+    refresh(warehouse, *(read_pages(spark, data_dir, kind) for kind in REQUESTED_ID))
+    return warehouse
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a new warehouse that starts from the stored tables, and return its daily summary."""
+    return refreshed_warehouse(spark, data_dir).daily_summary.read()

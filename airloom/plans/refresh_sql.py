@@ -7,8 +7,9 @@ from airloom.plans.summary_sql import SUMMARY_COLUMNS
 
 _IS_LOADED = f"sensor_id IN (SELECT id FROM merged_sensors) AND {IN_LAST_WEEK}"
 
-REFRESHED_SUMMARY = f"""
-WITH {NEW_STATIONS}, {SENSOR_RECORDS}, {MEASUREMENT_RECORDS}, {READINGS}, {LISTING},
+# Ends with `refreshed`: the readings after the refresh, once for each station that lists them.
+REFRESHED_READINGS = f"""
+{NEW_STATIONS}, {SENSOR_RECORDS}, {MEASUREMENT_RECORDS}, {READINGS}, {LISTING},
 merged_listing AS (
     SELECT * FROM listing WHERE location_id NOT IN (SELECT id FROM new_stations)
     UNION
@@ -26,8 +27,11 @@ merged AS (
     SELECT * FROM loaded
     UNION ALL
     SELECT {RAW_COLUMNS} FROM readings ANTI JOIN loaded USING (sensor_id, datetime_utc)
-)
-SELECT {SUMMARY_COLUMNS}
-FROM (SELECT * EXCLUDE (location_id) FROM merged) LEFT JOIN merged_listing USING (sensor_id)
-GROUP BY ALL
+),
+refreshed AS (
+    FROM (SELECT * EXCLUDE (location_id) FROM merged) LEFT JOIN merged_listing USING (sensor_id)
+)"""
+
+REFRESHED_SUMMARY = f"""
+WITH {REFRESHED_READINGS} SELECT {SUMMARY_COLUMNS} FROM refreshed GROUP BY ALL
 """

@@ -9,15 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 
 from airloom.operators.row_windows import WindowStep, over_rows, slice_columns
-from airloom.plans.network import SERIES, SERIES_ORDER, Network, merge_within
+from airloom.operators.slicing import Slicing
+from airloom.plans.network import SERIES, SERIES_ORDER, Network, merge_within, reading_time
 from airloom.sources.scratch import materialize
 
 
-def along_sensors(network: Network, step: WindowStep, preceding: int) -> DataFrame:
-    """Apply a step that reaches at most `preceding` rows back to each sensor's readings."""
+def along_sensors(
+    network: Network, step: WindowStep, preceding: int, following: int = 0
+) -> DataFrame:
+    """Apply a step that reaches only so many rows back and ahead to each sensor's readings."""
     slicing = network.sensor_slicing()
     rows, merged = network.partly_merged(slicing), _after_merging([step], slicing.key)
-    return over_rows(rows, ["sensor_id"], ["datetime_utc"], slicing, merged, preceding=preceding)
+    reach = {"preceding": preceding, "following": following}
+    return over_rows(rows, ["sensor_id"], ["datetime_utc"], slicing, merged, **reach)
 
 
 def along_stations(
@@ -52,6 +56,18 @@ def along_stations(
     )
 
 
+def along_enriched(
+    enriched: DataFrame, steps: Sequence[WindowStep], preceding: int, following: int
+) -> DataFrame:
+    """Like `along_stations`, for merged readings that have their station already."""
+    rows = enriched.dropna(subset="location_id")
+    slicing = Slicing.measure(rows, "location_id", reading_time())
+    merged = _after_merging(steps, slicing.key)
+    return over_rows(
+        rows, SERIES, SERIES_ORDER, slicing, merged, preceding=preceding, following=following
+    )
+
+
 def _after_merging(steps: Sequence[WindowStep], key: str) -> WindowStep:
     def all_steps(rows: DataFrame, window: WindowSpec) -> DataFrame:
         rows = merge_within(rows, [key, *slice_columns(rows)])

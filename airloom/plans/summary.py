@@ -34,6 +34,11 @@ LATEST_COLUMNS = (
     "datetime_utc",
 )
 
+# Values below the first limit become whole millionths without the slow cast to a decimal. Those
+# beyond the second fit no decimal; they are added up apart, in a unit that rules out an overflow.
+_QUICK_BELOW, _EXACT_BELOW = 1e9, 1e21
+_HUGE_UNIT = 2.0**64
+
 
 def local_date() -> Column:
     """The day of a reading on its station's clock."""
@@ -42,12 +47,17 @@ def local_date() -> Column:
 
 def totals() -> list[Column]:
     """Aggregates of `value` that `combined_totals` can add up over several groups."""
+    value, size = F.col("value"), F.abs("value")
+    millionths = F.when(size < _QUICK_BELOW, round_to_whole(value * 1e6).cast("bigint")).when(
+        size < _EXACT_BELOW, (value.cast("decimal(28, 6)") * 10**6).cast("decimal(28, 0)")
+    )
     return [
         F.count("*").alias("record_count"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.sum("value").alias("value_sum"),
-        F.sum(round_to_whole(F.col("value") * 1e6)).alias("millionths"),
+        F.sum(millionths.otherwise(0)).alias("millionths"),
+        F.sum(F.when(size >= _EXACT_BELOW, value / _HUGE_UNIT)).alias("huge_sum"),
     ]
 
 
@@ -59,6 +69,7 @@ def combined_totals() -> list[Column]:
         F.max("max_value").alias("max_value"),
         F.sum("value_sum").alias("value_sum"),
         F.sum("millionths").alias("millionths"),
+        F.sum("huge_sum").alias("huge_sum"),
     ]
 
 
@@ -116,13 +127,23 @@ def find_latest(network: Network) -> DataFrame:
     return keep_first(listed, LATEST_KEY, newest).select(*LATEST_COLUMNS)
 
 
+def latest_of_enriched(enriched: DataFrame, network: Network) -> DataFrame:
+    """Like `find_latest`, from enriched readings. Only the chosen rows get their station details."""
+    own = [name for name in LATEST_COLUMNS if name not in SHOWN_DETAILS]
+    latest = keep_first(enriched.select(*own), LATEST_KEY, [F.desc("datetime_utc"), "sensor_id"])
+    return latest.join(network.station_details(*SHOWN_DETAILS), "location_id").select(*LATEST_COLUMNS)
+
+
 def _rounded_mean() -> Column:
     """The mean to two decimals, halves away from zero, the same for any order of the rows.
 
     Means of two-decimal readings often end in exactly a half, where floating-point noise would
-    decide. Whole millionths add up without any, as long as a day's values total under nine billion.
+    decide. So whole millionths are added up and divided as decimals.
     """
-    return round_to_whole(F.col("millionths") / (F.col("record_count") * 1e4)) / 100
+    millionths, count = F.col("millionths"), F.col("record_count")
+    raised = F.abs(millionths) + count * 5_000
+    size = ((raised - raised % (count * 10_000)) / (count * 10**6)).cast("double")
+    return F.signum(millionths) * size + F.zeroifnull("huge_sum") / count * _HUGE_UNIT
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

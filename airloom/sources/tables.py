@@ -6,6 +6,7 @@ Readers see the old version or the new one, and a run that stops halfway has cha
 A table or log must have one writer at a time.
 """
 
+import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
@@ -14,27 +15,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from airloom.operators.frames import join_groups, keep_first, no_rows, row_hash
-from airloom.operators.upsert import ACTION, INSERTED, KEPT, upsert, with_action
+from airloom.operators.upsert import ACTION, INSERTED, KEPT, upsert_parts, with_action
 from airloom.sources.files import Folder, Journal, appending, new_path
 
-# How much time one folder of a new table covers: "month", "week" or "day".
+# How much time one folder of a new table covers: "day", "week" or "month".
 PERIOD_SETTING = "spark.airloom.tablePeriod"
-DEFAULT_PERIOD = "month"
+DEFAULT_PERIOD = "day"
+_PERIOD_DAYS = {"day": 1, "week": 7, "month": 31}
 
 _FOLDER_COLUMN = "starting"
 
 # Rows without a date are filed under this one, and so are all rows of a table without dates.
 _UNDATED = "9999-12-31"
 
-# A change to no more folders than this writes few files even without a further shuffle.
-_FEW_FOLDERS = 4
+# From the stored rows of some periods to those that stay, and those that are added.
+_Change = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 class _Filing(NamedTuple):
-    """Rows go into one folder for each period that their `date` falls in."""
+    """Rows go into one folder for each period that their `date` falls in, sorted by `order`."""
 
     date: Column
     period: str
+    order: Sequence[str]
 
     def folders_of(self, rows: DataFrame) -> set[str]:
         """The folders that rows belong in. The calendar bounds their number."""
@@ -42,11 +45,22 @@ class _Filing(NamedTuple):
         names = starts.select(F.col(_FOLDER_COLUMN).cast("string")).collect()
         return {f"{_FOLDER_COLUMN}={name}" for (name,) in names}
 
-    def writer(self, rows: DataFrame, cluster: bool) -> DataFrameWriter:
-        """Clustering gives files of equal size and few dates each, however crowded a date is."""
-        if cluster:
-            rows = rows.repartitionByRange(self.date, row_hash(rows))
-        return rows.withColumn(_FOLDER_COLUMN, self._start()).write.partitionBy(_FOLDER_COLUMN)
+    def writer(self, rows: DataFrame, filed: DataFrame | None = None) -> DataFrameWriter:
+        """New rows are shuffled into files of equal size and few dates, however crowded a date is.
+
+        Rows that were `filed` before are laid out like that already, and stay in their tasks.
+        """
+        rows = rows.repartitionByRange(self.date, *self.order, row_hash(rows))
+        rows = rows if filed is None else filed.unionByName(rows)
+        labelled = rows.withColumn(_FOLDER_COLUMN, self._start())
+        in_order = labelled.sortWithinPartitions(_FOLDER_COLUMN, *self.order)
+        return in_order.write.partitionBy(_FOLDER_COLUMN)
+
+    def overlaps(self, folder: str, first: dt.date | None, last: dt.date | None) -> bool:
+        """Whether a folder may hold dates from one through another; either may be left open."""
+        start = dt.date.fromisoformat(folder.rpartition("=")[2])
+        is_late_enough = not first or (first - start).days < _PERIOD_DAYS[self.period]
+        return is_late_enough and (not last or start <= last)
 
     def _start(self) -> Column:
         start = self.date if self.period == "day" else F.trunc(self.date, self.period)
@@ -63,13 +77,17 @@ class _Version(NamedTuple):
 class Table:
     """A stored table. If its rows have a `date`, a change rewrites only the periods it touches.
 
-    Rows with equal keys must have the same date.
+    Rows with equal keys must have the same date. Within a date they are sorted by `order`, so that
+    a filter on those columns skips most of the data.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, date: Column | None = None, order: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self._date = date
+        self._order = order
         self._versions = Journal(spark, f"{path}/versions")
 
     def version(self) -> int:
@@ -88,39 +106,53 @@ class Table:
         """The folders of the current version, relative to the table. All others are history."""
         return sorted(self._current().folders.values())
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes to the table don't affect the result."""
-        current = self._current()
-        return self._scan(current.schema, current.folders.values())
+    def read(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """The current rows, or those from one date through another. Other folders are not opened.
+
+        Later changes to the table don't affect the result.
+        """
+        _, schema, period, folders = self._current()
+        if not (first or last):
+            return self._scan(schema, folders.values())
+        wanted = (name for name in folders if self._filing(period).overlaps(name, first, last))
+        rows = self._scan(schema, map(folders.get, wanted))
+        bounds = (F.lit(str(day)).cast("date") if day else self._date for day in (first, last))
+        return rows.where(self._date.between(*bounds))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the periods that some rows fall in."""
+        _, schema, period, folders = self._current()
+        return self._scan(schema, map(folders.get, folders.keys() & self._touched(rows, period)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. New columns are accepted; stored ones that the rows lack stay, null."""
         number, period = self.version(), self.spark.conf.get(PERIOD_SETTING, DEFAULT_PERIOD)
-        if period not in ("month", "week", "day"):
+        if period not in _PERIOD_DAYS:
             raise ValueError(f"{PERIOD_SETTING} must be month, week or day, not {period!r}")
         if number:
             rows = rows.unionByName(no_rows(self.spark, self.schema()), allowMissingColumns=True)
-        written = self._write(rows, period, cluster=True)
+        written = self._write(rows, period)
         self._commit(_Version(number + 1, rows.schema, period, written))
 
     def merge(self, source: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Upsert rows, creating the table if need be; return all its rows with their `action`.
 
-        An empty source leaves the table untouched.
+        An empty source leaves the table untouched. Here and in the other changes, the given rows
+        should be materialized: Spark then broadcasts them if they are few, and shuffles no stored row.
         """
         if not self.exists():
             self.overwrite(source)
             return with_action(self.read(), INSERTED)
         # The actions go into the new files but not into the schema, so readers never see them.
-        written = self._rewrite(source, lambda stored: upsert(stored, source, keys))
+        written = self._rewrite(source, lambda stored: upsert_parts(stored, source, keys))
         untouched = with_action(self._scan(self.schema(), set(self.folders()) - written), KEPT)
         return untouched.unionByName(self._scan(self.schema().add(ACTION, StringType()), written))
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Replace the stored rows that agree with a row of `groups` in all of its columns."""
 
-        def replaced(stored: DataFrame) -> DataFrame:
-            return join_groups(stored, groups, groups.columns, "left_anti").unionByName(rows)
+        def replaced(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+            return join_groups(stored, groups, groups.columns, "anti"), rows
 
         if self.exists():
             self._rewrite(groups, replaced)
@@ -129,35 +161,48 @@ class Table:
 
     def keep_best(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> None:
         """Of the stored and the given rows of each key, keep the one that is first in `order`."""
+
+        def contested(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+            others, rivals = (
+                join_groups(stored, rows.select(*keys), keys, how) for how in ("anti", "semi")
+            )
+            return others, keep_first(rivals.unionByName(rows), keys, order)
+
         if self.exists():
-            self._rewrite(rows, lambda stored: keep_first(stored.unionByName(rows), keys, order))
+            self._rewrite(rows, contested)
         else:
             self.overwrite(keep_first(rows, keys, order))
 
-    def _rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame]) -> set[str]:
+    def _rewrite(self, near: DataFrame, change: _Change) -> set[str]:
         """Change the periods that some rows fall in, and return their new folders."""
         number, schema, period, folders = self._current()
-        if self._date is None:
-            touched = set() if near.isEmpty() else {_UNDATED}
-        else:
-            touched = _Filing(self._date, period).folders_of(near)
+        touched = self._touched(near, period)
         if not touched:
             return set()
         stored = self._scan(schema, map(folders.get, folders.keys() & touched))
-        written = self._write(change(stored), period, cluster=len(touched) > _FEW_FOLDERS)
+        staying, added = change(stored)
+        written = self._write(added, period, staying)
         if strays := written.keys() - touched:
             raise ValueError(f"rows lie outside the changed periods: {sorted(strays)}")
         others = {name: folders[name] for name in folders.keys() - touched}
         self._commit(_Version(number + 1, schema, period, others | written))
         return set(written.values())
 
-    def _write(self, rows: DataFrame, period: str, cluster: bool) -> dict[str, str]:
+    def _touched(self, rows: DataFrame, period: str) -> set[str]:
+        if self._date is None:
+            return set() if rows.isEmpty() else {_UNDATED}
+        return self._filing(period).folders_of(rows)
+
+    def _filing(self, period: str) -> _Filing:
+        return _Filing(self._date, period, self._order)
+
+    def _write(self, rows: DataFrame, period: str, filed: DataFrame | None = None) -> dict[str, str]:
         folder = new_path("data")
         path = f"{self.path}/{folder}"
         if self._date is None:
-            rows.write.parquet(path)
+            (rows if filed is None else filed.unionByName(rows)).write.parquet(path)
             return {_UNDATED: folder}
-        _Filing(self._date, period).writer(rows, cluster).parquet(path)
+        self._filing(period).writer(rows, filed).parquet(path)
         return {name: f"{folder}/{name}" for name in Folder(self.spark, path).names()}
 
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
@@ -177,13 +222,13 @@ class Table:
 
 
 class Log:
-    """A plain Parquet folder that rows are only added to, with a subfolder for each month."""
+    """A plain Parquet folder that rows are only added to, with a subfolder for each day."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, date: Column, order: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema)
-        self._filing = _Filing(date, "month")
+        self._filing = _Filing(date, "day", order)
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -191,7 +236,7 @@ class Log:
         return bool(self._folder.names())
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The rows so far, or only those of the months that the rows of `near` fall in."""
+        """The rows so far, or only those of the days that the rows of `near` fall in."""
         folders = set(self._folder.names())
         if folders and near is not None:
             folders &= self._filing.folders_of(near)
@@ -199,7 +244,7 @@ class Log:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. If the run stops, some of them may have been added."""
-        writer = self._filing.writer(rows.select(*self._schema.names), cluster=False)
+        writer = self._filing.writer(rows.select(*self._schema.names))
         appending(writer).parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:

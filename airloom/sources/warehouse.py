@@ -1,6 +1,7 @@
 """Where the stored tables live: `<root>/<namespace>/<table>`."""
 
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -47,12 +48,12 @@ class Warehouse:
     @property
     def measurements(self) -> Table:
         """One row per sensor and instant, filed by UTC date."""
-        return self.table(RAW, "measurements", utc_date("datetime_utc"))
+        return self.table(RAW, "measurements", utc_date("datetime_utc"), ["sensor_id"])
 
     @property
     def enriched_measurements(self) -> Table:
-        """The readings with their station, sensor and coverage details."""
-        return self.table(ENRICHED, "measurements")
+        """The readings with their station, sensor and coverage details, filed by UTC date."""
+        return self.table(ENRICHED, "measurements", utc_date("datetime_utc"), ["location_id"])
 
     @property
     def daily_summary(self) -> Table:
@@ -69,17 +70,26 @@ class Warehouse:
         """The newest ozone forecast of each station."""
         return self.table(FORECAST, "next_day")
 
+    @property
+    def forecast_log(self) -> Table:
+        """The forecasts of all daily runs, filed by the date of the run."""
+        return self.table(FORECAST, "log", utc_date("predicted_at"))
+
     def path(self, namespace: str, name: str) -> str:
         """The folder of a table, a log or a model store."""
         return f"{self.root}/{namespace}/{name}"
 
-    def table(self, namespace: str, name: str, date: Column | None = None) -> Table:
+    def table(
+        self, namespace: str, name: str, date: Column | None = None, order: Sequence[str] = ()
+    ) -> Table:
         """A table of this warehouse, whether or not it exists yet."""
-        return Table(self.spark, self.path(namespace, name), date)
+        return Table(self.spark, self.path(namespace, name), date, order)
 
-    def log(self, namespace: str, name: str, schema: str, date: Column) -> Log:
+    def log(
+        self, namespace: str, name: str, schema: str, date: Column, order: Sequence[str] = ()
+    ) -> Log:
         """A log of this warehouse, whether or not it has rows yet."""
-        return Log(self.spark, self.path(namespace, name), schema, date)
+        return Log(self.spark, self.path(namespace, name), schema, date, order)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite a table, publish the new version and return its rows."""

@@ -32,12 +32,14 @@ class RunningMeasurements:
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.measurements
+        self._warehouse = warehouse
 
     def update(self, measurement_pages: DataFrame) -> None:
-        """Merge the usable records of some pages; only their periods are rewritten."""
+        """Merge the usable records of some pages; only their days are rewritten."""
         parsed = pages.parse_measurement_pages(measurement_pages)
         usable = parsed.where(pages.is_usable_measurement()).select(*RAW_COLUMNS)
         self.table.keep_best(materialize(usable), READING_KEY, pages.newest_first())
+        self._warehouse.publish(self.table)
 
 
 class EnrichedLog:

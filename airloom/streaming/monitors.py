@@ -1,63 +1,121 @@
 """Watching each sensor through time: ozone alerts and unbroken stretches of reporting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.air_index import ALERT_ABOVE, GOOD_UP_TO, is_ozone
-from airloom.functions.times import DAY, HOUR, period_index
+from airloom.functions.times import DAY, HOUR, period_index, period_start, utc_date
 from airloom.operators.runs import join_spells, join_stretches, spell_pieces
 from airloom.plans.digests import SENSOR_DAY, SensorDayDigests
 from airloom.plans.network import Network
 from airloom.sources.inputs import stream_input
 from airloom.sources.scratch import materialize
+from airloom.sources.tables import Table
 from airloom.sources.warehouse import SUMMARY, Warehouse
 from airloom.streaming.runner import catch_up
 
 MAX_SESSION_PAUSE = 3 * HOUR
 
 
-class RunningOzoneAlerts:
+class _RunningStretches(ABC):
+    """A table of stretches of each sensor's time, filed by the UTC date on which they start.
+
+    An update works a sensor out again from its earliest touched day, or from the start of the
+    stretch that reaches into that day. Only the rows that come out differently are replaced.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, start: str, digest: Callable[[Network], DataFrame]
+    ):
+        self.table = warehouse.table(SUMMARY, name, utc_date(start), ["sensor_id"])
+        self._digests = SensorDayDigests(warehouse, name, digest)
+        self._start = start
+
+    def update(self, measurements: DataFrame) -> None:
+        """Renew the stretches that these measurements can have changed."""
+        sensor_days = self._digests.absorb(measurements).sensor_days
+        if not self.table.exists():
+            self.table.overwrite(self._joined(self._digests.table.read()))
+            return
+        restarts = materialize(self._restarts(sensor_days))
+        (first_day,) = restarts.agg(utc_date(F.min("restart"))).first()
+        if first_day is None:
+            return
+
+        def since_restart(table: Table, time: Column) -> DataFrame:
+            own = table.read(first_day).join(restarts, "sensor_id")
+            return own.where(time >= F.col("restart")).drop("restart")
+
+        renewed = materialize(self._joined(since_restart(self._digests.table, self._piece_time())))
+        stored = since_restart(self.table, F.col(self._start))
+        key = ["sensor_id", self._start]
+        both = stored.unionByName(renewed).groupBy(*stored.columns).count()
+        changed = materialize(both.where(F.col("count") == 1).select(*key))
+        self.table.replace_groups(renewed.join(changed, key, "semi"), changed)
+
+    def _restarts(self, sensor_days: DataFrame) -> DataFrame:
+        midnight = period_start(F.unix_date(F.min("utc_date")).cast("bigint"), DAY)
+        touched = materialize(sensor_days.groupBy("sensor_id").agg(midnight.alias("restart")))
+        span = touched.agg(F.min("sensor_id"), F.max("sensor_id")).first()
+        stored = self.table.read().where(F.col("sensor_id").between(*span))
+        ongoing = stored.join(touched, "sensor_id").where(self._reaches(F.col("restart")))
+        candidates = touched.union(ongoing.select("sensor_id", self._start))
+        return candidates.groupBy("sensor_id").agg(F.min("restart").alias("restart"))
+
+    @abstractmethod
+    def _joined(self, pieces: DataFrame) -> DataFrame:
+        """The rows of the table that digests add up to."""
+
+    @abstractmethod
+    def _reaches(self, time: Column) -> Column:
+        """Whether readings from a time on can affect a stored stretch."""
+
+    @abstractmethod
+    def _piece_time(self) -> Column:
+        """A time in a digest that is not before the start of the stretch that it belongs to."""
+
+
+class RunningOzoneAlerts(_RunningStretches):
     """Alerts that open when ozone turns unhealthy and close only when the air is good again.
 
     A late or corrected reading may move, join or withdraw alerts of any age.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table(SUMMARY, "ozone_alerts")
-        self._digests = SensorDayDigests(warehouse, "ozone_alerts", _alert_pieces)
+        super().__init__(warehouse, "ozone_alerts", "opened_at", _alert_pieces)
 
-    def update(self, measurements: DataFrame) -> None:
-        """Renew the alerts of the sensors that these measurements come from."""
-        sensors, pieces = _absorb_by_sensor(self._digests, measurements)
+    def _joined(self, pieces: DataFrame) -> DataFrame:
         alerts = join_spells(pieces, "sensor_id")
-        named = alerts.withColumnsRenamed({"length": "reading_count", "peak": "peak_value"})
-        self.table.replace_groups(named, sensors)
+        return alerts.withColumnsRenamed({"length": "reading_count", "peak": "peak_value"})
+
+    def _reaches(self, time: Column) -> Column:
+        return F.col("closed_at").isNull() | (F.col("closed_at") >= time)
 
+    def _piece_time(self) -> Column:
+        return F.coalesce("opened_at", "start")
 
-class RunningSessions:
+
+class RunningSessions(_RunningStretches):
     """The stretches in which a sensor never paused for more than three hours.
 
     A late report may join two of them.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table(SUMMARY, "reporting_sessions")
-        self._digests = SensorDayDigests(warehouse, "reporting_sessions", _session_pieces)
+        super().__init__(warehouse, "reporting_sessions", "session_start", _session_pieces)
 
-    def update(self, measurements: DataFrame) -> None:
-        """Renew the sessions of the sensors that these measurements come from."""
-        sensors, pieces = _absorb_by_sensor(self._digests, measurements)
-        sessions = join_stretches(pieces, ["sensor_id"], MAX_SESSION_PAUSE)
+    def _joined(self, pieces: DataFrame) -> DataFrame:
         names = {"start": "session_start", "end": "session_end", "length": "report_count"}
-        self.table.replace_groups(sessions.withColumnsRenamed(names), sensors)
+        return join_stretches(pieces, ["sensor_id"], MAX_SESSION_PAUSE).withColumnsRenamed(names)
 
+    def _reaches(self, time: Column) -> Column:
+        return F.unix_micros(time) - F.unix_micros("session_end") <= MAX_SESSION_PAUSE
 
-def _absorb_by_sensor(
-    digests: SensorDayDigests, measurements: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Take in measurements; return their sensors, and the digests of all days of those."""
-    sensors = digests.absorb(measurements).sensor_days.select("sensor_id")
-    return sensors, digests.table.read().join(sensors, "sensor_id", "left_semi")
+    def _piece_time(self) -> Column:
+        return F.col("start")
 
 
 def _alert_pieces(days: Network) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.times import DAY, HOUR, period_index, period_start, utc_date
-from airloom.operators.frames import keep_first, on_dates_of
+from airloom.operators.frames import keep_first
 from airloom.plans import summary
 from airloom.plans.digests import SENSOR_DAY, SensorDayDigests
 from airloom.plans.incremental import RunningDailySummary
@@ -44,19 +44,20 @@ class RunningSlidingStatistics:
         self._listing = network.listing()
 
     def update(self, measurements: DataFrame) -> None:
-        """Renew the windows that overlap the UTC days of these measurements."""
+        """Renew the windows of these measurements' stations that overlap their UTC days."""
         sensor_days = self._digests.absorb(measurements).sensor_days
-        panes = self._digests.table.read().join(self._listing, "sensor_id")
+        digests = self._digests.table
         if not self.table.exists():
-            self.table.overwrite(_windows(panes))
+            self.table.overwrite(_windows(digests.read().join(self._listing, "sensor_id")))
             return
-        day = F.col("utc_date")
-        days = materialize(sensor_days.select(day).distinct())
+        day, key = F.col("utc_date"), ["location_id", "window_start"]
         own_panes = _panes_from(F.unix_date(day).cast("bigint") * PANES_PER_DAY)
-        starts = _in_each_window(days.select(own_panes.alias("pane"))).select("window_start")
-        in_reach = days.select(F.explode(F.array(day - 1, day, day + 1)).alias("utc_date"))
-        windows = _windows(panes.where(on_dates_of(in_reach, "utc_date")))
-        self.table.replace_groups(windows.join(starts, "window_start", "left_semi"), starts)
+        touched = sensor_days.join(self._listing, "sensor_id").withColumn("pane", own_panes)
+        starts = materialize(_in_each_window(touched).select(*key).distinct())
+        in_reach = sensor_days.select(F.explode(F.array(day - 1, day, day + 1)).alias("utc_date"))
+        listing = self._listing.join(starts, "location_id", "semi")
+        windows = _windows(digests.read_near(in_reach).join(listing, "sensor_id"))
+        self.table.replace_groups(windows.join(starts, key, "semi"), starts)
 
 
 def _pane_totals(days: Network) -> DataFrame:

@@ -35,6 +35,12 @@ def test_refresh_stores_the_daily_summary(refreshed, data_sets):
     assert_same_rows(refreshed.daily_summary.read(), expected)
 
 
+def test_a_second_refresh_loads_no_page_again(run, refreshed):
+    before = refreshed.stations.version(), refreshed.measurements.version()
+    run("refresh")
+    assert (refreshed.stations.version(), refreshed.measurements.version()) == before
+
+
 def test_conditions_of_one_station(run):
     (found,) = run("conditions", "--id", "1", "--at", at(HOURS - 11.5).isoformat())
     assert (found["concentration"], found["category"]) == (181.0, "Unhealthy")

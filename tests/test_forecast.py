@@ -1,11 +1,14 @@
 """The forecast jobs, judged on held-out examples that DuckDB builds independently."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from airloom.forecast import evaluation, per_station, scoring, training, weather
+from airloom.forecast import cycle, evaluation, per_station, scoring, training, weather
 from airloom.forecast.examples_sql import OZONE_EXAMPLES
+from airloom.forecast.recurrent import NetworkSettings, fit_recurrent
 from airloom.forecast.scaling_sql import SCALED_EXAMPLES
 from airloom.functions.air_index import MASS_UNIT
 from airloom.plans.enrich_sql import ENRICHED_MEASUREMENTS
@@ -38,6 +41,7 @@ OTHER_JOBS = [
     scoring.forecast_next_day,
     scoring.forecast_alerts,
     stream_forecast_scoring,
+    cycle.daily_forecast_cycle,
 ]
 
 
@@ -88,12 +92,25 @@ def assert_beats_simple_forecasts(tested, forecast, splits):
     assert np.linalg.norm(errors) < np.linalg.norm(tested.actual - tested[PERSISTENCE])
 
 
-@each(POOLED_MODELS, "small")
+def network_in_four_partitions(spark, data_dir):
+    def fit(examples):
+        rows = math.ceil(examples.counts["train"] / 4)
+        return fit_recurrent(examples, NetworkSettings(partition_rows=rows))
+
+    return training.run_study(spark, data_dir, training.after_training(training.residuals, fit))
+
+
+@each([network_in_four_partitions, *POOLED_MODELS], "small")
 def test_models_beat_the_mean_and_the_no_change_forecast(query, rows, splits):
     tested = with_examples(rows, splits)
     assert_beats_simple_forecasts(tested, tested.predicted, splits)
 
 
+@result_of(training.train_ozone_forecast, "small")
+def test_a_residual_is_actual_minus_predicted(rows):
+    assert np.allclose(rows.residual, rows.actual - rows.predicted)
+
+
 @result_of(weather.weather_aware_forecast, "small")
 def test_weather_is_the_latest_of_the_last_three_hours(rows, sample):
     readings = sample(ENRICHED_MEASUREMENTS).dropna(subset="location_id")

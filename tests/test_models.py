@@ -15,7 +15,7 @@ from airloom.forecast.examples import TEST, TRAIN, VALIDATION, Examples
 from airloom.forecast.linear import LinearModel
 from airloom.forecast.model import EarlyStopping, Fit
 from airloom.forecast.per_station import fit_per_station
-from airloom.forecast.recurrent import DEFAULT_SETTINGS, fit_recurrent
+from airloom.forecast.recurrent import DEFAULT_SETTINGS, RecurrentModel, fit_recurrent
 from airloom.forecast.scaling import RangeScaler
 from airloom.forecast.store import ModelStore
 from airloom.plans.features import TARGET
@@ -124,25 +124,32 @@ def test_the_same_forecast_raises_its_alert_once(spark, warehouse):
     assert [row.location_id for row in scoring.alert_log(warehouse).read().collect()] == [1]
 
 
-def test_the_learning_rate_is_halved_on_a_plateau(examples):
-    never_enough = replace(DEFAULT_SETTINGS, min_gain=1.0, plateau_epochs=2, patience=6)
-    rates = fit_recurrent(examples, never_enough).parameters["learning_rates"]
+def test_the_network_stops_fifteen_epochs_after_its_best_and_slows_down_before(examples):
+    # The validation examples follow the opposite rule, so the loss on them soon stops falling.
+    opposite = F.when(F.col("split") == VALIDATION, 220 - F.col(TARGET)).otherwise(F.col(TARGET))
+    record = fit_recurrent(Examples(examples.rows.withColumn(TARGET, opposite), FEATURES)).parameters
+    losses, rates = record["validation_mse"], record["learning_rates"]
+    assert len(losses) == record["best_step"] + 15 == np.argmin(losses) + 16
     assert rates == sorted(rates, reverse=True)
-    assert set(rates) == {1e-3, 1e-3 / 2, 1e-3 / 4}
+    assert rates[-1] < rates[record["best_step"]]
+
+
+def test_extreme_inputs_stay_distinct_for_the_network():
+    network = RecurrentModel(None, {"usual_range": np.array([[0.0, 0.1]])})
+    assert (np.diff(network.network_inputs(np.array([[-9, 0, 0.1, 1, 2, 99.0]]).T), axis=0) > 0).all()
 
 
 @pytest.mark.parametrize(
-    ("losses", "min_gain", "steps_run", "best_step"),
+    ("losses", "steps_run", "best_step"),
     [
-        ([5, 4, 4, 6, 1], 0.0, 4, 2),
-        ([5, 6, 4, 6, 3, 2, 1], 0.0, 6, 6),
-        ([100, 99, 98, 50], 0.1, 3, 3),
-        ([100, 95, 89, 88, 87, 1], 0.1, 5, 5),
-        ([5, math.nan, 1], 0.0, 1, 1),
+        ([5, 4, 4, 6, 1], 4, 2),
+        ([5, 6, 4, 6, 3, 2, 1], 6, 6),
+        ([100, 99.99, 99.98, 99.99, 100, 1], 5, 3),
+        ([5, math.nan, 1], 1, 1),
     ],
 )
-def test_early_stopping(losses, min_gain, steps_run, best_step):
-    stopping = EarlyStopping(max_steps=6, patience=2, min_gain=min_gain)
+def test_early_stopping(losses, steps_run, best_step):
+    stopping = EarlyStopping(max_steps=6, patience=2)
     steps = enumerate(losses, start=1)
     while not stopping.is_done():
         step, loss = next(steps)

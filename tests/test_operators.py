@@ -21,7 +21,7 @@ from airloom.operators.moving import STATISTICS, add_moving_statistics
 from airloom.operators.neighbours import nearest_neighbours
 from airloom.operators.quantiles import order_statistics
 from airloom.operators.row_windows import SLICE, over_rows, with_position
-from airloom.operators.slicing import Slicing
+from airloom.operators.slicing import HOT_ROWS_SETTING, WIDTH, Slicing
 from tests.comparing import assert_same_rows
 from tests.made_up import frame
 
@@ -51,7 +51,8 @@ def rows(spark, points):
 
 @pytest.fixture(params=[SECOND, 15 * MINUTE], ids=["narrow cells", "wide cells"])
 def slicing(request, spark):
-    return Slicing("key", F.col("at"), {HOT: request.param}, slice_rows=25)
+    widths = frame(spark, [(HOT, request.param)], f"key bigint, {WIDTH} bigint")
+    return Slicing("key", F.col("at"), widths, slice_rows=25)
 
 
 def test_only_hot_keys_are_cut_and_their_slices_are_even(strained):
@@ -60,11 +61,25 @@ def test_only_hot_keys_are_cut_and_their_slices_are_even(strained):
     measured = Slicing.measure(skewed, "key", F.col("at"))
     sliced = over_rows(skewed, ["key"], ["at"], measured, lambda same, _: same)
     sizes = [row["count"] for row in sliced.groupBy("key", SLICE).count().collect()]
-    assert list(measured.widths) == [7]
+    assert measured.widths.select("key").collect() == [(7,)]
     assert sum(sizes) == 6000
     assert max(sizes) <= 2 * measured.slice_rows
 
 
+def test_a_plan_does_not_grow_with_the_number_of_hot_keys(spark):
+    session = spark.newSession()
+    session.conf.set(HOT_ROWS_SETTING, 1)
+    session.conf.set("spark.sql.shuffle.partitions", 3000)
+
+    def plan_size(n_keys):
+        some = session.range(3 * n_keys).select((F.col("id") % n_keys).alias("key"), "id")
+        measured = Slicing.measure(some, "key", F.col("id"))
+        assert measured.widths.count() == n_keys
+        return len(measured.with_cell(some, "cell")._jdf.queryExecution().optimizedPlan().toJSON())
+
+    assert plan_size(21_000) < 1.1 * plan_size(2)
+
+
 def test_rounding_noise_does_not_move_a_row_to_another_task(spark):
     sums = frame(spark, [(1, 0.1 + 0.2), (1, 0.3), (2, 0.3)], "key bigint, total double")
     first, repeated, other = sums.select(row_hash(sums)).collect()
@@ -124,7 +139,7 @@ def test_lookback_statistics_equal_those_of_the_readings_in_each_period(
 
 @pytest.mark.parametrize("min_length", [1, 6])
 def test_runs_are_joined_across_cells(rows, points, slicing, min_length):
-    found = runs.equal_runs(rows.withColumn("cell", slicing.cell()), "key", min_length)
+    found = runs.equal_runs(slicing.with_cell(rows, "cell"), "key", min_length)
     found = found.select("key", F.unix_micros("start"), F.unix_micros("end"), "length")
     every_run = [list(run) for _, run in groupby(points, lambda point: point[::2])]
     expected = [(*run[0][:2], run[-1][1], len(run)) for run in every_run if len(run) >= min_length]
@@ -141,7 +156,7 @@ def test_spells_are_joined_across_cells(rows, points, slicing):
             expected[-1][3] += 1
         elif value > 140:
             expected.append([key, at, None, 1])
-    pieces = runs.spell_pieces(rows.withColumn("cell", slicing.cell()), ["key", "cell"], 140, 108)
+    pieces = runs.spell_pieces(slicing.with_cell(rows, "cell"), ["key", "cell"], 140, 108)
     times = F.unix_micros("opened_at"), F.unix_micros("closed_at")
     found = runs.join_spells(pieces, "key").select("key", *times, "length")
     assert sorted(map(list, found.collect())) == expected

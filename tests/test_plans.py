@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from airloom.plans import conditions, features, quality, scans, summary
+from airloom.plans import conditions, enrich, features, quality, scans, summary
 from airloom.plans.network import Network, valid_deliveries
 from tests.made_up import FAST_SENSOR
 
@@ -32,7 +32,7 @@ def test_merging_and_windows_share_one_shuffle(query, plan_of, data_sets):
 
 def test_a_hot_sensor_is_merged_before_its_shuffle(plan_of, data_sets):
     network = Network.from_folder(*data_sets["awkward"])
-    assert FAST_SENSOR in network.sensor_slicing().widths
+    assert (FAST_SENSOR,) in network.sensor_slicing().widths.select("sensor_id").collect()
     for rows in (network.readings(), network.partly_merged(network.station_slicing())):
         assert re.search(r"Exchange \(\d+\)\s+\+- WindowGroupLimit", plan_of(rows))
 
@@ -46,7 +46,27 @@ def test_scans_read_only_the_columns_that_are_needed(plan_of, awkward_network):
 def test_one_stations_sensors_are_picked_in_the_scan(plan_of, awkward_network):
     one_station = awkward_network.only_stations(awkward_network.stations["id"] == 3)
     plan = plan_of(valid_deliveries(one_station.measurements))
-    assert re.search(r"PushedFilters: .*In\(sensor_id, \[31,32\]\)", plan)
+    assert "GreaterThanOrEqual(sensor_id,31), LessThanOrEqual(sensor_id,32)" in plan
+    assert {row.sensor_id for row in one_station.measurements.collect()} == {31, 32}
+
+
+@pytest.mark.parametrize("join", [enrich.enrich, Network.station_readings])
+def test_without_broadcasts_the_join_of_a_hot_sensor_is_split(join, spark, data_sets, plan_of):
+    session = spark.newSession()
+    settings = {
+        "autoBroadcastJoinThreshold": -1,
+        "shuffle.partitions": 16,
+        "adaptive.coalescePartitions.enabled": False,
+        "adaptive.forceOptimizeSkewedJoin": False,
+        "adaptive.advisoryPartitionSizeInBytes": "4k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    joined = join(Network.from_folder(session, data_sets["awkward"].folder))
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
 
 
 @pytest.mark.parametrize(

@@ -28,10 +28,14 @@ from airloom.plans import (
     refresh_sql,
     scans,
     scans_sql,
+    serving,
+    serving_sql,
     sites,
     sites_sql,
     summary,
     summary_sql,
+    validation,
+    validation_sql,
 )
 from airloom.streaming import loads, loads_sql, monitors, monitors_sql, summaries, summaries_sql
 from tests.comparing import assert_same_rows, run_sql
@@ -106,6 +110,9 @@ STATEMENTS = {
     sites.neighbour_agreement: sites_sql.NEIGHBOUR_AGREEMENT,
     sites.colocated_sites: sites_sql.COLOCATED_SITES,
     baseline.smoothed_daily_forecast: baseline_sql.SMOOTHED_DAILY_FORECAST,
+    serving.serve_latest_conditions: serving_sql.LATEST_CONDITIONS,
+    serving.serve_comparisons: serving_sql.RANKINGS_WITH_VERDICTS,
+    validation.validated_readings: validation_sql.VALIDATED_READINGS,
 }
 
 
