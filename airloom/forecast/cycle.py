@@ -54,7 +54,9 @@ def run_day(
         if version:
             made_at = dt.datetime.combine(date, RETRAINING_TIME)
             forecasts = scoring.store_forecasts(warehouse, made_at)
-            counted = forecasts.withColumn("train_count", F.lit(version.counts[TRAIN]).cast("bigint"))
+            counted = forecasts.withColumn(
+                "train_count", F.lit(version.counts[TRAIN]).cast("bigint")
+            )
             this_run = few_rows(spark, [(made_at,)], "predicted_at timestamp_ltz")
             logged = counted.select(*no_rows(spark, _LOG_SCHEMA).columns)
             warehouse.forecast_log.replace_groups(logged, this_run)

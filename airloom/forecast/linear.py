@@ -1,9 +1,13 @@
 """A linear forecast whose weights can be read, from one pass of sums of products."""
 
+from operator import mul
+
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airloom.forecast.examples import TRAIN, Examples
-from airloom.forecast.model import ArrayModel, Fit
+from airloom.forecast.model import PREDICTED, ArrayModel, Fit
 from airloom.forecast.scaling import RangeScaler
 from airloom.operators.matrices import sum_over_batches
 from airloom.plans.features import TARGET
@@ -20,6 +24,11 @@ class LinearModel(ArrayModel):
         intercept, *slopes = self.weights["coefficients"]
         return intercept + scaled @ slopes
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        intercept, *slopes = self.weights["coefficients"].tolist()
+        terms = map(mul, self.scaler.columns(), slopes)
+        return rows.withColumn(PREDICTED, sum(terms, F.lit(intercept)))
+
 
 def sums_of_products(features: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The sums of products of a constant 1, the features and the target. They add up over rows."""

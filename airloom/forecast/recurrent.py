@@ -66,7 +66,8 @@ class RecurrentModel(ArrayModel):
     def network_inputs(self, scaled: np.ndarray) -> np.ndarray:
         """Scaled features as the first layer gets them.
 
-        The map is about linear in the usual range and logarithmic beyond, so extremes stay distinct.
+        The map is about linear in the usual range and logarithmic beyond, so extremes stay
+        distinct.
         """
         low, high = self.weights["usual_range"].T
         return np.arcsinh(2 * (scaled - low) / divisors(low, high) - 1)

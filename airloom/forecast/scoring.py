@@ -66,7 +66,9 @@ def add_production_forecast(inputs: DataFrame, store: ModelStore) -> DataFrame:
 
 def forecast_stations(network: Network, store: ModelStore) -> DataFrame:
     """Each station's forecast with its interval; no rows without a production model."""
-    return _named_forecasts(latest_ozone_inputs(network), network.station_details("location_name"), store)
+    return _named_forecasts(
+        latest_ozone_inputs(network), network.station_details("location_name"), store
+    )
 
 
 def forecast_from_enriched(enriched: DataFrame, store: ModelStore) -> DataFrame:

@@ -28,7 +28,8 @@ _MARK = "~"
 _CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 # A short plain string; a key too long for the parser, which loses its name; or any other string.
-_ANY_STRING = rf'"(?:([^"\\]{{0,999}}+)"|(?:[^"\\]|\\.){{1000,}}+"(?=\s*+:)|({_CONTENT})(?:"|\\?\z))'
+_SHORT, _LONG_KEY = r'([^"\\]{0,999}+)"', r'(?:[^"\\]|\\.){1000,}+"(?=\s*+:)'
+_ANY_STRING = rf'"(?:{_SHORT}|{_LONG_KEY}|({_CONTENT})(?:"|\\?\z))'
 
 # Spark cannot pass on a value that is nested much deeper than this, and no schema looks that far.
 _DEEPEST = 100
@@ -107,7 +108,7 @@ def as_integer(value: Column, kind: DataType | str = "bigint") -> Column:
 
 
 def conform(value: Column, declared: DataType) -> Column:
-    """Turn the text of a value into a declared type. Keys are camelCase; missing lists are empty."""
+    """A value's text as a declared type. Keys are camelCase; missing lists are empty."""
     if isinstance(declared, StructType):
         # Inside a function, the object is parsed once and not for each of its fields.
         read = F.array(read_object(value, _with_camel_case(declared)))

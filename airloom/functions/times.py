@@ -61,7 +61,9 @@ def micros_of(moment: dt.datetime) -> int:
 
 def date_of_micros(micros: int) -> dt.date:
     """The UTC date of a Unix microsecond, or the nearest that the calendar has."""
-    return dt.date.fromordinal(min(max(_EPOCH.toordinal() + micros // DAY, 1), dt.date.max.toordinal()))
+    return dt.date.fromordinal(
+        min(max(_EPOCH.toordinal() + micros // DAY, 1), dt.date.max.toordinal())
+    )
 
 
 def parse_instant(text: Column) -> Column:
@@ -71,7 +73,8 @@ def parse_instant(text: Column) -> Column:
 
 def parse_wall_clock(text: Column) -> Column:
     """The clock time in an ISO 8601 date and time, its offset dropped; null if unreadable."""
-    return F.coalesce(_completed(text), _completed(F.concat(text, F.lit("Z")))).try_cast("timestamp_ntz")
+    with_offset = F.coalesce(_completed(text), _completed(F.concat(text, F.lit("Z"))))
+    return with_offset.try_cast("timestamp_ntz")
 
 
 def _completed(text: Column) -> Column:

@@ -23,9 +23,13 @@ def as_of_join(
     No pairs are formed: both sides are sorted together in each cell, and a running maximum carries
     the states along.
     """
-    asking = slicing.with_cell(rows, "_cell").withColumns({"_at": slicing.axis, "_asks": F.lit(True)})
+    asking = slicing.with_cell(rows, "_cell").withColumns(
+        {"_at": slicing.axis, "_asks": F.lit(True)}
+    )
     known = slicing.with_cell(history, "_cell").withColumn("_at", slicing.axis)
-    both = asking.unionByName(known.select(*keys, "_cell", "_at", *states), allowMissingColumns=True)
+    both = asking.unionByName(
+        known.select(*keys, "_cell", "_at", *states), allowMissingColumns=True
+    )
     if slicing.has_hot_keys():
         openings = _opening_states(asking, known.dropna(subset="_cell"), keys, states)
         both = both.unionByName(openings, allowMissingColumns=True)

@@ -61,7 +61,9 @@ def _ragged_ends(points: DataFrame, spans: DataFrame, slicing: Slicing) -> DataF
         return piece_statistics(in_cell.orderBy(order).rangeBetween(Window.unboundedPreceding, 0))
 
     piece = (
-        F.when(F.col("hours") == 0, piece_statistics(Window.partitionBy(slicing.key, "_cell", "_at")))
+        F.when(
+            F.col("hours") == 0, piece_statistics(Window.partitionBy(slicing.key, "_cell", "_at"))
+        )
         .when(F.col("_at") == F.col("until"), running(F.asc("_at")))
         .otherwise(running(F.desc("_at")))
     )

@@ -48,11 +48,12 @@ def hot_rows(spark: SparkSession) -> int:
 def look_up(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
     """Join rows with a short list of keys, which Spark broadcasts if its size allows.
 
-    Otherwise the next window must not reuse the join's shuffle, in which a hot key is one partition.
-    So the join is on the key's complement, and adaptive execution is free to split it.
+    Otherwise the next window must not reuse the join's shuffle, in which a hot key is one
+    partition. So the join is on the key's complement, and adaptive execution is free to split it.
     """
     complements = listed.withColumn("_complement", F.bitwise_not(key)).drop(key)
-    return rows.join(complements, F.bitwise_not(key) == F.col("_complement"), how).drop("_complement")
+    is_match = F.bitwise_not(key) == F.col("_complement")
+    return rows.join(complements, is_match, how).drop("_complement")
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,9 @@ class Slicing:
         hot = HotKeys.find(rows.groupBy(key).count(), key)
         if not hot:
             return cls(key, axis)
-        return cls.of(hot, hot.density(look_up(rows, hot.keys, key, "semi"), key, axis), axis, hot.keys)
+        return cls.of(
+            hot, hot.density(look_up(rows, hot.keys, key, "semi"), key, axis), axis, hot.keys
+        )
 
     @classmethod
     def of(cls, hot: HotKeys, density: DataFrame, axis: Column, sources: DataFrame) -> "Slicing":
@@ -129,7 +132,9 @@ class Slicing:
 
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows of hot keys."""
-        return look_up(rows, self.widths, self.key, "semi") if self.has_hot_keys() else rows.limit(0)
+        return look_up(
+            rows, self.widths, self.key, "semi"
+        ) if self.has_hot_keys() else rows.limit(0)
 
     def ordinary(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that stay whole."""

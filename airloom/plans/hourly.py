@@ -91,7 +91,9 @@ def resample_hourly(readings: DataFrame, max_bridged_hours: int = MAX_BRIDGED_HO
             }
         )
         .withColumn("_first", F.explode(F.sequence(F.lit(0), steps - 1, F.lit(_HOURS_AT_ONCE))))
-        .withColumn("_step", F.explode(F.sequence(first, F.least(first + _HOURS_AT_ONCE, steps) - 1)))
+        .withColumn(
+            "_step", F.explode(F.sequence(first, F.least(first + _HOURS_AT_ONCE, steps) - 1))
+        )
         .select(
             "sensor_id",
             period_start(F.col("hour") + step, HOUR).alias("hour_utc"),

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.numbers import is_finite
-from airloom.functions.times import DAY, period_index
 from airloom.operators.frames import keep_first
 from airloom.operators.slicing import HotKeys, Slicing, look_up
 from airloom.sources.inputs import read_input
@@ -108,7 +107,9 @@ class Network:
         stations = self.stations.where(condition)
         sensors = materialize(Network.of(stations=stations).listing().select("sensor_id"))
         # Stored measurements are sorted by sensor, so the range of the ids rules out most files.
-        in_range = F.col("sensor_id").between(*sensors.agg(F.min("sensor_id"), F.max("sensor_id")).first())
+        in_range = F.col("sensor_id").between(
+            *sensors.agg(F.min("sensor_id"), F.max("sensor_id")).first()
+        )
         own = look_up(self.measurements.where(in_range), sensors, "sensor_id", "semi")
         return self._with(stations=stations, measurements=own)
 
@@ -133,7 +134,9 @@ class Network:
         deliveries = self.deliveries()
         if "record_id" not in deliveries.columns or not slicing.has_hot_keys():
             return deliveries
-        hot, others = (look_up(deliveries, slicing.sources, "sensor_id", how) for how in ("semi", "anti"))
+        hot, others = (
+            look_up(deliveries, slicing.sources, "sensor_id", how) for how in ("semi", "anti")
+        )
         return others.unionByName(latest_deliveries(hot))
 
     def readings_by_cell(self, at_most: int | None = None) -> DataFrame:

@@ -53,7 +53,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = PATTERN_COUNT) -> Data
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Run k-means to convergence, starting anew if it does not get there or leaves a cluster empty."""
+    """Run k-means to convergence, starting anew if it fails to or leaves a cluster empty."""
     if profiles.select("profile").distinct().count() <= clusters:
         return profiles.withColumn("cluster", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector("profile"))

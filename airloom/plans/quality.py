@@ -160,7 +160,7 @@ def find_spikes(network: Network, z_score: float = SPIKE_Z_SCORE) -> DataFrame:
 
 
 def with_z_score(readings: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add the `z_score` against the 24 readings before; null without so many, or if they are equal."""
+    """Add the `z_score` against the 24 readings before; null if they are fewer or all equal."""
     wanted = {name: (name, SPIKE_HISTORY) for name in ("mean", "std")}
     prior = {f"prior_{name}": F.lag(name).over(window) for name in wanted}
     has_history = F.lag("value", SPIKE_HISTORY).over(window).isNotNull()

@@ -50,7 +50,7 @@ def refresh(
 
 
 def refresh_from_landing(warehouse: Warehouse) -> None:
-    """Refresh with the pages from the earliest load date that has gained any since the last call."""
+    """Refresh from the earliest load date that has gained pages since the last call."""
     calls = Journal(warehouse.spark, warehouse.path(STATE, "refreshes"))
     number, landed = calls.last_number(), warehouse.landing.file_counts()
     loaded = calls.read(number) if number else {}

@@ -128,10 +128,12 @@ def find_latest(network: Network) -> DataFrame:
 
 
 def latest_of_enriched(enriched: DataFrame, network: Network) -> DataFrame:
-    """Like `find_latest`, from enriched readings. Only the chosen rows get their station details."""
+    """Like `find_latest`, from enriched readings. Only the chosen rows get details."""
     own = [name for name in LATEST_COLUMNS if name not in SHOWN_DETAILS]
     latest = keep_first(enriched.select(*own), LATEST_KEY, [F.desc("datetime_utc"), "sensor_id"])
-    return latest.join(network.station_details(*SHOWN_DETAILS), "location_id").select(*LATEST_COLUMNS)
+    return latest.join(
+        network.station_details(*SHOWN_DETAILS), "location_id"
+    ).select(*LATEST_COLUMNS)
 
 
 def _rounded_mean() -> Column:

@@ -38,7 +38,7 @@ class Landing:
         self._folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
-        """All pages, with `kind` and `load_date` from the folder names. A damaged file is an error."""
+        """All pages; folder names give `kind` and `load_date`. A damaged file is an error."""
         if not self._folder.names():
             return no_rows(self.spark, _SCHEMA)
         return self.spark.read.schema(_SCHEMA).options(**_JSON_OPTIONS).json(self.path)

@@ -75,7 +75,9 @@ def parse_measurement_pages(pages: DataFrame) -> DataFrame:
         return json_fields.field(F.col("_sent"), *path)
 
     station, other_spelling = sent("locationId"), sent("location_id")
-    is_absent = station.isNull() & other_spelling.isNotNull() & ~json_fields.has_key(raw, "locationId")
+    is_absent = station.isNull() & other_spelling.isNotNull() & ~json_fields.has_key(
+        raw, "locationId"
+    )
     utc, local = (sent("period", "datetimeFrom", clock) for clock in ("utc", "local"))
     fields = {
         "location_id": as_integer(F.when(is_absent, other_spelling).otherwise(station)),
@@ -92,7 +94,9 @@ def parse_measurement_pages(pages: DataFrame) -> DataFrame:
         .when(utc.isNull() | (as_string(utc) == ""), "no_time")
         .when(F.col("datetime_utc").isNull(), "bad_time")
     )
-    raw_content = F.when(F.col("problem").isNotNull(), F.coalesce(json_fields.unmarked(raw), "body"))
+    raw_content = F.when(
+        F.col("problem").isNotNull(), F.coalesce(json_fields.unmarked(raw), "body")
+    )
     declared = StructType.fromDDL(MEASUREMENT_RECORD)
     return (
         _split_records(pages, lambda record: json_fields.read_object(record, declared))

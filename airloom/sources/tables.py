@@ -138,7 +138,8 @@ class Table:
         """Upsert rows, creating the table if need be; return all its rows with their `action`.
 
         An empty source leaves the table untouched. Here and in the other changes, the given rows
-        should be materialized: Spark then broadcasts them if they are few, and shuffles no stored row.
+        should be materialized: Spark then broadcasts them if they are few, and shuffles no stored
+        row.
         """
         if not self.exists():
             self.overwrite(source)
@@ -196,7 +197,9 @@ class Table:
     def _filing(self, period: str) -> _Filing:
         return _Filing(self._date, period, self._order)
 
-    def _write(self, rows: DataFrame, period: str, filed: DataFrame | None = None) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, period: str, filed: DataFrame | None = None
+    ) -> dict[str, str]:
         folder = new_path("data")
         path = f"{self.path}/{folder}"
         if self._date is None:
@@ -224,7 +227,9 @@ class Table:
 class Log:
     """A plain Parquet folder that rows are only added to, with a subfolder for each day."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date: Column, order: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, date: Column, order: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema)

@@ -65,10 +65,14 @@ def test_each_run_logs_its_own_forecasts_once(after_two_days):
 def test_the_enriched_table_gives_what_the_raw_tables_give(after_two_days):
     network, store = Network.from_warehouse(after_two_days), ModelStore(after_two_days)
     examples = Examples.of_ozone(network)
-    assert_same_rows(Examples.of_enriched(after_two_days.enriched_measurements.read()).rows, examples.rows)
+    assert_same_rows(
+        Examples.of_enriched(after_two_days.enriched_measurements.read()).rows, examples.rows
+    )
     assert_same_rows(after_two_days.latest_readings.read(), summary.find_latest(network))
     forecasts = scoring.forecast_stations(network, store)
-    last_run = after_two_days.forecast_log.read().where(F.col("train_count") == examples.counts[TRAIN])
+    last_run = after_two_days.forecast_log.read().where(
+        F.col("train_count") == examples.counts[TRAIN]
+    )
     assert_same_rows(last_run.where("model_version = 2").select(*forecasts.columns), forecasts)
 
 

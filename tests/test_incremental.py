@@ -101,6 +101,14 @@ def test_stored_rows_are_not_shuffled_for_a_small_source(awkward_network, capsys
 )
 def test_the_daily_mean_is_exact_in_any_order(spark, awkward_network, values, mean):
     orders = list(permutations(values))
-    readings = [(21, 24 * day + n, value) for day, order in enumerate(orders) for n, value in enumerate(order)]
-    network = Network.of(stations=awkward_network.stations, measurements=deliveries(spark, readings))
-    assert [row.avg_value for row in summary.summarize_days(network).collect()] == [mean] * len(orders)
+    readings = [
+        (21, 24 * day + n, value)
+        for day, order in enumerate(orders)
+        for n, value in enumerate(order)
+    ]
+    network = Network.of(
+        stations=awkward_network.stations, measurements=deliveries(spark, readings)
+    )
+    assert [
+        row.avg_value for row in summary.summarize_days(network).collect()
+    ] == [mean] * len(orders)

@@ -14,7 +14,7 @@ from airloom.forecast.evaluation import rank_features
 from airloom.forecast.examples import TEST, TRAIN, VALIDATION, Examples
 from airloom.forecast.linear import LinearModel
 from airloom.forecast.model import EarlyStopping, Fit
-from airloom.forecast.per_station import fit_per_station
+from airloom.forecast.per_station import fit_per_station, train_per_station
 from airloom.forecast.recurrent import DEFAULT_SETTINGS, RecurrentModel, fit_recurrent
 from airloom.forecast.scaling import RangeScaler
 from airloom.forecast.store import ModelStore
@@ -86,6 +86,15 @@ def test_a_stations_model_ignores_other_stations(examples):
     assert other.slopes == pytest.approx(usual.slopes)
 
 
+def test_each_stations_test_errors_are_stored(examples, warehouse):
+    off_by = F.when(F.col("split") == TEST, 100 + 200 * F.col("location_id")).otherwise(0)
+    shifted = Examples(examples.rows.withColumn(TARGET, F.col(TARGET) + off_by), FEATURES)
+    train_per_station(shifted, warehouse)
+    stored = warehouse.table("forecast", "station_model_errors").read()
+    errors = dict(stored.select("location_id", "mae").collect())
+    assert errors == pytest.approx({0: 100, 1: 300}, abs=1)
+
+
 def test_an_ignored_feature_has_no_importance(examples, exact_model):
     ranked = rank_features(exact_model, examples).collect()
     assert [row.feature for row in ranked] == ["signal", "constant", "noise"]
@@ -127,7 +136,9 @@ def test_the_same_forecast_raises_its_alert_once(spark, warehouse):
 def test_the_network_stops_fifteen_epochs_after_its_best_and_slows_down_before(examples):
     # The validation examples follow the opposite rule, so the loss on them soon stops falling.
     opposite = F.when(F.col("split") == VALIDATION, 220 - F.col(TARGET)).otherwise(F.col(TARGET))
-    record = fit_recurrent(Examples(examples.rows.withColumn(TARGET, opposite), FEATURES)).parameters
+    record = fit_recurrent(
+        Examples(examples.rows.withColumn(TARGET, opposite), FEATURES)
+    ).parameters
     losses, rates = record["validation_mse"], record["learning_rates"]
     assert len(losses) == record["best_step"] + 15 == np.argmin(losses) + 16
     assert rates == sorted(rates, reverse=True)
@@ -136,7 +147,9 @@ def test_the_network_stops_fifteen_epochs_after_its_best_and_slows_down_before(e
 
 def test_extreme_inputs_stay_distinct_for_the_network():
     network = RecurrentModel(None, {"usual_range": np.array([[0.0, 0.1]])})
-    assert (np.diff(network.network_inputs(np.array([[-9, 0, 0.1, 1, 2, 99.0]]).T), axis=0) > 0).all()
+    assert (
+        np.diff(network.network_inputs(np.array([[-9, 0, 0.1, 1, 2, 99.0]]).T), axis=0) > 0
+    ).all()
 
 
 @pytest.mark.parametrize(

@@ -127,7 +127,9 @@ def test_landing_keeps_a_huge_body_and_refuses_a_damaged_file(spark, warehouse):
     for _ in range(2):
         warehouse.landing.add(measurement=huge)
     kept = warehouse.landing.pages("measurement")
-    assert kept.select("page_id", F.md5("body")).collect() == [(0, huge.select(F.md5("body")).first()[0])]
+    assert kept.select("page_id", F.md5("body")).collect() == [
+        (0, huge.select(F.md5("body")).first()[0])
+    ]
     folder = Path(kept.inputFiles()[0].removeprefix("file:")).parent
     (folder / "damaged.json").write_text('{"page_id": 1, "bo')
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
