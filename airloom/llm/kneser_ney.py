@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from airloom.llm.arrays import bounds_of, chained, text_batches
 from airloom.llm.hash_arrays import HashTable, TableReader
+from airloom.llm.staging import settle
 from airloom.llm.tallies import TALLY_SCHEMA, Tally, bucket_count, distinct
 from airloom.llm.words import total_bytes, utf8_texts, word_hashes
 from airloom.sources.files import Folder, new_path
@@ -152,7 +153,7 @@ def _count_level(texts: DataFrame, order: int, table: HashTable, above: Level |
         return pa.table({"shard": [shard], "totals": [totals]})
 
     dealt = texts.mapInArrow(deal, TALLY_SCHEMA)
-    stored = dealt.groupBy("bucket").applyInArrow(store, "shard long, totals array<long>")
+    stored = settle(dealt.groupBy("bucket").applyInArrow(store, "shard long, totals array<long>"))
     shards = texts.sparkSession.range(table.n_shards).toDF("shard").join(stored, "shard", "left")
     empty, *totals = shards.agg(
         F.collect_list(F.when(F.col("totals").isNull(), F.col("shard"))),

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from airloom.llm.arrays import from_binary, owners_of, run_bounds, to_binary
 
-TALLY_SCHEMA = "bucket long, plain binary, others binary"
+TALLY_SCHEMA = "bucket long, plain binary, others binary, numbers binary"
 
 HASHES_PER_BUCKET = 1_000_000
 
@@ -26,33 +26,35 @@ class Tally(NamedTuple):
 
     def deal(self, hashes: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
         """A row for each bucket that some of the sorted hashes fall in. `numbers` has their rows."""
-        is_plain = (numbers == self.usual).all(axis=1)
-        plain, others = hashes[is_plain], np.empty(np.count_nonzero(~is_plain), self._record())
-        others["hash"], others["numbers"] = hashes[~is_plain], numbers[~is_plain]
         buckets, bounds = bucket_runs(hashes, self.n_buckets)
-        plain_bounds = np.searchsorted(np.flatnonzero(is_plain), bounds)
+        is_plain = (numbers == self.usual).all(axis=1)
+        others = np.flatnonzero(~is_plain)
+        other_bounds = np.searchsorted(others, bounds)
+        # Side by side, equal rows of numbers compress to almost nothing.
+        likeness = numbers[others] @ np.sqrt(np.arange(len(self.usual)) + 1.5)
+        others = others[np.lexsort([likeness, owners_of(np.diff(other_bounds))])]
+        listed = numbers[others].astype(np.float64).ravel()
         return pa.record_batch(
             {
                 "bucket": buckets,
-                "plain": to_binary(plain, plain_bounds),
-                "others": to_binary(others, bounds - plain_bounds),
+                "plain": to_binary(hashes[is_plain], bounds - other_bounds),
+                "others": to_binary(hashes[others], other_bounds),
+                "numbers": to_binary(listed, other_bounds * len(self.usual)),
             }
         )
 
     def gather(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hashes in some dealt rows, their numbers, and the row that each came in."""
         plain, plain_bounds = from_binary(rows["plain"], np.uint64)
-        others, other_bounds = from_binary(rows["others"], self._record())
+        others, other_bounds = from_binary(rows["others"], np.uint64)
         usual = np.broadcast_to(self.usual, (len(plain), len(self.usual)))
+        listed = from_binary(rows["numbers"], np.float64)[0].reshape(-1, len(self.usual))
         return (
-            np.concatenate([plain, others["hash"]]),
-            np.concatenate([usual, others["numbers"]]),
+            np.concatenate([plain, others]),
+            np.concatenate([usual, listed]),
             np.concatenate([owners_of(np.diff(plain_bounds)), owners_of(np.diff(other_bounds))]),
         )
 
-    def _record(self) -> np.dtype:
-        return np.dtype([("hash", "<u8"), ("numbers", "<f8", (len(self.usual),))])
-
 
 def bucket_count(n_hashes: float) -> int:
     """Enough buckets for about so many hashes."""
