@@ -16,11 +16,13 @@ BATCH_ROWS = 1 << 12
 _SHORT_BYTES = 96
 
 
-def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of at most `BATCH_ROWS` rows and about `BATCH_BYTES` of `text`; no text is cut."""
+def text_batches(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Slices of at most `BATCH_ROWS` rows and about `n_bytes` of `text`; no text is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        slots = sizes.cumsum(dtype=np.int64) // BATCH_BYTES + np.arange(len(sizes)) // BATCH_ROWS
+        slots = sizes.cumsum(dtype=np.int64) // n_bytes + np.arange(len(sizes)) // BATCH_ROWS
         for start, end in pairwise(run_bounds(slots)):
             yield batch.slice(start, end - start)
 

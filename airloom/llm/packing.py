@@ -25,6 +25,9 @@ from airloom.operators.frames import before_here, few_rows
 _PIECES_PER_BLOCK = 50_000
 _LEAST_BLOCKS = 32
 
+# The larger a batch, the more often its words repeat.
+_BATCH_BYTES = 32 << 20
+
 _PIECES = pa.schema(
     {**dict.fromkeys(["doc_id", "doc_tokens", "start", "length"], pa.int64()), "ids": pa.binary()}
 )
@@ -83,10 +86,10 @@ def _cut(docs: DataFrame, vocabulary: Vocabulary, end_id: int, window: int) -> D
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = vocabulary.encoder()
-        for batch in text_batches(batches):
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
-                ids += end
+        for batch in text_batches(batches, _BATCH_BYTES):
+            rows, encoded = [], encode(batch["text"]).to_pylist()
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                ids = text_ids + end
                 n_tokens = len(ids) // width
                 for start in range(0, n_tokens, window):
                     piece = ids[start * width : (start + window) * width]

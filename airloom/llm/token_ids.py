@@ -1,16 +1,24 @@
 """Turning texts into token ids with a vocabulary file of the `tokenizers` library."""
 
 import os
-from collections.abc import Callable, Sequence
+import struct
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A task remembers the ids of up to about this many different words.
-_REMEMBERED_WORDS = 600_000
-_TEXTS_AT_ONCE = 256
+# From a column of texts to a binary column of their ids.
+Encode = Callable[[pa.Array], pa.Array]
+
+# The letters of Latin-1, which normalise one by one whatever stands beside them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<stop>[.,]?)$"
+_PROBE = f" One  two,\tit's\n3 of\vthe\f(last)\r\n. {_LETTERS}. Été, "
 
 
 class Vocabulary(NamedTuple):
@@ -26,34 +34,57 @@ class Vocabulary(NamedTuple):
         highest = max(Tokenizer.from_str(definition).get_vocab().values())
         return cls(definition, "<u2" if highest < 1 << 16 else "<u4")
 
-    def encoder(self) -> Callable[[Sequence[bytes]], list[bytes]]:
-        """A function from UTF-8 texts to their ids as bytes, without added special tokens.
+    def encoder(self) -> Encode:
+        """A function that encodes texts without adding special tokens.
 
-        If the tokenizer drops white space, a text's ids are those of its words, and each different
-        word needs to be encoded only once.
+        If the tokenizer drops white space, a text's ids are those of its words, so each different
+        word of a batch is encoded only once. A shortcut is taken only if it agrees on a probe.
         """
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        # Spark already gives every core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        known: dict[bytes, bytes] = {}
-
-        def encode_whole(texts: Sequence[bytes]) -> list[bytes]:
-            ids = []
-            for start in range(0, len(texts), _TEXTS_AT_ONCE):
-                some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_AT_ONCE]]
-                encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-                ids += [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
-            return ids
-
-        def encode_by_word(texts: Sequence[bytes]) -> list[bytes]:
-            if len(known) > _REMEMBERED_WORDS:
-                known.clear()
-            split = [text.split() for text in texts]
-            new = list(set().union(*split).difference(known))
-            known.update(zip(new, encode_whole(new), strict=True))
-            return [b"".join(map(known.__getitem__, words)) for words in split]
-
-        probe = [b" One  two,\tit's\n3 of\vthe\f(last)\r\n. "]
-        return encode_by_word if encode_by_word(probe) == encode_whole(probe) else encode_whole
+
+        def in_full(text: str) -> list[int]:
+            return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+        whole, probe = partial(self._each, in_full), pa.array([_PROBE])
+        direct = partial(_plain_words_direct, partial(self._each, _model_alone(tokenizer)), whole)
+        shortcuts = partial(_by_word, direct), partial(_by_word, whole)
+        return next((encode for encode in shortcuts if encode(probe) == whole(probe)), whole)
+
+    def _each(self, ids_of: Callable[[str], list[int]], texts: pa.Array) -> pa.Array:
+        code = np.dtype(self.id_type).char
+        decoded = (text.decode(errors="replace") for text in np.asarray(texts.view(pa.binary())))
+        packed = [struct.pack(f"<{len(ids)}{code}", *ids) for ids in map(ids_of, decoded)]
+        return pa.array(packed, pa.binary())
+
+
+def _model_alone(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """Encode a run of `_LETTERS`, spelled as the tokenizer's earlier steps would hand it on."""
+
+    def spelled(text: str) -> str:
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    spelling, tokenize = [spelled(chr(code)) for code in range(256)], tokenizer.model.tokenize
+    return lambda letters: [token.id for token in tokenize(letters.translate(spelling))]
+
+
+def _by_word(encode: Encode, texts: pa.Array) -> pa.Array:
+    words = pc.ascii_split_whitespace(texts.view(pa.string()))
+    ids = pa.ListArray.from_arrays(words.offsets, _once_each(encode, words.values))
+    return pc.binary_join(ids, b"")
+
+
+def _plain_words_direct(encode_letters: Encode, encode_rest: Encode, words: pa.Array) -> pa.Array:
+    letters, stops = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    first = _once_each(encode_letters, pc.utf8_lower(letters.fill_null("")))
+    return pc.binary_join_element_wise(first, _once_each(encode_rest, pc.coalesce(stops, words)), b"")
+
+
+def _once_each(encode: Encode, texts: pa.Array) -> pa.Array:
+    different = texts.dictionary_encode()
+    return encode(different.dictionary).take(different.indices)
