@@ -22,8 +22,7 @@ from airloom.llm.words import utf8_texts
 from airloom.operators.frames import before_here, few_rows
 
 # The pieces of one length are ranked in blocks, as a third of all may have the same.
-_PIECES_PER_BLOCK = 50_000
-_LEAST_BLOCKS = 32
+_PIECES_PER_BLOCK = 256
 
 # The larger a batch, the more often its words repeat.
 _BATCH_BYTES = 32 << 20
@@ -48,10 +47,11 @@ def pack_pieces(
     an id. The same rows give the same result.
     """
     pieces = settle(_cut(docs, vocabulary, end_id, window))
-    n_blocks = max(pieces.count() // _PIECES_PER_BLOCK, _LEAST_BLOCKS)
-    pieces = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_blocks)))
+    lengths = settle(pieces.groupBy("length").count())
+    histogram = dict(lengths.collect())
+    block = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("count") / _PIECES_PER_BLOCK))
+    pieces = pieces.join(F.broadcast(lengths), "length").withColumn("block", block).drop("count")
     blocks = settle(pieces.groupBy("length", "block").count())
-    histogram = dict(blocks.groupBy("length").sum("count").collect())
     slots = few_rows(docs.sparkSession, _slots(histogram, window, max_slack), _SLOTS)
 
     earlier = F.sum("count").over(before_here(Window.partitionBy("length").orderBy("block")))
@@ -59,7 +59,7 @@ def pack_pieces(
     ranked = pieces.join(blocks.withColumn("earlier", F.zeroifnull(earlier)), ["length", "block"])
     ranked = ranked.withColumn("rank", F.col("earlier") + in_block - 1)
 
-    # The size of the plan is bounded by the window, however many pieces there are.
+    # Like the histogram, the plan is bounded by the window however many pieces there are.
     slotted = ranked.join(F.broadcast(slots), "length").withColumn("slot", F.expr("rank - first_rank"))
     placed = slotted.where("slot >= 0 AND slot < n_slots").withColumn(
         "position", F.expr("position + slot DIV side_by_side * stride + slot % side_by_side * length")
