@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from airloom.llm import jaccard, language, line_templates, mixing, packing
 from airloom.llm.queries import END_ID, SOURCE_WEIGHTS, VOCABULARY_FILE
-from airloom.llm.staging import settle
 from airloom.llm.token_ids import Vocabulary
 from airloom.llm.words import WORD
+from airloom.sources.scratch import scratch_path, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,5 +76,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents.parquet` in a folder, storing each result as Parquet."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        path = scratch_path(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
