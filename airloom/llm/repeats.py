@@ -32,6 +32,7 @@ SEGMENTS_PER_ANCHOR = 5_000
 # One suffix array covers whole anchors with about this many segments together.
 _SEGMENTS_PER_ARRAY = 4_000
 
+_SEGMENT_KEY = ["anchor", "key"]
 _REPEATS = "array<struct<repeat_id long, offset long, length long, first_id long>>"
 
 
@@ -46,7 +47,9 @@ def remove_repeats(
     """
     texts = utf8_texts(docs)
     copies = _copies(texts, min_length)
-    found = _segments_with_repeats(texts, copies, min_length, segments_per_anchor)
+    places, scanned = _scan_segments(texts, copies, min_length, segments_per_anchor)
+    unnamed = F.transform("repeats", lambda repeat: repeat.dropFields("repeat_id"))
+    found = places.join(settle(scanned.withColumn("repeats", unnamed)), _SEGMENT_KEY)
     earlier = F.filter("repeats", lambda repeat: repeat["first_id"] < F.col("doc_id"))
     # Repeats are listed longest first, and one that fills its segment covers all others.
     widest = F.col("repeats")[0]
@@ -78,8 +81,8 @@ def repeat_groups(
     """
     texts = utf8_texts(docs)
     no_copies = texts.select("doc_id").limit(0)
-    found = _segments_with_repeats(texts, no_copies, min_length, segments_per_anchor)
-    pieces = found.select("doc_id", "start", F.inline("repeats"))
+    places, scanned = _scan_segments(texts, no_copies, min_length, segments_per_anchor)
+    pieces = places.join(settle(scanned), _SEGMENT_KEY).select("doc_id", "start", F.inline("repeats"))
     pieces = settle(pieces.withColumn("start", F.col("start") + F.col("offset")).drop("offset"))
 
     # Pieces of one repeat have the same documents, at the same distances from the first occurrence.
@@ -96,8 +99,8 @@ def repeat_groups(
     groups = chains.agg(
         F.min_by("repeat_id", "start").alias("group_id"), (F.max("end") - F.min("start")).alias("length")
     )
-    places = pieces.select(F.col("repeat_id").alias("group_id"), "doc_id", "start")
-    return groups.select("group_id", "n_occurrences", "length").join(places, "group_id")
+    starts = pieces.select(F.col("repeat_id").alias("group_id"), "doc_id", "start")
+    return groups.select("group_id", "n_occurrences", "length").join(starts, "group_id")
 
 
 def _copies(texts: DataFrame, min_length: int) -> DataFrame:
@@ -110,10 +113,10 @@ def _copies(texts: DataFrame, min_length: int) -> DataFrame:
     return settle(digests.join(firsts, "digest").where("doc_id > first_id").select("doc_id", "size"))
 
 
-def _segments_with_repeats(
+def _scan_segments(
     texts: DataFrame, left_out: DataFrame, min_length: int, segments_per_anchor: int
-) -> DataFrame:
-    """The `doc_id`, `start` and `size` of each segment that has `repeats`."""
+) -> tuple[DataFrame, DataFrame]:
+    """Where each segment occurs, as `doc_id` and `start`; and the `size` and `repeats` of each."""
 
     def anchors(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         segments = cut_segments(*arrays.from_binary(batch), min_length)
@@ -145,7 +148,7 @@ def _segments_with_repeats(
         scan, f"anchor long, key long, size long, repeats {_REPEATS}"
     )
     keyed = places.select("anchor", F.xxhash64("segment").alias("key"), "doc_id", "start")
-    return keyed.join(settle(scanned), ["anchor", "key"])
+    return keyed, scanned
 
 
 def _different(places: DataFrame) -> DataFrame:

@@ -2,20 +2,28 @@
 
 from pyspark.sql import DataFrame
 
-from airloom.sources.scratch import materialize
+from airloom.sources.scratch import scratch_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Text shrinks by a third more than with the default codec, and hashes gain nothing from a dictionary.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.dictionary.page.size": 16 * 1024,
+}
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, and have Spark release the shuffles that made them.
 
     Later steps recover from the table, so an operator needs only the disk of its largest step.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    spark = rows.sparkSession
+    path, before = scratch_path(spark), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
