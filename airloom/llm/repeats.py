@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.llm import arrays
@@ -66,7 +66,7 @@ def remove_repeats(
 
     marked = texts.join(removed, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
     n_bytes = F.length("text").cast("long")
-    kept = _outside(F.col("text"), F.col("spans"), n_bytes)
+    kept = F.arrow_udf(_outside, "binary")("text", "spans.start", "spans.end")
     return marked.select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
 
 
@@ -177,10 +177,13 @@ def _numbered_runs(spans: DataFrame, key: str) -> DataFrame:
     return marked.withColumn("run", F.count_if("is_apart").over(up_to_here(in_order)))
 
 
-def _outside(text: Column, spans: Column, size: Column) -> Column:
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], size)
-    parts = F.zip_with(starts, ends, lambda a, b: F.substr(text, a + 1, b - a).cast("string"))
-    return F.array_join(parts, "").cast("binary")
+def _outside(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    """What lies between the spans. Spark's own functions would copy the whole text for each."""
+    kept = []
+    for text, firsts, lasts in zip(texts, starts.to_pylist(), ends.to_pylist(), strict=True):
+        data = text.as_py()
+        kept.append(b"".join(data[a:b] for a, b in zip([0, *lasts], [*firsts, None], strict=True)))
+    return pa.array(kept, pa.binary())
 
 
 def _shared_segments(batch: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
