@@ -46,6 +46,11 @@ def on_dates_of(rows: DataFrame, date: str) -> Column:
     return is_listed | F.col(date).isNull() if (None,) in found else is_listed
 
 
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether an integer lies between its extremes in some rows, which a scan can test per file."""
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+
 def row_hash(rows: DataFrame) -> Column:
     """A hash to spread rows by.
 

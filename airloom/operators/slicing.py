@@ -111,9 +111,8 @@ class Slicing:
         hot = HotKeys.find(rows.groupBy(key).count(), key)
         if not hot:
             return cls(key, axis)
-        return cls.of(
-            hot, hot.density(look_up(rows, hot.keys, key, "semi"), key, axis), axis, hot.keys
-        )
+        density = hot.density(look_up(rows, hot.keys, key, "semi"), key, axis)
+        return cls.of(hot, density, axis, hot.keys)
 
     @classmethod
     def of(cls, hot: HotKeys, density: DataFrame, axis: Column, sources: DataFrame) -> "Slicing":
@@ -132,9 +131,9 @@ class Slicing:
 
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows of hot keys."""
-        return look_up(
-            rows, self.widths, self.key, "semi"
-        ) if self.has_hot_keys() else rows.limit(0)
+        if not self.has_hot_keys():
+            return rows.limit(0)
+        return look_up(rows, self.widths, self.key, "semi")
 
     def ordinary(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that stay whole."""

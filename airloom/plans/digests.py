@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.times import utc_date
+from airloom.operators.frames import in_range_of
 from airloom.plans.network import Network
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import STATE, Warehouse
@@ -79,6 +80,5 @@ class SensorDayDigests:
 
     def deliveries_of(self, sensor_days: DataFrame) -> DataFrame:
         """The logged deliveries of some sensor-days. Files of other dates are skipped."""
-        span = sensor_days.agg(F.min("sensor_id"), F.max("sensor_id")).first()
-        days = self.log.read(near=sensor_days).where(F.col("sensor_id").between(*span))
+        days = self.log.read(near=sensor_days).where(in_range_of(sensor_days, "sensor_id"))
         return materialize(days.join(sensor_days, list(SENSOR_DAY), "left_semi"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.numbers import is_finite
-from airloom.operators.frames import keep_first
+from airloom.operators.frames import in_range_of, keep_first
 from airloom.operators.slicing import HotKeys, Slicing, look_up
 from airloom.sources.inputs import read_input
 from airloom.sources.scratch import materialize
@@ -107,9 +107,7 @@ class Network:
         stations = self.stations.where(condition)
         sensors = materialize(Network.of(stations=stations).listing().select("sensor_id"))
         # Stored measurements are sorted by sensor, so the range of the ids rules out most files.
-        in_range = F.col("sensor_id").between(
-            *sensors.agg(F.min("sensor_id"), F.max("sensor_id")).first()
-        )
+        in_range = in_range_of(sensors, "sensor_id")
         own = look_up(self.measurements.where(in_range), sensors, "sensor_id", "semi")
         return self._with(stations=stations, measurements=own)
 

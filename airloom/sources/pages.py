@@ -75,9 +75,8 @@ def parse_measurement_pages(pages: DataFrame) -> DataFrame:
         return json_fields.field(F.col("_sent"), *path)
 
     station, other_spelling = sent("locationId"), sent("location_id")
-    is_absent = station.isNull() & other_spelling.isNotNull() & ~json_fields.has_key(
-        raw, "locationId"
-    )
+    may_be_absent = station.isNull() & other_spelling.isNotNull()
+    is_absent = may_be_absent & ~json_fields.has_key(raw, "locationId")
     utc, local = (sent("period", "datetimeFrom", clock) for clock in ("utc", "local"))
     fields = {
         "location_id": as_integer(F.when(is_absent, other_spelling).otherwise(station)),

@@ -1,10 +1,9 @@
 """Loading as data lands: the raw measurement table and the enriched log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airloom.functions.times import utc_date
-from airloom.operators.frames import join_groups
+from airloom.operators.frames import in_range_of, join_groups
 from airloom.plans.enrich import attach_details, sensor_details
 from airloom.plans.ingest import RAW_COLUMNS
 from airloom.plans.network import READING_COLUMNS, READING_KEY, Network, valid_deliveries
@@ -55,8 +54,7 @@ class EnrichedLog:
         enriched = attach_details(deliveries.distinct(), self._details)
         if self.table.exists():
             # Record ids rise with time, so their range rules out most of the log's files.
-            span = deliveries.agg(F.min("record_id"), F.max("record_id")).first()
-            logged = self.table.read(near=deliveries).where(F.col("record_id").between(*span))
+            logged = self.table.read(near=deliveries).where(in_range_of(deliveries, "record_id"))
             enriched = join_groups(enriched, logged.select(*_LOG_KEY), _LOG_KEY, "left_anti")
         self.table.append(enriched)
 

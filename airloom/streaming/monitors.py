@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.air_index import ALERT_ABOVE, GOOD_UP_TO, is_ozone
 from airloom.functions.times import DAY, HOUR, period_index, period_start, utc_date
+from airloom.operators.frames import in_range_of
 from airloom.operators.runs import join_spells, join_stretches, spell_pieces
 from airloom.plans.digests import SENSOR_DAY, SensorDayDigests
 from airloom.plans.network import Network
@@ -59,8 +60,7 @@ class _RunningStretches(ABC):
     def _restarts(self, sensor_days: DataFrame) -> DataFrame:
         midnight = period_start(F.unix_date(F.min("utc_date")).cast("bigint"), DAY)
         touched = materialize(sensor_days.groupBy("sensor_id").agg(midnight.alias("restart")))
-        span = touched.agg(F.min("sensor_id"), F.max("sensor_id")).first()
-        stored = self.table.read().where(F.col("sensor_id").between(*span))
+        stored = self.table.read().where(in_range_of(touched, "sensor_id"))
         ongoing = stored.join(touched, "sensor_id").where(self._reaches(F.col("restart")))
         candidates = touched.union(ongoing.select("sensor_id", self._start))
         return candidates.groupBy("sensor_id").agg(F.min("restart").alias("restart"))
