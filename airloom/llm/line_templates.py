@@ -51,7 +51,7 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     parsed = numbered.where(F.size("tokens") > 0).withColumn("leaf", tree.leaf(F.col("tokens")))
     # Most leaves have too few lines for anything to recur, and are not looked into.
     busy = settle(parsed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).drop("count"))
-    in_busy = parsed.withColumn("tokens", F.array_join("tokens", " ")).join(busy, "leaf", "semi")
+    in_busy = parsed.withColumn("tokens", F.array_join("tokens", " ")).join(_shuffled(busy), "leaf", "semi")
     tokens = F.split("tokens", " ")
     masked = in_busy.withColumn("masked", _masked(tokens))
     is_similar = _n_constants(F.col("masked")) >= tree.min_similarity * F.size("masked")
@@ -61,7 +61,7 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     wordings = candidates.groupBy("leaf", "wording").agg(F.count_distinct("doc_id").alias("n"))
     templates = settle(_generalised(settle(wordings), tree))
     keyed = candidates.select("doc_id", "line_number", "leaf", F.xxhash64("wording").alias("key"))
-    assigned = settle(keyed.join(templates.drop("template"), ["leaf", "key"]).distinct())
+    assigned = settle(keyed.join(_shuffled(templates.drop("template")), ["leaf", "key"]).distinct())
     recurring = (
         assigned.groupBy("leaf", "template_key")
         .agg(F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("first_id"))
@@ -85,7 +85,8 @@ def drop_template_lines(
     later = found.where(F.col("doc_id") != F.col("first_id")) if keep_first else found
     numbers = F.sort_array(F.collect_list("line_number")).alias("dropped_lines")
     rows = docs.select(F.struct("*").alias("document"), "doc_id")
-    marked = rows.join(settle(later.groupBy("doc_id").agg(numbers)), "doc_id", "left").select(
+    dropped = settle(later.groupBy("doc_id").agg(numbers))
+    marked = rows.join(_shuffled(dropped), "doc_id", "left").select(
         "document",
         F.coalesce("dropped_lines", F.array()).alias("dropped_lines"),
         # As the output of a generator, the text is split once and not for each line that stays.
@@ -103,15 +104,19 @@ def _generalised(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     fields = fields.withColumn("field", F.xxhash64("leaf", "place", "token"))
     support = fields.groupBy("field").agg(F.sum("n").alias("n"))
     constants = settle(support.where(F.col("n") >= tree.min_documents).select("field"))
-    variable = (
-        fields.join(constants, "field", "anti")
+    fixed = (
+        fields.join(_shuffled(constants), "field", "semi")
         .groupBy("leaf", "key")
         .agg(F.collect_list("place").alias("places"))
     )
-    marked = keyed.join(variable, ["leaf", "key"], "left")
-    general = F.transform(
-        "tokens", lambda token, at: F.when(F.array_contains("places", at), WILDCARD).otherwise(token)
+    marked = keyed.join(fixed, ["leaf", "key"], "left")
+    places = F.coalesce("places", F.array())
+    others = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), places)
+    stated = F.concat(
+        F.transform(places, lambda at: F.struct(at.alias("at"), F.col("tokens")[at].alias("token"))),
+        F.transform(others, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token"))),
     )
+    general = F.sort_array(stated)["token"]
     n_constants = _n_constants(F.col("general"))
     is_similar = n_constants >= F.greatest(
         tree.min_similarity * F.size("tokens"), F.lit(tree.leading_tokens + 1)
@@ -121,6 +126,11 @@ def _generalised(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     return templates.withColumn("template_key", F.xxhash64("template"))
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Rule out broadcasting a table that grows with the corpus and is far larger than its files."""
+    return table.hint("merge")
+
+
 def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE_TOKEN), WILDCARD).otherwise(token))
 
