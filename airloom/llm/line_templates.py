@@ -61,7 +61,7 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     wordings = candidates.groupBy("leaf", "wording").agg(F.count_distinct("doc_id").alias("n"))
     templates = settle(_generalised(settle(wordings), tree))
     keyed = candidates.select("doc_id", "line_number", "leaf", F.xxhash64("wording").alias("key"))
-    assigned = settle(keyed.join(_shuffled(templates.drop("template")), ["leaf", "key"]).distinct())
+    assigned = settle(keyed.distinct().join(_shuffled(templates.drop("template")), ["leaf", "key"]))
     recurring = (
         assigned.groupBy("leaf", "template_key")
         .agg(F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("first_id"))
