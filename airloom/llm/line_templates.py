@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.llm.staging import settle
-from airloom.llm.words import lines, words
+from airloom.llm.words import lines, single_spaced
 
 WILDCARD = "<*>"
 
@@ -33,9 +33,11 @@ class TemplateTree:
     min_documents: int = 10
     min_similarity: float = 0.5
 
-    def leaf(self, tokens: Column) -> Column:
-        """The key of the leaf that a line's path leads to."""
-        return F.xxhash64(F.size(tokens), _masked(F.slice(tokens, 1, self.leading_tokens)))
+    def leaf(self, line: Column) -> Column:
+        """The key of the leaf that the path of a single-spaced line leads to."""
+        n_spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+        leading = F.split(F.substring_index(line, " ", self.leading_tokens), " ")
+        return F.xxhash64(n_spaces, _masked(leading))
 
 
 def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -45,17 +47,15 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     tokens at ASCII white space. Blank lines, null texts and rows without an id have no templates.
     Repeated rows count as one document.
     """
-    numbered = docs.dropna(subset="doc_id").select(
-        "doc_id", F.posexplode(F.transform(lines(F.col("text")), words)).alias("line_number", "tokens")
-    )
-    parsed = numbered.where(F.size("tokens") > 0).withColumn("leaf", tree.leaf(F.col("tokens")))
+    tidy = F.posexplode(F.transform(lines(F.col("text")), single_spaced))
+    numbered = docs.dropna(subset="doc_id").select("doc_id", tidy.alias("line_number", "line"))
+    parsed = numbered.where(F.col("line") != "").withColumn("leaf", tree.leaf(F.col("line")))
     # Most leaves have too few lines for anything to recur, and are not looked into.
-    busy = settle(parsed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).drop("count"))
-    in_busy = parsed.withColumn("tokens", F.array_join("tokens", " ")).join(_shuffled(busy), "leaf", "semi")
-    tokens = F.split("tokens", " ")
-    masked = in_busy.withColumn("masked", _masked(tokens))
+    busy = parsed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    in_busy = parsed.join(_shuffled(settle(busy.select("leaf"))), "leaf", "semi")
+    masked = in_busy.withColumn("masked", _masked(F.split("line", " ")))
     is_similar = _n_constants(F.col("masked")) >= tree.min_similarity * F.size("masked")
-    wording = F.when(is_similar, F.array_join("masked", " ")).otherwise(F.col("tokens"))
+    wording = F.when(is_similar, F.array_join("masked", " ")).otherwise(F.col("line"))
     candidates = settle(masked.select("doc_id", "line_number", "leaf", wording.alias("wording")))
 
     wordings = candidates.groupBy("leaf", "wording").agg(F.count_distinct("doc_id").alias("n"))

@@ -10,18 +10,20 @@ from airloom.llm.arrays import from_binary, hash_slices
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def words(text: Column) -> Column:
-    """The words of a text; none if it is null."""
-    spaced = F.coalesce(text, F.lit(""))
-    # Splitting at one plain character is several times faster than matching a pattern.
-    for blank in "\t\n\v\f\r":
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
+def single_spaced(text: Column) -> Column:
+    """The words of a text with one space between them; empty if it is null."""
+    spaced = F.trim(_with_plain_blanks(text))
+
+    def squeezed(once: Column) -> Column:
+        return F.when(once.contains("  "), F.regexp_replace(once, "  +", " ")).otherwise(once)
+
+    return F.transform(F.array(spaced), squeezed)[0]
 
 
 def word_count(text: Column) -> Column:
     """The number of words in a text; 0 if it is null."""
-    return F.size(words(text)).cast("long")
+    # Splitting at one plain character is several times faster than matching a pattern.
+    return F.size(F.array_remove(F.split(_with_plain_blanks(text), " "), "")).cast("long")
 
 
 def lines(text: Column) -> Column:
@@ -54,3 +56,10 @@ def word_hashes(texts: pa.Array, lower_case: bool) -> tuple[np.ndarray, np.ndarr
     starts, ends = edges[::2].copy(), edges[1::2]
     counts = np.diff(np.searchsorted(starts, bounds + np.arange(len(bounds))))
     return hash_slices(spaced, starts, ends - starts), counts
+
+
+def _with_plain_blanks(text: Column) -> Column:
+    spaced = F.coalesce(text, F.lit(""))
+    for blank in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    return spaced
