@@ -153,7 +153,7 @@ def _count_level(texts: DataFrame, order: int, table: HashTable, above: Level |
         return pa.table({"shard": [shard], "totals": [totals]})
 
     dealt = texts.mapInArrow(deal, TALLY_SCHEMA)
-    stored = settle(dealt.groupBy("bucket").applyInArrow(store, "shard long, totals array<long>"))
+    stored = settle(tally.by_bucket(dealt).applyInArrow(store, "shard long, totals array<long>"))
     shards = texts.sparkSession.range(table.n_shards).toDF("shard").join(stored, "shard", "left")
     empty, *totals = shards.agg(
         F.collect_list(F.when(F.col("totals").isNull(), F.col("shard"))),

@@ -58,7 +58,7 @@ def shared_features(texts: DataFrame, features: Features, bytes_per_feature: flo
     # The order makes a task that is repeated form the same batches again.
     in_order = texts.select("doc_id", "text").dropna(subset="doc_id").sortWithinPartitions("doc_id")
     questions = in_order.mapInArrow(ask, f"{TALLY_SCHEMA}, {_ANSWER_SCHEMA}")
-    answers = questions.groupBy("bucket").applyInArrow(answer, _ANSWER_SCHEMA)
+    answers = tally.by_bucket(questions).applyInArrow(answer, _ANSWER_SCHEMA)
     return answers.groupBy("batch").applyInArrow(_lists, "doc_id long, size long, shared array<long>")
 
 
@@ -77,7 +77,7 @@ def _questions(batch: pa.RecordBatch, number: int, features: Features, tally: Ta
     further["entry"] = np.delete(entries, bounds[:-1])
     batch_id = TaskContext.get().partitionId() << 32 | number
     carried = {
-        "bucket": [xxhash.xxh3_64_intdigest(batch_id.to_bytes(8)) % tally.n_buckets],
+        "bucket": np.int32([xxhash.xxh3_64_intdigest(batch_id.to_bytes(8)) % tally.n_buckets]),
         "counted": [further.tobytes()],
         "documents": [documents.tobytes()],
     }

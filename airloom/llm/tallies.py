@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from airloom.llm.arrays import from_binary, owners_of, run_bounds, to_binary
 
-TALLY_SCHEMA = "bucket long, plain binary, others binary, numbers binary"
+TALLY_SCHEMA = "bucket int, plain binary, others binary, numbers binary"
 
 HASHES_PER_BUCKET = 1_000_000
 
@@ -43,6 +44,10 @@ class Tally(NamedTuple):
             }
         )
 
+    def by_bucket(self, dealt: DataFrame) -> GroupedData:
+        """Group dealt rows so that every bucket gets a task of its own."""
+        return dealt.repartitionById(self.n_buckets, "bucket").groupBy("bucket")
+
     def gather(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hashes in some dealt rows, their numbers, and the row that each came in."""
         plain, plain_bounds = from_binary(rows["plain"], np.uint64)
@@ -63,7 +68,7 @@ def bucket_count(n_hashes: float) -> int:
 
 def bucket_runs(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that sorted hashes fall in, and the bounds between them."""
-    buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.int64)
+    buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.int32)
     bounds = run_bounds(buckets)
     return buckets[bounds[:-1]], bounds
 
