@@ -90,9 +90,12 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values, with the constants of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    mixed = values ^ values >> 30
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ Each file holds one range of hashes. Within a file, 48 bits tell them apart. The
 take few different values, so a hash has only the number of its row in a short list of rows.
 """
 
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,7 +16,10 @@ from airloom.llm.tallies import bucket_runs, distinct
 from airloom.llm.task_files import mapped_file, new_file
 
 # A task keeps at most this many files of a table mapped.
-_MAPPED_FILES = 4096
+_MAPPED_FILES = 1024
+
+_INTERPOLATIONS = 2
+_LAST_STEPS = (16, 8, 4, 2, 1)
 
 
 class _Shard(NamedTuple):
@@ -24,6 +28,39 @@ class _Shard(NamedTuple):
     row_numbers: np.ndarray
     rows: np.ndarray
 
+    def rows_of(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """The row of each key; the last row for a key that is absent."""
+        last = len(self.high) - 1
+        at = _first_not_below(self.high, high)
+        is_close = self.high.take(at) == high
+        is_equal = is_close & (self.low.take(at) == low)
+        tied = np.flatnonzero(is_close ^ is_equal)
+        while len(tied := tied[at[tied] < last]):
+            at[tied] += 1
+            tied = tied[self.high[at[tied]] == high[tied]]
+            is_equal[tied] = self.low[at[tied]] == low[tied]
+            tied = tied[~is_equal[tied]]
+        return self.rows.take(np.where(is_equal, self.row_numbers.take(at), np.int64(-1)), axis=0)
+
+
+def _first_not_below(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Like `searchsorted`, but at most the last place.
+
+    Hashes are spread evenly, so interpolation finds nearly all with few reads of far-apart memory.
+    """
+    last, density = len(keys) - 1, len(keys) / 2**32
+    targets = wanted * density
+    at = targets.astype(np.int64)
+    for _ in range(_INTERPOLATIONS):
+        at += (targets - keys.take(at, mode="clip") * density).astype(np.int64)
+    at -= _LAST_STEPS[0]
+    for step in _LAST_STEPS:
+        at += step * (keys.take(at + step, mode="clip") < wanted)
+    at = (at + 1).clip(0, last)
+    missed = np.flatnonzero((keys.take(at) < wanted) | (keys.take(at - 1) >= wanted))
+    at[missed] = np.searchsorted(keys[:last], wanted[missed])
+    return at
+
 
 class HashTable(NamedTuple):
     """Where a table lies, which of its ranges have a file, and how many counts a hash has."""
@@ -58,29 +95,28 @@ class HashTable(NamedTuple):
 
 
 class TableReader:
-    """One task's access to a table. Files are mapped when they are first needed."""
+    """One task's access to a table. Files are mapped when they are first needed.
+
+    `derive` turns rows of counts into the numbers that the task needs, once for each file.
+    """
 
-    def __init__(self, table: HashTable):
+    def __init__(self, table: HashTable, derive: Callable[[np.ndarray], np.ndarray] = np.copy):
         self._table = table
+        self._derive = derive
+        self._absent = derive(np.zeros((1, table.width), np.int64))
         self._mapped: dict[int, _Shard] = {}
 
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of counts of each hash, or zeros if the table lacks it."""
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """The derived row of each hash. One that the table lacks has the counts 0."""
         wanted, places = distinct(hashes)
         high, low = self._table.keys(wanted)
-        found = np.zeros((len(wanted), self._table.width), np.int64)
+        found = np.empty_like(self._absent, shape=(len(wanted), self._absent.shape[1]))
         shards, bounds = bucket_runs(wanted, self._table.n_shards)
-        for number, (start, end) in zip(shards.tolist(), pairwise(bounds), strict=True):
+        for number, (start, end) in zip(shards.tolist(), pairwise(bounds.tolist()), strict=True):
             if number in self._table.empty_shards:
-                continue
-            shard = self._shard(number)
-            asking, at = np.arange(start, end), np.searchsorted(shard.high, high[start:end])
-            while len(asking):
-                is_close = (at < len(shard.high)) & (shard.high.take(at, mode="clip") == high[asking])
-                asking, at = asking[is_close], at[is_close]
-                is_equal = shard.low[at] == low[asking]
-                found[asking[is_equal]] = shard.rows[shard.row_numbers[at[is_equal]]]
-                asking, at = asking[~is_equal], at[~is_equal] + 1
+                found[start:end] = self._absent
+            else:
+                found[start:end] = self._shard(number).rows_of(high[start:end], low[start:end])
         return found.take(places, axis=0)
 
     def _shard(self, number: int) -> _Shard:
@@ -88,7 +124,8 @@ class TableReader:
             return self._mapped[number]
         content, is_mapped = mapped_file(f"{self._table.folder}/{number}.arrow")
         *arrays, rows = (cell.values.to_numpy() for cell in pa.ipc.open_file(content).get_batch(0))
-        shard = _Shard(*arrays, rows.reshape(-1, self._table.width))
+        derived = self._derive(rows.reshape(-1, self._table.width))
+        shard = _Shard(*arrays, np.concatenate([derived, self._absent]))
         if is_mapped and len(self._mapped) < _MAPPED_FILES:
             self._mapped[number] = shard
         return shard

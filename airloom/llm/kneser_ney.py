@@ -10,6 +10,8 @@ is keyed by a whole n-gram, and no frequent word or context gathers its neighbou
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -57,6 +59,12 @@ class Level(NamedTuple):
                 return np.array([0, *estimate])
         return np.arange(4) / 2
 
+    def shares(self, counts: np.ndarray) -> np.ndarray:
+        """What one occurrence of an n-gram adds to the counts of the order below, but the first."""
+        count = self.adjusted(counts)
+        whole = np.column_stack([count > 0, count, count == 1, count == 2, count >= 3])
+        return whole / np.maximum(counts[:, [_OCCURRENCES]], 1)
+
 
 class _Tokens(NamedTuple):
     """The tokens of a batch of texts, each text after one start mark."""
@@ -123,7 +131,8 @@ def score_texts(docs: DataFrame, model: list[Level]) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        readers = [TableReader(level.table) for level in model]
+        pairs = pairwise([*model, None])
+        readers = [TableReader(level.table, partial(_terms, level, above)) for level, above in pairs]
         for batch in text_batches(batches):
             scores = _scores(_Tokens.of(batch["text"]), model, readers)
             yield pa.record_batch({"doc_id": batch["doc_id"], **scores})
@@ -137,7 +146,7 @@ def _count_level(texts: DataFrame, order: int, table: HashTable, above: Level |
     tally = Tally(table.n_shards, _SEEN_ONCE[: table.width])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = above and TableReader(above.table)
+        reader = above and TableReader(above.table, above.shares)
         for batch in text_batches(batches):
             yield tally.deal(*_batch_counts(_Tokens.of(batch["text"]), order, above, reader))
 
@@ -170,33 +179,35 @@ def _batch_counts(
     is_token = tokens.is_token()
     columns = [np.bincount(places, is_token)]
     if above:
-        longer = reader.counts(tokens.grams(order + 1))
-        share = is_token / np.maximum(longer[:, _OCCURRENCES], 1)
-        next_share, next_count = np.roll(share, -1), np.roll(above.adjusted(longer), -1)
-        followers = (next_share * (next_count.clip(max=3) == count) for count in (1, 2, 3))
-        parts = (share, next_share * next_count, *followers)
-        columns.extend(np.bincount(places, part) for part in parts)
+        to_suffix, *to_prefix = reader.look_up(tokens.grams(order + 1)[is_token]).T
+        columns.append(np.bincount(places[is_token], to_suffix, len(grams)))
+        prefixes = places[:-1][is_token[1:]]
+        columns.extend(np.bincount(prefixes, part, len(grams)) for part in to_prefix)
     return grams, np.array(columns).T
 
 
+def _terms(level: Level, above: Level | None, counts: np.ndarray) -> np.ndarray:
+    """An n-gram's discounted count; as a context, its total and freed mass; and its occurrences."""
+    count, terms = level.adjusted(counts), np.zeros((len(counts), 4))
+    terms[:, 0], terms[:, 3] = count - level.discounts()[count.clip(max=3)], counts[:, _OCCURRENCES]
+    if above:
+        terms[:, 1], terms[:, 2] = counts[:, _FOLLOWING], counts[:, _FOLLOWERS] @ above.discounts()[1:]
+    return terms
+
+
 def _scores(tokens: _Tokens, model: list[Level], readers: list[TableReader]) -> dict[str, np.ndarray]:
     unigrams = model[0]
     ones, twos = unigrams.with_count[:2]
-    following = np.array([unigrams.adjusted_total])
-    followers = np.array([[ones, twos, unigrams.n_grams - ones - twos]])
-    chance = 1 / (unigrams.n_grams + 1)
-    for order, (level, reader) in enumerate(zip(model, readers, strict=True), start=1):
-        discounts = level.discounts()
+    total = unigrams.adjusted_total
+    freed = unigrams.discounts() @ [0, ones, twos, unigrams.n_grams - ones - twos]
+    chance = np.full(len(tokens.hashes), 1 / (unigrams.n_grams + 1))
+    for order, reader in enumerate(readers, start=1):
+        own, totals, freed_masses, occurrences = reader.look_up(tokens.grams(order)).T
+        np.divide(own[1:] + freed * chance[1:], total, out=chance[1:], where=total > 0)
         # The context of a token is the n-gram one order lower that ends one place earlier.
-        total, freed = np.roll(following, 1), np.roll(followers @ discounts[1:], 1)
-        counts = reader.counts(tokens.grams(order))
-        count = level.adjusted(counts)
-        mass = count - discounts[count.clip(max=3)] + freed * chance
-        chance = np.where(total > 0, mass / np.maximum(total, 1), chance)
+        total, freed = totals[:-1], freed_masses[:-1]
         if order == 1:
-            seen = counts[:, _OCCURRENCES].copy()
-        if order < len(model):
-            following, followers = counts[:, _FOLLOWING], counts[:, _FOLLOWERS]
+            seen = occurrences.astype(np.int64)
     smoothed = (seen + 0.5) / (unigrams.occurrences + 0.5 * (unigrams.n_grams + 1))
     return {
         "n_tokens": np.diff(tokens.text_bounds) - 1,

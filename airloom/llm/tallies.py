@@ -75,8 +75,14 @@ def bucket_runs(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndar
 
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different hashes in order, and each hash's place among them."""
-    order = np.argsort(hashes)
+    # Sorting values is much faster than sorting indices, so each index travels in the last bits.
+    index_bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> index_bits << index_bits | np.arange(len(hashes), dtype=hashes.dtype))
+    order = (tagged & (1 << index_bits) - 1).view(np.int64)
     in_order = hashes[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        corrected = np.argsort(in_order, kind="stable")
+        order, in_order = order[corrected], in_order[corrected]
     bounds = run_bounds(in_order)
     places = np.empty(len(hashes), np.int64)
     places[order] = owners_of(np.diff(bounds))

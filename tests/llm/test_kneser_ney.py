@@ -92,7 +92,7 @@ def test_hashes_with_equal_upper_halves_are_told_apart(tmp_path):
     stored = np.array([5, 6, 9, 2**64 - 1], np.uint64)
     table.write(0, stored, np.array([[1], [2], [2**40], [4]]))
     wanted = np.array([9, 7, 2**64 - 1, 5, 2**64 - 2, 6, 9], np.uint64)
-    assert TableReader(table).counts(wanted)[:, 0].tolist() == [2**40, 0, 4, 1, 0, 2, 2**40]
+    assert TableReader(table).look_up(wanted)[:, 0].tolist() == [2**40, 0, 4, 1, 0, 2, 2**40]
 
 
 def test_an_empty_table(spark, tmp_path):
