@@ -76,8 +76,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """
     sets, members = _sets_and_members(docs, similarity)
 
+    left, size = F.col("left"), F.col("size")
     entries = _prefix_entries(members.withColumn("label", F.lit(0)))
-    centrality = F.struct(F.col("left") / F.col("size"), -F.col("first_id"))
+    # Sets of about the same size meet within this shorter prefix. The second step finds the others.
+    entries = entries.where(similarity.reached(left, 2 * size - left))
+    centrality = F.struct(left / size, -F.col("first_id"))
     centres = entries.groupBy("shingle").agg(F.max_by(F.struct("*"), centrality).alias("a"))
     near_centres = _passing(centres, _side(entries, "b"), ["shingle"], similarity)
     to_groups = near_centres.select(F.col("a.first_id").alias("a"), "b.group").distinct()
@@ -85,7 +88,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     first_classes = smallest_reachable(_verified(to_centres, members, similarity))
     labels = settle(with_component(members.select("doc_id"), "doc_id", first_classes, "label"))
 
-    labelled = settle(members.join(labels, "doc_id"))
+    labelled = settle(members.drop("shared").join(labels, "doc_id"))
     across = _expanded(_group_pairs_across_labels(labelled, similarity), labelled, similarity)
     links = _verified(across, members, similarity).select("a", "b").union(labels)
     classes = with_component(sets, "representative", smallest_reachable(links), "component_id")
@@ -124,12 +127,12 @@ def _sets_and_members(docs: DataFrame, similarity: Similarity) -> tuple[DataFram
     identity = _fingerprint(shared, F.when(~may_link | (F.size(shared) < size), F.col("doc_id")))
     sets = settle(found.withColumns({"identity": identity, "shared": F.when(may_link, shared)}))
 
-    linkable = sets.where(shared.isNotNull())
-    firsts = settle(linkable.groupBy("identity").agg(F.min("doc_id").alias("representative")))
-    different = linkable.join(firsts, F.col("doc_id") == F.col("representative"), "semi")
+    equal_sets = sets.where(shared.isNotNull()).groupBy("identity", size)
+    different = equal_sets.agg(F.min("doc_id").alias("doc_id"), F.first(shared).alias("shared"))
     prefix = F.filter(shared, lambda _, place: similarity.reached(F.size(shared) - place, size))
     members = different.withColumn("prefix", prefix).select(
         "doc_id",
+        "identity",
         size,
         shared,
         "prefix",
@@ -137,10 +140,12 @@ def _sets_and_members(docs: DataFrame, similarity: Similarity) -> tuple[DataFram
         F.size(shared).alias("n_shared"),
         F.arrow_udf(_bitmaps, "array<long>")(shared).alias("bitmap"),
     )
+    members = settle(members)
+    firsts = members.select("identity", F.col("doc_id").alias("representative"))
     represented = sets.join(firsts, "identity", "left").select(
         "doc_id", size, F.coalesce("representative", "doc_id").alias("representative")
     )
-    return represented, settle(members)
+    return represented, members.drop("identity")
 
 
 def _prefix_entries(members: DataFrame) -> DataFrame:
