@@ -25,6 +25,8 @@ def text_batches(
         slots = sizes.cumsum(dtype=np.int64) // n_bytes + np.arange(len(sizes)) // BATCH_ROWS
         for start, end in pairwise(run_bounds(slots)):
             yield batch.slice(start, end - start)
+            # Workers are reused, and would otherwise keep the most memory that any batch needed.
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
