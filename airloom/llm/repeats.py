@@ -47,18 +47,7 @@ def remove_repeats(
     """
     texts = utf8_texts(docs)
     copies = _copies(texts, min_length)
-    places, scanned = _scan_segments(texts, copies, min_length, segments_per_anchor)
-    unnamed = F.transform("repeats", lambda repeat: repeat.dropFields("repeat_id"))
-    found = places.join(settle(scanned.withColumn("repeats", unnamed)), _SEGMENT_KEY)
-    earlier = F.filter("repeats", lambda repeat: repeat["first_id"] < F.col("doc_id"))
-    # Repeats are listed longest first, and one that fills its segment covers all others.
-    widest = F.col("repeats")[0]
-    is_covered = (widest["length"] == F.col("size")) & (widest["first_id"] < F.col("doc_id"))
-    needed = F.when(is_covered, F.array(widest)).otherwise(earlier)
-    start = F.col("start") + F.col("offset")
-    spans = found.select("doc_id", "start", F.inline(needed)).select(
-        "doc_id", start.alias("start"), (start + F.col("length")).alias("end")
-    )
+    spans = _covered_spans(*_scan_segments(texts, copies, min_length, segments_per_anchor))
     whole = copies.select("doc_id", F.lit(0).alias("start"), F.col("size").alias("end"))
     runs = _numbered_runs(spans.unionByName(whole), "doc_id").groupBy("doc_id", "run")
     merged = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
@@ -116,7 +105,7 @@ def _copies(texts: DataFrame, min_length: int) -> DataFrame:
 def _scan_segments(
     texts: DataFrame, left_out: DataFrame, min_length: int, segments_per_anchor: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Where each segment occurs, as `doc_id` and `start`; and the `size` and `repeats` of each."""
+    """Where segments occur, as `doc_id` and `start`; and their `first_id`, `size` and `repeats`."""
 
     def anchors(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         segments = cut_segments(*arrays.from_binary(batch), min_length)
@@ -145,12 +134,32 @@ def _scan_segments(
 
     by_anchor = different.repartition("anchor").sortWithinPartitions("anchor")
     scanned = by_anchor.withColumn("key", F.xxhash64("segment")).mapInArrow(
-        scan, f"anchor long, key long, size long, repeats {_REPEATS}"
+        scan, f"anchor long, key long, first_id long, size long, repeats {_REPEATS}"
     )
     keyed = places.select("anchor", F.xxhash64("segment").alias("key"), "doc_id", "start")
     return keyed, scanned
 
 
+def _covered_spans(places: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Where a segment occurs, the part of it that repeats with a smaller document cover.
+
+    In all but its first document that is the whole segment. In the first it is still one span,
+    because a segment is too short for two repeats to lie apart.
+    """
+    earlier = F.filter("repeats", lambda repeat: repeat["first_id"] < F.col("first_id"))
+    ends = F.zip_with("earlier.offset", "earlier.length", lambda offset, length: offset + length)
+    parts = scanned.withColumn("earlier", earlier).withColumns(
+        {"low": F.array_min("earlier.offset"), "high": F.array_max(ends)}
+    )
+    is_later, start = F.col("doc_id") > F.col("first_id"), F.col("start")
+    spans = places.join(settle(parts.drop("repeats", "earlier")), _SEGMENT_KEY).select(
+        "doc_id",
+        (start + F.when(is_later, 0).otherwise(F.col("low"))).alias("start"),
+        (start + F.when(is_later, F.col("size")).otherwise(F.col("high"))).alias("end"),
+    )
+    return spans.dropna()
+
+
 def _different(places: DataFrame) -> DataFrame:
     first_id = F.min("doc_id")
     described = first_id.alias("first_id"), (first_id < F.max("doc_id")).alias("is_shared")
@@ -226,7 +235,7 @@ def _repeats(segments: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     repeat_ids = arrays.hash_slices(data, starts[found.suffixes[heads]], found.lengths)
 
     chosen = np.flatnonzero(spans_documents[groups] & (found.suffixes < n_suffixes.sum()))
-    chosen = chosen[np.lexsort([-found.lengths[groups[chosen]], holders[chosen]])]
+    chosen = chosen[np.argsort(holders[chosen], kind="stable")]
     groups, holders = groups[chosen], holders[chosen]
     occurrences = {
         "repeat_id": repeat_ids.view(np.int64)[groups],
@@ -237,5 +246,5 @@ def _repeats(segments: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     per_segment = arrays.run_bounds(holders)
     rows = holders[per_segment[:-1]]
     repeats = arrays.to_lists(pa.record_batch(occurrences).to_struct_array(), per_segment)
-    keys = segments.select(["anchor", "key"]).take(rows)
+    keys = segments.select([*_SEGMENT_KEY, "first_id"]).take(rows)
     return keys.append_column("size", pa.array(sizes[rows])).append_column("repeats", repeats)

@@ -2,7 +2,8 @@
 
 A window is any `window` consecutive bytes of a text. Its anchor is the least hash of the strings of
 half that length inside it, so equal windows have equal anchors. Neighbouring windows mostly share
-theirs, and a segment is the text of such a run of windows. Every window is in exactly one segment.
+theirs, and a segment is the text of such a run of windows. Every window is in exactly one segment,
+and every segment is shorter than two windows.
 """
 
 from collections.abc import Callable
@@ -44,10 +45,11 @@ def cut_segments(data: np.ndarray, bounds: np.ndarray, window: int) -> Segments:
     texts, firsts, ends = texts[fits], cuts[:-1][fits], cuts[1:][fits]
 
     # In periodic text the anchor never changes, so long runs are cut as well.
-    parts = (ends - firsts - 1) // _MOST_WINDOWS + 1
+    most = min(_MOST_WINDOWS, window)
+    parts = (ends - firsts - 1) // most + 1
     runs = owners_of(parts)
-    starts = firsts[runs] + _MOST_WINDOWS * places_in(parts)
-    lengths = np.minimum(ends[runs] - starts, _MOST_WINDOWS) + window - 1
+    starts = firsts[runs] + most * places_in(parts)
+    lengths = np.minimum(ends[runs] - starts, most) + window - 1
     return Segments(texts[runs], starts, lengths, scrambled(least[starts]))
 
 
