@@ -98,8 +98,9 @@ def _copies(texts: DataFrame, min_length: int) -> DataFrame:
         "doc_id", F.length("text").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest")
     )
     digests = settle(digests.where(F.col("size") >= min_length))
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    return settle(digests.join(firsts, "digest").where("doc_id > first_id").select("doc_id", "size"))
+    firsts = settle(_first_documents(digests, "digest").where("is_shared"))
+    later = digests.join(firsts, "digest").where(F.col("doc_id") > F.col("first_id"))
+    return settle(later.select("doc_id", "size"))
 
 
 def _scan_segments(
@@ -161,9 +162,13 @@ def _covered_spans(places: DataFrame, scanned: DataFrame) -> DataFrame:
 
 
 def _different(places: DataFrame) -> DataFrame:
+    return settle(_first_documents(places, "anchor", "segment"))
+
+
+def _first_documents(rows: DataFrame, *keys: str) -> DataFrame:
     first_id = F.min("doc_id")
     described = first_id.alias("first_id"), (first_id < F.max("doc_id")).alias("is_shared")
-    return settle(places.groupBy("anchor", "segment").agg(*described))
+    return rows.groupBy(*keys).agg(*described)
 
 
 def _single_windows(places: DataFrame, min_length: int) -> DataFrame:
