@@ -66,7 +66,9 @@ def fit_language_model(
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
         "lang", "text", F.xxhash64("lang", "text").alias("draw")
     )
-    ranked = first_ranks(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language)
+    # One text wins each of a language's slots, so no task sees all draws of a common language.
+    slots = labelled.groupBy("lang", F.pmod("draw", F.lit(per_language)))
+    ranked = first_ranks(slots.agg(F.min("draw").alias("draw")), ["lang"], ["draw"], per_language)
     chosen = ranked.orderBy("rank", "lang").limit(max_documents).select("draw")
     sample = labelled.join(F.broadcast(chosen), "draw", "semi").dropDuplicates(["draw"])
     schema = "draw long, whole boolean, lang string, features binary, values binary"
