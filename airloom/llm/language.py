@@ -48,7 +48,8 @@ class LanguageModel(NamedTuple):
         """For each row of bit margins, how likely each language is; nearer codewords are more so."""
         loss_of_ones = np.logaddexp(0, -margins) @ (self.trust * (self.codewords > 0)).T
         loss_of_zeros = np.logaddexp(0, margins) @ (self.trust * (self.codewords < 0)).T
-        distances = loss_of_ones + loss_of_zeros
+        # Two codewords differ in about half their bits, and all of those see the same evidence.
+        distances = (loss_of_ones + loss_of_zeros) / max(self.codewords.shape[1] / 2, 1)
         odds = np.exp(distances.min(axis=1, keepdims=True) - distances)
         return odds / odds.sum(axis=1, keepdims=True)
 
