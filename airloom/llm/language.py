@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,13 +75,17 @@ def fit_language_model(
     sample = labelled.join(F.broadcast(chosen), "draw", "semi").dropDuplicates(["draw"])
     schema = "draw long, whole boolean, lang string, features binary, values binary"
     examples = sample.withColumn("text", _text_bytes()).mapInArrow(_examples, schema).toArrow()
-    rows = examples.sort_by([("draw", "ascending"), ("whole", "ascending")]).to_pylist()
+    order = pc.sort_indices(examples, [("draw", "ascending"), ("whole", "ascending")]).to_pylist()
 
-    languages = sorted({row["lang"] for row in rows})
-    labels = np.array([languages.index(row["lang"]) for row in rows], int)
+    def viewed(column: str, row: int, kind: type) -> np.ndarray:
+        return np.frombuffer(examples[column][row].as_buffer(), kind)
+
+    named = examples["lang"].to_pylist()
+    languages = sorted(set(named))
+    labels = np.array([languages.index(named[row]) for row in order], int)
     profiles = [
-        Profile(np.frombuffer(row["features"], np.uint16), np.frombuffer(row["values"], np.float16))
-        for row in rows
+        Profile(viewed("features", row, np.uint16), viewed("values", row, np.float16))
+        for row in order
     ]
     code = codewords(len(languages))
     weights = _fit_bits(profiles, code[labels])
