@@ -29,6 +29,7 @@ _SPLIT_BYTES = 2 << 20
 _INDEX_NAME = r"^indexes/.*\.cdxj?(\.gz)?$"
 _ARCHIVE_NAME = r"^archive/(.*\.warc(\.gz)?)$"
 
+_MEMBERS = "package string, name string, method long, data_offset long, stored_size long, size long"
 _RECORDS = pa.schema(
     {
         "package": pa.string(),
@@ -54,9 +55,8 @@ def find_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_members(packages: DataFrame) -> DataFrame:
     """Each `package` with the fields of every `zip_directory.Member`. Null paths are skipped."""
-    schema = "package string, name string, method long, data_offset long, stored_size long, size long"
     paths = packages.select("package").dropna()
-    return settle(_dealt(paths, "package").distinct().mapInArrow(_members, schema))
+    return settle(_dealt(paths, "package").distinct().mapInArrow(_members, _MEMBERS))
 
 
 def read_indexes(members: DataFrame) -> DataFrame:
@@ -72,7 +72,9 @@ def read_indexes(members: DataFrame) -> DataFrame:
         raise ValueError(f"{unindexed.package} has no index")
 
     # A CDXJ line is a sort key, a timestamp and a JSON object.
-    lines = _dealt(indexes, "package", "name").mapInArrow(_index_lines, "package string, line string")
+    lines = _dealt(indexes, "package", "name").mapInArrow(
+        _index_lines, "package string, line string"
+    )
     parts = F.split("line", " ", 3)
     schema = "url string, mime string, filename string, offset string, length string"
     entries = lines.where(F.col("line").rlike(r"^[^!\s]")).select(
@@ -84,9 +86,9 @@ def read_indexes(members: DataFrame) -> DataFrame:
     files = archives.withColumn("filename", F.regexp_extract(name, _ARCHIVE_NAME, 1))
     offset, length = (F.col(number).try_cast("long") for number in ("offset", "length"))
     is_inside = (offset >= 0) & (length > 0) & (offset + length <= F.col("size"))
-    position = F.when(
-        (F.col("method") == zip_directory.STORED) & is_inside, F.col("data_offset") + offset
-    ).otherwise(F.raise_error(F.concat_ws(" ", "package", F.lit("has no stored range for"), "line")))
+    is_stored = F.col("method") == zip_directory.STORED
+    failure = F.raise_error(F.concat_ws(" ", "package", F.lit("has no stored range for"), "line"))
+    position = F.when(is_stored & is_inside, F.col("data_offset") + offset).otherwise(failure)
     return entries.join(files, ["package", "filename"], "left").select(
         "url", "timestamp", "mime", "package", position.alias("position"), length.alias("length")
     )

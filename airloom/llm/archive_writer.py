@@ -22,7 +22,9 @@ from airloom.llm.task_files import new_file
 from airloom.sources.files import Folder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # A task holds the index of one archive member in memory.
 _RECORDS_PER_MEMBER = 100_000
@@ -99,7 +101,9 @@ def _add_member(package: zipfile.ZipFile, path: str, content: Iterable[bytes]) -
     return {"name": name, "path": path, "hash": f"sha256:{digest.hexdigest()}", "bytes": size}
 
 
-def _indexed(rows: Iterable[dict], name: str, time: datetime, index: list[bytes]) -> Iterator[bytes]:
+def _indexed(
+    rows: Iterable[dict], name: str, time: datetime, index: list[bytes]
+) -> Iterator[bytes]:
     """The compressed records of an archive member. Their CDXJ lines are added to `index`."""
     date, timestamp, offset = f"{time:%Y-%m-%dT%H:%M:%SZ}", f"{time:%Y%m%d%H%M%S}", 0
     for row in rows:
@@ -129,7 +133,9 @@ def _record(row: dict, url: str, date: str) -> bytes:
         "WARC-Target-URI": url,
         "WARC-Payload-Digest": f"sha256:{row['digest']}",
         "WARC-Profile": _REVISIT_PROFILE if is_revisit else None,
-        "WARC-Refers-To": _record_id(row["original_id"], row["digest"], date) if is_revisit else None,
+        "WARC-Refers-To": _record_id(
+            row["original_id"], row["digest"], date
+        ) if is_revisit else None,
         PAGE_ID_HEADER: row["page_id"],
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),

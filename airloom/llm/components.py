@@ -16,8 +16,9 @@ def smallest_reachable(links: DataFrame, links_per_task: int = 500_000) -> DataF
     """For every `node` that the links `a`–`b` join to another, the smallest as `component_id`.
 
     In each step the links are dealt out evenly, whatever their nodes. Every task merges what its
-    share connects, and proposes a random leader for it. Each node follows its best proposal, and the
-    links that remain between leaders make the next step. Even a chain takes logarithmically many.
+    share connects, and proposes a random leader for it. Each node follows its best proposal, and
+    the links that remain between leaders make the next step. Even a chain takes logarithmically
+    many.
     """
     labels = None
     edges = settle(_plain(links))
@@ -43,7 +44,8 @@ def smallest_reachable(links: DataFrame, links_per_task: int = 500_000) -> DataF
 def with_component(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
     """Set the column `name` to the component of a node; a node without links is its own."""
     lookup = components.select(F.col("node").alias(node), F.col("component_id").alias("_found"))
-    return rows.join(lookup, node, "left").withColumn(name, F.coalesce("_found", node)).drop("_found")
+    joined = rows.join(lookup, node, "left")
+    return joined.withColumn(name, F.coalesce("_found", node)).drop("_found")
 
 
 def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:

@@ -75,16 +75,21 @@ def embedding_classes(
     )
 
     index = _fit_index(different, min_cosine, recall, sample_size)
-    linked = settle(_links(different, index, block_rows)) if index else no_rows(rows.sparkSession, _LINKED)
-    components = smallest_reachable(linked.select(F.col("id").alias("a"), F.col("neighbour").alias("b")))
-    counted = different.join(linked.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
+    nothing = no_rows(rows.sparkSession, _LINKED)
+    linked = settle(_links(different, index, block_rows)) if index else nothing
+    components = smallest_reachable(linked.select("id", "neighbour").toDF("a", "b"))
+    counted = different.join(
+        linked.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left"
+    )
     classes = with_component(counted, "id", components, "component_id")
     n_links = F.zeroifnull("n_links") + F.col("copies") - 1
     usable = rows.join(classes, "digest").select("vec_id", n_links.alias("n_links"), "component_id")
     return usable.union(rows.where(F.col("digest").isNull()).select("vec_id", F.lit(0), "vec_id"))
 
 
-def _fit_index(different: DataFrame, min_cosine: float, recall: float, sample_size: int) -> _Index | None:
+def _fit_index(
+    different: DataFrame, min_cosine: float, recall: float, sample_size: int
+) -> _Index | None:
     drawn = different.orderBy("digest").limit(sample_size).select("embedding").toArrow()
     if not len(drawn):
         return None
@@ -133,8 +138,12 @@ def _links(different: DataFrame, index: _Index, block_rows: int) -> DataFrame:
     tiles = _tiles(encoded, block_rows).repartition("tile").sortWithinPartitions("tile")
 
     members = encoded.where(F.col("clique") != _NO_CLIQUE)
-    cliques = members.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("id").alias("first"))
-    certain = members.join(cliques, "clique").select("id", F.col("total") - F.col("copies"), "first")
+    cliques = members.groupBy("clique").agg(
+        F.sum("copies").alias("total"), F.min("id").alias("first")
+    )
+    certain = members.join(cliques, "clique").select(
+        "id", F.col("total") - F.col("copies"), "first"
+    )
     return tiles.mapInArrow(compare, _LINKED).union(certain)
 
 
@@ -156,11 +165,13 @@ def _encoded(batch: pa.RecordBatch, vectors: np.ndarray, index: _Index) -> pa.Re
 def _tiles(encoded: DataFrame, block_rows: int) -> DataFrame:
     """Send each vector to its bucket in every table, or in a large one to some pairs of blocks.
 
-    In a large bucket each clique has blocks of its own, which are not paired with each other. `side`
-    is 0 where a block is compared with itself, and otherwise tells the two blocks apart.
+    In a large bucket each clique has blocks of its own, which are not paired with each other.
+    `side` is 0 where a block is compared with itself, and otherwise tells the two blocks apart.
     """
     entries = encoded.select("*", F.posexplode("keys").alias("table", "key")).drop("keys")
-    entries = entries.withColumn("bucket", F.shiftleft(F.col("table").cast("long"), 32) + F.col("key"))
+    entries = entries.withColumn(
+        "bucket", F.shiftleft(F.col("table").cast("long"), 32) + F.col("key")
+    )
     of_bucket = Window.partitionBy("bucket")
     n_blocks = F.ceil(F.col("count") / block_rows)
     layout = entries.groupBy("bucket", "clique").count().withColumns(
@@ -179,7 +190,8 @@ def _tiles(encoded: DataFrame, block_rows: int) -> DataFrame:
     n_skipped = F.when(F.col("clique") == _NO_CLIQUE, 0).otherwise(F.col("n_blocks"))
     n_partners = F.coalesce(F.col("all_blocks") - n_skipped, F.lit(1))
     partners = F.transform(
-        F.sequence(F.lit(0), n_partners - 1), lambda n: n + F.when(n >= first, n_skipped).otherwise(0)
+        F.sequence(F.lit(0), n_partners - 1),
+        lambda n: n + F.when(n >= first, n_skipped).otherwise(0),
     )
     paired = placed.where(n_partners > 0).select(
         "*", own_block.alias("block"), F.explode(partners).alias("partner")
@@ -187,7 +199,14 @@ def _tiles(encoded: DataFrame, block_rows: int) -> DataFrame:
     tile = F.xxhash64("bucket", F.least(block, partner), F.greatest(block, partner))
     side = F.signum(block - partner).cast("byte")
     return paired.select(
-        tile.alias("tile"), side.alias("side"), "table", "id", "copies", "clique", "code", "embedding"
+        tile.alias("tile"),
+        side.alias("side"),
+        "table",
+        "id",
+        "copies",
+        "clique",
+        "code",
+        "embedding",
     )
 
 

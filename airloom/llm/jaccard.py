@@ -70,8 +70,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """Per row: `doc_id`, `n_shingles`, and the smallest id that links reach as `component_id`.
 
     The classes are exact, though pairs already known to be connected are never compared. First each
-    group is compared with one central document per prefix shingle, which ties a large family of near
-    copies together in linear time. Then all pairs from different classes that pass the filters
+    group is compared with one central document per prefix shingle, which ties a large family of
+    near copies together in linear time. Then all pairs from different classes that pass the filters
     follow. Repeated rows get the same result, and rows without an id are left out.
     """
     sets, members = _sets_and_members(docs, similarity)
@@ -196,7 +196,9 @@ def _side(entries: DataFrame, name: str, *more: Column) -> DataFrame:
     return entries.select("shingle", F.struct(*entries.columns).alias(name), *more)
 
 
-def _passing(left: DataFrame, right: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
+def _passing(
+    left: DataFrame, right: DataFrame, keys: list[str], similarity: Similarity
+) -> DataFrame:
     """The pairs of entries `a` and `b` that pass the filters on size, position and bitmap."""
     a, b = F.col("a"), F.col("b")
     most_common = F.least(a["left"], b["left"])
@@ -219,7 +221,9 @@ def _expanded(group_pairs: DataFrame, members: DataFrame, similarity: Similarity
         member = F.struct("doc_id", "size", "n_shared", "bitmap").alias(side)
         keyed = members.select(F.struct("group", "label").alias(f"{side}_key"), member)
         pairs = pairs.join(keyed, f"{side}_key")
-    differing = [F.col("a.bitmap")[word].bitwiseXOR(F.col("b.bitmap")[word]) for word in _BITMAP_WORDS]
+    differing = [
+        F.col("a.bitmap")[word].bitwiseXOR(F.col("b.bitmap")[word]) for word in _BITMAP_WORDS
+    ]
     close = pairs.where(_few_differences(differing, similarity))
     return close.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
 

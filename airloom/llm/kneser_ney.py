@@ -5,8 +5,9 @@ mark. Start marks fill the context of its first tokens. Spark counts every n-gra
 sorted hash arrays per order, and scoring tasks memory-map those tables from the shared folder.
 
 Lower orders need sums over the *different* n-grams of the order above. They come from another pass
-over the texts, in which each occurrence of an n-gram adds one over its count. That way every shuffle
-is keyed by a whole n-gram, and no frequent word or context gathers its neighbours in one task.
+over the texts, in which each occurrence of an n-gram adds one over its count. That way every
+shuffle is keyed by a whole n-gram, and no frequent word or context gathers its neighbours in one
+task.
 """
 
 from collections.abc import Iterator
@@ -51,7 +52,7 @@ class Level(NamedTuple):
         return counts[:, _PREDECESSORS if self.table.width > 1 else _OCCURRENCES]
 
     def discounts(self) -> np.ndarray:
-        """What is taken off the counts 0, 1, 2, and 3 or more; half of each if data is too scarce."""
+        """What is taken off the counts 0, 1, 2, and 3 or more; half of each if data is scarce."""
         counts, n = np.arange(1, 4), np.array(self.with_count, float)
         if n.all():
             estimate = counts - (counts + 1) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:-1]
@@ -60,7 +61,7 @@ class Level(NamedTuple):
         return np.arange(4) / 2
 
     def shares(self, counts: np.ndarray) -> np.ndarray:
-        """What one occurrence of an n-gram adds to the counts of the order below, but the first."""
+        """What one occurrence of an n-gram adds to the counts of its suffix and its prefix."""
         count = self.adjusted(counts)
         whole = np.column_stack([count > 0, count, count == 1, count == 2, count >= 3])
         return whole / np.maximum(counts[:, [_OCCURRENCES]], 1)
@@ -107,7 +108,9 @@ def fit_kneser_ney(docs: DataFrame, folder: str, order: int = 3) -> list[Level]:
     n_shards = bucket_count(total_bytes(texts) / _BYTES_PER_WORD)
     levels = []
     for n in range(order, 0, -1):
-        table = HashTable(new_path(home.absolute_path()), n_shards, len(_SEEN_ONCE) if levels else 1)
+        table = HashTable(
+            new_path(home.absolute_path()), n_shards, len(_SEEN_ONCE) if levels else 1
+        )
         levels.insert(0, _count_level(texts, n, table, levels[0] if levels else None))
     described = [[[*table[:-1], sorted(table.empty_shards)], *rest] for table, *rest in levels]
     home.create_json(_DESCRIPTION, described)
@@ -132,7 +135,9 @@ def score_texts(docs: DataFrame, model: list[Level]) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = pairwise([*model, None])
-        readers = [TableReader(level.table, partial(_terms, level, above)) for level, above in pairs]
+        readers = [
+            TableReader(level.table, partial(_terms, level, above)) for level, above in pairs
+        ]
         for batch in text_batches(batches):
             scores = _scores(_Tokens.of(batch["text"]), model, readers)
             yield pa.record_batch({"doc_id": batch["doc_id"], **scores})
@@ -191,11 +196,14 @@ def _terms(level: Level, above: Level | None, counts: np.ndarray) -> np.ndarray:
     count, terms = level.adjusted(counts), np.zeros((len(counts), 4))
     terms[:, 0], terms[:, 3] = count - level.discounts()[count.clip(max=3)], counts[:, _OCCURRENCES]
     if above:
-        terms[:, 1], terms[:, 2] = counts[:, _FOLLOWING], counts[:, _FOLLOWERS] @ above.discounts()[1:]
+        terms[:, 1] = counts[:, _FOLLOWING]
+        terms[:, 2] = counts[:, _FOLLOWERS] @ above.discounts()[1:]
     return terms
 
 
-def _scores(tokens: _Tokens, model: list[Level], readers: list[TableReader]) -> dict[str, np.ndarray]:
+def _scores(
+    tokens: _Tokens, model: list[Level], readers: list[TableReader]
+) -> dict[str, np.ndarray]:
     unigrams = model[0]
     ones, twos = unigrams.with_count[:2]
     total = unigrams.adjusted_total

@@ -46,7 +46,7 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
 
     def chances(self, margins: np.ndarray) -> np.ndarray:
-        """For each row of bit margins, how likely each language is; nearer codewords are more so."""
+        """For each row of bit margins, the chance of each language by its distance."""
         loss_of_ones = np.logaddexp(0, -margins) @ (self.trust * (self.codewords > 0)).T
         loss_of_zeros = np.logaddexp(0, margins) @ (self.trust * (self.codewords < 0)).T
         # Two codewords differ in about half their bits, and all of those see the same evidence.
@@ -113,7 +113,9 @@ def language_guess(model: LanguageModel, min_lead: float = 0.2) -> Column:
         nearest = np.argsort(-chances.round(12), axis=1, kind="stable")[:, :2]
         best, second = np.take_along_axis(chances, nearest, axis=1).T
         names = pa.array([*model.languages, None], pa.string())
-        fields = names.take(nearest[:, 0]), best, names.take(nearest[:, 1]), best - second < min_lead
+        fields = names.take(
+            nearest[:, 0]
+        ), best, names.take(nearest[:, 1]), best - second < min_lead
         guesses = pa.StructArray.from_arrays(fields, list(no_guess), mask=texts.is_null())
         return guesses.fill_null(pa.scalar(no_guess, guesses.type))
 

@@ -57,7 +57,8 @@ FAULTS = ("boilerplate", "navigation", "punctuation")
 class LineRules:
     """The limits of the rules.
 
-    - boilerplate: a line of up to `max_notice_chars` characters with one of the `boilerplate` phrases.
+    - boilerplate: a line of up to `max_notice_chars` characters with one of the `boilerplate`
+      phrases.
     - navigation: a line of up to `max_label_chars` characters that starts with one of the
       `navigation` phrases, or one of three or more menu entries with up to `max_entry_words` words
       on average.

@@ -1,9 +1,9 @@
 """Dropping lines whose template recurs across documents, in DataFrame operations.
 
-The templates come from a fixed-depth parse tree as in Drain (He et al., ICWS 2017). A line goes down
-the tree by its number of tokens and then by its leading tokens. Within its leaf, a position is a
-variable field unless enough documents have the same token there. Drain decides that line by line as
-they arrive; counting gives the same templates in any order and on any number of machines.
+The templates come from a fixed-depth parse tree as in Drain (He et al., ICWS 2017). A line goes
+down the tree by its number of tokens and then by its leading tokens. Within its leaf, a position is
+a variable field unless enough documents have the same token there. Drain decides that line by line
+as they arrive; counting gives the same templates in any order and on any number of machines.
 """
 
 from dataclasses import dataclass
@@ -66,7 +66,10 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
         assigned.groupBy("leaf", "template_key")
         .agg(F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("first_id"))
         .where(F.col("n_documents") >= tree.min_documents)
-        .join(templates.select("leaf", "template_key", "template").distinct(), ["leaf", "template_key"])
+        .join(
+            templates.select("leaf", "template_key", "template").distinct(),
+            ["leaf", "template_key"],
+        )
     )
     found = assigned.join(settle(recurring), ["leaf", "template_key"])
     return found.select("doc_id", "line_number", "template", "n_documents", "first_id")
@@ -113,7 +116,9 @@ def _generalised(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     places = F.coalesce("places", F.array())
     others = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), places)
     stated = F.concat(
-        F.transform(places, lambda at: F.struct(at.alias("at"), F.col("tokens")[at].alias("token"))),
+        F.transform(
+            places, lambda at: F.struct(at.alias("at"), F.col("tokens")[at].alias("token"))
+        ),
         F.transform(others, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token"))),
     )
     general = F.sort_array(stated)["token"]
@@ -122,7 +127,9 @@ def _generalised(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
         tree.min_similarity * F.size("tokens"), F.lit(tree.leading_tokens + 1)
     )
     template = F.when(is_similar, F.array_join("general", " ")).otherwise(F.col("wording"))
-    templates = marked.withColumn("general", general).select("leaf", "key", template.alias("template"))
+    templates = marked.withColumn("general", general).select(
+        "leaf", "key", template.alias("template")
+    )
     return templates.withColumn("template_key", F.xxhash64("template"))
 
 
@@ -132,7 +139,9 @@ def _shuffled(table: DataFrame) -> DataFrame:
 
 
 def _masked(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE_TOKEN), WILDCARD).otherwise(token))
+    return F.transform(
+        tokens, lambda token: F.when(token.rlike(_VARIABLE_TOKEN), WILDCARD).otherwise(token)
+    )
 
 
 def _n_constants(tokens: Column) -> Column:

@@ -39,9 +39,9 @@ def pack_pieces(
     """Tokenise each `text`, add `end_id`, and give every id a place in a sequence.
 
     Gives per piece: `doc_id`, `doc_tokens`, its `start` in the document, its `length`, its `ids` as
-    bytes of the vocabulary's type, and the `sequence_id` and `offset` where it lies. Both count from
-    0 without gaps. Where even the best choice would leave more than `max_slack` tokens of a window
-    empty, those pieces are laid end to end instead, and cut where a window ends.
+    bytes of the vocabulary's type, and the `sequence_id` and `offset` where it lies. Both count
+    from 0 without gaps. Where even the best choice would leave more than `max_slack` tokens of a
+    window empty, those pieces are laid end to end instead, and cut where a window ends.
 
     A null or empty text is `end_id` alone. Every row is packed, also a repeated one or one without
     an id. The same rows give the same result.
@@ -55,14 +55,17 @@ def pack_pieces(
     slots = few_rows(docs.sparkSession, _slots(histogram, window, max_slack), _SLOTS)
 
     earlier = F.sum("count").over(before_here(Window.partitionBy("length").orderBy("block")))
-    in_block = F.row_number().over(Window.partitionBy("length", "block").orderBy("doc_id", "start", "ids"))
+    in_block = Window.partitionBy("length", "block").orderBy("doc_id", "start", "ids")
     ranked = pieces.join(blocks.withColumn("earlier", F.zeroifnull(earlier)), ["length", "block"])
-    ranked = ranked.withColumn("rank", F.col("earlier") + in_block - 1)
+    ranked = ranked.withColumn("rank", F.col("earlier") + F.row_number().over(in_block) - 1)
 
     # Like the histogram, the plan is bounded by the window however many pieces there are.
-    slotted = ranked.join(F.broadcast(slots), "length").withColumn("slot", F.expr("rank - first_rank"))
+    slotted = ranked.join(F.broadcast(slots), "length").withColumn(
+        "slot", F.expr("rank - first_rank")
+    )
     placed = slotted.where("slot >= 0 AND slot < n_slots").withColumn(
-        "position", F.expr("position + slot DIV side_by_side * stride + slot % side_by_side * length")
+        "position",
+        F.expr("position + slot DIV side_by_side * stride + slot % side_by_side * length"),
     )
     return _cut_at_window_ends(placed, window, np.dtype(vocabulary.id_type).itemsize)
 

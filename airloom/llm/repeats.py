@@ -1,9 +1,9 @@
 """Finding and removing byte strings that several documents share, with partitioned suffix arrays.
 
 Suffixes with the same first `min_length` bytes have the same anchor (see `segments`), so the
-corpus's suffix array falls apart into independent arrays by anchor. Only segments whose anchor is in
-two documents are shuffled, and copies of a text or a segment enter once, with their number. Tasks
-then build enhanced suffix arrays and scan their interval trees for maximal repeats.
+corpus's suffix array falls apart into independent arrays by anchor. Only segments whose anchor is
+in two documents are shuffled, and copies of a text or a segment enter once, with their number.
+Tasks then build enhanced suffix arrays and scan their interval trees for maximal repeats.
 
 Texts are UTF-8 bytes, a null text is empty, and no match crosses the end of a document. A row
 without an id is not compared with any other, and repeated rows count as one document.
@@ -41,19 +41,25 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove each byte of a string of `min_length` bytes that a smaller `doc_id` also has.
 
-    Gives per row: `doc_id`, `n_bytes`, the removed `spans` as maximal runs from `start` up to `end`,
-    and the bytes that are `kept`. A span may end inside a character. Strings are judged on the
-    input, not on what is left of it.
+    Gives per row: `doc_id`, `n_bytes`, the removed `spans` as maximal runs from `start` up to
+    `end`, and the bytes that are `kept`. A span may end inside a character. Strings are judged on
+    the input, not on what is left of it.
     """
     texts = utf8_texts(docs)
     copies = _copies(texts, min_length)
     spans = _covered_spans(*_scan_segments(texts, copies, min_length, segments_per_anchor))
     whole = copies.select("doc_id", F.lit(0).alias("start"), F.col("size").alias("end"))
     runs = _numbered_runs(spans.unionByName(whole), "doc_id").groupBy("doc_id", "run")
-    merged = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    removed = settle(merged.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans")))
+    merged = runs.agg(
+        F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
+    )
+    removed = settle(
+        merged.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    )
 
-    marked = texts.join(removed, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    marked = texts.join(removed, "doc_id", "left").withColumn(
+        "spans", F.coalesce("spans", F.array())
+    )
     n_bytes = F.length("text").cast("long")
     kept = F.arrow_udf(_outside, "binary")("text", "spans.start", "spans.end")
     return marked.select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
@@ -71,7 +77,9 @@ def repeat_groups(
     texts = utf8_texts(docs)
     no_copies = texts.select("doc_id").limit(0)
     places, scanned = _scan_segments(texts, no_copies, min_length, segments_per_anchor)
-    pieces = places.join(settle(scanned), _SEGMENT_KEY).select("doc_id", "start", F.inline("repeats"))
+    pieces = places.join(settle(scanned), _SEGMENT_KEY).select(
+        "doc_id", "start", F.inline("repeats")
+    )
     pieces = settle(pieces.withColumn("start", F.col("start") + F.col("offset")).drop("offset"))
 
     # Pieces of one repeat have the same documents, at the same distances from the first occurrence.
@@ -86,7 +94,8 @@ def repeat_groups(
     )
     chains = _numbered_runs(patterns, "pattern").groupBy("pattern", "run", "n_occurrences")
     groups = chains.agg(
-        F.min_by("repeat_id", "start").alias("group_id"), (F.max("end") - F.min("start")).alias("length")
+        F.min_by("repeat_id", "start").alias("group_id"),
+        (F.max("end") - F.min("start")).alias("length"),
     )
     starts = pieces.select(F.col("repeat_id").alias("group_id"), "doc_id", "start")
     return groups.select("group_id", "n_occurrences", "length").join(starts, "group_id")
@@ -123,7 +132,9 @@ def _scan_segments(
     shared = shared_features(texts, anchors, bytes_per_feature=1 + min_length / 4)
     shared = settle(shared.where(F.size("shared") > 0).join(left_out, "doc_id", "anti"))
     candidates = texts.join(shared, "doc_id").dropDuplicates(["doc_id"]).drop("size")
-    places = settle(candidates.mapInArrow(cut, "anchor long, segment binary, doc_id long, start int"))
+    places = settle(
+        candidates.mapInArrow(cut, "anchor long, segment binary, doc_id long, start int")
+    )
     different = _different(places)
 
     counts = different.groupBy("anchor").count()

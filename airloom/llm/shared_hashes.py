@@ -29,6 +29,7 @@ _TEXT_BITS = (BATCH_ROWS - 1).bit_length()
 
 _COUNTED = np.dtype([("entry", "<u8"), ("documents", "<u4")])
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("size", "<i8")])
+_LIST_SCHEMA = "doc_id long, size long, shared array<long>"
 _ANSWER_SCHEMA = "batch long, counted binary, documents binary"
 
 
@@ -38,13 +39,13 @@ def shortened(hashes: np.ndarray) -> np.ndarray:
 
 
 def shared_features(texts: DataFrame, features: Features, bytes_per_feature: float) -> DataFrame:
-    """For each `doc_id` and binary `text`: the `size` of its set of features, and the `shared` ones.
+    """For each `doc_id` and binary `text`: the `size` of its feature set, and the `shared` ones.
 
     Those are listed by the number of documents that have them, rarest first, and then by their
     `shortened` hash. Rows without an id are left out.
 
-    A batch of texts asks about each of its features once, and the counts are sent back to the batch.
-    So a feature that most documents have does not bring them together in one task.
+    A batch of texts asks about each of its features once, and the counts are sent back to the
+    batch. So a feature that most documents have does not bring them together in one task.
     """
     tally = Tally(bucket_count(total_bytes(texts) / bytes_per_feature))
 
@@ -59,7 +60,7 @@ def shared_features(texts: DataFrame, features: Features, bytes_per_feature: flo
     in_order = texts.select("doc_id", "text").dropna(subset="doc_id").sortWithinPartitions("doc_id")
     questions = in_order.mapInArrow(ask, f"{TALLY_SCHEMA}, {_ANSWER_SCHEMA}")
     answers = tally.by_bucket(questions).applyInArrow(answer, _ANSWER_SCHEMA)
-    return answers.groupBy("batch").applyInArrow(_lists, "doc_id long, size long, shared array<long>")
+    return answers.groupBy("batch").applyInArrow(_lists, _LIST_SCHEMA)
 
 
 def _questions(batch: pa.RecordBatch, number: int, features: Features, tally: Tally) -> pa.Table:

@@ -6,7 +6,7 @@ from airloom.sources.scratch import scratch_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Text shrinks by a third more than with the default codec, and hashes gain nothing from a dictionary.
+# Text shrinks more than with the default codec, and hashes gain nothing from a dictionary.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": 1,

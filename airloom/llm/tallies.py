@@ -26,7 +26,7 @@ class Tally(NamedTuple):
     usual: Sequence[float] = (1,)
 
     def deal(self, hashes: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
-        """A row for each bucket that some of the sorted hashes fall in. `numbers` has their rows."""
+        """A row for each bucket of some sorted hashes, which have a row of `numbers` each."""
         buckets, bounds = bucket_runs(hashes, self.n_buckets)
         is_plain = (numbers == self.usual).all(axis=1)
         others = np.flatnonzero(~is_plain)
@@ -77,7 +77,9 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different hashes in order, and each hash's place among them."""
     # Sorting values is much faster than sorting indices, so each index travels in the last bits.
     index_bits = len(hashes).bit_length()
-    tagged = np.sort(hashes >> index_bits << index_bits | np.arange(len(hashes), dtype=hashes.dtype))
+    tagged = np.sort(
+        hashes >> index_bits << index_bits | np.arange(len(hashes), dtype=hashes.dtype)
+    )
     order = (tagged & (1 << index_bits) - 1).view(np.int64)
     in_order = hashes[order]
     if (in_order[1:] < in_order[:-1]).any():

@@ -82,7 +82,9 @@ def _by_word(encode: Encode, texts: pa.Array) -> pa.Array:
 def _plain_words_direct(encode_letters: Encode, encode_rest: Encode, words: pa.Array) -> pa.Array:
     letters, stops = pc.extract_regex(words, _PLAIN_WORD).flatten()
     first = _once_each(encode_letters, pc.utf8_lower(letters.fill_null("")))
-    return pc.binary_join_element_wise(first, _once_each(encode_rest, pc.coalesce(stops, words)), b"")
+    return pc.binary_join_element_wise(
+        first, _once_each(encode_rest, pc.coalesce(stops, words)), b""
+    )
 
 
 def _once_each(encode: Encode, texts: pa.Array) -> pa.Array:

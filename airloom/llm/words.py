@@ -1,4 +1,4 @@
-"""Words: runs of anything but the ASCII space, tab, line feed, vertical tab, form feed and return."""
+"""Words: runs of anything but ASCII white space."""
 
 import numpy as np
 import pyarrow as pa

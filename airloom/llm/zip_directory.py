@@ -64,7 +64,9 @@ def members(file: pa.NativeFile) -> Iterator[Member]:
         size, stored_size, header = _widened((size, stored_size, header), extra)
         # The local header has extra fields of its own, so only it knows where the data begins.
         local_sizes = _LOCAL_HEADER.parse(file.read_at(_LOCAL_HEADER.size, header))
-        yield Member(name, method, header + _LOCAL_HEADER.size + sum(local_sizes), stored_size, size)
+        yield Member(
+            name, method, header + _LOCAL_HEADER.size + sum(local_sizes), stored_size, size
+        )
 
 
 def _directory_range(file: pa.NativeFile) -> tuple[int, int]:

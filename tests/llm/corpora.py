@@ -36,7 +36,9 @@ def lowered_words(text: str | None) -> list[bytes]:
 
 
 def prose(chance: random.Random, n_words: int, letters: str = "abcdefghijklmnop") -> str:
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(n_words)
+    )
 
 
 def edited(chance: random.Random, text: str, n_edits: int) -> str:

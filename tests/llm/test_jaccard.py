@@ -12,10 +12,14 @@ from tests.llm.corpora import ODD_TEXTS, components, edited, frame, lowered_word
 
 def corpus():
     chance = random.Random(1)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "One  two", "one\nTWO", "É b", "é b", "a a a a a a", "a a a a a"]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, "One  two", "one\nTWO", "É b", "é b", "a a a a a a", "a a a a a"
+    ]
     for n_words, n_copies in [(30, 20), (90, 120), (300, 30), (30_000, 2)]:
         base = prose(chance, n_words)
-        texts += [edited(chance, base, chance.randint(1, 2 + n_words // 40)) for _ in range(n_copies)]
+        texts += [
+            edited(chance, base, chance.randint(1, 2 + n_words // 40)) for _ in range(n_copies)
+        ]
     drifting = [prose(chance, 120)]
     for _ in range(30):
         drifting.append(edited(chance, drifting[-1], 2))

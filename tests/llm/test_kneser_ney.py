@@ -61,7 +61,9 @@ def chatter(seed, n_texts):
 def test_scores_match_the_plain_model(strained, tmp_path, monkeypatch, order):
     monkeypatch.setattr(tallies, "HASHES_PER_BUCKET", 2000)
     training = [*chatter(1, 300), *ODD_TEXTS, "la " * 200_000]
-    rows = [*enumerate(training + chatter(2, 40) + ["never seen É"]), (None, "w0"), (0, training[0])]
+    rows = [
+        *enumerate(training + chatter(2, 40) + ["never seen É"]), (None, "w0"), (0, training[0])
+    ]
     model = kneser_ney.fit_kneser_ney(frame(strained, rows[: len(training)]), str(tmp_path), order)
     assert kneser_ney.load_kneser_ney(strained, str(tmp_path)) == model
 
@@ -80,7 +82,9 @@ def test_scores_match_the_plain_model(strained, tmp_path, monkeypatch, order):
     assert entropy < 0.8 if order > 1 else entropy == pytest.approx(1, abs=0.01)
 
 
-@pytest.mark.parametrize("context", [("start", "start"), (b"w0", b"w1"), (b"?", b"w1"), (b"?", b"?")])
+@pytest.mark.parametrize(
+    "context", [("start", "start"), (b"w0", b"w1"), (b"?", b"w1"), (b"?", b"?")]
+)
 def test_the_plain_model_is_a_distribution(context):
     plain = PlainModel(chatter(1, 300), 3)
     vocabulary = [*plain.followers[()], "unknown"]

@@ -16,7 +16,9 @@ FAULTY = {
     "a line that never ends": "punctuation",
     "buy### now%%% cheap***.": "punctuation",
 }
-SOUND = [GOOD, "", " \r", "He said “stop.”\r", "It ended. Or did it", "雨です。", GOOD * 3 + " Terms of use."]
+SOUND = [
+    GOOD, "", " \r", "He said “stop.”\r", "It ended. Or did it", "雨です。", GOOD * 3 + " Terms of use."
+]
 
 
 def statistics(text):

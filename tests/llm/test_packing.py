@@ -16,7 +16,13 @@ from airloom.llm.packing import build_sequences, pack_pieces
 from airloom.llm.token_ids import Vocabulary
 from tests.llm.corpora import ODD_TEXTS, frame, prose
 
-AWKWARD = ["", "Ärger, ÿµß. Été.. x.,", "It's 12́ e ́ ΟΔΟΣ Σ J̌", "a<|endoftext|>b <|endoftext|>", "x\x1cy\x85z ' s"]
+AWKWARD = [
+    "",
+    "Ärger, ÿµß. Été.. x.,",
+    "It's 12́ e ́ ΟΔΟΣ Σ J̌",
+    "a<|endoftext|>b <|endoftext|>",
+    "x\x1cy\x85z ' s",
+]
 
 
 @pytest.fixture(scope="module")
@@ -49,8 +55,12 @@ def test_windows_are_filled_where_the_greedy_choice_fails():
 def test_ids_are_those_of_the_tokenizer_on_whole_texts(name):
     vocabulary = Vocabulary.load(name)
     chance = random.Random(1)
-    texts = ["".join(chance.choices("".join(AWKWARD) + "\t\n\v", k=40)) for _ in range(300)] + AWKWARD
-    expected = Tokenizer.from_str(vocabulary.definition).encode_batch(texts, add_special_tokens=False)
+    texts = [
+        "".join(chance.choices("".join(AWKWARD) + "\t\n\v", k=40)) for _ in range(300)
+    ] + AWKWARD
+    expected = Tokenizer.from_str(vocabulary.definition).encode_batch(
+        texts, add_special_tokens=False
+    )
     found = vocabulary.encoder()(pa.array(["skipped", *texts]).slice(1)).to_pylist()
     assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == [each.ids for each in expected]
 

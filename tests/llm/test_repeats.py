@@ -58,11 +58,15 @@ def test_maximal_repeats_with_all_their_occurrences(text, min_length):
 def test_copies_passages_and_odd_texts(strained, segments_per_anchor):
     chance = random.Random(1)
     passage, base = prose(chance, 60, "aéb😀c"), prose(chance, 200)
-    texts = [prose(chance, 20) + passage[: chance.randrange(300)] + prose(chance, 9) for _ in range(60)]
+    texts = [
+        prose(chance, 20) + passage[: chance.randrange(300)] + prose(chance, 9) for _ in range(60)
+    ]
     texts += [edited(chance, base, chance.randrange(5)) for _ in range(40)]
     texts += [base[:49], base[:49], base[100:150], base[300:325], base[325:350], *ODD_TEXTS]
     texts += ["a" * 49, "a" * 50, "a" * 999, "ab" * 300, "ba" * 70, "\0" * 60, "\0" * 80 + "x"]
-    texts += [(own := prose(chance, 30)) + own, "é" * 25, "ê" + "é" * 24 + "è", "©" + "é" * 24 + "è"]
+    texts += [
+        (own := prose(chance, 30)) + own, "é" * 25, "ê" + "é" * 24 + "è", "©" + "é" * 24 + "è"
+    ]
     rows = list(zip(chance.sample(range(-500, 500), len(texts)), texts))
     assert_removes_like_brute_force(
         strained, rows + rows[:5], 50, segments_per_anchor=segments_per_anchor
@@ -82,7 +86,9 @@ def test_a_very_long_text(spark):
 
 def test_groups_list_every_occurrence_of_a_whole_passage(spark):
     passage = prose(random.Random(4), 100)
-    rows = [(1, f"1{passage}2"), (2, f"333{passage}4{passage}"), (3, passage), (4, passage), (5, "5")]
+    rows = [
+        (1, f"1{passage}2"), (2, f"333{passage}4{passage}"), (3, passage), (4, passage), (5, "5")
+    ]
     found = repeat_groups(frame(spark, rows)).collect()
     assert {(row.group_id, row.n_occurrences, row.length) for row in found} == {
         (found[0].group_id, 5, len(passage))
@@ -93,4 +99,6 @@ def test_groups_list_every_occurrence_of_a_whole_passage(spark):
 
 @pytest.mark.parametrize("rows", [[], [(None, "x" * 60), (1, "x" * 60), (None, "x" * 60)]])
 def test_an_empty_table_and_rows_without_an_id(spark, rows):
-    assert [row.kept for row in remove_repeats(frame(spark, rows)).collect()] == [b"x" * 60] * len(rows)
+    assert [
+        row.kept for row in remove_repeats(frame(spark, rows)).collect()
+    ] == [b"x" * 60] * len(rows)
