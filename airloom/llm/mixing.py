@@ -48,7 +48,12 @@ def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weighing
 
 
 def plan_mix(
-    docs: DataFrame, weigh: Weighing, share: float = 1.0, max_copies: int = 3, seed: int = 0
+    docs: DataFrame,
+    weigh: Weighing,
+    share: float = 1.0,
+    max_copies: int = 3,
+    seed: int = 0,
+    carried: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Decide how often a mix takes each row, by its `doc_id`, `text` and `source`.
 
@@ -56,14 +61,14 @@ def plan_mix(
     adds to a table of them. No target passes `max_copies` times its source's size; the others
     divide the excess.
 
-    Gives per row: the whole row as `document`, `size`, `source_size`, `target` and `copies`. A null
+    Gives per row: its `carried` columns as `document`, `size`, `source_size`, `target` and `copies`. A null
     source is a source like any other, a null text has size 0, and a source without words is not
     taken. Repeated rows are sampled one by one. The same rows and seed give the same result.
     """
     size = F.col("size")
     block_bits = max((docs.count() // _ROWS_PER_BLOCK).bit_length(), _LEAST_BLOCK_BITS)
     rows = docs.select(
-        F.struct("*").alias("document"),
+        F.struct(*carried).alias("document"),
         # Unlike a source, its key is never null, so joins and windows can share a shuffle.
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
