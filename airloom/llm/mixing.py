@@ -32,7 +32,9 @@ def cycling_weights(cycle: Sequence[float]) -> Weighing:
             sources.repartitionByRange(in_order).withColumn("range", F.spark_partition_id())
         )
         earlier = F.sum("count").over(before_here(Window.orderBy("range")))
-        firsts = ranged.groupBy("range").count().select("range", F.zeroifnull(earlier).alias("first"))
+        firsts = ranged.groupBy("range").count().select(
+            "range", F.zeroifnull(earlier).alias("first")
+        )
         rank = F.col("first") + F.row_number().over(Window.partitionBy("range").orderBy(in_order))
         weight = F.lit([float(each) for each in cycle])[((rank - 1) % len(cycle)).cast("int")]
         return ranged.join(firsts, "range").select(*sources.columns, weight.alias("weight"))
@@ -57,13 +59,14 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often a mix takes each row, by its `doc_id`, `text` and `source`.
 
-    A size is a number of words. The sources divide `share` of all words by the `weight` that `weigh`
-    adds to a table of them. No target passes `max_copies` times its source's size; the others
-    divide the excess.
+    A size is a number of words. The sources divide `share` of all words by the `weight` that
+    `weigh` adds to a table of them. No target passes `max_copies` times its source's size; the
+    others divide the excess.
 
-    Gives per row: its `carried` columns as `document`, `size`, `source_size`, `target` and `copies`. A null
-    source is a source like any other, a null text has size 0, and a source without words is not
-    taken. Repeated rows are sampled one by one. The same rows and seed give the same result.
+    Gives per row: its `carried` columns as `document`, `size`, `source_size`, `target` and
+    `copies`. A null source is a source like any other, a null text has size 0, and a source without
+    words is not taken. Repeated rows are sampled one by one. The same rows and seed give the same
+    result.
     """
     size = F.col("size")
     block_bits = max((docs.count() // _ROWS_PER_BLOCK).bit_length(), _LEAST_BLOCK_BITS)
@@ -75,7 +78,10 @@ def plan_mix(
         # As the output of a generator, the size is computed once however often it is used.
         F.explode(F.array(word_count(F.col("text")))).alias("size"),
     ).withColumns(
-        {"size_class": F.floor(8 * F.log2(size + 1)), "block": F.shiftright("draw", 64 - block_bits)}
+        {
+            "size_class": F.floor(8 * F.log2(size + 1)),
+            "block": F.shiftright("draw", 64 - block_bits),
+        }
     )
 
     block = ["key", "size_class", "block"]
@@ -101,7 +107,9 @@ def plan_mix(
         "end", F.col("block_start") + F.sum("expected").over(in_block)
     )
     copies = F.floor("end") - F.floor(F.col("end") - F.col("expected"))
-    return placed.select("document", size, "source_size", "target", copies.cast("int").alias("copies"))
+    return placed.select(
+        "document", size, "source_size", "target", copies.cast("int").alias("copies")
+    )
 
 
 def mix_sources(

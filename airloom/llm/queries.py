@@ -76,7 +76,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes, when sources weigh 1, 2, 3, 1, 2, …"""
     docs = _read(spark, data_dir, "documents")
-    plan = mixing.plan_mix(docs, mixing.cycling_weights(SOURCE_WEIGHTS), carried=["doc_id", "source"])
+    plan = mixing.plan_mix(
+        docs, mixing.cycling_weights(SOURCE_WEIGHTS), carried=["doc_id", "source"]
+    )
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select(
         "document.doc_id", "size", "source_size", "target", taken, "copies", "document.source"
@@ -112,7 +114,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pieces = packing.pack_pieces(_read(spark, data_dir, "documents"), vocabulary, END_ID, 4096)
     checksum = F.arrow_udf(checksums, "long")("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def template_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
