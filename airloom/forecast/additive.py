@@ -9,12 +9,14 @@ further pass. That matrix has about 200 rows and columns, however many examples
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.forecast.examples import TRAIN, VALIDATION, Examples
-from airloom.forecast.model import ArrayModel, EarlyStopping, Fit
+from airloom.forecast.model import PREDICTED, ArrayModel, EarlyStopping, Fit
 from airloom.forecast.scaling import RangeScaler, fit_with_quantiles
 from airloom.functions.numbers import MIN_SPREAD
 from airloom.operators.matrices import sum_over_batches
@@ -38,6 +40,27 @@ class AdditiveModel(ArrayModel):
             total += np.where(np.isnan(values), if_missing, np.interp(values, knots, heights))
         return total
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        knots = self.scaler.undo(self.weights["knots"].T).T
+        heights, if_missing = self.weights["heights"], self.weights["if_missing"]
+        curves = map(_curve, self.scaler.features, knots, heights, if_missing)
+        return rows.withColumn(PREDICTED, sum(curves, F.lit(float(self.weights["intercept"]))))
+
+
+def _curve(feature: str, knots: np.ndarray, heights: np.ndarray, if_missing: float) -> Column:
+    """The height of the curve through some unscaled knots at a feature's value."""
+    value = f"double(`{feature}`)"
+    ramps = " ".join(
+        f"WHEN {value} < {end}D "
+        f"THEN {low}D + ({value} - {start}D) * {(high - low) / (end - start)}D"
+        for (start, low), (end, high) in pairwise(zip(knots, heights, strict=True))
+        if start < end
+    )
+    return F.expr(
+        f"CASE WHEN {value} IS NULL OR isnan({value}) THEN {if_missing}D "
+        f"WHEN {value} <= {knots[0]}D THEN {heights[0]}D {ramps} ELSE {heights[-1]}D END"
+    )
+
 
 @dataclass(frozen=True)
 class _Basis:

@@ -60,6 +60,10 @@ class RangeScaler:
         """Scale a matrix that has one column per feature."""
         return (matrix - self.low) / self._divisors()
 
+    def undo(self, scaled: np.ndarray) -> np.ndarray:
+        """The matrix that `apply` scales to this one."""
+        return scaled * self._divisors() + self.low
+
     def _divisors(self) -> np.ndarray:
         return divisors(np.array(self.low), np.array(self.high))
 
