@@ -11,6 +11,9 @@ from airloom.sources.inputs import read_pages
 from airloom.sources.pages import RECORD_KEY, parse_station_pages
 from airloom.sources.scratch import materialize
 
+# Any number of stations can list the placeholder ids null and 0, so those are joined in slices.
+_PLACEHOLDER_SLICES = 256
+
 
 def sensors_to_fetch(network: Network) -> DataFrame:
     """The listing without the placeholder id 0, which the source cannot be asked about."""
@@ -58,7 +61,10 @@ def sensor_coverage(sensors: DataFrame) -> DataFrame:
 def entries_with_coverage(network: Network) -> DataFrame:
     """Every list entry with its sensor's coverage, which is null for an unknown sensor."""
     entries, coverage = sensor_entries(network.stations), sensor_coverage(network.sensors)
-    return entries.join(coverage, "sensor_id", "left").select(
+    n_slices = F.when(F.zeroifnull("sensor_id") == 0, _PLACEHOLDER_SLICES).otherwise(1)
+    sliced = entries.withColumn("slice", F.pmod(F.hash("location_id", "entry_pos"), n_slices))
+    in_each_slice = coverage.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    return sliced.join(in_each_slice, ["sensor_id", "slice"], "left").select(
         *entries.columns, *coverage.drop("sensor_id").columns
     )
 
