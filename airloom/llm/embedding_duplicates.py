@@ -3,6 +3,8 @@
 Large groups never cost all their pairs. Equal vectors enter the index once, with their number.
 Vectors within half the allowed angle of a crowded spot form a clique, whose links are certain and
 only counted. Any bucket that is still too large for one task is compared block against block.
+
+The tables hold codes alone. A vector follows only into the buckets where its code has a candidate.
 """
 
 import math
@@ -26,6 +28,7 @@ _NO_CLIQUE = -1
 # A spot is crowded if so many vectors of the sample lie in it.
 _CROWD = 8
 
+_ENCODED = "id long, tag long, copies long, clique long, code binary, keys array<long>"
 _LINKED = "id long, n_links long, neighbour long"
 
 
@@ -51,6 +54,7 @@ def embedding_classes(
 
     A vector that is null or zero, has a null or non-finite component, or has no id links with
     nothing. Vectors of different lengths are not linked, and repeated rows count as one vector.
+    Different vectors under one id pool their links.
     """
     if not 0 < min_cosine <= 1 or not 0 < recall < 1:
         raise ValueError("the cosine must lie in (0, 1] and the recall in (0, 1)")
@@ -127,15 +131,24 @@ def _links(different: DataFrame, index: _Index, block_rows: int) -> DataFrame:
             for rows, vectors in _by_length(batch["embedding"]):
                 yield _encoded(batch.take(rows), vectors, index)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def retrieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.whole_groups(batches, "tile"):
+            has_candidate = np.zeros(len(batch), bool)
+            for _, a, b in _candidates(batch, index.codebook):
+                has_candidate[a] = has_candidate[b] = True
+            yield batch.filter(has_candidate)
+
+    def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(batches, "tile"):
             for rows, vectors in _by_length(batch["embedding"]):
-                yield _compared(batch.take(rows), vectors, index)
+                yield _reranked(batch.take(rows), vectors, index)
 
-    plain = different.drop("digest")
-    added = "clique long, code binary, keys array<long>"
-    encoded = settle(plain.mapInArrow(encode, f"{plain.schema.toDDL()}, {added}"))
-    tiles = _tiles(encoded, block_rows).repartition("tile").sortWithinPartitions("tile")
+    # The tag tells apart different vectors that came with one id.
+    tagged = different.select("id", F.col("digest.low").alias("tag"), "copies", "embedding")
+    encoded = settle(tagged.mapInArrow(encode, _ENCODED))
+    entries = _tiles(encoded, block_rows)
+    retrieved = settle(_by_tile(entries).mapInArrow(retrieve, entries.schema))
+    with_vectors = retrieved.join(tagged, ["id", "tag"])
 
     members = encoded.where(F.col("clique") != _NO_CLIQUE)
     cliques = members.groupBy("clique").agg(
@@ -144,7 +157,11 @@ def _links(different: DataFrame, index: _Index, block_rows: int) -> DataFrame:
     certain = members.join(cliques, "clique").select(
         "id", F.col("total") - F.col("copies"), "first"
     )
-    return tiles.mapInArrow(compare, _LINKED).union(certain)
+    return _by_tile(with_vectors).mapInArrow(rerank, _LINKED).union(certain)
+
+
+def _by_tile(entries: DataFrame) -> DataFrame:
+    return entries.repartition("tile").sortWithinPartitions("tile")
 
 
 def _encoded(batch: pa.RecordBatch, vectors: np.ndarray, index: _Index) -> pa.RecordBatch:
@@ -156,7 +173,8 @@ def _encoded(batch: pa.RecordBatch, vectors: np.ndarray, index: _Index) -> pa.Re
     keys = index.codebook.substrings(codes).astype(np.int64)
     rows = np.arange(len(vectors) + 1)
     return (
-        batch.append_column("clique", pa.array(clique))
+        batch.drop_columns("embedding")
+        .append_column("clique", pa.array(clique))
         .append_column("code", arrays.to_binary(codes.ravel(), rows * codes.shape[1]))
         .append_column("keys", arrays.to_lists(keys.ravel(), rows * keys.shape[1]))
     )
@@ -199,43 +217,49 @@ def _tiles(encoded: DataFrame, block_rows: int) -> DataFrame:
     tile = F.xxhash64("bucket", F.least(block, partner), F.greatest(block, partner))
     side = F.signum(block - partner).cast("byte")
     return paired.select(
-        tile.alias("tile"),
-        side.alias("side"),
-        "table",
-        "id",
-        "copies",
-        "clique",
-        "code",
-        "embedding",
+        tile.alias("tile"), side.alias("side"), "table", "id", "tag", "clique", "code"
     )
 
 
-def _compared(batch: pa.RecordBatch, vectors: np.ndarray, index: _Index) -> pa.RecordBatch:
-    """The links within each tile. A pair counts only in the first table that brings it together."""
-    names = ("tile", "side", "table", "id", "copies", "clique")
-    tiles, sides, tables, ids, copies, cliques = (batch[name].to_numpy() for name in names)
-    codes = arrays.from_binary(batch["code"], np.uint64)[0].reshape(len(batch), -1)
-    keys = index.codebook.substrings(codes)
-    n_links, neighbours = np.zeros(len(batch), np.int64), ids.copy()
+def _candidates(
+    entries: pa.RecordBatch, codebook: Codebook
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The rows of each tile that has close codes, and the row numbers of those pairs.
+
+    A pair counts only in the first table that brings it together, and not within a clique.
+    """
+    names = ("tile", "side", "table", "clique")
+    tiles, sides, tables, cliques = (entries[name].to_numpy() for name in names)
+    codes = arrays.from_binary(entries["code"], np.uint64)[0].reshape(len(entries), -1)
+    keys = codebook.substrings(codes)
     for start, end in pairwise(arrays.run_bounds(tiles)):
         rows = np.arange(start, end)
         left, right = rows[sides[rows] <= 0], rows[sides[rows] >= 0]
         distances = np.zeros((len(left), len(right)), np.int32)
         for word in codes.T:
             distances += np.bitwise_count(word[left, None] ^ word[right])
-        near_left, near_right = np.nonzero(distances <= index.codebook.radius)
+        near_left, near_right = np.nonzero(distances <= codebook.radius)
         a, b = left[near_left], right[near_right]
         is_open = (cliques[a] != cliques[b]) | (cliques[a] == _NO_CLIQUE)
         pairs = np.flatnonzero(is_open & ((a < b) | (sides[a] != 0)))
-        if not len(pairs):
-            continue
         for earlier in keys.T[: tables[start]]:
+            if not len(pairs):
+                break
             pairs = pairs[earlier[a[pairs]] != earlier[b[pairs]]]
-        cosines = (vectors[left] @ vectors[right].T)[near_left[pairs], near_right[pairs]]
-        pairs = pairs[cosines >= index.min_cosine]
-        a, b = a[pairs], b[pairs]
+        if len(pairs):
+            yield slice(start, end), a[pairs], b[pairs]
+
+
+def _reranked(entries: pa.RecordBatch, vectors: np.ndarray, index: _Index) -> pa.RecordBatch:
+    """The candidates whose exact cosine makes them links, summed up for each entry."""
+    ids, copies = entries["id"].to_numpy(), entries["copies"].to_numpy()
+    n_links, neighbours = np.zeros(len(entries), np.int64), ids.copy()
+    for tile, a, b in _candidates(entries, index.codebook):
+        start = tile.start
+        is_link = (vectors[tile] @ vectors[tile].T)[a - start, b - start] >= index.min_cosine
+        a, b = a[is_link], b[is_link]
         np.add.at(n_links, a, copies[b])
         np.add.at(n_links, b, copies[a])
-        neighbours[rows] = ids[rows][lowest_connected(a - start, b - start, len(rows))]
+        neighbours[tile] = ids[tile][lowest_connected(a - start, b - start, tile.stop - start)]
     found = pa.record_batch({"id": ids, "n_links": n_links, "neighbour": neighbours})
     return found.filter(n_links > 0)

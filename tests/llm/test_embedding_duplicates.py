@@ -71,6 +71,12 @@ def test_odd_vectors(spark):
     assert list(map(tuple, found)) == alone + linked
 
 
+def test_different_vectors_under_one_id_make_no_false_link(spark):
+    rows = [(1, [1, 0, 0]), (1, [0, 1, 0]), (2, [2, 0, 0]), (3, [0, 3, 0]), (4, [0, 0, 1])]
+    found = embedding_classes(frame(spark, rows, VECTORS)).orderBy("vec_id").collect()
+    assert list(map(tuple, found)) == [(1, 2, 1), (1, 2, 1), (2, 1, 1), (3, 1, 1), (4, 0, 4)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [0.5])]])
 def test_tables_with_nothing_to_link(spark, rows):
     found = embedding_classes(frame(spark, rows, VECTORS)).collect()
