@@ -1,9 +1,10 @@
 """Dropping lines whose template recurs across documents, in DataFrame operations.
 
 The templates come from a fixed-depth parse tree as in Drain (He et al., ICWS 2017). A line goes
-down the tree by its number of tokens and then by its leading tokens. Within its leaf, a position is
-a variable field unless enough documents have the same token there. Drain decides that line by line
-as they arrive; counting gives the same templates in any order and on any number of machines.
+down the tree by its number of tokens and then by its leading tokens. Within its leaf, lines are
+grouped by their commonest fields, a field being a token at a place. A place of the group's template
+is variable unless most of the group has the same token there. Drain decides that line by line as
+they arrive; ranks and shares give the same templates in any order and for any size of corpus.
 """
 
 from dataclasses import dataclass
@@ -19,14 +20,17 @@ WILDCARD = "<*>"
 # Tokens with a digit, and addresses, are variable wherever they stand.
 _VARIABLE_TOKEN = r"[0-9@]|://"
 
+_WORDING = ["leaf", "key"]
+_TEMPLATE = ["leaf", "template_key"]
+
 
 @dataclass(frozen=True)
 class TemplateTree:
     """The shape of the tree.
 
-    A path is the token count and `leading_tokens` tokens. A token is constant, and a template
-    recurs, if `min_documents` have it. A line is generalised only if constants make up
-    `min_similarity` of it and are more than its leading tokens; otherwise it must recur as it is.
+    A path is the token count and `leading_tokens` tokens. A template recurs if `min_documents`
+    have a line that fits it. A line fits if the constants they share make up `min_similarity` of
+    it and are more than its leading tokens; otherwise it must recur as it is.
     """
 
     leading_tokens: int = 2
@@ -35,9 +39,13 @@ class TemplateTree:
 
     def leaf(self, line: Column) -> Column:
         """The key of the leaf that the path of a single-spaced line leads to."""
-        n_spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
         leading = F.split(F.substring_index(line, " ", self.leading_tokens), " ")
-        return F.xxhash64(n_spaces, _masked(leading))
+        return F.xxhash64(_n_tokens(line), _masked(leading))
+
+    def min_shared(self, line: Column) -> Column:
+        """The number of constants that a single-spaced line must share with a template."""
+        share = F.ceil(self.min_similarity * _n_tokens(line)).cast("int")
+        return F.greatest(share, F.lit(self.leading_tokens + 1))
 
 
 def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -58,20 +66,18 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     wording = F.when(is_similar, F.array_join("masked", " ")).otherwise(F.col("line"))
     candidates = settle(masked.select("doc_id", "line_number", "leaf", wording.alias("wording")))
 
-    wordings = candidates.groupBy("leaf", "wording").agg(F.count_distinct("doc_id").alias("n"))
-    templates = settle(_generalised(settle(wordings), tree))
-    keyed = candidates.select("doc_id", "line_number", "leaf", F.xxhash64("wording").alias("key"))
-    assigned = settle(keyed.distinct().join(_shuffled(templates.drop("template")), ["leaf", "key"]))
+    key = F.xxhash64("wording").alias("key")
+    counted = candidates.groupBy("leaf", "wording").agg(F.count_distinct("doc_id").alias("n"))
+    uses = settle(candidates.select("doc_id", "line_number", "leaf", key).distinct())
+    grouped = _grouped(settle(counted.select("*", key)), tree)
+    assigned = settle(uses.join(_shuffled(grouped.select(*_WORDING, "template_key")), _WORDING))
     recurring = (
-        assigned.groupBy("leaf", "template_key")
+        assigned.groupBy(_TEMPLATE)
         .agg(F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("first_id"))
         .where(F.col("n_documents") >= tree.min_documents)
-        .join(
-            templates.select("leaf", "template_key", "template").distinct(),
-            ["leaf", "template_key"],
-        )
+        .join(_shuffled(_proposed(grouped)), _TEMPLATE)
     )
-    found = assigned.join(settle(recurring), ["leaf", "template_key"])
+    found = assigned.join(settle(recurring), _TEMPLATE)
     return found.select("doc_id", "line_number", "template", "n_documents", "first_id")
 
 
@@ -100,37 +106,51 @@ def drop_template_lines(
     return marked.select("document", text.alias("text"), "dropped_lines")
 
 
-def _generalised(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template` of each different wording of a leaf, which `n` documents have."""
-    keyed = wordings.withColumns({"key": F.xxhash64("wording"), "tokens": F.split("wording", " ")})
-    fields = keyed.select("leaf", "key", "n", F.posexplode("tokens").alias("place", "token"))
-    fields = fields.withColumn("field", F.xxhash64("leaf", "place", "token"))
-    support = fields.groupBy("field").agg(F.sum("n").alias("n"))
-    constants = settle(support.where(F.col("n") >= tree.min_documents).select("field"))
-    fixed = (
-        fields.join(_shuffled(constants), "field", "semi")
-        .groupBy("leaf", "key")
-        .agg(F.collect_list("place").alias("places"))
-    )
-    marked = keyed.join(fixed, ["leaf", "key"], "left")
-    places = F.coalesce("places", F.array())
-    others = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), places)
-    stated = F.concat(
-        F.transform(
-            places, lambda at: F.struct(at.alias("at"), F.col("tokens")[at].alias("token"))
-        ),
-        F.transform(others, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token"))),
-    )
-    general = F.sort_array(stated)["token"]
-    n_constants = _n_constants(F.col("general"))
-    is_similar = n_constants >= F.greatest(
-        tree.min_similarity * F.size("tokens"), F.lit(tree.leading_tokens + 1)
-    )
-    template = F.when(is_similar, F.array_join("general", " ")).otherwise(F.col("wording"))
-    templates = marked.withColumn("general", general).select(
-        "leaf", "key", template.alias("template")
-    )
-    return templates.withColumn("template_key", F.xxhash64("template"))
+def _grouped(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Give wordings, which `n` documents have, one `template_key` if they have the same core.
+
+    The core is the commonest fields of a wording, as many as it must share with a template. One
+    that shares fewer with its whole leaf is like no other, and matters only if it recurs itself.
+    """
+    fields = _fields(wordings, "wording")
+    shared = _support(fields).where(F.col("n_wordings") > 1)
+    ranked = wordings.join(_commonest_first(fields, shared, _WORDING), _WORDING, "left")
+    size = tree.min_shared(F.col("wording"))
+    has_core = F.array_size("fields") >= size
+    core = F.when(has_core, F.slice("fields", 1, size)).otherwise(F.array("key"))
+    kept = ranked.where(has_core | (F.col("n") >= tree.min_documents))
+    template_key = F.xxhash64(core).alias("template_key")
+    return settle(kept.select(*_WORDING, "wording", "n", template_key))
+
+
+def _proposed(grouped: DataFrame) -> DataFrame:
+    """The `template` of each group, whose constants are those of over half of its `weight`."""
+    placed = grouped.select("*", F.posexplode(F.split("wording", " ")).alias("place", "token"))
+    counts = placed.groupBy(*_TEMPLATE, "place", "token").agg(F.sum("n").alias("n"))
+    token = F.when(2 * F.max("n") > F.sum("n"), F.max_by("token", "n")).otherwise(WILDCARD)
+    places = counts.groupBy(*_TEMPLATE, "place").agg(token.alias("token"), F.sum("n").alias("n"))
+    tokens = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
+    template = F.array_join(tokens, " ").alias("template")
+    return settle(places.groupBy(_TEMPLATE).agg(template, F.max("n").alias("weight")))
+
+
+def _fields(rows: DataFrame, text: str) -> DataFrame:
+    """Each row once for every constant of a text column, with its `place` and `field`."""
+    placed = rows.select("*", F.posexplode(F.split(text, " ")).alias("place", "token"))
+    constants = placed.where(F.col("token") != WILDCARD)
+    return constants.withColumn("field", F.xxhash64("leaf", "place", "token"))
+
+
+def _support(fields: DataFrame) -> DataFrame:
+    counts = F.sum("n").alias("support"), F.count("*").alias("n_wordings")
+    return fields.groupBy("field").agg(*counts)
+
+
+def _commonest_first(fields: DataFrame, support: DataFrame, owner: list[str]) -> DataFrame:
+    """For each owner, those of its `fields` that have support, from the most to the least."""
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("support"), "place", "field")))
+    supported = fields.join(_shuffled(settle(support.select("field", "support"))), "field")
+    return _shuffled(supported.groupBy(owner).agg(ranked["field"].alias("fields")))
 
 
 def _shuffled(table: DataFrame) -> DataFrame:
@@ -144,5 +164,9 @@ def _masked(tokens: Column) -> Column:
     )
 
 
+def _n_tokens(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+
+
 def _n_constants(tokens: Column) -> Column:
     return F.size(F.array_remove(tokens, WILDCARD))

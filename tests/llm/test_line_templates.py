@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from airloom.llm.line_templates import TemplateTree, drop_template_lines, template_lines
 from tests.llm.corpora import ODD_TEXTS, frame, prose, runs_python
 
@@ -26,6 +28,20 @@ def pages():
     ]
 
 
+def bylines(pattern, n_lines):
+    """Lines with one of 200 first names, 500 surnames and 100 cities, all made up for the test."""
+    chance = random.Random(2)
+    values = [prose(chance, n_values).split() for n_values in (200, 500, 100)]
+    return [pattern.format(*map(chance.choice, values)) for _ in range(n_lines)]
+
+
+def templates_of(spark, texts, tree=TemplateTree()):
+    """The template, number of documents and first id for each text of one line that has them."""
+    found = template_lines(frame(spark, list(enumerate(texts))), tree).collect()
+    assert len(found) == len({row.doc_id for row in found})
+    return {row.doc_id: (row.template, row.n_documents, row.first_id) for row in found}
+
+
 def test_variable_fields_are_generalised_and_prose_is_not(spark):
     rows = [(number, "\n".join(lines)) for number, lines in enumerate(pages())]
     found = template_lines(frame(spark, rows), TREE).drop("doc_id").collect()
@@ -58,5 +74,12 @@ def test_the_first_document_can_lose_them_too(spark):
     assert [(row.text, row.dropped_lines) for row in cleaned.collect()] == [("", [0])] * 4
 
 
+@pytest.mark.parametrize("n_documents", [300, 20_000])
+def test_name_fields_are_variable_in_a_corpus_of_any_size(spark, n_documents):
+    found = templates_of(spark, bylines("Posted by {} {} in the {} forum", n_documents))
+    assert len(found) == n_documents
+    assert set(found.values()) == {("Posted by <*> <*> in the <*> forum", n_documents, 0)}
+
+
 def test_an_empty_table(spark):
     assert drop_template_lines(frame(spark, [])).collect() == []
