@@ -5,9 +5,14 @@ down the tree by its number of tokens and then by its leading tokens. Within its
 grouped by their commonest fields, a field being a token at a place. A place of the group's template
 is variable unless most of the group has the same token there. Drain decides that line by line as
 they arrive; ranks and shares give the same templates in any order and for any size of corpus.
+
+Documents are counted only after lines have also been matched with the templates of other groups,
+so variants of a line that differ at different places recur together.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +58,8 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
 
     With each come the template's `n_documents` and `first_id`. Lines are split at line feeds and
     tokens at ASCII white space. Blank lines, null texts and rows without an id have no templates.
-    Repeated rows count as one document.
+    Repeated rows count as one document. A line that is matched with several templates counts for
+    each and is given to the commonest; `first_id` is the smallest among the lines given to it.
     """
     tidy = F.posexplode(F.transform(lines(F.col("text")), single_spaced))
     numbered = docs.dropna(subset="doc_id").select("doc_id", tidy.alias("line_number", "line"))
@@ -69,15 +75,13 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     key = F.xxhash64("wording").alias("key")
     counted = candidates.groupBy("leaf", "wording").agg(F.count_distinct("doc_id").alias("n"))
     uses = settle(candidates.select("doc_id", "line_number", "leaf", key).distinct())
-    grouped = _grouped(settle(counted.select("*", key)), tree)
-    assigned = settle(uses.join(_shuffled(grouped.select(*_WORDING, "template_key")), _WORDING))
-    recurring = (
-        assigned.groupBy(_TEMPLATE)
-        .agg(F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("first_id"))
-        .where(F.col("n_documents") >= tree.min_documents)
-        .join(_shuffled(_proposed(grouped)), _TEMPLATE)
-    )
-    found = assigned.join(settle(recurring), _TEMPLATE)
+    templates, fits = _recurring(settle(counted.select("*", key)), uses, tree)
+    commonest = F.max(F.struct("n_documents", "template_key")).alias("commonest")
+    chosen = fits.join(settle(_reach(fits, uses)), _TEMPLATE).groupBy(_WORDING).agg(commonest)
+    chosen = settle(chosen.select(*_WORDING, "commonest.*"))
+    assigned = settle(uses.join(_shuffled(chosen), _WORDING))
+    firsts = assigned.groupBy(_TEMPLATE).agg(F.min("doc_id").alias("first_id"))
+    found = assigned.join(settle(firsts.join(_shuffled(templates), _TEMPLATE)), _TEMPLATE)
     return found.select("doc_id", "line_number", "template", "n_documents", "first_id")
 
 
@@ -106,7 +110,40 @@ def drop_template_lines(
     return marked.select("document", text.alias("text"), "dropped_lines")
 
 
-def _grouped(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+def _recurring(
+    wordings: DataFrame, uses: DataFrame, tree: TemplateTree
+) -> tuple[DataFrame, DataFrame]:
+    """The templates that recur, and the pairs of such a template and a wording that fits it.
+
+    A large template can hide smaller ones in its leaf, so what it leaves over is searched again,
+    until no leaf yields any more. No wording is left that fits one of the templates.
+    """
+    all_templates, all_fits = [], []
+    rest = grouped = _grouped(wordings, tree, 0)
+    for step in count(1):
+        proposed = _proposed(grouped)
+        others = _fitting(_nominated(grouped, proposed), grouped, proposed, tree)
+        fits = settle(grouped.select(*_WORDING, "template_key").union(others))
+        reached = _reach(fits, uses).join(_shuffled(proposed), _TEMPLATE)
+        recurring = settle(reached.where(F.col("n_documents") >= tree.min_documents))
+        if all_fits and recurring.isEmpty():
+            break
+        all_templates.append(recurring.select(*_TEMPLATE, "template"))
+        all_fits.append(settle(fits.join(recurring, _TEMPLATE, "semi")))
+        rest = settle(rest.join(all_fits[-1], _WORDING, "anti"))
+        busy = rest.groupBy("leaf").agg((F.sum("n") >= tree.min_documents).alias("is_busy"))
+        again = settle(busy.where("is_busy").join(recurring, "leaf", "semi"))
+        if again.isEmpty():
+            break
+        grouped = _grouped(rest.join(again, "leaf", "semi"), tree, step)
+        if grouped.isEmpty():
+            break
+    templates = reduce(DataFrame.unionByName, all_templates)
+    late = settle(_fitting(_overlapping(rest, templates, tree), rest, templates, tree))
+    return templates, reduce(DataFrame.unionByName, all_fits, late)
+
+
+def _grouped(wordings: DataFrame, tree: TemplateTree, step: int) -> DataFrame:
     """Give wordings, which `n` documents have, one `template_key` if they have the same core.
 
     The core is the commonest fields of a wording, as many as it must share with a template. One
@@ -119,7 +156,7 @@ def _grouped(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     has_core = F.array_size("fields") >= size
     core = F.when(has_core, F.slice("fields", 1, size)).otherwise(F.array("key"))
     kept = ranked.where(has_core | (F.col("n") >= tree.min_documents))
-    template_key = F.xxhash64(core).alias("template_key")
+    template_key = F.xxhash64(F.lit(step), core).alias("template_key")
     return settle(kept.select(*_WORDING, "wording", "n", template_key))
 
 
@@ -134,6 +171,56 @@ def _proposed(grouped: DataFrame) -> DataFrame:
     return settle(places.groupBy(_TEMPLATE).agg(template, F.max("n").alias("weight")))
 
 
+def _nominated(grouped: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Pair each wording with the heaviest template of each of its fields, other than its own.
+
+    Near copies propose many templates that are all alike; this way they gather at one of them.
+    """
+    heaviest = F.max(F.struct("weight", "template_key"))["template_key"].alias("nominee")
+    nominees = settle(_fields(proposed, "template").groupBy("field").agg(heaviest))
+    pairs = _fields(grouped, "wording").join(_shuffled(nominees), "field")
+    foreign = pairs.where(F.col("nominee") != F.col("template_key"))
+    return foreign.select(*_WORDING, F.col("nominee").alias("template_key"))
+
+
+def _overlapping(wordings: DataFrame, templates: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Pairs of a wording and a template, among which are all that fit.
+
+    A wording that shares k fields with a template has one besides the template's k - 1 commonest.
+    """
+    fields = _fields(wordings.drop("template_key"), "wording")
+    ranked = _commonest_first(_fields(templates, "template"), _support(fields), _TEMPLATE)
+    rarer = F.slice("fields", tree.min_shared(F.col("template")), F.size("fields"))
+    probes = templates.join(ranked, _TEMPLATE).withColumn("field", F.explode(rarer))
+    pairs = fields.join(settle(probes.select("field", "template_key")), "field")
+    return pairs.select(*_WORDING, "template_key")
+
+
+def _fitting(
+    pairs: DataFrame, wordings: DataFrame, templates: DataFrame, tree: TemplateTree
+) -> DataFrame:
+    """The pairs whose wording shares enough constants with their template."""
+    offered = pairs.groupBy(_WORDING).agg(F.collect_set("template_key").alias("offers"))
+    compared = (
+        offered.join(_shuffled(wordings), _WORDING)
+        .select(*_WORDING, "wording", F.explode("offers").alias("template_key"))
+        .join(_shuffled(templates), _TEMPLATE)
+    )
+    shared = F.zip_with(
+        F.split("wording", " "),
+        F.split("template", " "),
+        lambda token, other: F.when(token == other, token).otherwise(WILDCARD),
+    )
+    fitting = compared.where(_n_constants(shared) >= tree.min_shared(F.col("wording")))
+    return fitting.select(*_WORDING, "template_key")
+
+
+def _reach(fits: DataFrame, uses: DataFrame) -> DataFrame:
+    """For each template, the `n_documents` that use a wording which fits it."""
+    fitting = uses.join(_shuffled(fits), _WORDING)
+    return fitting.groupBy(_TEMPLATE).agg(F.count_distinct("doc_id").alias("n_documents"))
+
+
 def _fields(rows: DataFrame, text: str) -> DataFrame:
     """Each row once for every constant of a text column, with its `place` and `field`."""
     placed = rows.select("*", F.posexplode(F.split(text, " ")).alias("place", "token"))

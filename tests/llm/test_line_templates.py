@@ -8,6 +8,7 @@ from airloom.llm.line_templates import TemplateTree, drop_template_lines, templa
 from tests.llm.corpora import ODD_TEXTS, frame, prose, runs_python
 
 TREE = TemplateTree(min_documents=4)
+NOTICE = "This site stores small files on your device to remember your choices"
 
 
 def pages():
@@ -35,6 +36,13 @@ def bylines(pattern, n_lines):
     return [pattern.format(*map(chance.choice, values)) for _ in range(n_lines)]
 
 
+def variants(line):
+    """The line with one word after the leading two replaced by a made-up one, at each place."""
+    chance, words = random.Random(3), line.split()
+    places = range(2, len(words))
+    return [" ".join([*words[:at], prose(chance, 1, "xyz"), *words[at + 1 :]]) for at in places]
+
+
 def templates_of(spark, texts, tree=TemplateTree()):
     """The template, number of documents and first id for each text of one line that has them."""
     found = template_lines(frame(spark, list(enumerate(texts))), tree).collect()
@@ -81,5 +89,27 @@ def test_name_fields_are_variable_in_a_corpus_of_any_size(spark, n_documents):
     assert set(found.values()) == {("Posted by <*> <*> in the <*> forum", n_documents, 0)}
 
 
+@pytest.mark.parametrize("n_verbatim", [0, 30])
+def test_lines_changed_at_different_places_share_a_template(spark, n_verbatim):
+    alike = [*variants(NOTICE), *[NOTICE] * n_verbatim]
+    unlike = "This site stores small files about birds that nest along the coast"
+    found = templates_of(spark, [*alike, unlike])
+    assert found == dict.fromkeys(range(len(alike)), (NOTICE, len(alike), 0))
+
+
+@pytest.mark.parametrize("n_verbatim", [4, 12])
+def test_variants_are_found_though_commoner_lines_have_all_their_words(strained, n_verbatim):
+    line = "Read more about our new spring garden tools"
+    alike = [*variants(line), *[line] * n_verbatim]
+    chance, words = random.Random(5), line.split()
+    commoner = []
+    for at in range(2, len(words)):
+        other = [*words[:2], *prose(chance, len(words) - 2).split()]
+        commoner.append(" ".join([*other[:at], words[at], *other[at + 1 :]]))
+    found = templates_of(strained, alike + commoner * 20)
+    assert {found.get(number) for number in range(len(alike))} == {(line, len(alike), 0)}
+    assert {template for template, _, _ in found.values()} == {line, *commoner}
+
+
 def test_an_empty_table(spark):
     assert drop_template_lines(frame(spark, [])).collect() == []
