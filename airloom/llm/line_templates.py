@@ -36,11 +36,16 @@ class TemplateTree:
     A path is the token count and `leading_tokens` tokens. A template recurs if `min_documents`
     have a line that fits it. A line fits if the constants they share make up `min_similarity` of
     it and are more than its leading tokens; otherwise it must recur as it is.
+
+    If `min_long_documents` is set, that many are needed instead for lines of `long_tokens` or more.
+    A low number also cuts the shared paragraphs out of near copies, so remove those copies first.
     """
 
     leading_tokens: int = 2
     min_documents: int = 10
     min_similarity: float = 0.5
+    long_tokens: int = 20
+    min_long_documents: int | None = None
 
     def leaf(self, line: Column) -> Column:
         """The key of the leaf that the path of a single-spaced line leads to."""
@@ -52,6 +57,13 @@ class TemplateTree:
         share = F.ceil(self.min_similarity * _n_tokens(line)).cast("int")
         return F.greatest(share, F.lit(self.leading_tokens + 1))
 
+    def recurrence(self, line: Column) -> Column:
+        """The number of documents from which the template of a single-spaced line recurs."""
+        if self.min_long_documents is None:
+            return F.lit(self.min_documents)
+        is_long = _n_tokens(line) >= self.long_tokens
+        return F.when(is_long, self.min_long_documents).otherwise(self.min_documents)
+
 
 def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The `doc_id`, `line_number` from 0 and `template` of each line whose template recurs.
@@ -65,8 +77,8 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     numbered = docs.dropna(subset="doc_id").select("doc_id", tidy.alias("line_number", "line"))
     parsed = numbered.where(F.col("line") != "").withColumn("leaf", tree.leaf(F.col("line")))
     # Most leaves have too few lines for anything to recur, and are not looked into.
-    busy = parsed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    in_busy = parsed.join(_shuffled(settle(busy.select("leaf"))), "leaf", "semi")
+    busy = _busy_leaves(parsed, F.count("*"), tree.recurrence(F.col("line")))
+    in_busy = parsed.join(_shuffled(settle(busy)), "leaf", "semi")
     masked = in_busy.withColumn("masked", _masked(F.split("line", " ")))
     is_similar = _n_constants(F.col("masked")) >= tree.min_similarity * F.size("masked")
     wording = F.when(is_similar, F.array_join("masked", " ")).otherwise(F.col("line"))
@@ -110,6 +122,12 @@ def drop_template_lines(
     return marked.select("document", text.alias("text"), "dropped_lines")
 
 
+def _busy_leaves(rows: DataFrame, n_lines: Column, recurrence: Column) -> DataFrame:
+    """Each `leaf` that has enough lines for a template to recur."""
+    is_busy = (n_lines >= F.min(recurrence)).alias("is_busy")
+    return rows.groupBy("leaf").agg(is_busy).where("is_busy").select("leaf")
+
+
 def _recurring(
     wordings: DataFrame, uses: DataFrame, tree: TemplateTree
 ) -> tuple[DataFrame, DataFrame]:
@@ -125,14 +143,15 @@ def _recurring(
         others = _fitting(_nominated(grouped, proposed), grouped, proposed, tree)
         fits = settle(grouped.select(*_WORDING, "template_key").union(others))
         reached = _reach(fits, uses).join(_shuffled(proposed), _TEMPLATE)
-        recurring = settle(reached.where(F.col("n_documents") >= tree.min_documents))
+        recurs = F.col("n_documents") >= tree.recurrence(F.col("template"))
+        recurring = settle(reached.where(recurs))
         if all_fits and recurring.isEmpty():
             break
         all_templates.append(recurring.select(*_TEMPLATE, "template"))
         all_fits.append(settle(fits.join(recurring, _TEMPLATE, "semi")))
         rest = settle(rest.join(all_fits[-1], _WORDING, "anti"))
-        busy = rest.groupBy("leaf").agg((F.sum("n") >= tree.min_documents).alias("is_busy"))
-        again = settle(busy.where("is_busy").join(recurring, "leaf", "semi"))
+        busy = _busy_leaves(rest, F.sum("n"), tree.recurrence(F.col("wording")))
+        again = settle(busy.join(recurring, "leaf", "semi"))
         if again.isEmpty():
             break
         grouped = _grouped(rest.join(again, "leaf", "semi"), tree, step)
@@ -155,7 +174,7 @@ def _grouped(wordings: DataFrame, tree: TemplateTree, step: int) -> DataFrame:
     size = tree.min_shared(F.col("wording"))
     has_core = F.array_size("fields") >= size
     core = F.when(has_core, F.slice("fields", 1, size)).otherwise(F.array("key"))
-    kept = ranked.where(has_core | (F.col("n") >= tree.min_documents))
+    kept = ranked.where(has_core | (F.col("n") >= tree.recurrence(F.col("wording"))))
     template_key = F.xxhash64(F.lit(step), core).alias("template_key")
     return settle(kept.select(*_WORDING, "wording", "n", template_key))
 

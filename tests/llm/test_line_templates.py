@@ -111,5 +111,13 @@ def test_variants_are_found_though_commoner_lines_have_all_their_words(strained,
     assert {template for template, _, _ in found.values()} == {line, *commoner}
 
 
+def test_long_lines_can_recur_in_fewer_documents_than_short_ones(spark):
+    chance = random.Random(4)
+    long, short, single = prose(chance, 20), prose(chance, 19), prose(chance, 20)
+    texts = [long, long, single, *[short] * 9]
+    found = templates_of(spark, texts, TemplateTree(min_long_documents=2))
+    assert found == dict.fromkeys([0, 1], (long, 2, 0))
+
+
 def test_an_empty_table(spark):
     assert drop_template_lines(frame(spark, [])).collect() == []
