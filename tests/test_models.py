@@ -145,6 +145,25 @@ def test_the_network_stops_fifteen_epochs_after_its_best_and_slows_down_before(e
     assert rates[-1] < rates[record["best_step"]]
 
 
+def test_examples_are_scaled_once_for_all_epochs(spark, examples, monkeypatch):
+    scaled_rows, network_inputs = spark.sparkContext.accumulator(0), RecurrentModel.network_inputs
+
+    def counted(model, scaled):
+        scaled_rows.add(len(scaled))
+        return network_inputs(model, scaled)
+
+    monkeypatch.setattr(RecurrentModel, "network_inputs", counted)
+    fit_recurrent(examples, BRIEF)
+    assert scaled_rows.value == examples.counts[TRAIN] + examples.counts[VALIDATION]
+
+
+def test_partitions_learn_the_same_when_they_share_a_task(examples, monkeypatch):
+    settings = replace(BRIEF, max_epochs=2, partition_rows=400)
+    shared = fit_recurrent(examples, settings).parameters["validation_mse"]
+    monkeypatch.setattr("airloom.forecast.recurrent._PARTITIONS_PER_TASK", 1)
+    assert fit_recurrent(examples, settings).parameters["validation_mse"] == pytest.approx(shared)
+
+
 def test_extreme_inputs_stay_distinct_for_the_network():
     network = RecurrentModel(None, {"usual_range": np.array([[0.0, 0.1]])})
     assert (
