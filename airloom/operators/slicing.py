@@ -66,15 +66,20 @@ class HotKeys:
     @classmethod
     def find(cls, counts: DataFrame, key: str) -> "HotKeys | None":
         """The keys whose `count`s add up to too many rows for one task, if there are any."""
+        return cls.count_and_find(counts, key)[1]
+
+    @classmethod
+    def count_and_find(cls, counts: DataFrame, key: str) -> "tuple[int, HotKeys | None]":
+        """The number of rows of all keys, and the result of `find`."""
         spark, count = counts.sparkSession, F.col("count")
         totals = counts.dropna(subset=key).groupBy(key).agg(F.sum(count).alias("count"))
         all_rows, most = totals.agg(F.zeroifnull(F.sum(count)), F.zeroifnull(F.max(count))).first()
         per_partition = all_rows / int(spark.conf.get("spark.sql.shuffle.partitions"))
         limit = max(hot_rows(spark), int(per_partition * HOT_SHARE_OF_PARTITION))
         if most <= limit:
-            return None
+            return all_rows, None
         keys = materialize(totals.where(count > limit).select(key))
-        return cls(keys, max(1, limit // MIN_SLICES_PER_KEY))
+        return all_rows, cls(keys, max(1, limit // MIN_SLICES_PER_KEY))
 
     def density(self, rows: DataFrame, key: str, axis: Column) -> DataFrame:
         """Each key's `density` on its busiest day, in rows per unit of the axis.

@@ -1,10 +1,10 @@
 """Merging new rows into stored ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.operators.frames import row_hash
@@ -43,3 +43,25 @@ def upsert_parts(
     matched = with_action(old.join(new.select(*salted), salted, "semi").select(*salted), UPDATED)
     written = new.join(matched, salted, "left").fillna({ACTION: INSERTED})
     return kept.select(*target.columns, ACTION), written.select(*target.columns, ACTION)
+
+
+def upsert_dealt(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], deal: Callable[..., DataFrame]
+) -> DataFrame:
+    """The rows of `upsert` from one shuffle of both sides, for a source too large to broadcast.
+
+    `deal` does the shuffle, given the rows, their number and the keys. Columns that it adds stay,
+    and must follow from the keys.
+    """
+    is_new, salt = F.col("_is_new"), F.col("_salt")
+    both = target.withColumn("_is_new", F.lit(False)).union(
+        source.select(*target.columns, F.lit(True))
+    )
+    has_null_key = reduce(or_, (F.col(key).isNull() for key in keys))
+    salted = both.withColumn("_salt", F.when(has_null_key, row_hash(target)))
+    dealt = deal(salted, both.count(), *keys, "_salt")
+    added = dealt.drop(*salted.columns).columns
+    rivals = Window.partitionBy(*added, *keys, salt)
+    is_matched = salt.isNull() & F.max(is_new).over(rivals) & ~F.min(is_new).over(rivals)
+    action = F.when(~is_matched, F.when(is_new, INSERTED).otherwise(KEPT)).when(is_new, UPDATED)
+    return dealt.select(*target.columns, action.alias(ACTION), *added).dropna(subset=ACTION)

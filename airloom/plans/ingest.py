@@ -15,13 +15,19 @@ from airloom.functions.times import utc_date, within_utc_dates
 from airloom.operators.frames import keep_first
 from airloom.operators.upsert import ACTION
 from airloom.plans.metadata import sensors_to_fetch
-from airloom.plans.network import READING_COLUMNS, READING_KEY, Network
+from airloom.plans.network import (
+    READING_COLUMNS,
+    READING_KEY,
+    Network,
+    latest_deliveries,
+    merge_for,
+)
 from airloom.plans.scans import count_by_sensor
 from airloom.sources import pages
 from airloom.sources.inputs import read_input, read_pages
 from airloom.sources.pages import RECORD_KEY
 from airloom.sources.scratch import materialize, scratch_scope
-from airloom.sources.tables import Log, Table
+from airloom.sources.tables import Log, Table, select_dealt
 from airloom.sources.warehouse import RAW, Warehouse
 
 # A raw measurement remembers the page and position that it came from, unless it was imported.
@@ -61,8 +67,8 @@ def import_measurements(warehouse: Warehouse, network: Network) -> None:
     """Start the raw measurement table from earlier deliveries, unless it exists."""
     if not warehouse.measurements.exists():
         no_page = {"page_id": F.lit(None).cast("bigint"), "record_pos": F.lit(None).cast("int")}
-        readings = network.readings().withColumns(no_page)
-        warehouse.measurements.overwrite(readings.select(*RAW_COLUMNS))
+        readings = network.readings_for(warehouse.measurements).withColumns(no_page)
+        warehouse.measurements.overwrite(select_dealt(readings, RAW_COLUMNS))
 
 
 def load_stations(warehouse: Warehouse, station_pages: DataFrame) -> Load:
@@ -125,12 +131,15 @@ def split_last_load(measurements: DataFrame) -> tuple[DataFrame, DataFrame]:
     return measurements.where(~is_last), measurements.where(is_last)
 
 
-def one_row_per_key(measurements: DataFrame) -> DataFrame:
-    """The last row of each sensor and instant, unvalidated. Rows without a time all stay, once."""
+def one_row_per_key(measurements: DataFrame, table: Table | None = None) -> DataFrame:
+    """The last row of each sensor and instant, unvalidated. Rows without a time all stay, once.
+
+    The same shuffle deals the rows for a `table`, if one is given.
+    """
     own_key = F.when(F.col("datetime_utc").isNull(), F.col("record_id"))
-    keyed = measurements.withColumn("_own_key", own_key)
-    latest = keep_first(keyed, [*READING_KEY, "_own_key"], [F.desc("record_id")])
-    return latest.select("record_id", *READING_COLUMNS)
+    keyed, keys = measurements.withColumn("_own_key", own_key), [*READING_KEY, "_own_key"]
+    latest = merge_for(table, keyed, keys) if table else latest_deliveries(keyed, keys)
+    return select_dealt(latest, ["record_id", *READING_COLUMNS])
 
 
 def _load_by_id(table: Table, parsed: DataFrame) -> Load:
@@ -242,5 +251,5 @@ def merge_measurement_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the earlier flat loads, upsert the newest one, and list the outcome per row."""
     earlier, newest = split_last_load(read_input(spark, data_dir, "measurements"))
     table = Warehouse.scratch(spark).measurements
-    table.overwrite(one_row_per_key(earlier))
+    table.overwrite(one_row_per_key(earlier, table))
     return table.merge(materialize(one_row_per_key(newest)), READING_KEY)

@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.numbers import is_finite
+from airloom.functions.times import HOUR, period_index, utc_date
 from airloom.operators.frames import in_range_of, keep_first
+from airloom.operators.sizing import deal
 from airloom.operators.slicing import HotKeys, Slicing, look_up
 from airloom.sources.inputs import read_input
 from airloom.sources.scratch import materialize
+from airloom.sources.tables import FOLDER, Log, Table
 from airloom.sources.warehouse import Warehouse
 
 READING_KEY = ("sensor_id", "datetime_utc")
@@ -44,21 +47,33 @@ def valid_deliveries(measurements: DataFrame) -> DataFrame:
     return measurements.where(has_key & is_finite("value"))
 
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per sensor and instant: the one that was delivered last, however many there are."""
-    return keep_first(deliveries, READING_KEY, [F.desc("record_id")])
+def latest_deliveries(deliveries: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
+    """One row per sensor and instant: the one that was delivered last, however many there are.
+
+    `keys` can add further columns to sensor and instant. Each task gives its rows in that order.
+    """
+    count, rows = _count_and_merge_hot(deliveries, keys)
+    days = deal(rows.withColumn("_day", utc_date("datetime_utc")), count, "sensor_id", "_day")
+    return _last_of_each(days, ["sensor_id", "_day", *keys]).drop("_day")
+
+
+def merge_for(
+    store: Table | Log, deliveries: DataFrame, keys: Sequence[str] = READING_KEY
+) -> DataFrame:
+    """Like `latest_deliveries`, in the shuffle that deals the rows for a table or log."""
+    count, rows = _count_and_merge_hot(deliveries, keys)
+    return _last_of_each(store.deal(rows, count, *keys), [FOLDER, *keys])
 
 
-def merge_within(deliveries: DataFrame, groups: Sequence[str]) -> DataFrame:
+def merge_within(deliveries: DataFrame, groups: Sequence[str], count: int = 0) -> DataFrame:
     """Like `latest_deliveries`, but leave the rows partitioned by `groups` for the next step.
 
     Each group goes to one task, and must hold all deliveries of its readings. Rows without a
-    `record_id` are merged already.
+    `record_id` are merged already. Their rough `count`, if known, decides the number of tasks.
     """
     if "record_id" not in deliveries.columns:
-        return deliveries
-    keys = list(dict.fromkeys([*groups, *READING_KEY]))
-    return keep_first(deliveries.repartition(*groups), keys, [F.desc("record_id")])
+        return deal(deliveries, count, *groups) if count else deliveries
+    return _last_of_each(deal(deliveries, count, *groups), [*groups, *READING_KEY])
 
 
 def reading_time() -> Column:
@@ -124,6 +139,11 @@ class Network:
         deliveries = self.deliveries()
         return latest_deliveries(deliveries) if "record_id" in deliveries.columns else deliveries
 
+    def readings_for(self, store: Table | Log) -> DataFrame:
+        """The readings to write to a table or log. Merging them takes no shuffle of its own."""
+        deliveries = self.deliveries()
+        return merge_for(store, deliveries) if "record_id" in deliveries.columns else deliveries
+
     def partly_merged(self, slicing: Slicing) -> DataFrame:
         """The readings of a slicing's hot keys, and all other deliveries.
 
@@ -132,16 +152,13 @@ class Network:
         deliveries = self.deliveries()
         if "record_id" not in deliveries.columns or not slicing.has_hot_keys():
             return deliveries
-        hot, others = (
-            look_up(deliveries, slicing.sources, "sensor_id", how) for how in ("semi", "anti")
-        )
-        return others.unionByName(latest_deliveries(hot))
+        return _merge_hot(deliveries, slicing.sources, READING_KEY)
 
     def readings_by_cell(self, at_most: int | None = None) -> DataFrame:
         """The readings, partitioned by sensor and `cell`. See `Slicing.with_cell`."""
         slicing = self.sensor_slicing()
         in_cells = slicing.with_cell(self.partly_merged(slicing), "cell", at_most)
-        return merge_within(in_cells, ["sensor_id", "cell"])
+        return merge_within(in_cells, ["sensor_id", "cell"], self.measurements.count())
 
     def station_details(self, *details: str) -> DataFrame:
         """Each `location_id` with some of the `STATION_DETAILS`."""
@@ -202,6 +219,26 @@ class Network:
         return Network(lambda name: tables[name] if name in tables else getattr(self, name))
 
 
+def _last_of_each(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return keep_first(deliveries, list(dict.fromkeys(keys)), [F.desc("record_id")])
+
+
+def _count_and_merge_hot(deliveries: DataFrame, keys: Sequence[str]) -> tuple[int, DataFrame]:
+    count, hot = HotKeys.count_and_find(deliveries.groupBy("sensor_id").count(), "sensor_id")
+    return count, _merge_hot(deliveries, hot.keys, keys) if hot else deliveries
+
+
+def _merge_hot(deliveries: DataFrame, sensors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the deliveries of some sensors without gathering any reading's, and keep all others.
+
+    That takes a sort before the shuffle. A task of the scan can hold far more rows than it could
+    sort, so its rows are first divided by the hour.
+    """
+    hot, others = (look_up(deliveries, sensors, "sensor_id", how) for how in ("semi", "anti"))
+    hours = hot.repartition(F.spark_partition_id(), "sensor_id", period_index("datetime_utc", HOUR))
+    return others.unionByName(_last_of_each(hours, keys))
+
+
 def _station_columns(details: tuple[str, ...]) -> list[Column]:
     named = (F.col(STATION_DETAILS[name]).alias(name) for name in details)
     return [F.col("id").alias("location_id"), *named]

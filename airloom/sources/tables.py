@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from airloom.operators.frames import join_groups, keep_first, no_rows, row_hash
-from airloom.operators.upsert import ACTION, INSERTED, KEPT, upsert_parts, with_action
+from airloom.operators.sizing import deal_in_order
+from airloom.operators.slicing import hot_rows
+from airloom.operators.upsert import ACTION, INSERTED, KEPT, upsert_dealt, upsert_parts, with_action
 from airloom.sources.files import Folder, Journal, appending, new_path
 
 # How much time one folder of a new table covers: "day", "week" or "month".
@@ -23,13 +25,14 @@ PERIOD_SETTING = "spark.airloom.tablePeriod"
 DEFAULT_PERIOD = "day"
 _PERIOD_DAYS = {"day": 1, "week": 7, "month": 31}
 
-_FOLDER_COLUMN = "starting"
+# The first date of the folder that a row goes into. Only rows that have been dealt have this column.
+FOLDER = "starting"
 
 # Rows without a date are filed under this one, and so are all rows of a table without dates.
 _UNDATED = "9999-12-31"
 
-# From the stored rows of some periods to those that stay, and those that are added.
-_Change = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+# From the stored rows of some periods to those that stay, if any, and those that are added.
+_Change = Callable[[DataFrame], tuple[DataFrame | None, DataFrame]]
 
 
 class _Filing(NamedTuple):
@@ -41,20 +44,24 @@ class _Filing(NamedTuple):
 
     def folders_of(self, rows: DataFrame) -> set[str]:
         """The folders that rows belong in. The calendar bounds their number."""
-        starts = rows.select(self._start().alias(_FOLDER_COLUMN)).distinct()
-        names = starts.select(F.col(_FOLDER_COLUMN).cast("string")).collect()
-        return {f"{_FOLDER_COLUMN}={name}" for (name,) in names}
+        starts = rows.select(self._start().alias(FOLDER)).distinct()
+        names = starts.select(F.col(FOLDER).cast("string")).collect()
+        return {f"{FOLDER}={name}" for (name,) in names}
+
+    def deal(self, rows: DataFrame, count: int, *keys: str) -> DataFrame:
+        """See `Table.deal`."""
+        return deal_in_order(self._labelled(rows), count, FOLDER, *keys)
 
     def writer(self, rows: DataFrame, filed: DataFrame | None = None) -> DataFrameWriter:
         """New rows are shuffled into files of equal size and few dates, however crowded a date is.
 
-        Rows that were `filed` before are laid out like that already, and stay in their tasks.
+        Rows that were dealt or `filed` before are laid out like that, and stay in their tasks.
         """
-        rows = rows.repartitionByRange(self.date, *self.order, row_hash(rows))
-        rows = rows if filed is None else filed.unionByName(rows)
-        labelled = rows.withColumn(_FOLDER_COLUMN, self._start())
-        in_order = labelled.sortWithinPartitions(_FOLDER_COLUMN, *self.order)
-        return in_order.write.partitionBy(_FOLDER_COLUMN)
+        if FOLDER not in rows.columns:
+            rows = self._labelled(rows.repartitionByRange(self.date, *self.order, row_hash(rows)))
+        rows = rows if filed is None else self._labelled(filed).unionByName(rows)
+        in_order = rows.sortWithinPartitions(FOLDER, *self.order)
+        return in_order.write.option("compression", "zstd").partitionBy(FOLDER)
 
     def overlaps(self, folder: str, first: dt.date | None, last: dt.date | None) -> bool:
         """Whether a folder may hold dates from one through another; either may be left open."""
@@ -62,6 +69,9 @@ class _Filing(NamedTuple):
         is_late_enough = not first or (first - start).days < _PERIOD_DAYS[self.period]
         return is_late_enough and (not last or start <= last)
 
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(FOLDER, self._start())
+
     def _start(self) -> Column:
         start = self.date if self.period == "day" else F.trunc(self.date, self.period)
         return F.coalesce(start, F.lit(_UNDATED).cast("date"))
@@ -124,28 +134,34 @@ class Table:
         _, schema, period, folders = self._current()
         return self._scan(schema, map(folders.get, folders.keys() & self._touched(rows, period)))
 
+    def deal(self, rows: DataFrame, count: int, *keys: str) -> DataFrame:
+        """Shuffle rows to the tasks that will write about `count` rows, and add their `FOLDER`.
+
+        Rows with equal keys meet in one task. Work that is done on them there shares this shuffle
+        with the write, as long as it keeps the new column.
+        """
+        return self._filing(self._new_period()).deal(rows, count, *keys)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. New columns are accepted; stored ones that the rows lack stay, null."""
-        number, period = self.version(), self.spark.conf.get(PERIOD_SETTING, DEFAULT_PERIOD)
-        if period not in _PERIOD_DAYS:
-            raise ValueError(f"{PERIOD_SETTING} must be month, week or day, not {period!r}")
+        number, period = self.version(), self._new_period()
         if number:
             rows = rows.unionByName(no_rows(self.spark, self.schema()), allowMissingColumns=True)
         written = self._write(rows, period)
-        self._commit(_Version(number + 1, rows.schema, period, written))
+        self._commit(_Version(number + 1, rows.drop(FOLDER).schema, period, written))
 
     def merge(self, source: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Upsert rows, creating the table if need be; return all its rows with their `action`.
 
         An empty source leaves the table untouched. Here and in the other changes, the given rows
         should be materialized: Spark then broadcasts them if they are few, and shuffles no stored
-        row.
+        row. Many rows are merged with the stored ones in the shuffle that files them.
         """
         if not self.exists():
             self.overwrite(source)
             return with_action(self.read(), INSERTED)
         # The actions go into the new files but not into the schema, so readers never see them.
-        written = self._rewrite(source, lambda stored: upsert_parts(stored, source, keys))
+        written = self._rewrite(source, lambda stored: self._upserted(stored, source, keys))
         untouched = with_action(self._scan(self.schema(), set(self.folders()) - written), KEPT)
         return untouched.unionByName(self._scan(self.schema().add(ACTION, StringType()), written))
 
@@ -174,6 +190,19 @@ class Table:
         else:
             self.overwrite(keep_first(rows, keys, order))
 
+    def _upserted(
+        self, stored: DataFrame, source: DataFrame, keys: Sequence[str]
+    ) -> tuple[DataFrame | None, DataFrame]:
+        if self._date is None or source.count() <= hot_rows(self.spark):
+            return upsert_parts(stored, source, keys)
+        return None, upsert_dealt(stored, source, keys, self._filing(self._current().period).deal)
+
+    def _new_period(self) -> str:
+        period = self.spark.conf.get(PERIOD_SETTING, DEFAULT_PERIOD)
+        if period not in _PERIOD_DAYS:
+            raise ValueError(f"{PERIOD_SETTING} must be month, week or day, not {period!r}")
+        return period
+
     def _rewrite(self, near: DataFrame, change: _Change) -> set[str]:
         """Change the periods that some rows fall in, and return their new folders."""
         number, schema, period, folders = self._current()
@@ -247,9 +276,13 @@ class Log:
             folders &= self._filing.folders_of(near)
         return _read_folders(self.spark, self.path, folders, self._schema)
 
+    def deal(self, rows: DataFrame, count: int, *keys: str) -> DataFrame:
+        """Like `Table.deal`, for rows that will be appended."""
+        return self._filing.deal(rows, count, *keys)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. If the run stops, some of them may have been added."""
-        writer = self._filing.writer(rows.select(*self._schema.names))
+        writer = self._filing.writer(select_dealt(rows, self._schema.names))
         appending(writer).parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -257,6 +290,11 @@ class Log:
         self.append(join_groups(rows, self.read(near=rows).select(*keys), keys, "left_anti"))
 
 
+def select_dealt(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of rows, and their `FOLDER` if they have been dealt."""
+    return rows.select(*columns, *({FOLDER} & set(rows.columns)))
+
+
 def _read_folders(
     spark: SparkSession, root: str, folders: Iterable[str], schema: StructType
 ) -> DataFrame:
