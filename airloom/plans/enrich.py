@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airloom.functions.times import utc_date
+from airloom.operators.bundles import bundle, unbundle
 from airloom.operators.frames import keep_first
 from airloom.plans.metadata import entries_with_coverage
-from airloom.plans.network import STATION_DETAILS, Network
+from airloom.plans.network import POLLUTANT, READING_COLUMNS, READING_KEY, STATION_DETAILS, Network
 from airloom.sources.scratch import materialize, scratch_scope
+from airloom.sources.tables import Log, Table, select_dealt
 from airloom.sources.warehouse import Warehouse
 
 SENSOR_DETAILS = ("sensor_name", "parameter_display_name", "percent_coverage")
@@ -35,21 +38,33 @@ def sensor_details(network: Network) -> DataFrame:
     return first_entries.withColumnRenamed("locality", "city").select(*columns)
 
 
-def attach_details(readings: DataFrame, details: DataFrame) -> DataFrame:
-    """One row per reading and listing station. An unlisted reading stays once, with nulls."""
-    return readings.drop("location_id").join(details, "sensor_id", "left")
+def attach_details(
+    readings: DataFrame, details: DataFrame, store: Table | Log | None = None, count: int = 0
+) -> DataFrame:
+    """One row per reading and listing station. An unlisted reading stays once, with nulls.
+
+    With a `store` and their rough `count`, the rows come dealt for it. Details are several times
+    larger than a reading, so the readings of a sensor's day travel together and share them.
+    """
+    dated = readings.drop("location_id").withColumn("_day", utc_date("datetime_utc"))
+    days = bundle(dated, ["sensor_id", *POLLUTANT, "_day"]).drop("_day")
+    days = days.join(details, "sensor_id", "left")
+    return unbundle(store.deal(days, count, "location_id", *READING_KEY) if store else days)
 
 
-def enrich(network: Network) -> DataFrame:
-    """The rows of the enriched table."""
+def enrich(network: Network, table: Table | None = None) -> DataFrame:
+    """The rows of the enriched table, dealt for a `table` if one is given."""
     details = materialize(sensor_details(network))
-    return attach_details(network.readings(), details).select(*ENRICHED_COLUMNS)
+    readings = network.readings().select(*READING_COLUMNS)
+    enriched = attach_details(readings, details, table, network.measurements.count())
+    return select_dealt(enriched, ENRICHED_COLUMNS)
 
 
 def store_enriched(warehouse: Warehouse, network: Network) -> DataFrame:
     """Overwrite the enriched table and return its rows."""
+    table = warehouse.enriched_measurements
     with scratch_scope(warehouse.spark):
-        return warehouse.overwrite(warehouse.enriched_measurements, enrich(network))
+        return warehouse.overwrite(table, enrich(network, table))
 
 
 def enriched_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

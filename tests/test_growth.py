@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from airloom.functions.air_index import MASS_UNIT
+from airloom.operators.bundles import BUNDLE_ROWS, bundle, unbundle
+from airloom.plans.enrich import store_enriched
 from airloom.plans.ingest import import_measurements
 from airloom.plans.network import Network
 from airloom.sources.warehouse import Warehouse
@@ -74,3 +76,18 @@ def test_an_import_merges_and_files_in_one_shuffle(store, network, written):
     (plan,) = written("raw/measurements")
     assert len(shuffles(plan)) == plan.count("Sort ") == 1
     assert sorted(row.value for row in store.measurements.read().collect()) == list(range(HOURS))
+
+
+def test_details_are_shuffled_once_per_bundle(store, network, written):
+    assert store_enriched(store, network).count() == HOURS
+    (plan,) = written("enriched/measurements")
+    assert plan.index("Generate inline") < plan.index("Exchange")
+
+
+def test_bundles_are_short_and_give_back_their_rows(session):
+    long_run = [(1, "a", float(number)) for number in range(BUNDLE_ROWS + 1)]
+    others = [(1, None, None), (1, None, 2.0), (None, None, 2.0), (1, "a", 0.0)]
+    rows = frame(session, long_run + others, "id bigint, kind string, value double").coalesce(1)
+    bundles = bundle(rows, ["id", "kind"])
+    assert bundles.count() == 5
+    assert unbundle(bundles).collect() == rows.collect()
