@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airloom.functions.numbers import floor_div
-from airloom.functions.times import HOUR
+from airloom.functions.times import DAY, HOUR
+from airloom.operators.sizing import deal
 from airloom.operators.slicing import WIDTH, Slicing
 from airloom.sources.scratch import materialize
 
@@ -67,10 +68,12 @@ def _ragged_ends(points: DataFrame, spans: DataFrame, slicing: Slicing) -> DataF
         .when(F.col("_at") == F.col("until"), running(F.asc("_at")))
         .otherwise(running(F.desc("_at")))
     )
+    cell = [slicing.key, "_cell"]
+    near_ends = slicing.with_cell(points, "_cell", HOUR).join(ends, cell, "left_semi")
+    both = near_ends.unionByName(ends, allowMissingColumns=True)
+    # A task holds its rows once for each of the three windows.
     return (
-        slicing.with_cell(points, "_cell", HOUR)
-        .join(ends, [slicing.key, "_cell"], "left_semi")
-        .unionByName(ends, allowMissingColumns=True)
+        deal(both, 3 * points.count(), *cell)
         .select(slicing.key, "until", "hours", piece.alias("piece"))
         .where(F.col("until").isNotNull() & (F.col("piece.n") > 0))
     )
@@ -96,19 +99,22 @@ def _whole_blocks(points: DataFrame, spans: DataFrame, slicing: Slicing, longest
         return floor_div(F.col(instant), F.col(WIDTH) * size)
 
     first, last, block = F.col("_first"), F.col("_last"), F.col("_block")
+    # There can be a block for every point, more than a task of the scan could keep in memory.
+    days = deal(slicing.with_cell(points, "_cell", DAY), points.count(), key, "_cell")
     blocks = (
-        for_each_size(points)
+        for_each_size(days)
         .groupBy(key, "_size", block_at("_at").alias("_block"))
         .agg(piece_statistics().alias("piece"))
         .withColumn("_parent", floor_div(block, _FAN_OUT))
     )
     parents = F.array_distinct(F.array(floor_div(first, _FAN_OUT), floor_div(last, _FAN_OUT)))
+    # Spark does not expect the periods to multiply, and would otherwise broadcast them.
     return (
         for_each_size(spans)
         .withColumns({"_first": block_at("_since"), "_last": block_at("until")})
         .where(last - first > 1)
         .withColumn("_parent", F.explode(parents))
-        .join(blocks, [key, "_size", "_parent"])
+        .join(blocks.hint("merge"), [key, "_size", "_parent"])
         .where((first < block) & (block < last))
         .select(key, "until", "hours", "piece")
     )

@@ -91,3 +91,7 @@ def test_bundles_are_short_and_give_back_their_rows(session):
     bundles = bundle(rows, ["id", "kind"])
     assert bundles.count() == 5
     assert unbundle(bundles).collect() == rows.collect()
+
+
+def test_ordinary_deliveries_are_not_sorted_by_the_tasks_that_read_them(network, plan_of):
+    assert not re.search(SORT_BEFORE_SHUFFLE, plan_of(network.readings()))
