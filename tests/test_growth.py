@@ -4,12 +4,17 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from airloom.functions.air_index import MASS_UNIT
 from airloom.operators.bundles import BUNDLE_ROWS, bundle, unbundle
+from airloom.operators.lookback import lookback_statistics
+from airloom.operators.sizing import TASK_MEGABYTES_SETTING
+from airloom.operators.slicing import Slicing
 from airloom.plans.enrich import store_enriched
 from airloom.plans.ingest import import_measurements
-from airloom.plans.network import Network
+from airloom.plans.network import Network, reading_time
+from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import Warehouse
 from tests.made_up import at, frame
 
@@ -95,3 +100,14 @@ def test_bundles_are_short_and_give_back_their_rows(session):
 
 def test_ordinary_deliveries_are_not_sorted_by_the_tasks_that_read_them(network, plan_of):
     assert not re.search(SORT_BEFORE_SHUFFLE, plan_of(network.readings()))
+
+
+def test_periods_are_pooled_in_tasks_of_bounded_size(session, network, plan_of):
+    session.conf.set(TASK_MEGABYTES_SETTING, "0.0008")
+    readings = materialize(network.readings())
+    periods = readings.select("sensor_id", reading_time().alias("until"), F.lit(24).alias("hours"))
+    pooled = lookback_statistics(readings, periods, Slicing("sensor_id", reading_time()), 24)
+    assert plan_of(pooled).count("REPARTITION_BY_NUM") == 2
+    assert sorted(pooled.select("maximum", "minimum").collect()) == [
+        (hour, max(0, hour - 24)) for hour in range(HOURS)
+    ]
