@@ -10,12 +10,14 @@ from airloom.functions.air_index import MASS_UNIT
 from airloom.operators.bundles import BUNDLE_ROWS, bundle, unbundle
 from airloom.operators.lookback import lookback_statistics
 from airloom.operators.sizing import TASK_MEGABYTES_SETTING
-from airloom.operators.slicing import Slicing
+from airloom.operators.slicing import HOT_ROWS_SETTING, Slicing
+from airloom.operators.upsert import upsert
 from airloom.plans.enrich import store_enriched
 from airloom.plans.ingest import import_measurements
-from airloom.plans.network import Network, reading_time
+from airloom.plans.network import READING_KEY, Network, reading_time
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import Warehouse
+from tests.comparing import assert_same_rows
 from tests.made_up import at, frame
 
 SENSOR, HOURS = 21, 72
@@ -111,3 +113,15 @@ def test_periods_are_pooled_in_tasks_of_bounded_size(session, network, plan_of):
     assert sorted(pooled.select("maximum", "minimum").collect()) == [
         (hour, max(0, hour - 24)) for hour in range(HOURS)
     ]
+
+
+def test_a_large_source_is_merged_in_one_shuffle(session, store, written):
+    session.conf.set(HOT_ROWS_SETTING, 2)
+    old = [delivery(1, 0, 1.0), delivery(2, 1, 2.0), delivery(3, None, 3.0), delivery(4, 99, 4.0)]
+    new = [delivery(5, 0, None), delivery(6, 30, 6.0), delivery(3, None, 7.0)]
+    target, source = (frame(session, rows, "measurements") for rows in (old, new))
+    store.measurements.overwrite(target)
+    merged = store.measurements.merge(source, READING_KEY)
+    assert len(shuffles(written("raw/measurements")[-1])) == 1
+    assert "Join" not in written("raw/measurements")[-1]
+    assert_same_rows(merged, upsert(target, source, READING_KEY))
