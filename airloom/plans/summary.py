@@ -119,6 +119,16 @@ def summarize_enriched(enriched: DataFrame, network: Network) -> DataFrame:
     return present_days(days.join(network.station_details(*SHOWN_DETAILS), "location_id", "left"))
 
 
+def at_newest_times(readings: DataFrame, owner: str) -> DataFrame:
+    """Each sensor's or station's readings at the times at which one of its parameters last came.
+
+    An aggregate finds those times, so that only these few rows need sorting to find the latest.
+    """
+    newest = readings.groupBy(owner, "parameter").agg(F.max("datetime_utc").alias("datetime_utc"))
+    times = materialize(newest.drop("parameter").distinct())
+    return readings.join(times, times.columns, "semi")
+
+
 def find_latest(network: Network) -> DataFrame:
     """The newest reading of each station and parameter; the lowest sensor id breaks ties."""
     newest = [F.desc("datetime_utc"), "sensor_id"]
@@ -130,7 +140,8 @@ def find_latest(network: Network) -> DataFrame:
 def latest_of_enriched(enriched: DataFrame, network: Network) -> DataFrame:
     """Like `find_latest`, from enriched readings. Only the chosen rows get details."""
     own = [name for name in LATEST_COLUMNS if name not in SHOWN_DETAILS]
-    latest = keep_first(enriched.select(*own), LATEST_KEY, [F.desc("datetime_utc"), "sensor_id"])
+    candidates = at_newest_times(enriched.select(*own), "location_id")
+    latest = keep_first(candidates, LATEST_KEY, [F.desc("datetime_utc"), "sensor_id"])
     return latest.join(
         network.station_details(*SHOWN_DETAILS), "location_id"
     ).select(*LATEST_COLUMNS)

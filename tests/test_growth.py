@@ -15,6 +15,7 @@ from airloom.operators.upsert import upsert
 from airloom.plans.enrich import store_enriched
 from airloom.plans.ingest import import_measurements
 from airloom.plans.network import READING_KEY, Network, reading_time
+from airloom.plans.summary import latest_of_enriched
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
@@ -125,3 +126,9 @@ def test_a_large_source_is_merged_in_one_shuffle(session, store, written):
     assert len(shuffles(written("raw/measurements")[-1])) == 1
     assert "Join" not in written("raw/measurements")[-1]
     assert_same_rows(merged, upsert(target, source, READING_KEY))
+
+
+def test_only_the_newest_enriched_rows_are_sorted(network, plan_of):
+    latest = latest_of_enriched(network.station_readings(), network)
+    assert "LeftSemi" in plan_of(latest)
+    assert [row.value for row in latest.collect()] == [HOURS - 1]
