@@ -86,8 +86,11 @@ def spell_pieces(
     in_cell = Window.partitionBy(*cell).orderBy(time)
     is_open = F.last(F.when(opens | closes, opens), ignorenulls=True).over(up_to_here(in_cell))
     piece_number = F.count_if(closes).over(before_here(in_cell))
+    # Most readings are a piece of their own between two closing values, and tell nothing.
+    is_idle = closes & ~opens & F.lag(closes, 1, False).over(in_cell)
     return (
-        readings.withColumns({"_piece": piece_number, "_is_open": is_open})
+        readings.withColumns({"_piece": piece_number, "_is_open": is_open, "_is_idle": is_idle})
+        .where(~F.col("_is_idle"))
         .groupBy(*cell, "_piece")
         .agg(
             F.min(time).alias("start"),

@@ -61,13 +61,11 @@ class SensorDayDigests:
 
     def absorb(self, measurements: DataFrame) -> Touched:
         """Take in measurements. Doing so again, as after a stop, gives the same digests."""
-        readings = Network.of(measurements=measurements).readings()
-        deliveries = materialize(readings.withColumn("utc_date", utc_date("datetime_utc")))
-        sensor_days = materialize(deliveries.select(*SENSOR_DAY).distinct())
+        new = Network.of(measurements=measurements.withColumn("utc_date", utc_date("datetime_utc")))
+        sensor_days = materialize(new.deliveries().select(*SENSOR_DAY).distinct())
         has_history = self.log.exists()
-        self.log.append(deliveries)
-        if has_history:
-            deliveries = self.deliveries_of(sensor_days)
+        self.log.append(new.readings_for(self.log))
+        deliveries = self.deliveries_of(sensor_days) if has_history else self.log.read()
         # Without a `record_id`, rows count as merged already.
         days = Network.of(measurements=deliveries if has_history else deliveries.drop("record_id"))
         if self.table.exists():

@@ -18,6 +18,7 @@ from airloom.plans.network import READING_KEY, Network, reading_time
 from airloom.plans.summary import latest_of_enriched
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import Warehouse
+from airloom.streaming.monitors import RunningOzoneAlerts
 from tests.comparing import assert_same_rows
 from tests.made_up import at, frame
 
@@ -132,3 +133,14 @@ def test_only_the_newest_enriched_rows_are_sorted(network, plan_of):
     latest = latest_of_enriched(network.station_readings(), network)
     assert "LeftSemi" in plan_of(latest)
     assert [row.value for row in latest.collect()] == [HOURS - 1]
+
+
+def test_alerts_are_found_in_tasks_of_bounded_size(session, store, written):
+    session.conf.set(TASK_MEGABYTES_SETTING, "0.0002")
+    values = [50.0, 50.0, 150.0, 120.0, 50.0, 50.0, 50.0, 160.0]
+    rows = [delivery(hour, hour, value) for hour, value in enumerate(values)]
+    running = RunningOzoneAlerts(store)
+    running.update(frame(session, rows, "measurements"))
+    assert shuffles(written("", "carried_length")[0])[0] > 4
+    alerts = running.table.read().select("peak_value", "reading_count")
+    assert sorted(alerts.collect()) == [(150.0, 2), (160.0, 1)]
