@@ -13,6 +13,7 @@ from airloom.operators.sizing import TASK_MEGABYTES_SETTING
 from airloom.operators.slicing import HOT_ROWS_SETTING, Slicing
 from airloom.operators.upsert import upsert
 from airloom.plans.enrich import store_enriched
+from airloom.plans.incremental import RunningDailySummary
 from airloom.plans.ingest import import_measurements
 from airloom.plans.network import READING_KEY, Network, reading_time
 from airloom.plans.summary import latest_of_enriched
@@ -144,3 +145,9 @@ def test_alerts_are_found_in_tasks_of_bounded_size(session, store, written):
     assert shuffles(written("", "carried_length")[0])[0] > 4
     alerts = running.table.read().select("peak_value", "reading_count")
     assert sorted(alerts.collect()) == [(150.0, 2), (160.0, 1)]
+
+
+def test_a_load_is_written_once(store, network, written):
+    RunningDailySummary(store, network).update(network.measurements)
+    (plan,) = written("", "record_id")
+    assert len(shuffles(plan)) == 1
