@@ -19,7 +19,8 @@ def along_sensors(
 ) -> DataFrame:
     """Apply a step that reaches only so many rows back and ahead to each sensor's readings."""
     slicing = network.sensor_slicing()
-    rows, merged = network.partly_merged(slicing), _after_merging([step], slicing.key)
+    rows = network.partly_merged(slicing)
+    merged = _after_merging([step], slicing.key, network.measurements.count())
     reach = {"preceding": preceding, "following": following}
     return over_rows(rows, ["sensor_id"], ["datetime_utc"], slicing, merged, **reach)
 
@@ -50,7 +51,7 @@ def along_stations(
 
     slicing = network.group_slicing(listing, "location_id")
     rows = network.partly_merged(slicing).drop("location_id").join(listing, "sensor_id")
-    merged = _after_merging(steps, slicing.key)
+    merged = _after_merging(steps, slicing.key, network.measurements.count())
     return over_rows(
         rows, series, SERIES_ORDER, slicing, merged, preceding=preceding, following=following
     )
@@ -62,15 +63,15 @@ def along_enriched(
     """Like `along_stations`, for merged readings that have their station already."""
     rows = enriched.dropna(subset="location_id")
     slicing = Slicing.measure(rows, "location_id", reading_time())
-    merged = _after_merging(steps, slicing.key)
+    merged = _after_merging(steps, slicing.key, rows.count())
     return over_rows(
         rows, SERIES, SERIES_ORDER, slicing, merged, preceding=preceding, following=following
     )
 
 
-def _after_merging(steps: Sequence[WindowStep], key: str) -> WindowStep:
+def _after_merging(steps: Sequence[WindowStep], key: str, count: int) -> WindowStep:
     def all_steps(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        rows = merge_within(rows, [key, *slice_columns(rows)])
+        rows = merge_within(rows, [key, *slice_columns(rows)], count)
         for step in steps:
             rows = step(rows, window)
         return rows

@@ -13,6 +13,7 @@ from airloom.operators.sizing import TASK_MEGABYTES_SETTING
 from airloom.operators.slicing import HOT_ROWS_SETTING, Slicing
 from airloom.operators.upsert import upsert
 from airloom.plans.enrich import store_enriched
+from airloom.plans.features import build_feature_table
 from airloom.plans.incremental import RunningDailySummary
 from airloom.plans.ingest import import_measurements
 from airloom.plans.network import READING_KEY, Network, reading_time
@@ -151,3 +152,10 @@ def test_a_load_is_written_once(store, network, written):
     RunningDailySummary(store, network).update(network.measurements)
     (plan,) = written("", "record_id")
     assert len(shuffles(plan)) == 1
+
+
+def test_more_readings_get_more_tasks_for_their_features(session, network, plan_of):
+    session.conf.set(TASK_MEGABYTES_SETTING, "0.002")
+    half = network.only_measurements(F.col("record_id") < HOURS)
+    (few,), (many,) = (shuffles(plan_of(build_feature_table(some))) for some in (half, network))
+    assert many >= 1.8 * few
