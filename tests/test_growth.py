@@ -15,7 +15,7 @@ from airloom.operators.upsert import upsert
 from airloom.plans.enrich import store_enriched
 from airloom.plans.features import build_feature_table
 from airloom.plans.incremental import RunningDailySummary
-from airloom.plans.ingest import import_measurements
+from airloom.plans.ingest import import_measurements, one_row_per_key
 from airloom.plans.network import READING_KEY, Network, reading_time
 from airloom.plans.summary import latest_of_enriched
 from airloom.sources.scratch import materialize
@@ -159,3 +159,11 @@ def test_more_readings_get_more_tasks_for_their_features(session, network, plan_
     half = network.only_measurements(F.col("record_id") < HOURS)
     (few,), (many,) = (shuffles(plan_of(build_feature_table(some))) for some in (half, network))
     assert many >= 1.8 * few
+
+
+def test_a_flat_load_is_reduced_and_filed_in_one_shuffle(session, store, written):
+    rows = [delivery(1, 0, 1.0), delivery(2, 0, None), *(delivery(n, None, 3.0) for n in (3, 3, 4))]
+    table = store.measurements
+    table.overwrite(one_row_per_key(frame(session, rows, "measurements"), table))
+    assert len(shuffles(*written("raw/measurements"))) == 1
+    assert sorted(row.record_id for row in table.read().collect()) == [2, 3, 4]
