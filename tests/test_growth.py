@@ -20,6 +20,7 @@ from airloom.plans.network import READING_KEY, Network, reading_time
 from airloom.plans.summary import latest_of_enriched
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import Warehouse
+from airloom.streaming.forecasts import RunningForecasts
 from airloom.streaming.monitors import RunningOzoneAlerts
 from tests.comparing import assert_same_rows
 from tests.made_up import at, frame
@@ -167,3 +168,8 @@ def test_a_flat_load_is_reduced_and_filed_in_one_shuffle(session, store, written
     table.overwrite(one_row_per_key(frame(session, rows, "measurements"), table))
     assert len(shuffles(*written("raw/measurements"))) == 1
     assert sorted(row.record_id for row in table.read().collect()) == [2, 3, 4]
+
+
+def test_forecasts_log_their_deliveries_without_a_copy(store, network, written):
+    RunningForecasts(store, network)._digests.absorb(network.measurements)
+    assert written("", "record_id") == written("forecasts_deliveries")
