@@ -29,7 +29,8 @@ class RunningLatestReadings:
     def update(self, measurements: DataFrame) -> None:
         """Let each sensor's newest delivery compete with the stored readings."""
         newest = [F.desc("datetime_utc"), "sensor_id", F.desc("record_id")]
-        per_sensor = keep_first(valid_deliveries(measurements), ["sensor_id", "parameter"], newest)
+        recent = summary.at_newest_times(valid_deliveries(measurements), "sensor_id")
+        per_sensor = keep_first(recent, ["sensor_id", "parameter"], newest)
         listed = per_sensor.drop("location_id").join(self._listing, "sensor_id")
         candidates = materialize(listed.select(*summary.LATEST_COLUMNS, "record_id"))
         self.table.keep_best(candidates, summary.LATEST_KEY, newest)
@@ -75,8 +76,9 @@ def _in_each_window(panes: DataFrame) -> DataFrame:
 
 
 def _windows(panes: DataFrame) -> DataFrame:
+    # Panes are shuffled before each is repeated for its windows. The calendar bounds a sensor's.
     return (
-        _in_each_window(panes)
+        _in_each_window(panes.repartition(*SERIES))
         .groupBy(*SERIES, "window_start")
         .agg(*summary.combined_totals())
         .select(

@@ -22,6 +22,7 @@ from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import Warehouse
 from airloom.streaming.forecasts import RunningForecasts
 from airloom.streaming.monitors import RunningOzoneAlerts
+from airloom.streaming.summaries import RunningSlidingStatistics
 from tests.comparing import assert_same_rows
 from tests.made_up import at, frame
 
@@ -173,3 +174,9 @@ def test_a_flat_load_is_reduced_and_filed_in_one_shuffle(session, store, written
 def test_forecasts_log_their_deliveries_without_a_copy(store, network, written):
     RunningForecasts(store, network)._digests.absorb(network.measurements)
     assert written("", "record_id") == written("forecasts_deliveries")
+
+
+def test_panes_are_repeated_for_their_windows_after_the_shuffle(store, network, written):
+    RunningSlidingStatistics(store, network).update(network.measurements)
+    (plan,) = written("summary/sliding_statistics")
+    assert plan.index("Generate explode(sequence") < plan.index("Exchange hashpartitioning")
