@@ -127,12 +127,12 @@ def _alert_pieces(days: Network) -> DataFrame:
 def _session_pieces(days: Network) -> DataFrame:
     """No pause within a period of the longest allowed pause is too long, so each is one stretch."""
     periods = (
-        days.deliveries()
+        days.readings()
         .groupBy(*SENSOR_DAY, period_index("datetime_utc", MAX_SESSION_PAUSE))
         .agg(
             F.min("datetime_utc").alias("start"),
             F.max("datetime_utc").alias("end"),
-            F.count_distinct("datetime_utc").alias("length"),
+            F.count("*").alias("length"),
         )
     )
     return join_stretches(periods, SENSOR_DAY, MAX_SESSION_PAUSE)

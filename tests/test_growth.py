@@ -21,7 +21,7 @@ from airloom.plans.summary import latest_of_enriched
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import Warehouse
 from airloom.streaming.forecasts import RunningForecasts
-from airloom.streaming.monitors import RunningOzoneAlerts
+from airloom.streaming.monitors import RunningOzoneAlerts, RunningSessions
 from airloom.streaming.summaries import RunningSlidingStatistics
 from tests.comparing import assert_same_rows
 from tests.made_up import at, frame
@@ -180,3 +180,10 @@ def test_panes_are_repeated_for_their_windows_after_the_shuffle(store, network,
     RunningSlidingStatistics(store, network).update(network.measurements)
     (plan,) = written("summary/sliding_statistics")
     assert plan.index("Generate explode(sequence") < plan.index("Exchange hashpartitioning")
+
+
+def test_sessions_count_merged_reports_without_another_shuffle_of_them(store, network, written):
+    running = RunningSessions(store)
+    running.update(network.measurements)
+    assert "distinct" not in written("sessions_digests")[0]
+    assert [row.report_count for row in running.table.read().collect()] == [HOURS]
