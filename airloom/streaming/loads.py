@@ -6,7 +6,13 @@ from airloom.functions.times import utc_date
 from airloom.operators.frames import in_range_of, join_groups
 from airloom.plans.enrich import attach_details, sensor_details
 from airloom.plans.ingest import RAW_COLUMNS
-from airloom.plans.network import READING_COLUMNS, READING_KEY, Network, valid_deliveries
+from airloom.plans.network import (
+    READING_COLUMNS,
+    READING_KEY,
+    Network,
+    latest_deliveries,
+    valid_deliveries,
+)
 from airloom.sources import pages
 from airloom.sources.inputs import stream_input
 from airloom.sources.scratch import materialize
@@ -51,11 +57,14 @@ class EnrichedLog:
     def update(self, measurements: DataFrame) -> None:
         """Append the deliveries that the log does not hold yet."""
         deliveries = valid_deliveries(measurements).drop("location_id", "fetched_at")
-        enriched = attach_details(deliveries.distinct(), self._details)
+        distinct = latest_deliveries(deliveries, [*READING_KEY, *deliveries.columns])
         if self.table.exists():
             # Record ids rise with time, so their range rules out most of the log's files.
             logged = self.table.read(near=deliveries).where(in_range_of(deliveries, "record_id"))
+            enriched = attach_details(distinct, self._details)
             enriched = join_groups(enriched, logged.select(*_LOG_KEY), _LOG_KEY, "left_anti")
+        else:
+            enriched = attach_details(distinct, self._details, self.table, deliveries.count())
         self.table.append(enriched)
 
 

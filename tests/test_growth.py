@@ -21,6 +21,7 @@ from airloom.plans.summary import latest_of_enriched
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import Warehouse
 from airloom.streaming.forecasts import RunningForecasts
+from airloom.streaming.loads import EnrichedLog
 from airloom.streaming.monitors import RunningOzoneAlerts, RunningSessions
 from airloom.streaming.summaries import RunningSlidingStatistics
 from tests.comparing import assert_same_rows
@@ -187,3 +188,11 @@ def test_sessions_count_merged_reports_without_another_shuffle_of_them(store, ne
     running.update(network.measurements)
     assert "distinct" not in written("sessions_digests")[0]
     assert [row.report_count for row in running.table.read().collect()] == [HOURS]
+
+
+def test_the_enriched_log_shuffles_bundles_and_keeps_corrections(store, network, written):
+    log = EnrichedLog(store, network)
+    log.update(network.measurements.union(network.measurements))
+    (plan,) = written("delivery_log")
+    assert plan.index("Generate inline") < plan.index("Exchange")
+    assert sorted(row.record_id for row in log.table.read().collect()) == list(range(2 * HOURS))
