@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from airloom.forecast.examples import TRAIN, Examples
+from airloom.forecast.trees import fit_trees
 from airloom.functions.air_index import MASS_UNIT
 from airloom.operators.bundles import BUNDLE_ROWS, bundle, unbundle
 from airloom.operators.lookback import lookback_statistics
@@ -26,6 +29,7 @@ from airloom.streaming.monitors import RunningOzoneAlerts, RunningSessions
 from airloom.streaming.summaries import RunningSlidingStatistics
 from tests.comparing import assert_same_rows
 from tests.made_up import at, frame
+from tests.stopping import Stopped
 
 SENSOR, HOURS = 21, 72
 SORT_BEFORE_SHUFFLE = r"WindowGroupLimit .*Partial\n.*Sort .*\n(?!.*Exchange)"
@@ -196,3 +200,16 @@ def test_the_enriched_log_shuffles_bundles_and_keeps_corrections(store, network,
     (plan,) = written("delivery_log")
     assert plan.index("Generate inline") < plan.index("Exchange")
     assert sorted(row.record_id for row in log.table.read().collect()) == list(range(2 * HOURS))
+
+
+def test_trees_learn_from_partitions_of_bounded_size(session, network, monkeypatch):
+    def stop(_, rows):
+        raise Stopped(rows.groupBy(F.spark_partition_id()).count().toPandas()["count"])
+
+    rows = network.measurements.coalesce(1).withColumn("split", F.lit(TRAIN))
+    session.conf.set(TASK_MEGABYTES_SETTING, "0.003")
+    monkeypatch.setattr(GBTRegressor, "fit", stop)
+    with pytest.raises(Stopped) as stopped:
+        fit_trees(Examples(rows, ("value",)))
+    (sizes,) = stopped.value.args
+    assert sizes.sum() == 2 * HOURS > 3 * sizes.max()
