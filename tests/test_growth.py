@@ -213,3 +213,9 @@ def test_trees_learn_from_partitions_of_bounded_size(session, network, monkeypat
         fit_trees(Examples(rows, ("value",)))
     (sizes,) = stopped.value.args
     assert sizes.sum() == 2 * HOURS > 3 * sizes.max()
+
+
+def test_daily_totals_are_made_from_the_sorted_log(session, store, network, written):
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    RunningDailySummary(store, network).update(network.measurements)
+    assert "daily_summary_deliveries" in written("daily_summary_digests")[0]
