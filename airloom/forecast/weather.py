@@ -12,6 +12,7 @@ from airloom.forecast.training import after_training, predictions, run_study
 from airloom.functions.air_index import measures
 from airloom.functions.times import HOUR
 from airloom.operators.as_of import as_of_join
+from airloom.operators.slicing import look_up
 from airloom.plans.features import ROW_KEY, TARGET
 from airloom.plans.network import Network, reading_time
 from airloom.sources.scratch import materialize
@@ -28,9 +29,11 @@ def examples_with_weather(network: Network) -> Examples:
         reading_time().alias("at"), F.bitwise_not("sensor_id").alias("_sensor_order"), "value"
     )
     is_kind = {name: measures(*measured) for name, measured in WEATHER.items()}
+    is_weather = reduce(or_, is_kind.values())
     observed = (
-        network.station_readings()
-        .where(reduce(or_, is_kind.values()))
+        _sensors_that_report(network, is_weather)
+        .station_readings()
+        .where(is_weather)
         .withColumns({name: F.when(test, observation) for name, test in is_kind.items()})
     )
 
@@ -44,6 +47,13 @@ def examples_with_weather(network: Network) -> Examples:
     return Examples(materialize(joined), (*examples.features, *WEATHER))
 
 
+def _sensors_that_report(network: Network, pollutants: Column) -> Network:
+    """A correction can change the pollutant, so only whole sensors can go before the merge."""
+    sensors = materialize(network.measurements.where(pollutants).select("sensor_id").distinct())
+    theirs = look_up(network.measurements, sensors, "sensor_id", "semi")
+    return Network.of(stations=network.stations, measurements=theirs)
+
+
 def weather_aware_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the ozone forecast with the weather, and list its test examples with their inputs."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airloom.forecast.examples import TRAIN, Examples
 from airloom.forecast.trees import fit_trees
+from airloom.forecast.weather import _sensors_that_report
 from airloom.functions.air_index import MASS_UNIT
 from airloom.operators.bundles import BUNDLE_ROWS, bundle, unbundle
 from airloom.operators.lookback import lookback_statistics
@@ -219,3 +220,10 @@ def test_daily_totals_are_made_from_the_sorted_log(session, store, network, writ
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
     RunningDailySummary(store, network).update(network.measurements)
     assert "daily_summary_deliveries" in written("daily_summary_digests")[0]
+
+
+def test_only_weather_sensors_are_merged_but_with_all_their_corrections(session, network):
+    rows = [delivery(1, 0, 1.0, "temperature"), delivery(2, 0, 2.0), delivery(3, 0, 3.0, sensor=11)]
+    mixed = Network.of(stations=network.stations, measurements=frame(session, rows, "measurements"))
+    chosen = _sensors_that_report(mixed, F.col("parameter") == "temperature")
+    assert [row.record_id for row in chosen.readings().collect()] == [2]
