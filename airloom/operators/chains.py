@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from airloom.functions.geo import AXES, distance_km, grid_cube, point_in_space
 from airloom.functions.numbers import comparable
 from airloom.operators.components import connected_components
+from airloom.operators.frames import spread
 from airloom.sources.scratch import materialize
 
 # Distances are compared to the millimetre, and a part smaller than a micrometre counts as a point.
@@ -81,8 +82,10 @@ def _adjacent(cubes: DataFrame) -> DataFrame:
         ]
 
     shifts = F.lit([list(shift) for shift in product((-1, 0, 1), repeat=len(AXES))])
-    around = cubes.withColumn("_shift", F.explode(shifts)).select(end("a", F.col("_shift")))
-    at_home = cubes.select(end("b", F.lit([0] * len(AXES))))
+    shifted = spread(cubes, "lowest_id").withColumn("_shift", F.explode(shifts))
+    around = shifted.select(end("a", F.col("_shift")))
+    # Spark does not expect 27 rows for each cube, and would otherwise broadcast all of those.
+    at_home = cubes.select(end("b", F.lit([0] * len(AXES)))).hint("shuffle_hash")
     return around.join(at_home, "_block").where(F.col("a") < F.col("b")).drop("_block")
 
 

@@ -21,6 +21,7 @@ from airloom.plans.features import build_feature_table
 from airloom.plans.incremental import RunningDailySummary
 from airloom.plans.ingest import import_measurements, one_row_per_key
 from airloom.plans.network import READING_KEY, Network, reading_time
+from airloom.plans.sites import group_into_sites
 from airloom.plans.summary import latest_of_enriched
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import Warehouse
@@ -227,3 +228,8 @@ def test_only_weather_sensors_are_merged_but_with_all_their_corrections(session,
     mixed = Network.of(stations=network.stations, measurements=frame(session, rows, "measurements"))
     chosen = _sensors_that_report(mixed, F.col("parameter") == "temperature")
     assert [row.record_id for row in chosen.readings().collect()] == [2]
+
+
+def test_the_surroundings_of_places_are_not_broadcast(network, written):
+    group_into_sites(network.stations.where("id = 2"))
+    assert "Broadcast" not in written("", "box_a", "box_b")[0]
