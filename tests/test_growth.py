@@ -233,3 +233,10 @@ def test_only_weather_sensors_are_merged_but_with_all_their_corrections(session,
 def test_the_surroundings_of_places_are_not_broadcast(network, written):
     group_into_sites(network.stations.where("id = 2"))
     assert "Broadcast" not in written("", "box_a", "box_b")[0]
+
+
+def test_a_hot_sensors_deliveries_are_divided_before_they_are_sorted(session, network, plan_of):
+    session.conf.set(HOT_ROWS_SETTING, 20)
+    merged = network.partly_merged(network.sensor_slicing())
+    assert not re.search(SORT_BEFORE_SHUFFLE, re.sub(r".*- Project .*\n", "", plan_of(merged)))
+    assert sorted(row.value for row in merged.collect()) == list(range(HOURS))
