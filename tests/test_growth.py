@@ -28,7 +28,7 @@ from airloom.sources.warehouse import Warehouse
 from airloom.streaming.forecasts import RunningForecasts
 from airloom.streaming.loads import EnrichedLog
 from airloom.streaming.monitors import RunningOzoneAlerts, RunningSessions
-from airloom.streaming.summaries import RunningSlidingStatistics
+from airloom.streaming.summaries import RunningLatestReadings, RunningSlidingStatistics
 from tests.comparing import assert_same_rows
 from tests.made_up import at, frame
 from tests.stopping import Stopped
@@ -240,3 +240,10 @@ def test_a_hot_sensors_deliveries_are_divided_before_they_are_sorted(session, ne
     merged = network.partly_merged(network.sensor_slicing())
     assert not re.search(SORT_BEFORE_SHUFFLE, re.sub(r".*- Project .*\n", "", plan_of(merged)))
     assert sorted(row.value for row in merged.collect()) == list(range(HOURS))
+
+
+def test_only_the_newest_deliveries_of_a_batch_are_sorted(store, network, written):
+    running = RunningLatestReadings(store, network)
+    running.update(network.measurements)
+    assert "LeftSemi" in written("", "record_id")[0]
+    assert [row.value for row in running.table.read().collect()] == [HOURS - 1]
