@@ -19,6 +19,9 @@ from airloom.sources.scratch import materialize
 
 _FAN_OUT = 16
 
+# While it is aggregated, a block takes about as much memory as this many points.
+_POINTS_PER_BLOCK = 4
+
 
 def lookback_statistics(
     readings: DataFrame, periods: DataFrame, slicing: Slicing, max_hours: int
@@ -31,10 +34,11 @@ def lookback_statistics(
     key = slicing.key
     points = materialize(readings.select(key, slicing.axis.alias("_at"), "value"))
     slicing = replace(slicing, axis=F.col("_at"))
+    most_ends = 2 * periods.count()
     periods = periods.where(F.col("hours") >= 0).select(key, "until", "hours").distinct()
     spans = periods.withColumn("_since", F.col("until") - F.col("hours") * HOUR)
     blocks = _whole_blocks(points, spans, slicing, max_hours * HOUR)
-    pieces = _ragged_ends(points, spans, slicing).unionByName(blocks)
+    pieces = _ragged_ends(points, spans, slicing, most_ends).unionByName(blocks)
     return pool_pieces(pieces.select(key, "until", "hours", "piece.*"), [key, "until", "hours"])
 
 
@@ -49,7 +53,9 @@ def piece_statistics(frame: WindowSpec | None = None) -> Column:
     )
 
 
-def _ragged_ends(points: DataFrame, spans: DataFrame, slicing: Slicing) -> DataFrame:
+def _ragged_ends(
+    points: DataFrame, spans: DataFrame, slicing: Slicing, most_ends: int
+) -> DataFrame:
     """From each period's start to the end of that cell, and from the start of its last cell.
 
     A period of no hours has one piece instead, which is its instant.
@@ -71,9 +77,9 @@ def _ragged_ends(points: DataFrame, spans: DataFrame, slicing: Slicing) -> DataF
     cell = [slicing.key, "_cell"]
     near_ends = slicing.with_cell(points, "_cell", HOUR).join(ends, cell, "left_semi")
     both = near_ends.unionByName(ends, allowMissingColumns=True)
-    # A task holds its rows once for each of the three windows.
+    # A task holds its rows once for each of the three windows, which make them twice as wide.
     return (
-        deal(both, 3 * points.count(), *cell)
+        deal(both, 6 * (points.count() + most_ends), *cell)
         .select(slicing.key, "until", "hours", piece.alias("piece"))
         .where(F.col("until").isNotNull() & (F.col("piece.n") > 0))
     )
@@ -100,7 +106,8 @@ def _whole_blocks(points: DataFrame, spans: DataFrame, slicing: Slicing, longest
 
     first, last, block = F.col("_first"), F.col("_last"), F.col("_block")
     # There can be a block for every point, more than a task of the scan could keep in memory.
-    days = deal(slicing.with_cell(points, "_cell", DAY), points.count(), key, "_cell")
+    room = _POINTS_PER_BLOCK * points.count()
+    days = deal(slicing.with_cell(points, "_cell", DAY), room, key, "_cell")
     blocks = (
         for_each_size(days)
         .groupBy(key, "_size", block_at("_at").alias("_block"))

@@ -5,8 +5,10 @@ has to sort ten times as many bytes, and spills them.
 """
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 # About how much memory the rows of one task may take.
@@ -37,6 +39,22 @@ def deal_in_order(rows: DataFrame, count: int, *keys: Column | str) -> DataFrame
     return rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
 
 
+def join_unsorted(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Join many rows with a far shorter, materialized list, so that no task has to hold them.
+
+    Spark would sort both sides once the list is too large to broadcast. It is then hashed instead.
+    """
+    files = listed.select("_metadata.file_path", "_metadata.file_size").distinct()
+    (size,) = files.agg(F.zeroifnull(F.sum("file_size"))).first()
+    limit = _parse_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return rows.join(listed if size <= limit else listed.hint("shuffle_hash"), key)
+
+
+def _parse_bytes(setting: str) -> int:
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def _bytes_of(kind: DataType) -> int:
     if isinstance(kind, StructType):
         return _ROW_BYTES + sum(_bytes_of(field.dataType) for field in kind)

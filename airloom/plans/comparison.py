@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from airloom.functions.air_index import index_category
 from airloom.functions.numbers import comparable
-from airloom.functions.times import HOUR, within_micros
+from airloom.functions.times import DAY, HOUR, within_micros
 from airloom.operators.frames import few_rows
 from airloom.operators.lookback import lookback_statistics
 from airloom.operators.row_windows import slice_by_range, with_position
-from airloom.plans.network import POLLUTANT, Network, reading_time
+from airloom.operators.slicing import Slicing
+from airloom.plans.network import POLLUTANT, Network, merge_within, reading_time
 from airloom.plans.summary import mean_of_totals, station_totals
 from airloom.sources.inputs import read_input
 from airloom.sources.schemas import INPUT_TABLES
@@ -37,10 +38,9 @@ def answer_comparison_requests(network: Network, requests: DataFrame) -> DataFra
     reach = members.agg(F.min("first_asked"), F.max("last_asked"), F.zeroifnull(F.max("hours")))
     *span, max_hours = reach.first()
     network = network.only_measurements(within_micros("datetime_utc", *span))
-    readings = network.readings().join(members, "sensor_id")
-    readings = readings.where(reading_time().between(F.col("first_asked"), F.col("last_asked")))
     moments = asked.withColumn("datetime_utc", F.timestamp_micros("until"))
     slicing = network.group_slicing(members, "name_holder", moments)
+    readings = _asked_readings(network, members, slicing)
 
     statistics = materialize(lookback_statistics(readings, asked, slicing, max_hours))
     return ranked(asked.join(statistics, _PERIOD))
@@ -135,7 +135,18 @@ def _members_with_spans(network: Network, names: DataFrame, asked: DataFrame) ->
         F.max("hours").alias("hours"),
     )
     listed = network.listing("location_name").join(names, "location_name")
-    return listed.select("sensor_id", "name_holder").join(spans, "name_holder")
+    members = listed.select("sensor_id", "name_holder").join(spans, "name_holder")
+    return members.withColumn("member", F.monotonically_increasing_id())
+
+
+def _asked_readings(network: Network, members: DataFrame, slicing: Slicing) -> DataFrame:
+    """Each member's readings within its span. Other deliveries are left out before the merge."""
+    is_asked = reading_time().between(F.col("first_asked"), F.col("last_asked"))
+    deliveries = network.partly_merged_with(slicing, members).rows.where(is_asked)
+    if "record_id" not in deliveries.columns:
+        return deliveries
+    in_cells = slicing.with_cell(deliveries, "_cell", DAY)
+    return merge_within(in_cells, ["member", "_cell"], network.measurements.count())
 
 
 def compare_stations(spark: SparkSession, data_dir: str) -> DataFrame:

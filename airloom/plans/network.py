@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from airloom.functions.numbers import is_finite
 from airloom.functions.times import HOUR, period_index, utc_date
 from airloom.operators.frames import in_range_of, keep_first
-from airloom.operators.sizing import deal
+from airloom.operators.sizing import deal, join_unsorted
 from airloom.operators.slicing import HotKeys, Slicing, look_up
 from airloom.sources.inputs import read_input
 from airloom.sources.scratch import materialize
@@ -81,6 +82,13 @@ def reading_time() -> Column:
     return F.unix_micros("datetime_utc")
 
 
+class Listed(NamedTuple):
+    """Deliveries joined with a listing, and the part of them that holds all rows of hot keys."""
+
+    rows: DataFrame
+    hot: DataFrame | None
+
+
 class Network:
     """The `stations`, `sensors` and `measurements` of a network, each opened when first needed."""
 
@@ -154,6 +162,22 @@ class Network:
             return deliveries
         return _merge_hot(deliveries, slicing.sources, READING_KEY)
 
+    def partly_merged_with(self, slicing: Slicing, listing: DataFrame) -> Listed:
+        """Like `partly_merged`, once for each row of a materialized `listing` of their sensor.
+
+        The sensors of hot keys meet only their own few rows of it. Spark can broadcast those when
+        the whole listing is too large, so that no task gets all readings of a hot sensor.
+        """
+        deliveries = self.deliveries().drop("location_id")
+        if not slicing.has_hot_keys():
+            return Listed(join_unsorted(deliveries, listing, "sensor_id"), None)
+        hot, others = _own_and_others(deliveries, slicing.sources)
+        if "record_id" in deliveries.columns:
+            hot = _merge_by_hours(hot, READING_KEY)
+        hot_listing = materialize(listing.join(slicing.sources, "sensor_id", "semi"))
+        hot = join_unsorted(hot, hot_listing, "sensor_id")
+        return Listed(join_unsorted(others, listing, "sensor_id").unionByName(hot), hot)
+
     def readings_by_cell(self, at_most: int | None = None) -> DataFrame:
         """The readings, partitioned by sensor and `cell`. See `Slicing.with_cell`."""
         slicing = self.sensor_slicing()
@@ -229,14 +253,23 @@ def _count_and_merge_hot(deliveries: DataFrame, keys: Sequence[str]) -> tuple[in
 
 
 def _merge_hot(deliveries: DataFrame, sensors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the deliveries of some sensors without gathering any reading's, and keep all others.
+    """Merge the deliveries of some sensors, and keep all others."""
+    hot, others = _own_and_others(deliveries, sensors)
+    return others.unionByName(_merge_by_hours(hot, keys))
+
+
+def _own_and_others(deliveries: DataFrame, sensors: DataFrame) -> list[DataFrame]:
+    return [look_up(deliveries, sensors, "sensor_id", how) for how in ("semi", "anti")]
+
+
+def _merge_by_hours(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge deliveries without gathering any reading's.
 
     That takes a sort before the shuffle. A task of the scan can hold far more rows than it could
     sort, so its rows are first divided by the hour.
     """
-    hot, others = (look_up(deliveries, sensors, "sensor_id", how) for how in ("semi", "anti"))
     hours = hot.repartition(F.spark_partition_id(), "sensor_id", period_index("datetime_utc", HOUR))
-    return others.unionByName(_last_of_each(hours, keys))
+    return _last_of_each(hours, keys)
 
 
 def _station_columns(details: tuple[str, ...]) -> list[Column]:

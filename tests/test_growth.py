@@ -16,6 +16,7 @@ from airloom.operators.lookback import lookback_statistics
 from airloom.operators.sizing import TASK_MEGABYTES_SETTING
 from airloom.operators.slicing import HOT_ROWS_SETTING, Slicing
 from airloom.operators.upsert import upsert
+from airloom.plans.comparison import compare
 from airloom.plans.enrich import store_enriched
 from airloom.plans.features import build_feature_table
 from airloom.plans.incremental import RunningDailySummary
@@ -34,6 +35,7 @@ from tests.made_up import at, frame
 from tests.stopping import Stopped
 
 SENSOR, HOURS = 21, 72
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 SORT_BEFORE_SHUFFLE = r"WindowGroupLimit .*Partial\n.*Sort .*\n(?!.*Exchange)"
 
 
@@ -247,3 +249,24 @@ def test_only_the_newest_deliveries_of_a_batch_are_sorted(store, network, writte
     running.update(network.measurements)
     assert "LeftSemi" in written("", "record_id")[0]
     assert [row.value for row in running.table.read().collect()] == [HOURS - 1]
+
+
+def test_more_periods_get_more_tasks(session, network, plan_of):
+    session.conf.set(TASK_MEGABYTES_SETTING, "0.1")
+    readings, slicing = materialize(network.readings()), Slicing("sensor_id", reading_time())
+
+    def most_tasks(count):
+        periods = session.range(count).selectExpr(f"{SENSOR} sensor_id", "id until", "24 hours")
+        return max(shuffles(plan_of(lookback_statistics(readings, periods, slicing, 24))))
+
+    assert most_tasks(4000) >= 1.8 * most_tasks(2000)
+
+
+def test_only_deliveries_that_are_asked_about_are_sorted(session, network, written):
+    session.conf.set(BROADCAST_SETTING, "1k")
+    station = network.stations.where("id = 2").withColumn("name", F.lit("Quay"))
+    twice = Network.of(stations=station.union(station), measurements=network.measurements)
+    (row,) = compare(twice, ["Quay"], 1, at(5)).collect()
+    assert (row.avg_pollution, row.variability) == pytest.approx((4.5, (1 / 3) ** 0.5))
+    (plan,) = written("", "_at", "value")
+    assert plan.rindex("WindowGroupLimit") < plan.index("ShuffledHashJoin")
