@@ -11,7 +11,7 @@ from airloom.functions.numbers import is_finite
 from airloom.functions.times import HOUR, period_index, utc_date
 from airloom.operators.frames import in_range_of, keep_first
 from airloom.operators.sizing import deal, join_unsorted
-from airloom.operators.slicing import HotKeys, Slicing, look_up
+from airloom.operators.slicing import HotKeys, Slicing, hot_rows, look_up
 from airloom.sources.inputs import read_input
 from airloom.sources.scratch import materialize
 from airloom.sources.tables import FOLDER, Log, Table
@@ -41,6 +41,9 @@ STATION_DETAILS = {
     "timezone": "timezone",
 }
 
+# A hot sensor's readings are counted in this many lots. No reading has more deliveries than its lot.
+_LOTS = 4096
+
 
 def valid_deliveries(measurements: DataFrame) -> DataFrame:
     """The rows that have a UTC time and a finite value."""
@@ -53,7 +56,8 @@ def latest_deliveries(deliveries: DataFrame, keys: Sequence[str] = READING_KEY)
 
     `keys` can add further columns to sensor and instant. Each task gives its rows in that order.
     """
-    count, rows = _count_and_merge_hot(deliveries, keys)
+    count, hot = _count_and_find_hot(deliveries)
+    rows = _merge_hot(deliveries, hot.keys, keys) if hot else deliveries
     days = deal(rows.withColumn("_day", utc_date("datetime_utc")), count, "sensor_id", "_day")
     return _last_of_each(days, ["sensor_id", "_day", *keys]).drop("_day")
 
@@ -61,9 +65,15 @@ def latest_deliveries(deliveries: DataFrame, keys: Sequence[str] = READING_KEY)
 def merge_for(
     store: Table | Log, deliveries: DataFrame, keys: Sequence[str] = READING_KEY
 ) -> DataFrame:
-    """Like `latest_deliveries`, in the shuffle that deals the rows for a table or log."""
-    count, rows = _count_and_merge_hot(deliveries, keys)
-    return _last_of_each(store.deal(rows, count, *keys), [FOLDER, *keys])
+    """Like `latest_deliveries`, in the shuffle that deals the rows for a table or log.
+
+    That shuffle divides a hot sensor by itself. It cannot part the deliveries of one reading, so
+    only sensors that have very many of those are merged beforehand.
+    """
+    count, hot = _count_and_find_hot(deliveries)
+    if hot and not (crowded := _with_crowded_readings(deliveries, hot.keys, keys)).isEmpty():
+        deliveries = _merge_hot(deliveries, crowded, keys)
+    return _last_of_each(store.deal(deliveries, count, *keys), [FOLDER, *keys])
 
 
 def merge_within(deliveries: DataFrame, groups: Sequence[str], count: int = 0) -> DataFrame:
@@ -247,9 +257,18 @@ def _last_of_each(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keep_first(deliveries, list(dict.fromkeys(keys)), [F.desc("record_id")])
 
 
-def _count_and_merge_hot(deliveries: DataFrame, keys: Sequence[str]) -> tuple[int, DataFrame]:
-    count, hot = HotKeys.count_and_find(deliveries.groupBy("sensor_id").count(), "sensor_id")
-    return count, _merge_hot(deliveries, hot.keys, keys) if hot else deliveries
+def _count_and_find_hot(deliveries: DataFrame) -> tuple[int, HotKeys | None]:
+    return HotKeys.count_and_find(deliveries.groupBy("sensor_id").count(), "sensor_id")
+
+
+def _with_crowded_readings(
+    deliveries: DataFrame, sensors: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Those of some sensors that may have more deliveries of one reading than a task should get."""
+    own = look_up(deliveries, sensors, "sensor_id", "semi")
+    lots = own.groupBy("sensor_id", F.pmod(F.xxhash64(*keys), _LOTS)).count()
+    crowded = lots.where(F.col("count") > hot_rows(deliveries.sparkSession))
+    return materialize(crowded.select("sensor_id").distinct())
 
 
 def _merge_hot(deliveries: DataFrame, sensors: DataFrame, keys: Sequence[str]) -> DataFrame:

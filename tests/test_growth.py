@@ -270,3 +270,19 @@ def test_only_deliveries_that_are_asked_about_are_sorted(session, network, writt
     assert (row.avg_pollution, row.variability) == pytest.approx((4.5, (1 / 3) ** 0.5))
     (plan,) = written("", "_at", "value")
     assert plan.rindex("WindowGroupLimit") < plan.index("ShuffledHashJoin")
+
+
+def test_a_fast_sensor_is_imported_in_one_shuffle(session, store, network, written):
+    session.conf.set(HOT_ROWS_SETTING, 20)
+    import_measurements(store, network)
+    assert len(shuffles(*written("raw/measurements"))) == 1
+    assert sorted(row.value for row in store.measurements.read().collect()) == list(range(HOURS))
+
+
+def test_a_much_repeated_reading_is_merged_before_it_is_dealt(session, store, written):
+    session.conf.set(HOT_ROWS_SETTING, 20)
+    rows = [delivery(number, 0, float(number)) for number in range(30)]
+    import_measurements(store, Network.of(measurements=frame(session, rows, "measurements")))
+    (plan,) = written("raw/measurements")
+    assert plan.index("Exchange rangepartitioning") < plan.rindex("WindowGroupLimit")
+    assert [row.value for row in store.measurements.read().collect()] == [29]
