@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.times import utc_date
 from airloom.operators.frames import in_range_of
+from airloom.operators.sieve import with_keys_in
 from airloom.plans.network import Network
 from airloom.sources.scratch import materialize
 from airloom.sources.warehouse import STATE, Warehouse
@@ -79,4 +80,4 @@ class SensorDayDigests:
     def deliveries_of(self, sensor_days: DataFrame) -> DataFrame:
         """The logged deliveries of some sensor-days. Files of other dates are skipped."""
         days = self.log.read(near=sensor_days).where(in_range_of(sensor_days, "sensor_id"))
-        return materialize(days.join(sensor_days, list(SENSOR_DAY), "left_semi"))
+        return materialize(with_keys_in(days, sensor_days.select(*SENSOR_DAY)))

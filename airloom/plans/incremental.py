@@ -42,7 +42,10 @@ class RunningDailySummary:
     def update_and_count(self, load: DataFrame) -> DataFrame:
         """Apply a load, and return the summary with the `new_readings` that each row owes to it."""
         loaded = load.select("record_id").distinct()
-        winners = latest_deliveries(self.update(load)).join(loaded, "record_id")
+        # A delivery with a lower id than all of the load neither belongs to it nor displaces it.
+        (lowest,) = load.agg(F.min("record_id")).first()
+        rivals = self.update(load).where(F.col("record_id") >= lowest)
+        winners = latest_deliveries(rivals).join(loaded, "record_id")
         groups = [*POLLUTANT, summary.local_date()]
         key = [*SERIES, "measurement_date"]
         counts = summary.station_totals(winners, self._listing, groups, "left").select(

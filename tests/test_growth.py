@@ -13,6 +13,7 @@ from airloom.forecast.weather import _sensors_that_report
 from airloom.functions.air_index import MASS_UNIT
 from airloom.operators.bundles import BUNDLE_ROWS, bundle, unbundle
 from airloom.operators.lookback import lookback_statistics
+from airloom.operators.sieve import with_keys_in
 from airloom.operators.sizing import TASK_MEGABYTES_SETTING
 from airloom.operators.slicing import HOT_ROWS_SETTING, Slicing
 from airloom.operators.upsert import upsert
@@ -37,6 +38,7 @@ from tests.stopping import Stopped
 SENSOR, HOURS = 21, 72
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 SORT_BEFORE_SHUFFLE = r"WindowGroupLimit .*Partial\n.*Sort .*\n(?!.*Exchange)"
+SIEVE_BEFORE_SHUFFLE = r"Exchange hashpartitioning.*\n(.*Project.*\n)?.*BroadcastHashJoin.*_bits"
 
 
 def delivery(record_id, hour, value, parameter="o3", sensor=SENSOR):
@@ -286,3 +288,21 @@ def test_a_much_repeated_reading_is_merged_before_it_is_dealt(session, store, wr
     (plan,) = written("raw/measurements")
     assert plan.index("Exchange rangepartitioning") < plan.rindex("WindowGroupLimit")
     assert [row.value for row in store.measurements.read().collect()] == [29]
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sieve_of_any_size_picks_exactly_the_wanted_rows(session, monkeypatch, words):
+    monkeypatch.setattr("airloom.operators.sieve._MOST_WORDS", words)
+    rows = session.range(-500, 500).selectExpr("nullif(id div 2, 0) a", "id % 3 b", "id")
+    wanted = rows.where("id % 7 = 0").selectExpr("int(a) a", "b")
+    assert_same_rows(with_keys_in(rows, wanted), rows.join(wanted, ["a", "b"], "semi"))
+
+
+def test_a_later_load_does_not_shuffle_the_deliveries_of_others(session, store, network, written):
+    session.conf.set(BROADCAST_SETTING, -1)
+    running = RunningDailySummary(store, network)
+    running.update(network.measurements)
+    load = frame(session, [delivery(-1, 9, 5.0), delivery(1000, 1, 50.0)], "measurements")
+    days = running.update_and_count(load).orderBy("measurement_date")
+    assert days.select("max_value", "new_readings").collect() == [(50, 1), (47, 0), (71, 0)]
+    assert re.search(SIEVE_BEFORE_SHUFFLE, written("", "record_id")[-1])
