@@ -27,7 +27,7 @@ from airloom.sources import pages
 from airloom.sources.inputs import read_input, read_pages
 from airloom.sources.pages import RECORD_KEY
 from airloom.sources.scratch import materialize, scratch_scope
-from airloom.sources.tables import Log, Table, select_dealt
+from airloom.sources.tables import FOLDER, Log, Table, select_dealt
 from airloom.sources.warehouse import RAW, Warehouse
 
 # A raw measurement remembers the page and position that it came from, unless it was imported.
@@ -252,4 +252,4 @@ def merge_measurement_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, newest = split_last_load(read_input(spark, data_dir, "measurements"))
     table = Warehouse.scratch(spark).measurements
     table.overwrite(one_row_per_key(earlier, table))
-    return table.merge(materialize(one_row_per_key(newest)), READING_KEY)
+    return table.merge(materialize(one_row_per_key(newest, table).drop(FOLDER)), READING_KEY)

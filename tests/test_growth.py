@@ -21,7 +21,7 @@ from airloom.plans.comparison import compare
 from airloom.plans.enrich import store_enriched
 from airloom.plans.features import build_feature_table
 from airloom.plans.incremental import RunningDailySummary
-from airloom.plans.ingest import import_measurements, one_row_per_key
+from airloom.plans.ingest import import_measurements, merge_measurement_loads, one_row_per_key
 from airloom.plans.network import READING_KEY, Network, reading_time
 from airloom.plans.sites import group_into_sites
 from airloom.plans.summary import latest_of_enriched
@@ -306,3 +306,14 @@ def test_a_later_load_does_not_shuffle_the_deliveries_of_others(session, store,
     days = running.update_and_count(load).orderBy("measurement_date")
     assert days.select("max_value", "new_readings").collect() == [(50, 1), (47, 0), (71, 0)]
     assert re.search(SIEVE_BEFORE_SHUFFLE, written("", "record_id")[-1])
+
+
+def test_a_fast_sensors_newest_load_is_divided_in_one_shuffle(session, network, tmp_path, written):
+    session.conf.set(HOT_ROWS_SETTING, 20)
+    fetched = F.when(F.col("record_id") < HOURS, at(100)).otherwise(at(200))
+    loads = network.measurements.withColumn("fetched_at", fetched)
+    loads.write.save(f"{tmp_path}/measurements.parquet")
+    merged = merge_measurement_loads(session, str(tmp_path)).select("value", "action")
+    assert sorted(merged.collect()) == [(hour, "updated") for hour in range(HOURS)]
+    kinds = [re.findall(r"Exchange (\w+)partitioning", plan) for plan in written("", "record_id")]
+    assert kinds == [["range"]] * 3
