@@ -17,6 +17,7 @@ from airloom.plans.features import (
     ROW_KEY,
     TARGET,
     add_calendar,
+    derivable_features,
     enriched_with_features,
     with_features,
 )
@@ -110,7 +111,9 @@ def split_by_time(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .when(position <= share(TRAIN_PERCENT) + share(VALIDATION_PERCENT), VALIDATION)
         .otherwise(TEST)
     )
-    placed = with_position(rows.select(*columns, *slice_columns(rows)), SERIES, SERIES_ORDER)
+    derived = derivable_features(columns)
+    stored = rows.select(*columns, *slice_columns(rows)).drop(*derived)
+    placed = with_position(stored, SERIES, SERIES_ORDER).withColumns(derived)
     return placed.select(*columns, position, "series_rows", split.alias("split"))
 
 

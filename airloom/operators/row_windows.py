@@ -103,11 +103,11 @@ def with_position(
     number, size = F.row_number().over(in_slice).cast("bigint"), F.count("*").over(whole_slice)
     numbered = rows.withColumns({position: number, total: size})
     if not slice_columns(rows):
-        return materialize(numbered)
+        return materialize(numbered, compact=True)
 
     # The rows of a slice leave the window one after the other, so this is the same for all of them.
     slice_id = F.monotonically_increasing_id() - F.col(position)
-    numbered = materialize(numbered.withColumn("_slice_id", slice_id))
+    numbered = materialize(numbered.withColumn("_slice_id", slice_id), compact=True)
     in_series = Window.partitionBy(*series)
     offsets = numbered.where(F.col(SLICE).isNotNull() & (F.col(position) == 1)).select(
         "_slice_id",

@@ -60,6 +60,15 @@ def add_lags(readings: DataFrame, window: WindowSpec) -> DataFrame:
     return readings.withColumns(lags).withColumns(_rates())
 
 
+def derivable_features(columns: Sequence[str]) -> dict[str, Column]:
+    """Those of some columns that follow from the others, and so need not be stored."""
+    return {
+        name: rate
+        for name, rate in _rates().items()
+        if {name, "value", RATES[name]}.issubset(columns)
+    }
+
+
 def add_rolling(readings: DataFrame, window: WindowSpec) -> DataFrame:
     """Add the moving means, extremes and standard deviations."""
     return add_moving_statistics(readings, window, ROLLING)

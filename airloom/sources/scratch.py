@@ -34,15 +34,17 @@ def scratch_path(spark: SparkSession) -> str:
     return new_path(_open_scope.get() or shared_folder(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute rows once, as a Parquet table in the shared folder.
 
     The table outlives any executor and cuts the lineage. Spark also learns its true size, and
-    broadcasts it in a join only if that is below the session's threshold.
+    broadcasts it in a join only if that is below the session's threshold. A `compact` table takes
+    less room and a little more time.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES).parquet(path)
+    writer = rows.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES)
+    (writer.option("compression", "zstd") if compact else writer).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

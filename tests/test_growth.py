@@ -7,7 +7,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from airloom.forecast.examples import TRAIN, Examples
+from airloom.forecast.examples import TRAIN, TRAINING_COLUMNS, Examples, split_by_time
 from airloom.forecast.trees import fit_trees
 from airloom.forecast.weather import _sensors_that_report
 from airloom.functions.air_index import MASS_UNIT
@@ -19,7 +19,7 @@ from airloom.operators.slicing import HOT_ROWS_SETTING, Slicing
 from airloom.operators.upsert import upsert
 from airloom.plans.comparison import compare
 from airloom.plans.enrich import store_enriched
-from airloom.plans.features import build_feature_table
+from airloom.plans.features import RATES, add_calendar, build_feature_table, with_features
 from airloom.plans.incremental import RunningDailySummary
 from airloom.plans.ingest import import_measurements, merge_measurement_loads, one_row_per_key
 from airloom.plans.network import READING_KEY, Network, reading_time
@@ -317,3 +317,12 @@ def test_a_fast_sensors_newest_load_is_divided_in_one_shuffle(session, network,
     assert sorted(merged.collect()) == [(hour, "updated") for hour in range(HOURS)]
     kinds = [re.findall(r"Exchange (\w+)partitioning", plan) for plan in written("", "record_id")]
     assert kinds == [["range"]] * 3
+
+
+def test_examples_are_stored_compactly_and_come_back_whole(network, written):
+    featured = add_calendar(with_features(network))
+    examples = split_by_time(featured, TRAINING_COLUMNS)
+    assert written("", "lag_1h") and not any(written("", rate) for rate in RATES)
+    assert all(file.endswith(".zstd.parquet") for file in examples.inputFiles())
+    given, stored = (sorted(r.select(*TRAINING_COLUMNS).collect()) for r in (featured, examples))
+    assert stored == given and len(stored) == HOURS
