@@ -9,6 +9,7 @@ from airloom.plans.digests import SENSOR_DAY, SensorDayDigests
 from airloom.plans.ingest import split_last_load
 from airloom.plans.network import POLLUTANT, SERIES, Network, latest_deliveries
 from airloom.sources.scratch import materialize
+from airloom.sources.tables import FOLDER
 from airloom.sources.warehouse import SUMMARY, Warehouse
 
 _STATION_DAY = ("location_id", "measurement_date")
@@ -36,7 +37,9 @@ class RunningDailySummary:
             touched = join_groups(digests, days, _STATION_DAY, "semi")
             self.table.replace_groups(_summarize(touched), days)
         else:
-            self.table.overwrite(_summarize(self._at_stations(self._digests.table.read())))
+            digests = self._digests.table.read()
+            dealt = self.table.deal(self._at_stations(digests), digests.count(), *SERIES)
+            self.table.overwrite(_summarize(dealt, FOLDER))
         return involved
 
     def update_and_count(self, load: DataFrame) -> DataFrame:
@@ -57,9 +60,9 @@ class RunningDailySummary:
         return rows.join(self._listing, "sensor_id", "left")
 
 
-def _summarize(digests: DataFrame) -> DataFrame:
-    groups = digests.groupBy(*summary.SUMMARY_GROUP)
-    return summary.present_days(groups.agg(*summary.combined_totals()))
+def _summarize(digests: DataFrame, *extra: str) -> DataFrame:
+    groups = digests.groupBy(*summary.SUMMARY_GROUP, *extra)
+    return summary.present_days(groups.agg(*summary.combined_totals()), *extra)
 
 
 def _daily_totals(days: Network) -> DataFrame:

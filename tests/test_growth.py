@@ -326,3 +326,11 @@ def test_examples_are_stored_compactly_and_come_back_whole(network, written):
     assert all(file.endswith(".zstd.parquet") for file in examples.inputFiles())
     given, stored = (sorted(r.select(*TRAINING_COLUMNS).collect()) for r in (featured, examples))
     assert stored == given and len(stored) == HOURS
+
+
+def test_the_first_summary_is_added_up_and_filed_in_one_shuffle(store, network, written):
+    running = RunningDailySummary(store, network)
+    running.update(network.measurements)
+    assert len(shuffles(*written("running_daily_summary"))) == 1
+    days = running.table.read().select("avg_value", "record_count")
+    assert sorted(days.collect()) == [(11.5, 24), (35.5, 24), (59.5, 24)]
