@@ -27,19 +27,22 @@ def over_rows(
     *,
     preceding: int = 0,
     following: int = 0,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Apply a `step` that reaches at most `preceding` rows back and `following` rows ahead.
 
     The result is that of one window per series, but a hot series is worked on in slices. Each
     slice also receives copies of the neighbouring cells that its frames reach into, and drops them
     afterwards, so the rows are still shuffled only once. `series` must include the slicing's key
-    and `order` must begin with its axis.
+    and `order` must begin with its axis. If a `hot` part of the rows is known to hold all rows of
+    hot keys, only that part is read to count the cells.
     """
     if not slicing.has_hot_keys():
         return step(rows, Window.partitionBy(*series).orderBy(*order))
 
     rows = slicing.with_cell(rows, "_cell")
-    cells = rows.dropna(subset="_cell").groupBy(*series, "_cell").count()
+    counted = rows if hot is None else slicing.with_cell(hot, "_cell")
+    cells = counted.dropna(subset="_cell").groupBy(*series, "_cell").count()
     routes = materialize(_route_cells(cells, series, slicing.slice_rows, preceding, following))
     return (
         join_groups(rows, routes, [*series, "_cell"], "left")

@@ -39,22 +39,19 @@ def along_stations(
     A `listing` other than the network's plain one can give the rows further columns. `pollutants`
     is a condition on parameter and unit that chooses the series.
     """
-    plain = network.listing()
-    listing = plain if listing is None else listing
+    listing = network.listing() if listing is None else listing
     if pollutants is not None:
         # A correction can change the pollutant, so only whole sensors can go before the merge.
         measuring = network.measurements.where(pollutants).select("sensor_id").distinct()
         listing = listing.join(measuring, "sensor_id")
         steps = [lambda readings, _: readings.where(pollutants), *steps]
-    if listing is not plain:
-        listing = materialize(listing)
+    listing = materialize(listing)
 
     slicing = network.group_slicing(listing, "location_id")
-    rows = network.partly_merged(slicing).drop("location_id").join(listing, "sensor_id")
+    rows, hot = network.partly_merged_with(slicing, listing)
     merged = _after_merging(steps, slicing.key, network.measurements.count())
-    return over_rows(
-        rows, series, SERIES_ORDER, slicing, merged, preceding=preceding, following=following
-    )
+    reach = {"preceding": preceding, "following": following}
+    return over_rows(rows, series, SERIES_ORDER, slicing, merged, hot=hot, **reach)
 
 
 def along_enriched(

@@ -7,6 +7,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from airloom.forecast.baseline import no_change_cases
 from airloom.forecast.examples import TRAIN, TRAINING_COLUMNS, Examples, split_by_time
 from airloom.forecast.trees import fit_trees
 from airloom.forecast.weather import _sensors_that_report
@@ -334,3 +335,18 @@ def test_the_first_summary_is_added_up_and_filed_in_one_shuffle(store, network,
     assert len(shuffles(*written("running_daily_summary"))) == 1
     days = running.table.read().select("avg_value", "record_count")
     assert sorted(days.collect()) == [(11.5, 24), (35.5, 24), (59.5, 24)]
+
+
+def test_readings_are_not_sorted_to_join_many_stations(session, network, plan_of, written):
+    session.conf.set(HOT_ROWS_SETTING, 20)
+    session.conf.set(BROADCAST_SETTING, "8k")
+    stations = session.range(20_000).selectExpr("id", "array(struct(id)) sensors")
+    many = Network.of(stations=materialize(stations), measurements=network.measurements)
+    cases = no_change_cases(many)
+    streamed = r"BroadcastHashJoin \[sensor_id.*Inner, BuildRight.*\n.*Project.*\n.*Filter \(rank"
+    assert re.search(streamed, plan_of(cases))
+    assert "SortMergeJoin" not in plan_of(cases)
+    assert "LeftAnti" not in written("", "_needed_by")[0]
+    assert sorted(cases.select("predicted", "actual").collect()) == [
+        (hour, min(hour + 24, HOURS - 1)) for hour in range(HOURS - 1)
+    ]
