@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airloom.functions.air_index import health_risk
 from airloom.functions.numbers import round_to_whole
 from airloom.operators.frames import keep_first
+from airloom.operators.sieve import with_keys_in
 from airloom.plans.network import POLLUTANT, SERIES, Network
 from airloom.sources.scratch import materialize, scratch_scope
 from airloom.sources.warehouse import Warehouse
@@ -126,7 +127,7 @@ def at_newest_times(readings: DataFrame, owner: str) -> DataFrame:
     """
     newest = readings.groupBy(owner, "parameter").agg(F.max("datetime_utc").alias("datetime_utc"))
     times = materialize(newest.drop("parameter").distinct())
-    return readings.join(times, times.columns, "semi")
+    return with_keys_in(readings, times)
 
 
 def find_latest(network: Network) -> DataFrame:

@@ -350,3 +350,11 @@ def test_readings_are_not_sorted_to_join_many_stations(session, network, plan_of
     assert sorted(cases.select("predicted", "actual").collect()) == [
         (hour, min(hour + 24, HOURS - 1)) for hour in range(HOURS - 1)
     ]
+
+
+def test_older_deliveries_are_dropped_before_any_shuffle(session, store, network, written):
+    session.conf.set(BROADCAST_SETTING, -1)
+    running = RunningLatestReadings(store, network)
+    running.update(network.measurements)
+    assert re.search(SIEVE_BEFORE_SHUFFLE, written("", "record_id")[0])
+    assert [row.value for row in running.table.read().collect()] == [HOURS - 1]
